@@ -34,7 +34,9 @@ def segment_customers(customers: DataFrame, segments: int = 4, seed: int = 0) ->
 
     on_grid = [F.rint(value * GRID_CELLS_PER_DEVIATION) / GRID_CELLS_PER_DEVIATION for value in features]
     cells = customers.groupBy(F.array(*on_grid).alias("cell")).count()
-    learner = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
+    learner = KMeans(
+        k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, solver="row"
+    )
     # The starting centres are drawn by position, so the cells are put in a fixed order.
     points = cells.sortWithinPartitions("cell").withColumn("features", array_to_vector(F.col("cell")))
     model = learner.fit(materialize(points, "cells"))

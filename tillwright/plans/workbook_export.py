@@ -45,7 +45,8 @@ def read_back_reports(export: Release) -> DataFrame:
     headers = F.create_map(*(F.lit(text) for name in REPORT_TABLES for text in (name, revenue_column(name))))
     header = F.coalesce(F.try_element_at(headers, "sheet_name"), F.lit("revenue"))
     revenue = F.get("texts", F.array_position("names", header).cast("int") - 1).cast("double")
-    return sheet_rows(reports).groupBy("workbook_id", "sheet_position", "sheet_name").agg(
+    sheets = sheet_rows(reports).dropna(subset="sheet_name")
+    return sheets.groupBy("workbook_id", "sheet_position", "sheet_name").agg(
         F.count_if(F.col("row_seq") > 1).alias("data_rows"), money_sum(revenue).alias("revenue")
     )
 

@@ -53,7 +53,8 @@ def rows_where(condition: str) -> str:
 
 def without_nan(column: str) -> str:
     """A column with NaN as null, under its own name."""
-    return f"CASE WHEN NOT isnan({column}) THEN {column} END AS {column}"
+    # Parquet statistics leave NaN out, from which DuckDB may conclude that isnan is always false.
+    return f"CASE WHEN {column}::VARCHAR NOT LIKE '%nan' THEN {column} END AS {column}"
 
 
 def with_readings(rows: str) -> str:

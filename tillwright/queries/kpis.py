@@ -100,7 +100,7 @@ REVENUE_CUBE_SQL = f"""{sql.WITH_TABLES}
 SELECT city, category, purchase_location, {_REVENUE}, {_QUANTITY}, {_TRANSACTIONS}
 FROM sales GROUP BY CUBE (city, category, purchase_location)
 HAVING (grouping(city) = 1 OR city IS NOT NULL) AND (grouping(category) = 1 OR category IS NOT NULL)
-   AND (grouping(purchase_location) = 1 OR purchase_location IS NOT NULL)"""
+   AND (grouping(purchase_location) = 1 OR purchase_location IS NOT NULL) AND count(*) > 0"""
 
 
 def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

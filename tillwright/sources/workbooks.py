@@ -50,7 +50,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files under a folder as a table of workbooks. The id is a hash of the path."""
+    """The XLSX files under a folder as a table of workbooks. The id is a hash of the path.
+
+    Spark does not list files of zero bytes, nor those whose name starts with ``_`` or ``.``.
+    """
     return _as_workbooks(spark.read.load(folder, "binaryFile", **_FILE_OPTIONS))
 
 
