@@ -117,10 +117,10 @@ def test_an_alert_waits_for_the_latest_possible_success_and_then_frees_its_state
 
 
 @pytest.mark.parametrize("deliveries", [1, 8])
-def test_alerts_do_not_depend_on_how_the_stream_is_cut(spark, odd_dir, tmp_path, output_dir, deliveries):
+def test_alerts_do_not_depend_on_how_the_stream_is_cut(spark, odd_dir, output_dir, deliveries):
     feed = InputFolder(spark, odd_dir).table(schema.FEED)
     job = partial(payment_alerts.failed_payment_alerts, output_dir=output_dir)
-    replay(feed, schema.FEED_COLUMNS, "received_at", str(tmp_path / "inbox"), job, deliveries)
+    replay(feed, schema.FEED_COLUMNS, "received_at", job, deliveries)
     outcomes = payment_alerts.close_alerts(spark, output_dir).read(payment_alerts.OUTCOMES)
     assert_matches_sql(outcomes, odd_dir, streams.FAILED_PAYMENT_ALERTS_SQL)
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.columns import settled
 from tillwright.functions.dates import day_first_reading, month_label
 from tillwright.functions.money import money_sum, round_half_even
 from tillwright.functions.text import normalized_or_null
@@ -69,10 +70,14 @@ def suggest_products(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
 def ambiguous_date_exposure(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The sales and revenue that would move to another month if their date were read day first."""
     sales = cleaning.build_sales(raw.withColumn("_cell", F.col("transaction_date")), catalogue)
-    other_reading = day_first_reading("_cell")
+    readings = sales.withColumn("day_first", day_first_reading("_cell")).dropna(subset="day_first")
     return (
-        sales.where(other_reading != F.col("transaction_date"))
-        .groupBy("transaction_month", month_label(other_reading).alias("day_first_month"))
+        settled(readings, "transaction_date")
+        .where("day_first != transaction_date")
+        .groupBy(
+            month_label().alias("transaction_month"),
+            month_label("day_first").alias("day_first_month"),
+        )
         .agg(F.count("*").alias("row_count"), money_sum("revenue").alias("revenue"))
     )
 

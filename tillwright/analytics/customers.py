@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright import schema
+from tillwright.functions.columns import settled
 from tillwright.functions.dates import month_label
 from tillwright.functions.money import exact_sum, money_sum
 from tillwright.functions.text import digest, normalized_or_null
@@ -12,23 +13,25 @@ from tillwright.scaling.components import connected_components
 from tillwright.scaling.lookup import lookup
 from tillwright.storage.scratch import materialize
 
+_HASH_BYTES = 32
+
 
 def customer_summary(sales: DataFrame) -> DataFrame:
     """Purchases, revenue, distinct products and dates per masked email. Blank emails are nobody."""
-    per_product = sales.groupBy(F.col("email").alias("email_hash"), "product_id").agg(
+    known = settled(sales, "email").where(F.col("email") != digest(F.lit("")))
+    per_product = known.groupBy(F.col("email").alias("email_hash"), "product_id").agg(
         F.count("*").alias("purchases"),
         exact_sum("revenue").alias("revenue"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
-    customers = per_product.groupBy("email_hash").agg(
+    return per_product.groupBy("email_hash").agg(
         F.sum("purchases").alias("purchases"),
         money_sum("revenue").alias("revenue"),
         F.count("product_id").alias("products"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
-    return customers.where(F.col("email_hash") != digest(F.lit("")))
 
 
 def reach_sketches(sales: DataFrame) -> DataFrame:
@@ -40,7 +43,8 @@ def reach_sketches(sales: DataFrame) -> DataFrame:
         "city", month_label().alias("transaction_month"), normalized_or_null("email").alias("email")
     )
     return (
-        customers.dropna(subset=["city", "email"])
+        settled(customers, "email")
+        .dropna(subset=["city", "email"])
         .groupBy("city", "transaction_month")
         .agg(F.count("*").alias("row_count"), distinct_sketch("email").alias("customers"))
     )
@@ -60,20 +64,23 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
     ``cluster_id`` is the smallest hash in the cluster and ``cluster_size`` its number of contacts.
     """
     typed = raw.select(*(normalized_or_null(name).alias(name) for name in schema.CONTACT_COLUMNS))
-    links = materialize(typed.distinct().select(_node("email").alias("a"), _node("phone").alias("b")), "links")
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).dropna().distinct()
-    members = nodes.join(connected_components(links), "node", "left").select(
-        F.substring_index("node", ":", 1).alias("contact_type"),
-        F.substring_index("node", ":", -1).alias("contact_hash"),
-        F.coalesce("leader", "node").alias("leader"),
+    pairs = typed.distinct().select(_node("email").alias("a"), _node("phone").alias("b"))
+    links = materialize(pairs, "links")
+    linked = connected_components(links)
+    # A contact that only ever appears alone leads a cluster of its own.
+    alone = links.where("a IS NULL OR b IS NULL").select(F.coalesce("a", "b").alias("node"))
+    unlinked = alone.dropna().join(linked, "node", "left_anti")
+    members = linked.unionByName(unlinked.withColumn("leader", F.col("node"))).select(
+        F.substring("node", _HASH_BYTES + 1, F.length("node")).cast("string").alias("contact_type"),
+        F.lower(F.hex(F.substring("node", 1, _HASH_BYTES))).alias("contact_hash"),
+        "leader",
     )
-    members = materialize(members, "members")
     clusters = members.groupBy("leader").agg(
         F.min("contact_hash").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(members, clusters, ["leader"], "inner").drop("leader")
+    return lookup(members, clusters, ["leader"], "inner", keyed_like=linked).drop("leader")
 
 
 def _node(contact_type: str) -> Column:
-    # The type is part of the node, because an email and a phone may be typed alike.
-    return F.concat(F.lit(f"{contact_type}:"), digest(contact_type))
+    """The contact's hash followed by its type, because an email and a phone may be typed alike."""
+    return F.concat(F.unhex(digest(contact_type)), F.lit(contact_type.encode()))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.functions.columns import settled
 from tillwright.functions.dates import month_index, month_index_label
 from tillwright.functions.money import exact_sum, line_revenue, money_sum
 from tillwright.operators.kpis import totals_by
@@ -47,9 +48,10 @@ def top_products_per_city(sales: DataFrame, k: int = 5) -> DataFrame:
 def monthly_category_growth(sales: DataFrame) -> DataFrame:
     """Per category, every month from its first to its last, with growth and a running total."""
     monthly = (
-        sales.groupBy("category", month_index().alias("sold_in"))
+        settled(sales, "category", "transaction_date")
+        .dropna(subset=["category", "transaction_date"])
+        .groupBy("category", month_index().alias("sold_in"))
         .agg(exact_sum("revenue").alias("sold"))
-        .dropna(subset=["category", "sold_in"])
     )
     # These windows see one row per calendar month, however many sales a category has.
     next_sold_in = F.lead("sold_in").over(Window.partitionBy("category").orderBy("sold_in"))

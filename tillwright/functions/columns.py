@@ -24,6 +24,17 @@ def nan_to_null(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.nanvl(quoted(name), F.lit(None)) for name in floating})
 
 
+def settled(table: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named costly columns computed once however they are used later.
+
+    Spark pushes a filter below a column by copying the column's expression to every place that
+    mentions it. It does not look through a generator, here one that yields a single value.
+    """
+    for name in names:
+        table = table.withColumn(name, F.explode_outer(F.array(name)))
+    return table
+
+
 def count_nulls(value: ColumnOrName) -> Column:
     """Aggregate: the number of rows in which the value is null."""
     return F.count_if(F.isnull(value))

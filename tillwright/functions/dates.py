@@ -5,22 +5,18 @@ other would throw a JVM exception for every miss, and would depend on the sessio
 parser policy.
 """
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import ColumnOrName, as_column
 
-# Day zero of spreadsheet serial numbers, and the range that nanosecond timestamps can hold.
-SERIAL_ORIGIN = date(1899, 12, 30)
-FIRST_DATE = date(1677, 9, 22)
-LAST_DATE = date(2262, 4, 11)
-
+# Day zero of spreadsheet serial numbers.
+SERIAL_ORIGIN = "1899-12-30"
 NO_MONTH = "NaT"
 MONTH_ABBREVIATIONS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 
+_NANOSECONDS_PER_DAY = 86_400 * 10**9
 _SERIAL_KINDS = ("int", "float")
 _YEAR_FIRST = r"^\d{4}-\d\d?-\d\d?(?:[ T](?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?\z"
 _MONTH_FIRST = r"^(0?[1-9]|1[0-2])([/-])(\d\d?)\2(\d{4})\z"
@@ -81,19 +77,15 @@ def month_number(abbreviation: Column) -> Column:
 
 
 def within_calendar(day: Column) -> Column:
-    """The date, or null if it lies outside the supported range."""
-    return F.when(day.between(_date_literal(FIRST_DATE), _date_literal(LAST_DATE)), day)
-
-
-def _date_literal(day: date) -> Column:
-    return F.expr(f"DATE '{day.isoformat()}'")
+    """The date if a nanosecond timestamp can hold it, 1677-09-22 to 2262-04-11; else null."""
+    # Testing for overflow mentions the date once. A comparison would make Spark parse it thrice.
+    nanoseconds = F.try_multiply(F.unix_date(day), F.lit(_NANOSECONDS_PER_DAY))
+    return F.date_from_unix_date((nanoseconds / _NANOSECONDS_PER_DAY).cast("int"))
 
 
 def _from_serial(text: Column) -> Column:
-    days = text.try_cast("double")
-    cannot_overflow = F.abs(days) < 1_000_000
-    whole_days = F.floor(days).cast("int")
-    return F.when(cannot_overflow, F.date_add(_date_literal(SERIAL_ORIGIN), whole_days))
+    whole_days = F.floor(text.try_cast("double")).try_cast("int")
+    return F.date_add(F.lit(SERIAL_ORIGIN).cast("date"), whole_days)
 
 
 def _from_text(text: Column) -> Column:

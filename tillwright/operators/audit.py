@@ -16,6 +16,7 @@ from tillwright.operators.combine import tagged_union
 from tillwright.operators.gates import is_unmatched
 from tillwright.operators.profiling import cells
 from tillwright.scaling.lookup import lookup
+from tillwright.storage.scratch import materialize
 
 # For each step and metric, the aggregates that give its value before and after the step.
 Measures = dict[tuple[str, str], tuple[Column, Column]]
@@ -28,7 +29,7 @@ def step_audit(raw: DataFrame, catalogue: Catalogue, metrics: Collection[str] =
     ones, instead of running the chain again for each step.
     """
     winners = catalogue.attach(cleaning.keep_best_attempt(raw), keyed_like=raw)
-    typed = F.struct("transaction_date", "price", "category", "product_name")
+    typed = F.struct(*cleaning.REPAIRED_COLUMNS)
     repaired = cleaning.repair_values(winners.withColumn("_typed", typed))
 
     unknown = F.lit(None).cast("bigint")
@@ -122,7 +123,7 @@ def row_outcomes(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
         {"_id": F.struct("transaction_id"), "_rank": F.struct(*cleaning.precedence())}
     )
     contests = ranked.groupBy("_id").agg(F.min("_rank").alias("_best"), F.count("*").alias("rows"))
-    repeated = contests.where(F.col("rows") > 1).drop("rows")
+    repeated = materialize(contests.where(F.col("rows") > 1).drop("rows"), "contests")
     rows = catalogue.attach(lookup(ranked, repeated, ["_id"]), keyed_like=raw)
     reasons = {
         "duplicate": F.col("_rank") > F.col("_best"),

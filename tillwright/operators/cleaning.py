@@ -20,6 +20,7 @@ from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS, STANDARD_CO
 from tillwright.operators.combine import ARRIVAL_COLUMNS, HELPER_COLUMNS
 from tillwright.scaling.ranking import first_per_group
 
+REPAIRED_COLUMNS = ("transaction_date", "price", "category", "product_name")
 REVENUE_COLUMNS = ("revenue", "transaction_month")
 
 
@@ -102,16 +103,17 @@ def clean_winners(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
     return add_revenue(cleaned).drop(*CATALOGUE_HELPER_COLUMNS, "date_kind")
 
 
-def sales_among(winners: DataFrame) -> DataFrame:
-    """The winners that count as sales, with the columns of a published table.
-
-    The quantity is checked after deduplication, so a winner with a bad quantity removes its whole
-    transaction. Business columns come first, then unknown input columns, then derived ones.
-    """
-    rows = keep_valid_quantities(winners).drop(*HELPER_COLUMNS, *CATALOGUE_HELPER_COLUMNS)
+def as_published(rows: DataFrame) -> DataFrame:
+    """Without helper columns: business columns, then unknown input columns, then derived ones."""
+    present = rows.drop(*HELPER_COLUMNS, *CATALOGUE_HELPER_COLUMNS).columns
     first, last = list(schema.BUSINESS_COLUMNS), ["source", *STANDARD_COLUMNS, *REVENUE_COLUMNS]
-    unknown = [name for name in rows.columns if name not in first + last]
-    return rows.selectExpr(*(quoted(name) for name in first + unknown + last if name in rows.columns))
+    unknown = [name for name in present if name not in first + last]
+    return rows.selectExpr(*(quoted(name) for name in first + unknown + last if name in present))
+
+
+def sales_among(winners: DataFrame) -> DataFrame:
+    """The winners that count as sales. One with a bad quantity removes its whole transaction."""
+    return as_published(keep_valid_quantities(winners))
 
 
 def build_sales(raw: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -30,7 +30,8 @@ def sales_measures() -> list[Column]:
 
 def totals_by(sales: DataFrame, *keys: str) -> DataFrame:
     """The sales measures per group. Sales with a null in any key are left out."""
-    return sales.dropna(subset=keys).groupBy(*keys).agg(*sales_measures())
+    has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    return sales.where(has_keys).groupBy(*keys).agg(*sales_measures())
 
 
 def total_revenue(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from tillwright.operators.cleaning import mask_contacts
 from tillwright.operators.combine import distinct_records, union_by_name
 from tillwright.operators.gates import is_unmatched
 from tillwright.scaling.lookup import without_key_in
-from tillwright.storage.publication import Publication, Release
+from tillwright.storage.publication import Draft, Publication, Release
 from tillwright.storage.scratch import scratch_scope
 
 PRODUCTS = "products"
@@ -44,8 +44,7 @@ def hold_orphans(feed: DataFrame, catalogue: Catalogue, output_dir: str) -> Rele
     if HELD in draft:
         seen = union_by_name([draft.read(ENRICHED), draft.read(HELD)])
         records = without_key_in(records, seen, "record_id")
-    matched, unmatched = _enrich(mask_contacts(records), catalogue, keyed_like=feed)
-    draft.append_all({ENRICHED: matched.withColumn("was_held", F.lit(False)), HELD: unmatched})
+    _route(draft, catalogue.attach(mask_contacts(records), keyed_like=feed), was_held=False)
     return draft.commit()
 
 
@@ -55,14 +54,13 @@ def release_orphans(catalogue: Catalogue, output_dir: str) -> Release:
     Both tables change in one commit, so a record is always in exactly one of them.
     """
     draft = Publication(catalogue.products.sparkSession, output_dir).draft()
-    released, still_held = _enrich(draft.read(HELD), catalogue)
-    draft.append(ENRICHED, released.withColumn("was_held", F.lit(True)))
-    draft.write(HELD, still_held)
+    held = draft.read(HELD)
+    draft.drop(HELD)
+    _route(draft, catalogue.attach(held), was_held=True)
     return draft.commit()
 
 
-def _enrich(
-    records: DataFrame, catalogue: Catalogue, keyed_like: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    enriched = catalogue.attach(records, keyed_like).drop(*CATALOGUE_HELPER_COLUMNS)
-    return enriched.where(~is_unmatched()), enriched.where(is_unmatched())
+def _route(draft: Draft, records: DataFrame, was_held: bool) -> None:
+    rows = records.drop(*CATALOGUE_HELPER_COLUMNS).withColumn("was_held", F.lit(was_held))
+    route = F.when(is_unmatched(), HELD).otherwise(ENRICHED)
+    draft.append_routed(rows, route, {ENRICHED: [], HELD: ["was_held"]})

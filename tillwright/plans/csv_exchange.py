@@ -18,13 +18,11 @@ def ingest_csv_lines(lines: DataFrame, output_dir: str) -> Release:
     ``lines`` is a table of CSV lines or the result of ``read_csv_folder``. A quarantined line keeps
     its file name and text, and its ``status`` gives the reason.
     """
-    parsed = parse_lines(lines)
-    is_ok = F.col("status") == "ok"
-    tables = {
-        "transactions": parsed.where(is_ok).drop("line_text"),
-        "quarantine": parsed.where(~is_ok).select(*schema.CSV_LINE_COLUMNS, "status"),
-    }
-    return Publication(lines.sparkSession, output_dir).publish(tables)
+    route = F.when(F.col("status") == "ok", "transactions").otherwise("quarantine")
+    left_out = {"transactions": ["line_text"], "quarantine": list(schema.BUSINESS_COLUMNS)}
+    draft = Publication(lines.sparkSession, output_dir).blank_draft()
+    draft.append_routed(parse_lines(lines), route, left_out)
+    return draft.commit()
 
 
 def export_clean_csv(inputs: InputFolder, output_dir: str) -> DataFrame:

@@ -6,17 +6,11 @@ from pyspark.sql import functions as F
 from tillwright import schema
 from tillwright.operators import audit, cleaning, gates, profiling
 from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS
-from tillwright.operators.combine import (
-    ARRIVAL_COLUMNS,
-    append_feed,
-    distinct_records,
-    split_by_source,
-    tagged_union,
-)
+from tillwright.operators.combine import append_feed, distinct_records, tagged_union
 from tillwright.plans.inputs import raw_and_catalogue, raw_rows
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
-from tillwright.storage.scratch import materialize, scratch_scope
+from tillwright.storage.scratch import scratch_scope
 
 
 @scratch_scope()
@@ -63,23 +57,25 @@ def filter_quantities(rows: DataFrame, report_dir: str) -> DataFrame:
     return cleaning.keep_valid_quantities(rows)
 
 
-@scratch_scope()
 def merge_and_enrich(inputs: InputFolder, output_dir: str) -> Release:
-    """Publish one table ``clean_<source>`` per extract, and the tables stacked again as ``enriched``.
+    """Publish a table ``clean_<source>`` per extract, and all of them stacked as ``enriched``.
 
-    The gates only report here, in ``merge_report``, ``enrichment_report`` and ``unmatched_products``.
+    The gates only report here, in the tables ``merge_report``, ``enrichment_report`` and
+    ``unmatched_products``.
     """
     raw, catalogue = raw_and_catalogue(inputs)
     sources = inputs.extract_names
-    sales = materialize(cleaning.clean_transactions(raw, catalogue), "sales")
-
     draft = Publication(inputs.spark, output_dir).blank_draft()
-    draft.write_all({f"clean_{name}": rows for name, rows in split_by_source(sales, sources).items()})
+    draft.append_routed(
+        cleaning.clean_transactions(raw, catalogue),
+        F.concat(F.lit("clean_"), "source"),
+        {f"clean_{name}": ["source"] for name in sources},
+    )
     merged = tagged_union({name: draft.read(f"clean_{name}") for name in sources})
     enriched = draft.write("enriched", catalogue.attach(merged).drop(*CATALOGUE_HELPER_COLUMNS))
     draft.write_all(
         {
-            "merge_report": gates.merge_report(sales, merged, sources),
+            "merge_report": gates.merge_report(cleaning.raw_sales(raw), merged, sources),
             "enrichment_report": gates.enrichment_report(enriched),
             "unmatched_products": gates.unmatched_products(enriched),
         }
@@ -91,18 +87,21 @@ def merge_and_enrich(inputs: InputFolder, output_dir: str) -> Release:
 def quarantine_rejects(inputs: InputFolder, output_dir: str) -> Release:
     """Publish every extract row and feed record in either ``accepted`` or ``quarantine``.
 
-    Accepted rows are cleaned and would pass the gates. Quarantined rows keep their typed values, so
-    that they can be corrected. Both have ``source``, ``row_id``, ``outcome`` and masked contacts.
+    Both tables are cleaned and masked, and have ``source``, ``row_id`` and ``outcome``. The
+    accepted rows pass the gates. The others also keep what cleaning changed in ``as_typed``, so
+    that they can be corrected.
     """
     extracts, catalogue = raw_and_catalogue(inputs)
     raw = append_feed(extracts, distinct_records(inputs.table(schema.FEED)))
-    judged = cleaning.mask_contacts(audit.row_outcomes(raw, catalogue))
-    rows = materialize(judged, "outcomes").withColumn("row_id", F.col("row_seq"))
+    judged = audit.row_outcomes(raw, catalogue).withColumns(
+        {"row_id": F.col("row_seq"), "as_typed": F.struct(*cleaning.REPAIRED_COLUMNS)}
+    )
+    cleaned = cleaning.add_revenue(cleaning.mask_contacts(cleaning.repair_values(judged)))
 
-    is_accepted = F.col("outcome") == "accepted"
-    cleaned = cleaning.add_revenue(cleaning.repair_values(rows.where(is_accepted)))
-    tables = {
-        "accepted": cleaning.sales_among(cleaned),
-        "quarantine": rows.where(~is_accepted).drop(*ARRIVAL_COLUMNS, *CATALOGUE_HELPER_COLUMNS),
-    }
-    return Publication(inputs.spark, output_dir).publish(tables)
+    draft = Publication(inputs.spark, output_dir).blank_draft()
+    draft.append_routed(
+        cleaning.as_published(cleaned),
+        F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantine"),
+        {"accepted": ["as_typed"], "quarantine": []},
+    )
+    return draft.commit()

@@ -10,7 +10,6 @@ from tillwright import schema
 from tillwright.queries import common_sql as sql
 from tillwright.queries.common import load_catalogue, load_table, new_output_dir
 from tillwright.storage.publication import Publication, Release
-from tillwright.storage.scratch import scratch_folder, scratch_scope
 from tillwright.streaming import (
     best_records,
     category_kpi,
@@ -125,7 +124,5 @@ def _replay(
     spark: SparkSession, data_dir: str, name: str, job: Callable[..., DataStreamWriter]
 ) -> Release:
     table, output_dir = load_table(spark, data_dir, name), new_output_dir(spark)
-    with scratch_scope():
-        inbox = scratch_folder(spark, "inbox").path
-        replay(table, *_STREAMED_TABLES[name], inbox, partial(job, output_dir=output_dir))
+    replay(table, *_STREAMED_TABLES[name], partial(job, output_dir=output_dir))
     return Publication(spark, output_dir).current()

@@ -15,6 +15,7 @@ from tillwright.plans.stages import quarantine_rejects, store_step_audit
 from tillwright.queries import common_sql as sql
 from tillwright.queries.common import load_raw, load_raw_and_catalogue, new_output_dir
 from tillwright.sources.tables import InputFolder
+from tillwright.storage.scratch import materialize
 
 _DATASETS = {"extracts": "sales", "feed": "feed_sales"}
 
@@ -64,7 +65,7 @@ def merge_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputFolder(spark, data_dir)
     reports = {}
     for dataset, with_feed in {"extracts": False, "with_feed": True}.items():
-        sales = cleaning.raw_sales(raw_rows(inputs, with_feed))
+        sales = materialize(cleaning.raw_sales(raw_rows(inputs, with_feed)).select("source"), "tags")
         merged = tagged_union(split_by_source(sales, inputs.extract_names))
         reports[dataset] = gates.merge_report(sales, merged, inputs.extract_names)
     return tagged_union(reports, "dataset")

@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.session import task_count
 from tillwright.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -42,27 +43,31 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
 def _short_candidates(probes: DataFrame, entries: DataFrame) -> DataFrame:
     size = F.length("name")
-    asked = _deletions(probes.where(size <= LONGEST_SHORT_NAME + MAX_EDITS)).drop("first", "second")
-    offered = _deletions(entries.where(size <= LONGEST_SHORT_NAME))
+    short_probes = probes.where(size <= LONGEST_SHORT_NAME + MAX_EDITS)
+    # Spark's size estimates overlook how signatures multiply the rows. Stored, they have a true
+    # size; the other joins are told to shuffle, so that nothing large is broadcast by mistake.
+    asked = materialize(_deletions(short_probes).select("name", "signature"), "signatures")
     representatives = (
-        offered.join(asked.select("signature"), "signature", "left_semi")
+        _deletions(entries.where(size <= LONGEST_SHORT_NAME))
+        .join(asked, "signature", "left_semi")
         .groupBy("signature", "first", "second")
         .agg(F.min(F.struct("id", "name")).alias("entry"))
     )
-    return asked.join(representatives, "signature").select("name", "entry")
+    return asked.join(representatives.hint("merge"), "signature").select("name", "entry")
 
 
 def _deletions(names: DataFrame) -> DataFrame:
     """Each name without its characters at ``first < second``; position 0 deletes nothing."""
 
-    def without(text: Column, position: Column) -> Column:
-        return F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, 1))
+    def without(text: str, position: str) -> Column:
+        return F.expr(f"concat(substr({text}, 1, {position} - 1), substr({text}, {position} + 1))")
 
-    first, second = F.col("first"), F.col("second")
     return (
-        names.withColumn("second", F.explode(F.sequence(F.lit(0), F.length("name"))))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
-        .withColumn("signature", without(without(F.col("name"), second), first))
+        names.repartition(task_count(names.sparkSession), F.xxhash64("name"))
+        .withColumn("second", F.expr("explode(sequence(0, length(name)))"))
+        .withColumn("shortened", without("name", "second"))
+        .withColumn("first", F.expr("explode(sequence(0, greatest(second - 1, 0)))"))
+        .withColumn("signature", without("shortened", "first"))
     )
 
 
@@ -83,7 +88,7 @@ def _long_candidates(probes: DataFrame, entries: DataFrame) -> DataFrame:
     offered = _without_two_segments(long_entries).select(
         "signature", F.struct("id", "name").alias("entry")
     )
-    return asked.join(offered, "signature").select("name", "entry").distinct()
+    return asked.join(offered.hint("merge"), "signature").select("name", "entry").distinct()
 
 
 def _without_two_segments(names: DataFrame) -> DataFrame:

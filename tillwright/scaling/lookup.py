@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.session import task_count
+
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
@@ -34,7 +36,7 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = task_count(rows.sparkSession)
     is_hot = _key_hash(keys).isin(hot)
     # Unlike a random number, the partition id is the same when a lost task runs again.
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)

@@ -20,7 +20,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.session import ship_with_tasks
+from tillwright.session import ship_with_tasks, task_count
 from tillwright.storage.files import Location
 
 ship_with_tasks(__name__)
@@ -40,7 +40,7 @@ _STYLES = (
     "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
     '<cellXfs><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
-_NOT_XML = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NOT_XML = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
 def as_cells(table: DataFrame, columns: Sequence[str]) -> Column:
@@ -73,10 +73,8 @@ def write_workbooks(rows: DataFrame, folder: Location, max_data_rows: int = MAX_
             yield pa.record_batch({"workbook_id": [workbook_id]})
 
     folder.create_folder()
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     (
-        rows.repartition(tasks, "workbook_id")
+        rows.repartition(task_count(rows.sparkSession), "workbook_id")
         .sortWithinPartitions("workbook_id", "sheet_position", "row_order")
         .select("workbook_id", "sheet_name", "cells.name", "cells.kind", "cells.text")
         .mapInArrow(write, "workbook_id bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import schema
+from tillwright.functions.columns import settled
 from tillwright.functions.dates import PLAIN_DECIMAL, inferred_kind, parse_date
 from tillwright.functions.labels import first_label
 
@@ -35,35 +36,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``field_count`` for too few or too many fields and for broken quoting, and
     ``bad_number`` if a numeric field holds anything but a plain number that fits its type.
     """
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD), 1)
-    is_whole = (F.size("_fields") == len(schema.BUSINESS_COLUMNS)) & (
-        F.array_join("_fields", ",") == F.col("line_text")
-    )
-    texts = (
-        lines.where(F.col("line_text") != HEADER)
-        .withColumn("_fields", fields)
-        .withColumns(
-            {name: _unquote(F.get("_fields", index)) for index, name in enumerate(schema.BUSINESS_COLUMNS)}
-        )
-    )
+    records = lines.where(F.col("line_text") != HEADER)
+    split = settled(records.withColumn("_fields", _split(F.col("line_text"))), "_fields")
+    split = settled(split.withColumn("_texts", F.transform("_fields", _unquote)), "_texts")
 
-    typed = {name: F.col(name) for name in schema.BUSINESS_COLUMNS}
-    typed["transaction_date"] = parse_date(kind=inferred_kind())
-    has_bad_number = F.lit(False)
-    for name, kind in schema.BUSINESS_COLUMNS.items():
-        if kind in _NUMBER_FORMS:
-            typed[name] = F.when(F.col(name).rlike(_NUMBER_FORMS[kind]), F.col(name)).try_cast(kind)
-            has_bad_number |= F.isnotnull(name) & F.isnull(typed[name])
+    typed, has_bad_number = {}, F.lit(False)
+    for index, (name, kind) in enumerate(schema.BUSINESS_COLUMNS.items()):
+        typed[name] = text = F.get("_texts", index)
+        if name == "transaction_date":
+            typed[name] = parse_date(text, inferred_kind(text))
+        elif kind in _NUMBER_FORMS:
+            typed[name] = F.when(text.rlike(_NUMBER_FORMS[kind]), text).try_cast(kind)
+            has_bad_number |= F.isnotnull(text) & F.isnull(typed[name])
 
+    # Splitting stops at broken quoting, and then the fields no longer add up to the line.
+    is_whole = (F.size("_fields") == len(typed)) & (F.array_join("_fields", ",") == F.col("line_text"))
     status = first_label({"field_count": ~is_whole, "bad_number": has_bad_number}, "ok")
     is_ok = F.col("status") == "ok"
-    return texts.withColumn("status", status).select(
+    return settled(split.withColumn("status", status), "status").select(
         *schema.CSV_LINE_COLUMNS,
         "status",
         *(F.when(is_ok, value).alias(name) for name, value in typed.items()),
     )
 
 
+def _split(line: Column) -> Column:
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

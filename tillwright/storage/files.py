@@ -60,6 +60,12 @@ class Location:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder."""
+        system, path = self._resolve()
+        if not system.rename(path, target._resolve()[1]):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """A sub-folder under a name that nobody has used before."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid4().hex}").path)

@@ -14,11 +14,13 @@ later commit fails.
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from copy import deepcopy
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.errors import InputError
@@ -72,9 +74,13 @@ class Draft(Release):
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a table, and return it as stored."""
-        self.tables.pop(name, None)
+        self.drop(name)
         return self.append(name, table)
 
+    def drop(self, name: str) -> None:
+        """Leave a table out of this release. Its files stay for the readers of earlier ones."""
+        self.tables.pop(name, None)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a part to a table, and return the new rows as stored."""
         folder = self._new_folder(name)
@@ -87,9 +93,23 @@ class Draft(Release):
         """Replace several tables side by side."""
         map_concurrently(self.root.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add a part to each of several tables side by side."""
-        map_concurrently(self.root.spark, lambda name: self.append(name, tables[name]), tables)
+    def append_routed(
+        self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Add each row to the table that ``route`` names, computing the rows only once.
+
+        ``tables`` maps each table's name to the columns that this table leaves out.
+        """
+        routed = rows.withColumn(_PART, route)
+        for name, left_out in tables.items():
+            elsewhere = F.col(_PART) != name
+            blanked = {column: F.when(elsewhere, F.col(column)) for column in left_out}
+            routed = routed.withColumns(blanked)
+        written = self._write_by_part("+".join(tables), routed)
+        for name, left_out in tables.items():
+            parts = self._parts(name, rows.drop(*left_out).schema)
+            if name in written:
+                parts[str(len(parts))] = written[name]
 
     def write_parts(
         self, name: str, rows: DataFrame, part: Column, replacing: Iterable[str] = ()
@@ -98,16 +118,12 @@ class Draft(Release):
 
         Parts named in ``replacing`` leave the table even if no row carries their label any more.
         """
-        folder = self._new_folder(name)
-        labelled = rows.withColumn(_PART, part)
         # Rebalancing gives few files per part and still splits a part that dwarfs the others.
-        labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder.path)
+        written = self._write_by_part(name, rows.withColumn(_PART, part).hint("rebalance", _PART))
         parts = self._parts(name, rows.schema)
         for label in replacing:
             parts.pop(label, None)
-        for child in folder.names():
-            if child.startswith(f"{_PART}="):
-                parts[child.removeprefix(f"{_PART}=")] = self._relative(folder / child)
+        parts.update(written)
 
     def folder_for_files(self, name: str) -> Location:
         """A new folder for files in another format, published under ``name`` like a table."""
@@ -137,6 +153,16 @@ class Draft(Release):
         self._own_folders.append(folder)
         return folder
 
+    def _write_by_part(self, name: str, labelled: DataFrame) -> dict[str, str]:
+        """Write one folder per label, and return the folders by label."""
+        folder, prefix = self._new_folder(name), f"{_PART}="
+        labelled.write.partitionBy(_PART).parquet(folder.path)
+        return {
+            unquote(child.removeprefix(prefix)): self._relative(folder / child)
+            for child in folder.names()
+            if child.startswith(prefix)
+        }
+
     def _parts(self, name: str, schema: StructType) -> dict[str, str]:
         """The table's parts, after adding any new columns to its schema."""
         table = self.tables.setdefault(name, {"schema": StructType().jsonValue(), "parts": {}})

@@ -5,7 +5,6 @@ it is columnar and has a known size, so later steps can prune columns and choose
 """
 
 import atexit
-import re
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -70,7 +69,7 @@ def _shared_path(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise TillwrightError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 

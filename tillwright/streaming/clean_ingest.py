@@ -32,7 +32,7 @@ def clean_ingest(feed: DataFrame, catalogue: Catalogue, output_dir: str) -> Data
         }
         judged = cleaned.withColumn("outcome", first_label(reasons, "accepted"))
         rows = judged.drop(*CATALOGUE_HELPER_COLUMNS, "date_kind")
-        is_accepted = F.col("outcome") == "accepted"
-        draft.append_all({CLEAN: rows.where(is_accepted), QUARANTINE: rows.where(~is_accepted)})
+        table = F.when(F.col("outcome") == "accepted", CLEAN).otherwise(QUARANTINE)
+        draft.append_routed(rows, table, {CLEAN: [], QUARANTINE: []})
 
     return publishing_writer(cleaning.mask_contacts(once_per_record(feed)), output_dir, route)

@@ -1,36 +1,51 @@
 """Backfilling a streaming job from a stored table."""
 
 from collections.abc import Callable, Mapping
-from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright import schema
+from tillwright.session import task_count
+from tillwright.storage.scratch import scratch_folder, scratch_scope
 from tillwright.streaming.feed import epoch_seconds
 
+MIN_DELIVERIES = 2
+ROWS_PER_TASK = 1_000_000
 
+
+@scratch_scope()
 def replay(
     table: DataFrame,
     columns: Mapping[str, str],
     arrival: str,
-    inbox: str,
     job: Callable[[DataFrame], DataStreamWriter],
-    deliveries: int = 3,
+    deliveries: int | None = None,
 ) -> None:
-    """Feed a table to a streaming job in the order of its ``arrival`` timestamps.
+    """Feed a table to a new streaming job in the order of its ``arrival`` timestamps.
 
-    The time span is cut into equal ``deliveries``. Each one lands in ``inbox`` as Parquet files with
-    the declared ``columns``; then the job starts from its checkpoint, works them off and stops, as it
-    would under a scheduler.
+    The time span is cut into equal ``deliveries``, by default as many as keep a micro-batch and its
+    state small. Each one lands in a watched folder as Parquet files with the declared ``columns``.
+    Then the job starts from its checkpoint, works them off and stops, as under a scheduler.
     """
-    seconds = epoch_seconds(arrival)
+    spark, seconds = table.sparkSession, epoch_seconds(arrival)
     rows = table.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in columns.items()))
-    first, last = rows.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds))).first()
-    cuts = [first + (last + 1 - first) * step // deliveries for step in range(deliveries)]
+    size, first, last = rows.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()
+    waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
+    if size:
+        deliveries = deliveries or max(MIN_DELIVERIES, ceil(size / ROWS_PER_TASK / task_count(spark)))
+        number = F.width_bucket(seconds, F.lit(first), F.lit(last + 1), deliveries)
+        numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), 9, "0"))
+        numbered.hint("rebalance", "delivery").write.parquet(waiting.path, partitionBy="delivery")
+    else:
+        # One empty delivery lets the job create its tables.
+        rows.write.parquet((waiting / "delivery=1").path)
 
-    stream = table.sparkSession.readStream.schema(schema.ddl(columns))
-    for start, end in pairwise([*cuts, last + 1]):
-        rows.where((seconds >= start) & (seconds < end)).write.parquet(inbox, mode="append")
-        job(stream.parquet(inbox)).trigger(availableNow=True).start().awaitTermination()
+    inbox.create_folder()
+    reader = spark.readStream.schema(schema.ddl(columns)).option("recursiveFileLookup", True)
+    for name in waiting.names():
+        if name.startswith("delivery="):
+            (waiting / name).move_to(inbox / name)
+            job(reader.parquet(inbox.path)).trigger(availableNow=True).start().awaitTermination()
