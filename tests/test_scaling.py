@@ -133,7 +133,7 @@ def test_nearest_names_miss_nothing_at_any_length(spark):
     assert {distance for *_, distance in expected} == {0, 1, 2} and len(expected) < len(wanted)
 
 
-@pytest.mark.parametrize("values_per_task", [0, 10, 10_000])
+@pytest.mark.parametrize("values_per_task", [0, 10, 4_000, 50_000])
 def test_sigma_clipping_in_and_across_tasks(spark, values_per_task):
     random = Random(5)
     groups = {
@@ -142,7 +142,7 @@ def test_sigma_clipping_in_and_across_tasks(spark, values_per_task):
         "too few to tell": [1.0] * 9 + [1000.0],
         "equal after one": [0.1] * 30 + [1000.0],
         "one at a time": [1.0, 2.0] * 20 + [10.0**power for power in range(2, 8)],
-        "hot": [random.gauss(100, 5) * random.choice([1] * 50 + [10, 0.1]) for _ in range(600)],
+        "hot": [random.gauss(100, 5) * random.choice([1] * 50 + [10, 0.1]) for _ in range(6000)],
     }
 
     def clip(values):

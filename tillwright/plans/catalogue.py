@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import schema
 from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS, Catalogue
 from tillwright.operators.catalogue_updates import apply_updates, price_history
 from tillwright.operators.cleaning import mask_contacts
 from tillwright.operators.combine import distinct_records, union_by_name
 from tillwright.operators.gates import is_unmatched
+from tillwright.plans.inputs import checked_catalogue
 from tillwright.scaling.lookup import without_key_in
+from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Draft, Publication, Release
 from tillwright.storage.scratch import scratch_scope
 
@@ -18,6 +21,12 @@ ENRICHED = "enriched"
 HELD = "held"
 
 
+def update_products(inputs: InputFolder, output_dir: str) -> Release:
+    """Merge the input's catalogue updates into the stored product dimension."""
+    updates = inputs.table(schema.CATALOGUE_UPDATES)
+    return merge_product_updates(checked_catalogue(inputs), updates, output_dir)
+
+
 def merge_product_updates(catalogue: Catalogue, updates: DataFrame, output_dir: str) -> Release:
     """Publish ``products``: the catalogue with these updates and all that were merged before.
 
@@ -31,10 +40,18 @@ def merge_product_updates(catalogue: Catalogue, updates: DataFrame, output_dir:
 
 
 @scratch_scope()
-def store_price_history(catalogue: Catalogue, updates: DataFrame, output_dir: str) -> Release:
+def store_price_history(inputs: InputFolder, output_dir: str) -> Release:
     """Publish ``price_history``: one row per product and period of unchanged price."""
-    history = price_history(catalogue, updates)
-    return Publication(updates.sparkSession, output_dir).publish({PRICE_HISTORY: history})
+    history = price_history(checked_catalogue(inputs), inputs.table(schema.CATALOGUE_UPDATES))
+    return Publication(inputs.spark, output_dir).publish({PRICE_HISTORY: history})
+
+
+def repair_orphans(inputs: InputFolder, output_dir: str) -> Release:
+    """Hold the feed records that the catalogue cannot enrich; release those that updates repair."""
+    feed, updates = inputs.tables(schema.FEED, schema.CATALOGUE_UPDATES).values()
+    catalogue = checked_catalogue(inputs)
+    hold_orphans(feed, catalogue, output_dir)
+    return release_orphans(Catalogue(apply_updates(catalogue, updates)), output_dir)
 
 
 def hold_orphans(feed: DataFrame, catalogue: Catalogue, output_dir: str) -> Release:

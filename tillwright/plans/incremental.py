@@ -9,9 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright import schema
 from tillwright.operators import changes, cleaning
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.combine import ARRIVAL_COLUMNS, feed_as_raw_rows
+from tillwright.plans.inputs import raw_and_catalogue
+from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Draft, Publication, Release
 from tillwright.storage.upserts import UpsertTable
 
@@ -89,3 +92,22 @@ class CityKpiTable(FeedTable):
             return None
         *_, latest = release.folders(self.TOTALS)
         return release.read(self.TOTALS, [latest]).drop("batch_no")
+
+
+def merge_feed(inputs: InputFolder, output_dir: str) -> FeedTable:
+    """Bring the clean table up to date with the feed, building it first if it does not exist."""
+    return _follow_feed(FeedTable, inputs, output_dir)
+
+
+def update_city_kpi(inputs: InputFolder, output_dir: str) -> FeedTable:
+    """Bring the city KPI up to date with the feed, building it first if it does not exist."""
+    return _follow_feed(CityKpiTable, inputs, output_dir)
+
+
+def _follow_feed(kind: type[FeedTable], inputs: InputFolder, output_dir: str) -> FeedTable:
+    feed = inputs.table(schema.FEED)
+    raw, catalogue = raw_and_catalogue(inputs)
+    table = kind(inputs.spark, output_dir, catalogue)
+    table.load(raw)
+    table.catch_up(feed)
+    return table

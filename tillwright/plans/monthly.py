@@ -7,11 +7,14 @@ they are kept in one more folder beside the months.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import schema
 from tillwright.functions.money import money_sum
 from tillwright.operators import changes, cleaning
 from tillwright.operators.catalogue import Catalogue
-from tillwright.operators.combine import tagged_union, union_by_name
+from tillwright.operators.combine import feed_as_raw_rows, tagged_union, union_by_name
+from tillwright.plans.inputs import raw_and_catalogue
 from tillwright.scaling.lookup import with_key_in, without_key_in
+from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
 from tillwright.storage.scratch import materialize, scratch_scope
 
@@ -19,6 +22,19 @@ TABLE = "clean_by_month"
 NOT_SALES = "not_sales"
 
 
+def refresh_from_feed(inputs: InputFolder, output_dir: str) -> DataFrame:
+    """Apply the feed to the table stored by month, building it first if it does not exist.
+
+    Returns the :func:`refresh_summary`.
+    """
+    later_rows = feed_as_raw_rows(inputs.table(schema.FEED))
+    raw, catalogue = raw_and_catalogue(inputs)
+    before = Publication(inputs.spark, output_dir).current()
+    if TABLE not in before:
+        before = store_by_month(raw, catalogue, output_dir)
+    return refresh_summary(before, refresh_months(later_rows, catalogue, output_dir))
+
+
 def store_by_month(raw: DataFrame, catalogue: Catalogue, output_dir: str) -> Release:
     """Clean the raw rows and publish them, one part per month."""
     draft = Publication(raw.sparkSession, output_dir).blank_draft()

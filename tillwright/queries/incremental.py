@@ -5,19 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwright import schema
 from tillwright.operators import catalogue_updates
-from tillwright.operators.catalogue import Catalogue
-from tillwright.operators.combine import feed_as_raw_rows
 from tillwright.plans import catalogue as catalogue_jobs
-from tillwright.plans import monthly
-from tillwright.plans.incremental import CityKpiTable, FeedTable
+from tillwright.plans.incremental import merge_feed, update_city_kpi
+from tillwright.plans.monthly import refresh_from_feed
 from tillwright.queries import common_sql as sql
-from tillwright.queries.common import (
-    load_catalogue,
-    load_raw_and_catalogue,
-    load_records,
-    load_table,
-    new_output_dir,
-)
+from tillwright.queries.common import load_catalogue, load_records, load_table, new_output_dir
+from tillwright.sources.tables import InputFolder
 
 _WITH_CURRENT_PRODUCTS = f"""{sql.WITH_TABLES},
 current_products AS (
@@ -29,7 +22,8 @@ current_products AS (
 
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean table, merge the feed into it batch by batch and read it back."""
-    return _follow_feed(spark, data_dir, FeedTable).select(
+    table = merge_feed(InputFolder(spark, data_dir), new_output_dir(spark))
+    return table.read().select(
         "transaction_id",
         "source",
         "product_id",
@@ -48,7 +42,7 @@ FROM sales_with_feed"""
 
 def incremental_city_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city KPI as it stood after each feed batch."""
-    return _follow_feed(spark, data_dir, CityKpiTable)
+    return update_city_kpi(InputFolder(spark, data_dir), new_output_dir(spark)).read()
 
 
 CITY_KPI_PER_BATCH_SQL = f"""{sql.WITH_TABLES},
@@ -61,11 +55,7 @@ FROM ({sql.sales_of("known", within="as_of,")}) WHERE city IS NOT NULL GROUP BY
 
 def month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales by month, apply the feed, and show which months that rewrote."""
-    raw, catalogue = load_raw_and_catalogue(spark, data_dir)
-    later_rows = feed_as_raw_rows(load_table(spark, data_dir, schema.FEED))
-    output_dir = new_output_dir(spark)
-    before = monthly.store_by_month(raw, catalogue, output_dir)
-    return monthly.refresh_summary(before, monthly.refresh_months(later_rows, catalogue, output_dir))
+    return refresh_from_feed(InputFolder(spark, data_dir), new_output_dir(spark))
 
 
 MONTH_REFRESH_SQL = f"""{sql.WITH_TABLES},
@@ -82,7 +72,7 @@ FROM marked GROUP BY transaction_month"""
 
 def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the updates into the catalogue, and return each product's latest version."""
-    merged = catalogue_jobs.merge_product_updates(*_catalogue_and_updates(spark, data_dir), new_output_dir(spark))
+    merged = catalogue_jobs.update_products(InputFolder(spark, data_dir), new_output_dir(spark))
     return merged.read(catalogue_jobs.PRODUCTS).drop("update_id", "changed_at")
 
 
@@ -97,8 +87,8 @@ FROM current_products c LEFT JOIN products p ON c.product_id = p.product_id"""
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each product's price periods."""
-    history = catalogue_jobs.store_price_history(*_catalogue_and_updates(spark, data_dir), new_output_dir(spark))
-    return history.read(catalogue_jobs.PRICE_HISTORY)
+    stored = catalogue_jobs.store_price_history(InputFolder(spark, data_dir), new_output_dir(spark))
+    return stored.read(catalogue_jobs.PRICE_HISTORY)
 
 
 PRODUCT_PRICE_HISTORY_SQL = f"""{sql.WITH_TABLES},
@@ -118,7 +108,8 @@ def fill_prices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     records = load_records(spark, data_dir).select(
         "record_id", "recorded_at", "received_at", "product_id", "price"
     )
-    filled = catalogue_updates.fill_prices_as_of(records, *_catalogue_and_updates(spark, data_dir))
+    updates = load_table(spark, data_dir, schema.CATALOGUE_UPDATES)
+    filled = catalogue_updates.fill_prices_as_of(records, load_catalogue(spark, data_dir), updates)
     return filled.select("record_id", "product_id", "std_price", "price")
 
 
@@ -136,12 +127,7 @@ LEFT JOIN products p ON f.product_id = p.product_id"""
 
 def orphan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the feed records that the catalogue cannot enrich, and release those that updates repair."""
-    catalogue, updates = _catalogue_and_updates(spark, data_dir)
-    output_dir = new_output_dir(spark)
-    catalogue_jobs.hold_orphans(load_table(spark, data_dir, schema.FEED), catalogue, output_dir)
-    updated = Catalogue(catalogue_updates.apply_updates(catalogue, updates))
-    tables = catalogue_jobs.release_orphans(updated, output_dir)
-
+    tables = catalogue_jobs.repair_orphans(InputFolder(spark, data_dir), new_output_dir(spark))
     shown = ["record_id", "product_id", "std_category", "std_price"]
     released = tables.read(catalogue_jobs.ENRICHED).where("was_held")
     still_held = tables.read(catalogue_jobs.HELD)
@@ -156,15 +142,3 @@ SELECT record_id, f.product_id, c.category AS std_category, c.price AS std_price
 FROM feed f LEFT JOIN products p ON f.product_id = p.product_id
 LEFT JOIN current_products c ON f.product_id = c.product_id
 WHERE p.category IS NULL OR p.price IS NULL"""
-
-
-def _follow_feed(spark: SparkSession, data_dir: str, kind: type[FeedTable]) -> DataFrame:
-    raw, catalogue = load_raw_and_catalogue(spark, data_dir)
-    table = kind(spark, new_output_dir(spark), catalogue)
-    table.load(raw)
-    table.catch_up(load_table(spark, data_dir, schema.FEED))
-    return table.read()
-
-
-def _catalogue_and_updates(spark: SparkSession, data_dir: str) -> tuple[Catalogue, DataFrame]:
-    return load_catalogue(spark, data_dir), load_table(spark, data_dir, schema.CATALOGUE_UPDATES)

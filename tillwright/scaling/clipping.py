@@ -1,4 +1,10 @@
-"""Sigma clipping per group: drop the values far from the mean until none is left to drop."""
+"""Sigma clipping per group: drop the values far from the mean until none is left to drop.
+
+The rounds run inside tasks, on *blocks* that summarise a group's values. In a group with few
+distinct values, each value is a block. Of a larger group, a task gets only the lowest and highest
+values one by one, and the *core* between them as a single block. Should a round cut into the core,
+the group goes through another pass with narrower limits.
+"""
 
 from collections.abc import Iterator
 from functools import reduce
@@ -9,122 +15,122 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.scaling.lookup import lookup
+from tillwright.scaling.ranking import MAX_PUSHED_DOWN_K, top_per_group
 from tillwright.session import ship_with_tasks
 from tillwright.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_RESULT = {
+_PASS_RESULT = {
+    "all_rows": "bigint",
     "kept_rows": "bigint",
-    "dropped_rows": "bigint",
     "rounds": "int",
     "mean": "double",
     "low": "double",
     "high": "double",
+    "is_final": "boolean",
 }
 
 
 def sigma_clip(
-    rows: DataFrame, key: str, value: str, sigmas: float = 3.0, values_per_task: int = 2_000
+    rows: DataFrame, key: str, value: str, sigmas: float = 3.0, values_per_task: int = 50_000
 ) -> DataFrame:
-    """Per ``key``: ``kept_rows``, ``dropped_rows``, ``rounds`` and the ``mean``, ``low`` and ``high``.
-
-    Each round drops at once all values more than ``sigmas`` sample standard deviations from the mean
-    of those that remain. ``rounds`` counts the rounds that dropped something; there is no limit.
+    """Per ``key``: ``kept_rows``, ``dropped_rows``, ``rounds``, ``mean``, ``low`` and ``high``.
 
-    Rows are first reduced to a count per distinct value. A group with at most ``values_per_task``
-    distinct values is finished inside one task. Larger groups stay spread over the cluster and take
-    two aggregations per round.
+    Each round drops at once all values more than ``sigmas`` sample standard deviations from the
+    mean of those that remain. ``rounds`` counts the rounds that dropped something; there is no
+    limit to them. A task sees at most about ``values_per_task`` values of any one group.
     """
-    pairs = rows.select(F.col(key).alias("key"), F.col(value).cast("double").alias("value")).dropna()
-    histogram = materialize(pairs.groupBy("key", "value").count(), "histogram")
-    sizes = histogram.groupBy("key").count()
-    large_keys = materialize(sizes.where(F.col("count") > values_per_task).select("key"), "keys")
-    if large_keys.isEmpty():
-        clipped = _clip_in_tasks(histogram, sigmas)
-    else:
-        small = lookup(histogram, large_keys, ["key"], "left_anti")
-        large = materialize(lookup(histogram, large_keys, ["key"], "left_semi"), "histogram")
-        clipped = _clip_in_tasks(small, sigmas).unionByName(_clip_across_tasks(large, sigmas))
-    return clipped.withColumnRenamed("key", key)
-
-
-def _clip_in_tasks(histogram: DataFrame, sigmas: float) -> DataFrame:
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_clip_batch(batch, sigmas) for batch in batches if batch.num_rows)
+    pairs = rows.select(F.col(key).alias("key"), F.col(value).cast("double").alias("value"))
+    histogram = materialize(pairs.dropna().groupBy("key", "value").count(), "histogram")
+    extents = histogram.groupBy("key").agg(
+        *_untouched(), F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
+    )
+    large = materialize(extents.where(F.col("size") > values_per_task).drop("size"), "limits")
+
+    small = lookup(histogram, large.select("key"), ["key"], "left_anti")
+    one_value = F.expr("struct(value AS low, value AS high, count, value AS mean, 0D AS squares)")
+    results = [_clip(small.groupBy("key").agg(*_untouched(), _collected(one_value)), sigmas)]
+    while not large.isEmpty():
+        within_limits = lookup(histogram, large, ["key"], "inner").where("value BETWEEN low AND high")
+        remaining = materialize(within_limits.drop("low", "high"), "histogram")
+        clipped = materialize(_clip(_tails_and_core(remaining, values_per_task), sigmas), "limits")
+        results.append(clipped.where("is_final"))
+        histogram = remaining.select("key", "value", "count")
+        large = clipped.where("NOT is_final").select(large.columns)
+
+    dropped = (F.col("all_rows") - F.col("kept_rows")).alias("dropped_rows")
+    return reduce(DataFrame.union, results).select(
+        F.col("key").alias(key), "kept_rows", dropped, "rounds", "mean", "low", "high"
+    )
 
-    bins = F.sort_array(F.collect_list(F.struct("value", "count")))
-    columns = {"key": histogram.schema["key"].dataType.simpleString(), **_RESULT}
-    result_schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return histogram.groupBy("key").agg(bins.alias("bins")).mapInArrow(clip, result_schema)
 
+def _untouched() -> list[Column]:
+    return [F.sum("count").alias("all_rows"), F.lit(0).alias("rounds")]
 
-def _clip_batch(batch: pa.RecordBatch, sigmas: float) -> pa.RecordBatch:
-    """Clip all groups of a batch together; a dropped value gets the weight zero."""
-    sizes = batch["bins"].value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    values, counts = (field.to_numpy() for field in batch["bins"].flatten().flatten())
-    weights, rounds = counts.copy(), np.zeros(len(sizes), np.int32)
-    while True:
-        kept = np.add.reduceat(weights, starts)
-        low = np.minimum.reduceat(np.where(weights > 0, values, np.inf), starts)
-        high = np.maximum.reduceat(np.where(weights > 0, values, -np.inf), starts)
-        mean = np.clip(np.add.reduceat(weights * values, starts) / kept, low, high)
-        distance = np.abs(values - np.repeat(mean, sizes))
-        variance = np.add.reduceat(weights * distance**2, starts) / np.maximum(kept - 1, 1)
-        outlying = (weights > 0) & (distance > sigmas * np.repeat(np.sqrt(variance), sizes))
-        if not outlying.any():
-            dropped = np.add.reduceat(counts, starts) - kept
-            columns = [batch["key"], kept, dropped, rounds, mean, low, high]
-            return pa.record_batch(columns, names=["key", *_RESULT])
-        rounds += np.logical_or.reduceat(outlying, starts)
-        weights[outlying] = 0
-
-
-def _clip_across_tasks(histogram: DataFrame, sigmas: float) -> DataFrame:
-    """Narrow each group's interval of kept values until a round leaves it as it is."""
-    whole = histogram.groupBy("key").agg(
-        F.sum("count").alias("all_rows"), F.lit(0).alias("rounds"), *_summary(F.lit(True))
+
+def _collected(block: Column) -> Column:
+    return F.sort_array(F.collect_list(block)).alias("blocks")
+
+
+def _tails_and_core(histogram: DataFrame, values_per_task: int) -> DataFrame:
+    """The blocks of large groups. Each tail ends at the k-th value of a thinned-out histogram."""
+    k = min(values_per_task // 2 + 1, MAX_PUSHED_DOWN_K)
+    thinned = histogram.where(F.xxhash64("value") % max(values_per_task // (2 * k), 1) == 0)
+    lowest = top_per_group(thinned, ["key"], [F.asc("value")], k).selectExpr("key", "value AS low")
+    highest = top_per_group(thinned, ["key"], [F.desc("value")], k).selectExpr("key", "value AS high")
+    cores = (
+        lowest.unionByName(highest, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.max("low").alias("core_low"), F.min("high").alias("core_high"))
     )
-    active = materialize(whole, "intervals")
-    finished = []
-    while not active.isEmpty():
-        after = materialize(_clip_once(histogram, active, sigmas), "intervals")
-        finished.append(after.where("NOT narrowed"))
-        active = after.where("narrowed").drop("narrowed")
-    dropped = F.col("all_rows") - F.col("kept_rows")
-    return reduce(DataFrame.union, finished).withColumn("dropped_rows", dropped).select("key", *_RESULT)
-
-
-def _clip_once(histogram: DataFrame, intervals: DataFrame, sigmas: float) -> DataFrame:
-    def kept_values(groups: DataFrame) -> DataFrame:
-        return lookup(histogram, groups, ["key"], "inner").where("value BETWEEN low AND high")
-
-    distance = F.abs(F.col("value") - F.col("mean"))
-    variance = F.sum(F.col("count") * distance**2) / F.greatest(F.sum("count") - 1, F.lit(1))
-    reaches = kept_values(intervals).groupBy(*intervals.columns).agg(
-        (sigmas * F.sqrt(variance)).alias("reach")
+    # Moments about a value of the block itself lose no precision, however far the block is from 0.
+    anchored = lookup(histogram, materialize(cores, "cores"), ["key"]).withColumn(
+        "anchor", F.expr("IF(value BETWEEN core_low AND core_high, core_low, value)")
     )
-    stays = distance <= F.col("reach")
-    narrowed = ~F.bool_and(stays)
-    return (
-        kept_values(materialize(reaches, "reaches"))
-        .groupBy("key", "all_rows")
-        .agg(
-            (F.max("rounds") + narrowed.cast("int")).alias("rounds"),
-            *_summary(stays),
-            narrowed.alias("narrowed"),
-        )
+    offset, count = F.col("value") - F.col("anchor"), F.col("count")
+    shift = F.sum(count * offset) / F.sum(count)
+    block = F.struct(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.sum(count).alias("count"),
+        (F.col("anchor") + shift).alias("mean"),
+        F.abs(F.sum(count * offset**2) - F.sum(count) * shift**2).alias("squares"),
     )
+    group = ["key", "all_rows", "rounds"]
+    blocks = anchored.groupBy(*group, "anchor").agg(block.alias("block"))
+    return blocks.groupBy(*group).agg(_collected(F.col("block")))
+
+
+def _clip(groups: DataFrame, sigmas: float) -> DataFrame:
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_clip_batch(batch, sigmas) for batch in batches if batch.num_rows)
+
+    columns = {"key": groups.schema["key"].dataType.simpleString(), **_PASS_RESULT}
+    return groups.mapInArrow(clip, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
-def _summary(stays: Column) -> list[Column]:
-    """Aggregates over the histogram rows that stay."""
-    value, count = F.when(stays, F.col("value")), F.when(stays, F.col("count"))
-    mean = F.least(F.greatest(F.sum(value * count) / F.sum(count), F.min(value)), F.max(value))
-    return [
-        F.sum(count).alias("kept_rows"),
-        mean.alias("mean"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    ]
+def _clip_batch(batch: pa.RecordBatch, sigmas: float) -> pa.RecordBatch:
+    """Run the rounds of all groups in a batch together. A dropped block gets the weight zero."""
+    sizes = batch["blocks"].value_lengths().to_numpy()
+    starts, group = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    lows, highs, weights, means, squares = map(np.array, batch["blocks"].flatten().flatten())
+    rounds = np.array(batch["rounds"])
+    while True:
+        stays = weights > 0
+        kept = np.add.reduceat(weights, starts)
+        low = np.minimum.reduceat(np.where(stays, lows, np.inf), starts)
+        high = np.maximum.reduceat(np.where(stays, highs, -np.inf), starts)
+        mean = np.clip(np.add.reduceat(weights * means, starts) / kept, low, high)
+        spread = np.add.reduceat(stays * squares + weights * (means - mean[group]) ** 2, starts)
+        reach = sigmas * np.sqrt(spread / np.maximum(kept - 1, 1))
+        low, high = np.fmax(low, mean - reach), np.fmin(high, mean + reach)
+
+        is_cut = stays & ((lows < low[group]) | (highs > high[group]))
+        core_is_cut = np.logical_or.reduceat(is_cut & (lows < highs), starts)
+        dropped = is_cut & ~core_is_cut[group]
+        if not dropped.any():
+            result = [batch["all_rows"], kept, rounds + core_is_cut, mean, low, high, ~core_is_cut]
+            return pa.record_batch([batch["key"], *result], names=["key", *_PASS_RESULT])
+        rounds += np.logical_or.reduceat(dropped, starts)
+        weights[dropped] = 0

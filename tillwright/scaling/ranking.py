@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import ColumnOrName
 
+# Up to this k, Spark applies the limit before the shuffle unless it is configured otherwise.
+MAX_PUSHED_DOWN_K = 1000
+
 
 def top_per_group(
     rows: DataFrame,
