@@ -83,7 +83,9 @@ def update(update_id, product_id, changed_at=START, **changes):
 
 def upload(workbook_id, content, uploaded_at=START):
     name = f"branch/{workbook_id}.xlsx"
-    return dict(workbook_id=workbook_id, file_name=name, uploaded_at=uploaded_at, file_bytes=content)
+    return dict(
+        workbook_id=workbook_id, file_name=name, uploaded_at=uploaded_at, file_bytes=content
+    )
 
 
 def arrow_table(name, rows):

@@ -40,7 +40,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types)), (actual.dtypes, expected.columns, types)
+        assert actual.dtypes == list(zip(expected.columns, types)), (
+            actual.dtypes,
+            expected.columns,
+            types,
+        )
         assert_same_rows(actual, expected.fetchall())
 
 
@@ -49,7 +53,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     left, right = _sorted_rows(actual), _sorted_rows(expected)
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
     for got, wanted in zip(left, right):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+        assert len(got) == len(wanted) and all(
+            map(_same, got, wanted)
+        ), f"{got} instead of {wanted}"
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:

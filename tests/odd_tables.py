@@ -35,7 +35,15 @@ _VALUES = {
     "quantity": [1, 1, 1, 1, 2, 3, 1000, 0, -1, None],
     "discount": [0.0, -0.0, 0.1, 0.125, 0.5, 1.0, 1.5, -0.1, NAN, None],
     "payment_method": ["Card", "card", "Cash", "", None],
-    "payment_status": ["successful", "SUCCESSFUL", "successful ", "failed", "Failed", " failed", None],
+    "payment_status": [
+        "successful",
+        "SUCCESSFUL",
+        "successful ",
+        "failed",
+        "Failed",
+        " failed",
+        None,
+    ],
     "purchase_location": ["Online", "Offline", "Kiosk", "", None],
     "order_note": [None, "", " ", 'a,"b"\nc', "cr\rlf\r\n", "\\", "\\N", "#first", '"'],
 }
@@ -51,7 +59,9 @@ def odd_tables():
         "retail_data2": second,
         "product_details": [*PRODUCTS, *incomplete, product(10, "Sofa", "", 0.0), product(11, " ")],
         "retail_feed": _with_copies(random, [_odd_record(random, number) for number in range(400)]),
-        "product_updates": _with_copies(random, [_odd_update(random, number) for number in range(90)]),
+        "product_updates": _with_copies(
+            random, [_odd_update(random, number) for number in range(90)]
+        ),
         "workbooks": _odd_workbooks(first, second),
         "csv_lines": _odd_lines(first),
     }
@@ -93,7 +103,9 @@ def _with_copies(random, rows):
 
 
 def _odd_workbooks(first, second):
-    sound = workbook([sale(1), sale(2, price=None, phone=5550100002)], [sale(1, quantity=9), sale(None)])
+    sound = workbook(
+        [sale(1), sale(2, price=None, phone=5550100002)], [sale(1, quantity=9), sale(None)]
+    )
     contents = [
         sound,
         sound,
@@ -112,7 +124,9 @@ def _odd_workbooks(first, second):
         workbook([sale(1)], products=[]),
         sound,
     ]
-    return [upload(number, content, at(hours=number % 5)) for number, content in enumerate(contents, 1)]
+    return [
+        upload(number, content, at(hours=number % 5)) for number, content in enumerate(contents, 1)
+    ]
 
 
 def _odd_lines(sales):
@@ -127,4 +141,6 @@ def _odd_lines(sales):
     texts = [header, *map(line, sales[:80]), "", header, header.upper(), "," * 14, "," * 15, "1,2"]
     texts += [line(sale(1, **{name: text})) for text in numbers for name in ("quantity", "price")]
     texts += ['"1",""' + ',""' * 13, "#" + line(sale(1))]
-    return [dict(line_id=n, file_name=f"{n // 50}.csv", line_text=text) for n, text in enumerate(texts)]
+    return [
+        dict(line_id=n, file_name=f"{n // 50}.csv", line_text=text) for n, text in enumerate(texts)
+    ]

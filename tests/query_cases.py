@@ -25,6 +25,7 @@ QUERIES_WITH_SQL = {
     profiling.null_profile: profiling.NULL_PROFILE_SQL,
     profiling.duplicate_counts: profiling.DUPLICATE_COUNTS_SQL,
     profiling.value_counts: profiling.VALUE_COUNTS_SQL,
+    profiling.clean_category_counts: profiling.CLEAN_CATEGORY_COUNTS_SQL,
     profiling.date_kind_counts: profiling.DATE_KIND_COUNTS_SQL,
     profiling.spelling_variants: profiling.SPELLING_VARIANTS_SQL,
     profiling.raw_quality_report: profiling.RAW_QUALITY_REPORT_SQL,
@@ -73,6 +74,7 @@ QUERIES_WITH_SQL = {
     investigations.suspected_double_charges: investigations.SUSPECTED_DOUBLE_CHARGES_SQL,
     investigations.payment_retry_outcomes: investigations.PAYMENT_RETRY_OUTCOMES_SQL,
     investigations.category_conflicts: investigations.CATEGORY_CONFLICTS_SQL,
+    investigations.split_kpi_labels: investigations.SPLIT_KPI_LABELS_SQL,
     investigations.price_variance: investigations.PRICE_VARIANCE_SQL,
     investigations.robust_product_prices: investigations.ROBUST_PRODUCT_PRICES_SQL,
     investigations.ambiguous_date_exposure: investigations.AMBIGUOUS_DATE_EXPOSURE_SQL,

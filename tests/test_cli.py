@@ -32,14 +32,18 @@ def published_folders(capsys):
     return {name: folders for name, *folders in lines}
 
 
-def test_the_report_lists_folders_that_any_parquet_reader_opens(spark, input_dir, output_dir, capsys):
+def test_the_report_lists_folders_that_any_parquet_reader_opens(
+    spark, input_dir, output_dir, capsys
+):
     assert cli.main(["report", input_dir, output_dir, "--extracts", "retail_data2"]) == 0
     folders = published_folders(capsys)
     assert set(folders) == set(REPORT_TABLES)
     assert spark.read.parquet(*folders["clean_data"]).select("transaction_id").collect() == [(2,)]
 
 
-def test_a_failed_gate_ends_with_an_error_that_names_the_check(spark, input_dir, output_dir, capsys):
+def test_a_failed_gate_ends_with_an_error_that_names_the_check(
+    spark, input_dir, output_dir, capsys
+):
     assert cli.main(["report", input_dir, output_dir, "--with-feed"]) == 1
     assert "failed_payment_rows=1" in capsys.readouterr().err
     assert cli.main(["report", input_dir, output_dir, "--with-feed", "--no-gates"]) == 0

@@ -18,7 +18,7 @@ from tillwright.sinks.csv_files import read_csv, write_csv
 from tillwright.sources.csv_extracts import HEADER, parse_lines, read_csv_folder
 
 # A made-up record.
-GOOD_LINE = "1,Name A,a@example.com,555,Northtown,1,laptop,elec,9.5,2,0,45292,Card,successful,Online"
+GOOD_LINE = "1,Name A,a@example.com,555,Oldtown,1,laptop,elec,9.5,2,0,45292,Card,successful,Online"
 
 
 def parse_naively(text):
@@ -80,8 +80,13 @@ def test_a_folder_of_split_files_is_ingested_in_line_order(spark, configure, tmp
     tables = ingest_csv_lines(read_csv_folder(spark, str(folder)), output_dir)
     rows = tables.read("transactions").orderBy("line_id").collect()
     assert [row.transaction_id for row in rows] == list(range(100))
-    assert {(row.transaction_date, row.purchase_location) for row in rows} == {(date(2024, 1, 1), "Online")}
-    refused = {(Path(row.file_name).name, row.line_text, row.status) for row in tables.read("quarantine").collect()}
+    assert {(row.transaction_date, row.purchase_location) for row in rows} == {
+        (date(2024, 1, 1), "Online")
+    }
+    refused = {
+        (Path(row.file_name).name, row.line_text, row.status)
+        for row in tables.read("quarantine").collect()
+    }
     assert refused == {("b.csv", "", "field_count"), ("b.csv", f"x{GOOD_LINE}", "bad_number")}
 
 
@@ -97,9 +102,16 @@ awkward_rows = st.tuples(
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(rows=st.lists(awkward_rows, min_size=1, max_size=60))
-@example(rows=[(text, None, None, None, text) for text in (None, "", " ", "\r", "\r\n", '""', "#", "\0", "x" * 50_000)])
+@example(
+    rows=[
+        (text, None, None, None, text)
+        for text in (None, "", " ", "\r", "\r\n", '""', "#", "\0", "x" * 50_000)
+    ]
+)
 def test_written_values_are_read_back_exactly(spark, tmp_path_factory, rows):
     table = spark.createDataFrame(rows, "a string, id bigint, amount double, day date, z string")
     folder = str(tmp_path_factory.mktemp("export") / "csv")
     write_csv(table.coalesce(2), folder)
-    assert sorted(map(repr, read_csv(spark, folder, table.schema).collect())) == sorted(map(repr, table.collect()))
+    assert sorted(
+        map(repr, read_csv(spark, folder, table.schema).collect())
+    ) == sorted(map(repr, table.collect()))

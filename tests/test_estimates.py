@@ -24,12 +24,18 @@ def assert_close_counts(estimated, counted):
     estimates = {tuple(key): count for *key, count in estimated.collect()}
     counts = {tuple(key): count for *key, count in counted}
     assert estimates.keys() == counts.keys()
-    assert all(abs(estimates[key] - count) <= max(2 * bool(count), 0.05 * count) for key, count in counts.items())
+    assert all(
+        abs(estimates[key] - count) <= max(2 * bool(count), 0.05 * count)
+        for key, count in counts.items()
+    )
 
 
 def test_distinct_estimates(spark, data_dir):
-    statement = f"SELECT table_name, column_name, row_count, unique_count FROM ({profiling.COLUMN_PROFILE_SQL})"
-    assert_close_counts(profiling.approx_distinct_profile(spark, data_dir), sql_rows(data_dir, statement))
+    statement = f"""SELECT table_name, column_name, row_count, unique_count
+        FROM ({profiling.COLUMN_PROFILE_SQL})"""
+    assert_close_counts(
+        profiling.approx_distinct_profile(spark, data_dir), sql_rows(data_dir, statement)
+    )
 
 
 def test_customer_reach(spark, data_dir):
@@ -44,10 +50,15 @@ def test_customer_reach(spark, data_dir):
 def test_frequent_values(spark, data_dir):
     names = ("product_id", "product_name", "email", "phone")
     rows = exact(
-        data_dir, f"SELECT product_id::VARCHAR, product_name, {sql.masked('email')}, {sql.masked('phone')} FROM raw"
+        data_dir,
+        f"""SELECT product_id::VARCHAR, product_name, {sql.masked("email")}, {sql.masked("phone")}
+        FROM raw""",
     )
     counts = Counter(cell for row in rows for cell in zip(names, row) if cell[1] is not None)
-    found = {(name, value): count for name, value, count in profiling.approx_frequent_values(spark, data_dir).collect()}
+    found = {
+        (name, value): count
+        for name, value, count in profiling.approx_frequent_values(spark, data_dir).collect()
+    }
     assert {cell for cell, count in counts.items() if count >= 0.01 * len(rows)} <= found.keys()
     for cell, estimate in found.items():
         assert counts[cell] >= 0.005 * len(rows) >= abs(estimate - counts[cell])
@@ -62,7 +73,9 @@ def test_order_value_quantiles(spark, data_dir):
         )
     )
     found = sorted(kpis.approx_order_value_quantiles(spark, data_dir).collect())
-    assert [row[:2] for row in found] == [(name, p) for name in sorted(revenues) for p in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in found] == [
+        (name, p) for name in sorted(revenues) for p in (25, 50, 75, 90, 99)
+    ]
     for category, percentile, size, value in found:
         values = revenues[category]
         assert size == len(values) and value in values
@@ -74,7 +87,8 @@ def test_audit_sample_is_exact_and_even(spark, data_dir):
     ranked = exact(
         data_dir,
         """SELECT transaction_id, source, category, count(*) OVER (PARTITION BY source, category),
-        row_number() OVER (PARTITION BY source, category ORDER BY transaction_id NULLS FIRST) FROM sales""",
+        row_number() OVER (PARTITION BY source, category ORDER BY transaction_id NULLS FIRST)
+        FROM sales""",
     )
     ranks = {tuple(row): rank for *row, rank in ranked}
     sample = [tuple(row) for row in investigations.audit_sample(spark, data_dir).collect()]
@@ -99,13 +113,17 @@ def test_orphan_name_match(spark, data_dir):
     name = f"coalesce({sql.normalized('product_name')}, '')"
     listed = exact(data_dir, f"SELECT {name}, product_id FROM products")
     expected = []
-    for *key, typed in exact(data_dir, f"SELECT source, row_seq, {name} FROM raw ANTI JOIN products USING (product_id)"):
+    for *key, typed in exact(
+        data_dir, f"SELECT source, row_seq, {name} FROM raw ANTI JOIN products USING (product_id)"
+    ):
         distances = [
             (edit_distance(typed, known), product_id)
             for known, product_id in listed
             if typed and known and abs(len(typed) - len(known)) <= 2
         ]
-        distance, product_id = min((pair for pair in distances if pair[0] <= 2), default=(None, None))
+        distance, product_id = min(
+            (pair for pair in distances if pair[0] <= 2), default=(None, None)
+        )
         expected.append((*key, product_id, distance))
     assert_same_rows(investigations.orphan_name_match(spark, data_dir), expected)
 
@@ -121,7 +139,8 @@ def test_every_record_gets_a_category_that_depends_on_its_name_alone(spark, data
     name = f"coalesce({sql.normalized('product_name')}, '')"
     records = exact(
         data_dir,
-        f"SELECT record_id, label, {name} AS name, name IN (SELECT {name} FROM raw WHERE label IS NOT NULL) FROM feed",
+        f"""SELECT record_id, label, {name} AS name,
+        name IN (SELECT {name} FROM raw WHERE label IS NOT NULL) FROM feed""",
     )
     found = predictions.learn_missing_categories(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in found], [row[:2] for row in records])
@@ -129,7 +148,9 @@ def test_every_record_gets_a_category_that_depends_on_its_name_alone(spark, data
     assert set(predicted.values()) <= set(CATEGORY_SPELLINGS)
     assert len({(row[2], predicted[row[0]]) for row in records}) == len({row[2] for row in records})
 
-    judged = [(predicted[key] == label, seen) for key, label, typed, seen in records if label and typed]
+    judged = [
+        (predicted[key] == label, seen) for key, label, typed, seen in records if label and typed
+    ]
     if len(judged) > 1000:
         assert np.mean([right for right, _ in judged]) >= 0.9
         assert np.mean([right for right, seen in judged if not seen]) >= 0.7
@@ -147,7 +168,11 @@ def test_learned_prices_beat_the_catalogue_on_held_out_sales(spark, data_dir):
     predicted = {row.transaction_id: row.predicted_price for row in found}
     assert all(0 < price < math.inf for price in predicted.values())
 
-    errors = [(abs(predicted[key] / own - 1), abs(listed / own - 1)) for key, split, listed, own in sales if split == "test"]
+    errors = [
+        (abs(predicted[key] / own - 1), abs(listed / own - 1))
+        for key, split, listed, own in sales
+        if split == "test"
+    ]
     if len(errors) > 200:
         learned, flat = np.median(errors, axis=0)
         assert learned < flat / 4
@@ -164,7 +189,9 @@ def test_failure_risk_ranks_and_is_calibrated_on_held_out_sales(spark, data_dir)
     assert_same_rows([row[:3] for row in found], sales)
     assert all(0 <= row.risk <= 1 for row in found)
 
-    held_out = pd.DataFrame([row[2:] for row in found if row.split == "test"], columns=["failed", "risk"])
+    held_out = pd.DataFrame(
+        [row[2:] for row in found if row.split == "test"], columns=["failed", "risk"]
+    )
     if (failures := held_out.failed.sum()) > 100:
         mean_rank = held_out.risk.rank()[held_out.failed].mean()
         assert (mean_rank - (failures + 1) / 2) / (len(held_out) - failures) >= 0.7
@@ -175,7 +202,10 @@ def test_models_learn_nothing_from_held_out_sales(spark, tmp_path):
     rows = [sale(number, price=9.0 if number % 5 == 0 else 900.0) for number in range(60)]
     rows += [sale(number, payment_status="failed") for number in range(0, 60, 5)]
     folder = write_tables(tmp_path, retail_data1=rows)
-    assert all(abs(row.predicted_price - 900) < 1 for row in predictions.learn_missing_prices(spark, folder).collect())
+    assert all(
+        abs(row.predicted_price - 900) < 1
+        for row in predictions.learn_missing_prices(spark, folder).collect()
+    )
     assert {row.risk for row in predictions.payment_failure_risk(spark, folder).collect()} == {0.0}
 
 
@@ -198,5 +228,7 @@ def test_segments_are_compact_and_depend_on_the_features_alone(spark, data_dir):
 
 
 def test_identical_customers_share_one_segment(spark, tmp_path):
-    folder = write_tables(tmp_path, retail_data1=[sale(n, email=f"{n}@example.com") for n in range(9)])
+    folder = write_tables(
+        tmp_path, retail_data1=[sale(n, email=f"{n}@example.com") for n in range(9)]
+    )
     assert {row.segment for row in predictions.customer_segments(spark, folder).collect()} == {0}

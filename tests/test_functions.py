@@ -89,11 +89,18 @@ def test_free_form_dates_settle_doubts_and_refuse_junk(spark):
         "2024-09": date(2024, 9, 1),
         "9/2024": date(2024, 9, 1),
     }
-    junk = "45292|March 5|31 April 2024|maybe 5 2024|order 1 2 2024|1 2 3 4|5 May June 2024|1/1/1500|--|"
+    junk = (
+        "45292|March 5|31 April 2024|maybe 5 2024|order 1 2 2024|1 2 3 4|5 May June 2024"
+        "|1/1/1500|--|"
+    )
     expected |= dict.fromkeys([*junk.split("|"), None, "9" * 40, " " * 5000 + "x"])
     assert evaluate(spark, parse_free_form_date("x"), expected) == expected
 
-    day_first = {"3/4/24": date(2024, 4, 3), "4/13/24": date(2024, 4, 13), "2024-3-4": date(2024, 3, 4)}
+    day_first = {
+        "3/4/24": date(2024, 4, 3),
+        "4/13/24": date(2024, 4, 13),
+        "2024-3-4": date(2024, 3, 4),
+    }
     assert evaluate(spark, parse_free_form_date("x", day_first=True), day_first) == day_first
 
 
@@ -101,7 +108,9 @@ def test_masking_equals_pythons_strip_lower_and_sha256(spark):
     # Made-up contacts, padded with every kind of white space.
     contacts = [f"{space}Zoë.ÖZ@Example.com{space}" for space in text.WHITE_SPACE]
     contacts += ["", " \n", "+1 555-0100", "\u200bzero width", "İSTANBUL", "ΟΔΥΣΣΕΥΣ", "📦 A"]
-    expected = {value: hashlib.sha256(value.strip().lower().encode()).hexdigest() for value in contacts}
+    expected = {
+        value: hashlib.sha256(value.strip().lower().encode()).hexdigest() for value in contacts
+    }
     assert evaluate(spark, text.masked("x"), [*contacts, None]) == expected | {None: None}
 
 
@@ -120,10 +129,16 @@ def test_statuses_ignore_case_but_not_padding(spark):
 def test_line_revenue_rounds_as_numpy_does_and_sums_exactly(spark):
     random = Random(1)
     lines = [(1, 0.25, 0.5), (1, 0.75, 0.5)] + [
-        (random.randint(1, 50), random.randint(1, 10**9) / 100, random.choice([0.05, 0.125, 0.15, 1.5]))
+        (
+            random.randint(1, 50),
+            random.randint(1, 10**9) / 100,
+            random.choice([0.05, 0.125, 0.15, 1.5]),
+        )
         for _ in range(3000)
     ]
-    expected = [float(np.round(quantity * price * (1 - discount), 2)) for quantity, price, discount in lines]
+    expected = [
+        float(np.round(quantity * price * (1 - discount), 2)) for quantity, price, discount in lines
+    ]
     rows = spark.createDataFrame(lines, "q bigint, p double, d double")
     revenues = rows.select(money.line_revenue("q", "p", "d").alias("revenue"))
     assert [row.revenue for row in revenues.collect()] == expected
@@ -135,5 +150,11 @@ def test_line_revenue_rounds_as_numpy_does_and_sums_exactly(spark):
 
 
 def test_currency_text(spark):
-    expected = {3400.12: "$3,400.12", -5.5: "$-5.50", -0.0: "$0.00", 1e12: "$1,000,000,000,000.00", None: None}
+    expected = {
+        3400.12: "$3,400.12",
+        -5.5: "$-5.50",
+        -0.0: "$0.00",
+        1e12: "$1,000,000,000,000.00",
+        None: None,
+    }
     assert evaluate(spark, money.currency_text("x"), expected, "double") == expected

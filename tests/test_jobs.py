@@ -32,7 +32,13 @@ def test_the_profile_publishes_five_reports_without_personal_values(make_inputs,
 def test_cleaning_reports_the_rows_around_each_step(make_inputs, output_dir):
     inputs = make_inputs(retail_data1=[sale(1), sale(1), sale(2, quantity=0), sale(3, quantity=-1)])
     steps = stages.store_clean_transactions(inputs, output_dir).read("step_rows").drop("metric")
-    unchanged = [("dates", 3, 3), ("prices", 3, 3), ("categories", 1, 1), ("names", 1, 1), ("masking", 1, 1)]
+    unchanged = [
+        ("dates", 3, 3),
+        ("prices", 3, 3),
+        ("categories", 1, 1),
+        ("names", 1, 1),
+        ("masking", 1, 1),
+    ]
     assert_same_rows(steps, [("dedup", 4, 3), ("quantities", 3, 1), *unchanged])
 
 
@@ -52,7 +58,9 @@ def test_jobs_refuse_a_repeated_catalogue_key(make_inputs, output_dir, job):
 
 
 def test_merging_stores_each_source_and_reports_unmatched_products(make_inputs, output_dir):
-    inputs = make_inputs(retail_data1=[sale(1), sale(2, product_id=99)], retail_data2=[sale(1), sale(3)])
+    inputs = make_inputs(
+        retail_data1=[sale(1), sale(2, product_id=99)], retail_data2=[sale(1), sale(3)]
+    )
     tables = stages.merge_and_enrich(inputs, output_dir)
     assert "source" not in tables.read("clean_retail_data2").columns
     assert tables.read("merge_report").collect() == [(3, 3, 0, 2, 1, 0, True)]
@@ -90,7 +98,9 @@ def changing_inputs(make_inputs):
     return make_inputs(retail_data1=first, retail_feed=LATER_RECORDS * 2)
 
 
-def test_the_feed_table_resumes_without_the_extracts_and_equals_a_rerun(spark, changing_inputs, output_dir):
+def test_the_feed_table_resumes_without_the_extracts_and_equals_a_rerun(
+    spark, changing_inputs, output_dir
+):
     raw, catalogue = raw_and_catalogue(changing_inputs)
     feed = changing_inputs.table(schema.FEED)
     stopped = FeedTable(spark, output_dir, catalogue)
@@ -106,13 +116,21 @@ def test_the_feed_table_resumes_without_the_extracts_and_equals_a_rerun(spark, c
     assert merge_winners(resumed.publication.draft(), feed_as_raw_rows(feed), catalogue).isEmpty()
 
 
-def test_the_city_kpi_takes_back_displaced_sales_and_ignores_a_repeated_batch(spark, changing_inputs, output_dir):
+def test_the_city_kpi_takes_back_displaced_sales_and_ignores_a_repeated_batch(
+    spark, changing_inputs, output_dir
+):
     raw, catalogue = raw_and_catalogue(changing_inputs)
     table = CityKpiTable(spark, output_dir, catalogue)
     table.load(raw)
     for _ in range(2):
         table.catch_up(changing_inputs.table(schema.FEED))
-    cities = [(1, "Northtown"), (1, "Southtown"), (2, "Northtown"), (2, "Southtown"), (2, "Westtown")]
+    cities = [
+        (1, "Northtown"),
+        (1, "Southtown"),
+        (2, "Northtown"),
+        (2, "Southtown"),
+        (2, "Westtown"),
+    ]
     assert_same_rows(table.read(), [(*key, 100.0, 1, 1) for key in cities])
 
 
@@ -134,7 +152,11 @@ def test_a_refresh_rewrites_only_the_touched_months(changing_inputs, output_dir)
 
 
 def test_product_updates_may_come_late_or_twice(make_inputs, output_dir):
-    inputs = make_inputs(product_updates=[update(1, 1, at(9), price=2.0), update(2, 1, at(1), price=1.0), update(3, 50)])
+    inputs = make_inputs(
+        product_updates=[
+            update(1, 1, at(9), price=2.0), update(2, 1, at(1), price=1.0), update(3, 50)
+        ]
+    )
     catalogue, updates = checked_catalogue(inputs), inputs.table(schema.CATALOGUE_UPDATES)
     catalogue_jobs.merge_product_updates(catalogue, updates.where("update_id = 1"), output_dir)
     for delivery in (updates.where("update_id > 1"), updates):

@@ -40,7 +40,9 @@ def test_a_kpi_reads_and_cleans_only_the_columns_it_needs(spark, sample_dir, pla
     assert "sha2" not in plan and "RLIKE" not in plan
 
 
-def test_the_quantity_filter_reaches_the_scan_only_without_deduplication(spark, sample_dir, plan_of):
+def test_the_quantity_filter_reaches_the_scan_only_without_deduplication(
+    spark, sample_dir, plan_of
+):
     assert "GreaterThan(quantity,0)" in plan_of(cleaning.valid_quantities(spark, sample_dir))
     assert "GreaterThan(quantity,0)" not in plan_of(cleaning.revenue_lines(spark, sample_dir))
 

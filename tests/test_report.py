@@ -30,7 +30,15 @@ FIRST_EXTRACT = [
 SECOND_EXTRACT = [
     sale(5, quantity=9),
     sale(6, product_id=5, category="home", price=350.0, city=None, transaction_date="13/04/2024"),
-    sale(7, product_id=6, category="cloth", price=0.25, discount=0.5, transaction_date="?", **IN_STORE),
+    sale(
+        7,
+        product_id=6,
+        category="cloth",
+        price=0.25,
+        discount=0.5,
+        transaction_date="?",
+        **IN_STORE,
+    ),
     sale(8, product_id=4, category="Furniture", discount=None, payment_status="pending"),
     sale(9, quantity=None),
 ]
@@ -41,9 +49,13 @@ def files_under(folder):
 
 
 def test_worked_example(make_inputs, output_dir):
-    report = run_report(make_inputs(retail_data1=FIRST_EXTRACT, retail_data2=SECOND_EXTRACT), output_dir)
+    report = run_report(
+        make_inputs(retail_data1=FIRST_EXTRACT, retail_data2=SECOND_EXTRACT), output_dir
+    )
     assert_same_rows(
-        report.read(CLEAN_DATA).select("transaction_id", "product_name", "transaction_date", "revenue"),
+        report.read(CLEAN_DATA).select(
+            "transaction_id", "product_name", "transaction_date", "revenue"
+        ),
         [
             (1, "Laptop", date(2024, 1, 5), 1800.0),
             (2, "Sofa", date(2024, 1, 1), 800.0),
@@ -101,7 +113,9 @@ def test_worked_example(make_inputs, output_dir):
         (sale(2), [product(1), product(None)], "catalogue key", {"null_key_rows": 1}),
     ],
 )
-def test_a_failed_gate_names_its_checks_and_leaves_no_file(make_inputs, output_dir, row, products, gate, failures):
+def test_a_failed_gate_names_its_checks_and_leaves_no_file(
+    make_inputs, output_dir, row, products, gate, failures
+):
     inputs = make_inputs(retail_data1=[sale(1), row], product_details=products)
     with pytest.raises(GateError, match=next(iter(failures))) as refusal:
         run_report(inputs, output_dir)
@@ -121,7 +135,9 @@ def test_a_failed_run_keeps_the_report_and_a_good_one_replaces_it(make_inputs, o
     assert report.read("kpi_revenue_by_city").collect() == [("Northtown", 100.0, 1, 1)]
 
 
-def test_a_restart_reuses_finished_tables_and_never_shows_half_a_report(spark, make_inputs, output_dir):
+def test_a_restart_reuses_finished_tables_and_never_shows_half_a_report(
+    spark, make_inputs, output_dir
+):
     first = run_report(make_inputs(retail_data1=[sale(1)]), output_dir)
     inputs = make_inputs(retail_data1=FIRST_EXTRACT, retail_data2=SECOND_EXTRACT)
     stopped = ReportRun(inputs, output_dir)
@@ -165,7 +181,11 @@ def test_missing_tables_and_columns_are_named_before_any_work(spark, tmp_path, o
 def test_any_extract_with_the_business_columns_will_do(spark, tmp_path, output_dir):
     folder = write_tables(tmp_path)
     rows = spark.createDataFrame(arrow_table("retail_data1", [sale(1, transaction_date="45292")]))
-    changes = {"till no. (`a`)": F.lit(7), "transaction_id": F.lit("T-1"), "phone": F.lit(5550100001.0)}
+    changes = {
+        "till no. (`a`)": F.lit(7),
+        "transaction_id": F.lit("T-1"),
+        "phone": F.lit(5550100001.0),
+    }
     rows.drop("date_kind").withColumns(changes).write.parquet(f"{folder}/web-shop.parquet")
 
     report = run_report(InputFolder(spark, folder, ["web-shop"]), output_dir)
@@ -179,7 +199,9 @@ def test_the_merge_gate_refuses_lost_gained_and_untagged_rows(spark):
     def failures(expected_rows, tags):
         merged = spark.createDataFrame([(tag,) for tag in tags], "source string")
         with pytest.raises(GateError) as refusal:
-            gates.enforce({gates.MERGE_GATE: gates.merge_report(spark.range(expected_rows), merged, ["a"])})
+            gates.enforce(
+                {gates.MERGE_GATE: gates.merge_report(spark.range(expected_rows), merged, ["a"])}
+            )
         return refusal.value.failures
 
     assert failures(3, ["a", "a"]) == {"rows_lost": 1}

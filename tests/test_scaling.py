@@ -121,7 +121,11 @@ def test_nearest_names_miss_nothing_at_any_length(spark):
 
     expected = []
     for name in wanted:
-        similar = [(edit_distance(name, other), number) for other, number in known if abs(len(other) - len(name)) < 3]
+        similar = [
+            (edit_distance(name, other), number)
+            for other, number in known
+            if abs(len(other) - len(name)) < 3
+        ]
         distance, number = min(similar, default=(3, None))
         if distance <= 2:
             expected.append((name, number, distance))
@@ -153,7 +157,9 @@ def test_sigma_clipping_in_and_across_tasks(spark, values_per_task):
             if near == kept:
                 break
             kept, rounds = near, rounds + 1
-        return len(kept), len(values) - len(kept), rounds, statistics.mean(kept), min(kept), max(kept)
+        return len(kept), len(
+            values
+        ) - len(kept), rounds, statistics.mean(kept), min(kept), max(kept)
 
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     table = spark.createDataFrame([*rows, (None, 1.0)], "name string, price double")
@@ -163,11 +169,15 @@ def test_sigma_clipping_in_and_across_tasks(spark, values_per_task):
 
 def test_stratified_sample_is_exact_and_independent_of_layout(spark):
     rows = spark.range(20_001).selectExpr(
-        "id", "CASE WHEN id < 100 THEN 'even' WHEN id < 201 THEN NULL WHEN id = 201 THEN 'one' ELSE 'hot' END AS kind"
+        "id",
+        """CASE WHEN id < 100 THEN 'even' WHEN id < 201 THEN NULL WHEN id = 201 THEN 'one'
+        ELSE 'hot' END AS kind""",
     )
 
     def draw(table, **options):
-        return sorted(stratified_sample(table, ["kind"], ["id"], Fraction(1, 100), **options).collect())
+        return sorted(
+            stratified_sample(table, ["kind"], ["id"], Fraction(1, 100), **options).collect()
+        )
 
     sample = draw(rows)
     sizes = {"even": 100, None: 101, "one": 1, "hot": 19_799}

@@ -53,7 +53,9 @@ def deliver(spark, tmp_path, output_dir):
 
 
 @pytest.mark.parametrize("crash_after_commit", [False, True])
-def test_a_crash_around_the_commit_loses_and_repeats_nothing(deliver, catalogue, monkeypatch, crash_after_commit):
+def test_a_crash_around_the_commit_loses_and_repeats_nothing(
+    deliver, catalogue, monkeypatch, crash_after_commit
+):
     job, commit = partial(clean_ingest.clean_ingest, catalogue=catalogue), Draft.commit
 
     def crash(draft, **notes):
@@ -74,7 +76,9 @@ def test_a_crash_around_the_commit_loses_and_repeats_nothing(deliver, catalogue,
 def test_a_success_wins_and_a_copy_is_ignored_however_late_they_come(deliver):
     failure = record(1, 7, payment_status="failed")
     deliver(best_records.best_records, failure, record(2, 8, at(hours=1000)))
-    tables = deliver(best_records.best_records, failure, record(3, 7, at(hours=2000), recorded_at=at()))
+    tables = deliver(
+        best_records.best_records, failure, record(3, 7, at(hours=2000), recorded_at=at())
+    )
     best = best_records.BEST_RECORDS.read(tables).select("transaction_id", "record_id", "attempts")
     assert_same_rows(best, [(7, 3, 2), (8, 2, 1)])
 
@@ -82,9 +86,13 @@ def test_a_success_wins_and_a_copy_is_ignored_however_late_they_come(deliver):
 def test_a_group_leaves_the_kpi_when_its_last_sale_is_displaced(deliver, catalogue):
     job = partial(category_kpi.monthly_category_kpi, catalogue=catalogue)
     tables = deliver(job, record(1, 7, payment_status="pending", category="furn"))
-    assert category_kpi.read_monthly_category_kpi(tables).collect() == [("2024-01", "Furniture", 100.0, 1, 1)]
+    assert category_kpi.read_monthly_category_kpi(tables).collect() == [
+        ("2024-01", "Furniture", 100.0, 1, 1)
+    ]
     tables = deliver(job, record(2, 7, quantity=2))
-    assert category_kpi.read_monthly_category_kpi(tables).collect() == [("2024-01", "Electronics", 200.0, 2, 1)]
+    assert category_kpi.read_monthly_category_kpi(tables).collect() == [
+        ("2024-01", "Electronics", 200.0, 2, 1)
+    ]
 
 
 def test_lateness_is_judged_per_record_and_a_fast_till_clock_harms_nobody(deliver):
@@ -104,7 +112,9 @@ def test_lateness_is_judged_per_record_and_a_fast_till_clock_harms_nobody(delive
 def test_an_alert_waits_for_the_latest_possible_success_and_then_frees_its_state(deliver):
     job = payment_alerts.failed_payment_alerts
     failures = [record(number, number, payment_status="failed") for number in (1, 2)]
-    assert deliver(job, *failures, record(3, 3, at(hours=25))).read(payment_alerts.OUTCOMES).isEmpty()
+    assert deliver(
+        job, *failures, record(3, 3, at(hours=25))
+    ).read(payment_alerts.OUTCOMES).isEmpty()
 
     tables = deliver(
         job,
@@ -112,7 +122,9 @@ def test_an_alert_waits_for_the_latest_possible_success_and_then_frees_its_state
         record(5, 2, at(hours=25), recorded_at=at(hours=1, seconds=0.5)),
         record(6, 6, at(hours=500)),
     )
-    assert_same_rows(tables.read(payment_alerts.OUTCOMES), [(1, 1, 4, 3600, False), (2, 2, None, None, True)])
+    assert_same_rows(
+        tables.read(payment_alerts.OUTCOMES), [(1, 1, 4, 3600, False), (2, 2, None, None, True)]
+    )
     assert tables.read(payment_alerts.OPEN).select("record_id").collect() == [(6,)]
 
 
@@ -129,10 +141,15 @@ def test_workbooks_are_picked_up_as_they_land(spark, tmp_path, output_dir):
     folder = tmp_path / "uploads"
     folder.mkdir()
     sound = workbook([sale(1), sale(2)])
-    for delivery in ({"a": sound, "b": b"made-up damage"}, {"c": sound, "d": workbook(second=[sale(3)])}):
+    for delivery in (
+        {"a": sound, "b": b"made-up damage"},
+        {"c": sound, "d": workbook(second=[sale(3)])},
+    ):
         for name, content in delivery.items():
             (folder / f"{name}.xlsx").write_bytes(content)
-        work_off(workbook_intake.workbook_intake(watch_workbook_folder(spark, str(folder)), output_dir))
+        work_off(
+            workbook_intake.workbook_intake(watch_workbook_folder(spark, str(folder)), output_dir)
+        )
 
     tables = Publication(spark, output_dir).current()
     log = tables.read(workbook_intake.LOG).orderBy("file_name").collect()

@@ -51,8 +51,14 @@ def naive_records(book, name):
     for number, cells in rows.items():
         values = {title: cells.get(column) for column, title in header.items()}
         day = values.get("transaction_date")
-        columns = {title: typed(values.get(title), kind) for title, kind in SHEET_COLUMNS[name].items()}
-        yield {"row_seq": number, **columns, "date_kind": "null" if day is None else type(day).__name__}
+        columns = {
+            title: typed(values.get(title), kind) for title, kind in SHEET_COLUMNS[name].items()
+        }
+        yield {
+            "row_seq": number,
+            **columns,
+            "date_kind": "null" if day is None else type(day).__name__,
+        }
 
 
 def as_input_tables(book, tmp_path_factory):
@@ -67,7 +73,9 @@ def naive_verdict(book, tmp_path_factory):
         status = "unreadable"
     elif set(SHEET_COLUMNS) - set(book):
         status = "missing_sheet"
-    elif any(set(needed) - set(book[name].get(1, {}).values()) for name, needed in SHEET_COLUMNS.items()):
+    elif any(
+        set(needed) - set(book[name].get(1, {}).values()) for name, needed in SHEET_COLUMNS.items()
+    ):
         status = "missing_column"
     elif len(set(keys) - {None}) < len(keys):
         status = "bad_product_key"
@@ -89,7 +97,9 @@ def test_ingest_equals_a_naive_reader(spark, data_dir):
 def test_missing_sheets(spark, data_dir):
     expected = []
     for workbook_id, book in naive_books(data_dir).items():
-        missing = None if book is None else ",".join(name for name in SHEET_COLUMNS if name not in book)
+        missing = None if book is None else ",".join(
+            name for name in SHEET_COLUMNS if name not in book
+        )
         expected.append((workbook_id, book is not None, missing, missing == ""))
     assert_same_rows(files.missing_sheets(spark, data_dir), expected)
 
@@ -100,9 +110,15 @@ def test_schema_profile(spark, data_dir):
         for name, rows in (book or {}).items():
             for column, title in rows.pop(1, {}).items():
                 values = [cells.get(column) for cells in rows.values()]
-                kinds = "+".join(sorted({type(value).__name__ for value in values if value is not None}))
-                kind = {"": "empty", "float+int": "float"}.get(kinds, "mixed" if "+" in kinds else kinds)
-                expected.append((workbook_id, name, column, title, len(values), values.count(None), kind))
+                kinds = "+".join(
+                    sorted({type(value).__name__ for value in values if value is not None})
+                )
+                kind = {"": "empty", "float+int": "float"}.get(
+                    kinds, "mixed" if "+" in kinds else kinds
+                )
+                expected.append(
+                    (workbook_id, name, column, title, len(values), values.count(None), kind)
+                )
     assert_same_rows(files.workbook_schema_profile(spark, data_dir), expected)
 
 
@@ -111,7 +127,9 @@ def test_quality_report_equals_that_of_each_workbook_alone(spark, odd_dir, tmp_p
         (workbook_id, *finding)
         for workbook_id, book in naive_books(odd_dir).items()
         if any(any(naive_records(book, name)) for name in schema.EXTRACTS)
-        for finding in sql_rows(as_input_tables(book, tmp_path_factory), profiling.RAW_QUALITY_REPORT_SQL)
+        for finding in sql_rows(
+            as_input_tables(book, tmp_path_factory), profiling.RAW_QUALITY_REPORT_SQL
+        )
     ]
     assert_same_rows(files.workbook_quality_report(spark, odd_dir), expected)
 
@@ -123,7 +141,9 @@ def test_run_equals_the_main_job_on_each_workbook_alone(spark, data_dir, tmp_pat
 
 
 def test_the_odd_workbooks_reach_every_status(odd_dir, tmp_path_factory):
-    assert len({naive_verdict(book, tmp_path_factory)[0] for book in naive_books(odd_dir).values()}) == 7
+    assert len(
+        {naive_verdict(book, tmp_path_factory)[0] for book in naive_books(odd_dir).values()}
+    ) == 7
 
 
 def test_export_equals_the_main_job_on_each_workbook_alone(spark, data_dir, tmp_path_factory):
@@ -139,14 +159,18 @@ def test_export_equals_the_main_job_on_each_workbook_alone(spark, data_dir, tmp_
 
 
 def test_intake_loads_each_content_once(spark, data_dir):
-    uploads = sql_rows(data_dir, "SELECT workbook_id, file_bytes FROM workbooks ORDER BY uploaded_at, 1")
+    uploads = sql_rows(
+        data_dir, "SELECT workbook_id, file_bytes FROM workbooks ORDER BY uploaded_at, 1"
+    )
     first_with, expected = {}, []
     for workbook_id, content in uploads:
         book, original = read_naively(content), first_with.setdefault(content, workbook_id)
         if original != workbook_id:
             expected.append((workbook_id, "duplicate", original, 0))
         elif book is None or set(SHEET_COLUMNS) - set(book):
-            expected.append((workbook_id, "unreadable" if book is None else "missing_sheet", None, 0))
+            expected.append(
+                (workbook_id, "unreadable" if book is None else "missing_sheet", None, 0)
+            )
         else:
             rows = sum(len(list(naive_records(book, name))) for name in schema.EXTRACTS)
             expected.append((workbook_id, "loaded", None, rows))
@@ -187,7 +211,9 @@ def test_cell_forms(stored, expected):
 def test_the_1904_date_system_and_cells_without_addresses():
     parts = workbook_parts({"only": []}, from_1904=True)
     rows = '<sheetData><row/><row><c/><c s="1"><v>43830</v></c></row>'
-    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"].replace("<sheetData>", rows)
+    parts[
+        "xl/worksheets/sheet1.xml"
+    ] = parts["xl/worksheets/sheet1.xml"].replace("<sheetData>", rows)
     expected = [(1, {}), (2, {2: ("datetime", "2024-01-01 00:00:00")})]
     assert list(Workbook(zipped(parts)).rows("only")) == expected
 
@@ -196,7 +222,10 @@ def test_the_1904_date_system_and_cells_without_addresses():
 def test_a_damaged_or_missing_part_makes_the_file_unreadable(part):
     # The damage is made up for the test.
     parts = workbook_parts({"only": [["header"], ["value"]]})
-    for damaged in (parts | {part: parts[part][:-5]}, {name: parts[name] for name in parts.keys() - {part}}):
+    for damaged in (
+        parts | {part: parts[part][:-5]},
+        {name: parts[name] for name in parts.keys() - {part}},
+    ):
         with pytest.raises(UnreadableWorkbook):
             Workbook(zipped(damaged))
 
@@ -209,7 +238,9 @@ def test_cells_are_matched_by_header_and_typed_by_column(spark):
         [],
         ["3", None, True, " NA", None, "nan"],
     ]
-    uploads = spark.createDataFrame(arrow_table("workbooks", [upload(1, workbook(retail_data1=rows))]))
+    uploads = spark.createDataFrame(
+        arrow_table("workbooks", [upload(1, workbook(retail_data1=rows))])
+    )
     typed = transaction_rows(sheet_rows(uploads))
     assert typed.select("row_seq", "quantity", "price", "city", "phone", "date_kind").collect() == [
         (2, None, None, "12", None, "bool"),
@@ -243,7 +274,9 @@ def test_jobs_take_a_folder_of_files_and_replace_their_output(spark, tmp_path, o
 def test_a_report_file_holds_typed_sorted_and_masked_cells(spark, output_dir):
     first = [sale(2, till_no=7, revenue="typed in"), sale(1, city="Southtown", price=250.5)]
     second = [sale(0, discount=None, city=None, transaction_date="2023-12-31")]
-    content = workbook(retail_data1=sheet(first, [*schema.BUSINESS_COLUMNS, "till_no", "revenue"]), second=second)
+    content = workbook(
+        retail_data1=sheet(first, [*schema.BUSINESS_COLUMNS, "till_no", "revenue"]), second=second
+    )
     uploads = spark.createDataFrame(arrow_table("workbooks", [upload(7, content), upload(8, b"")]))
     (folder,) = export_workbook_reports(uploads, output_dir).folders(REPORTS).values()
     assert [path.name for path in Path(folder).iterdir()] == ["7.xlsx"]
@@ -260,14 +293,22 @@ def test_a_report_file_holds_typed_sorted_and_masked_cells(spark, output_dir):
     assert column("clean_data", "revenue") == [250.5, 100, None]
     assert column("clean_data", "till_no") == [None, 7, None]
     assert column("clean_data", "transaction_date")[-1] == datetime(2023, 12, 31)
-    assert Counter(map(len, column("clean_data", "email") + column("clean_data", "phone"))) == {64: 6}
+    assert Counter(
+        map(len, column("clean_data", "email") + column("clean_data", "phone"))
+    ) == {64: 6}
     assert column("kpi_revenue_by_city", "city") == ["Southtown", "Northtown"]
     assert column("kpi_monthly_trend", "transaction_month") == ["2023-12", "2024-01"]
 
 
 def test_written_cells_survive_and_a_full_sheet_continues_on_the_next(spark, tmp_path):
     texts = [" <a & b> ", "bell\x07 cr\r lf\n", "_x0041_", "=1+1", "📦"]
-    days = [date(1700, 1, 1), date(1900, 2, 28), date(1900, 3, 1), date(2024, 2, 29), date(2262, 4, 11)]
+    days = [
+        date(1700, 1, 1),
+        date(1900, 2, 28),
+        date(1900, 3, 1),
+        date(2024, 2, 29),
+        date(2262, 4, 11),
+    ]
     table = spark.createDataFrame(
         [(None, None, None), *zip(range(5), texts, days)], "row_order int, note string, day date"
     )
@@ -278,4 +319,6 @@ def test_written_cells_survive_and_a_full_sheet_continues_on_the_next(spark, tmp
     book = Workbook((tmp_path / "1.xlsx").read_bytes())
     assert list(book.sheets) == ["data", "data (2)", "data (3)"]
     stored = [cells for name in book.sheets for number, cells in book.rows(name) if number > 1]
-    assert stored == [{1: ("str", text), 2: ("datetime", f"{day} 00:00:00")} for text, day in zip(texts, days)]
+    assert stored == [
+        {1: ("str", text), 2: ("datetime", f"{day} 00:00:00")} for text, day in zip(texts, days)
+    ]

@@ -15,7 +15,8 @@ _NULL_WORDS = {"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "NaN", "n
 # Styles 1 to 3 show dates. Style 4 shows a number, though its quoted text and colour hold a "d".
 _STYLES = f"""<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>
 <numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>
-<xf numFmtId="14"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
+<xf numFmtId="14"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+</styleSheet>"""
 
 
 class RawCell(str):
@@ -24,20 +25,28 @@ class RawCell(str):
 
 def workbook_parts(sheets, from_1904=False, shared=()):
     """The files in a workbook whose sheets are given as lists of rows."""
-    links = {f"s{n}": ("worksheet", f"/xl/worksheets/sheet{n}.xml") for n in range(1, len(sheets) + 1)}
+    links = {
+        f"s{n}": ("worksheet", f"/xl/worksheets/sheet{n}.xml") for n in range(1, len(sheets) + 1)
+    }
     links |= {"y": ("styles", "styles.xml"), "t": ("sharedStrings", "sharedStrings.xml")}
-    listed = "".join(f'<sheet name="{name}" r:id="s{n}"/>' for n, name in enumerate(sheets, start=1))
+    listed = "".join(
+        f'<sheet name="{name}" r:id="s{n}"/>' for n, name in enumerate(sheets, start=1)
+    )
     parts = {
         "_rels/.rels": _relations({"m": ("officeDocument", "xl/workbook.xml")}),
         "xl/_rels/workbook.xml.rels": _relations(links),
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_RELATIONS}">'
         f'<workbookPr date1904="{int(from_1904)}"/><sheets>{listed}</sheets></workbook>',
         "xl/styles.xml": _STYLES,
-        "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",
+        "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(map('<si>{}</si>'.format, shared))}</sst>",
     }
     for n, rows in enumerate(sheets.values(), start=1):
-        body = "".join(_row(number, row) for number, row in enumerate(rows, start=1) if row is not None)
-        parts[f"xl/worksheets/sheet{n}.xml"] = f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>"
+        body = "".join(
+            _row(number, row) for number, row in enumerate(rows, start=1) if row is not None
+        )
+        parts[
+            f"xl/worksheets/sheet{n}.xml"
+        ] = f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>"
     return parts
 
 
@@ -69,7 +78,9 @@ def read_naively(content):
         return None
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts = {name: archive.read(name).decode() for name in archive.namelist()}
-    shared = [_text(item) for item in _find("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))]
+    shared = [
+        _text(item) for item in _find("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
+    ]
     book, links = parts["xl/workbook.xml"], parts["xl/_rels/workbook.xml.rels"]
     paths = dict(_find(r'Id="(\w+)"[^>]*?(worksheets/[\w.]+)"', links))
     origin = datetime(1904, 1, 1) if 'date1904="1"' in book else datetime(1899, 12, 30)

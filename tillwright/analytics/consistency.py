@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import settled
 from tillwright.functions.dates import day_first_reading, month_label
-from tillwright.functions.money import money_sum, round_half_even
-from tillwright.functions.text import normalized_or_null
+from tillwright.functions.money import exact_sum, money_sum, round_half_even
+from tillwright.functions.text import normalized, normalized_or_null
 from tillwright.operators import cleaning
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.profiling import LABEL_COLUMNS, cells
@@ -19,6 +19,7 @@ from tillwright.scaling.lookup import lookup
 from tillwright.scaling.sampling import stratified_sample
 from tillwright.storage.scratch import materialize
 
+UNCLEANED_KPI_KEYS = ("city", "payment_method", "purchase_location")
 DRIFT_COLUMNS = (*LABEL_COLUMNS, "product_id")
 
 
@@ -31,10 +32,30 @@ def category_conflicts(sales: DataFrame) -> DataFrame:
     )
 
 
+def split_labels(sales: DataFrame, columns: Sequence[str] = UNCLEANED_KPI_KEYS) -> DataFrame:
+    """Labels that the KPIs show in several spellings, and the revenue outside the main one."""
+    spellings = (
+        cells(sales, columns, keep=["revenue"])
+        .dropna(subset="value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("sales"), exact_sum("revenue").alias("revenue"))
+    )
+    commonest = F.struct(-F.col("sales"), "value")
+    stray = F.sum("revenue") - F.min_by("revenue", commonest)
+    labels = spellings.groupBy("column_name", normalized("value").alias("normalized_value")).agg(
+        F.count("*").alias("spellings"),
+        F.min_by("value", commonest).alias("main_spelling"),
+        money_sum("revenue").alias("revenue"),
+        stray.cast("double").alias("stray_revenue"),
+    )
+    return labels.where(F.col("spellings") > 1)
+
+
 def price_variance(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Per product, how far the prices recorded on sales stray from the catalogue price."""
     sales = catalogue.attach(cleaning.raw_sales(raw).dropna(subset="price"), keyed_like=raw)
     price, listed = F.col("price"), F.col("std_price")
+    overcharge = F.col("quantity") * (price - listed)
     return (
         sales.dropna(subset="std_price")
         .groupBy("product_id", "std_price")
@@ -44,7 +65,7 @@ def price_variance(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
             F.count_if(price > listed).alias("rows_above"),
             F.min(price).alias("min_price"),
             F.max(price).alias("max_price"),
-            round_half_even(F.sum(F.col("quantity") * (price - listed)), 2).alias("variance_amount"),
+            round_half_even(F.sum(overcharge), 2).alias("variance_amount"),
         )
     )
 
@@ -56,7 +77,7 @@ def usual_prices(raw: DataFrame) -> DataFrame:
 
 
 def suggest_products(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """For each row with a null or unknown product id, the product named within two edits, if any."""
+    """For each row with a null or unknown product id, the product named within two edits."""
     name = normalized_or_null("product_name").alias("name")
     unlisted = lookup(raw, catalogue.products.select("product_id"), ["product_id"], "left_anti")
     orphans = materialize(unlisted.select("source", "row_seq", name), "orphans")
@@ -113,7 +134,7 @@ def batch_drift(
 
 
 def audit_sample(raw: DataFrame, share: Fraction = Fraction(1, 100), seed: int = 0) -> DataFrame:
-    """A repeatable random ``share`` of the sales of every source and category, for manual checks."""
+    """A repeatable random ``share`` of the sales of every source and category."""
     strata = ["source", "category"]
     sales = cleaning.map_categories(cleaning.raw_sales(raw)).select("transaction_id", *strata)
     return stratified_sample(sales, strata, ["transaction_id"], share, seed)

@@ -28,7 +28,9 @@ def revenue_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS)
         F.sum("quantity").alias("quantity"),
         F.count("transaction_id").alias("transactions"),
     )
-    nulls_mean_all = " AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in dimensions)
+    nulls_mean_all = " AND ".join(
+        f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in dimensions
+    )
     cube = finest.cube(*dimensions).agg(
         money_sum("revenue").alias("revenue"),
         F.sum("quantity").alias("quantity"),
@@ -107,7 +109,7 @@ def discount_impact(sales: DataFrame) -> DataFrame:
 
 
 def highlights(sales: DataFrame, dimensions: Sequence[str] = HIGHLIGHT_DIMENSIONS) -> DataFrame:
-    """The facts for a report's summary: per dimension, the leader and its lead over the runner-up."""
+    """For a report's summary: per dimension, the leader and its lead over the runner-up."""
     totals = (
         cells(sales, dimensions, keep=["revenue"])
         .dropna(subset="value")

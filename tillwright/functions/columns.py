@@ -40,6 +40,11 @@ def count_nulls(value: ColumnOrName) -> Column:
     return F.count_if(F.isnull(value))
 
 
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """Aggregate: the sum of the value over the rows that meet the condition; 0 if none does."""
+    return F.zeroifnull(F.sum(F.when(condition, as_column(value))))
+
+
 def count_values(value: ColumnOrName) -> Column:
     """Aggregate: the exact number of distinct values, null counting as one of them."""
     return F.count_distinct(value) + F.least(count_nulls(value), F.lit(1))

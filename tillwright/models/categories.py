@@ -39,12 +39,9 @@ class CategoryModel:
         labels = sorted(row[0] for row in names.select("_usual").distinct().collect())
         if not labels:
             return cls(names, None, sorted(CATEGORY_SPELLINGS))
-        training = _with_features(names).withColumns(
-            {
-                "label": F.array_position(F.lit(labels), F.col("_usual")) - 1,
-                "weight": FULL_WEIGHT_LENGTH / F.greatest(F.length("_name"), F.lit(FULL_WEIGHT_LENGTH)),
-            }
-        )
+        label = F.array_position(F.lit(labels), F.col("_usual")) - 1
+        weight = FULL_WEIGHT_LENGTH / F.greatest(F.length("_name"), F.lit(FULL_WEIGHT_LENGTH))
+        training = _with_features(names).withColumns({"label": label, "weight": weight})
         learner = NaiveBayes(
             featuresCol="_features",
             weightCol="weight",

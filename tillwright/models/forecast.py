@@ -14,7 +14,9 @@ def forecast_city_revenue(sales: DataFrame, months_ahead: int = 3) -> DataFrame:
     All cities share one run of months. A month without sales has revenue zero and adds nothing to
     the sums of the closed-form fit, so it needs no row.
     """
-    per_month = sales.groupBy("city", month_index().alias("month")).agg(money_sum("revenue").alias("revenue"))
+    per_month = sales.groupBy("city", month_index().alias("month")).agg(
+        money_sum("revenue").alias("revenue")
+    )
     monthly = materialize(per_month, "months").dropna()
     first, last = monthly.agg(F.zeroifnull(F.min("month")), F.zeroifnull(F.max("month"))).first()
     months, middle = last - first + 1, (first + last) / 2

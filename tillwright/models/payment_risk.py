@@ -39,7 +39,8 @@ def failure_risk(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
     sales = materialize(examples, "sales")
     label = F.col("had_failure").cast("int").alias("label")
-    counts = materialize(sales.where("split = 'train'").groupBy(label, *features).count(), "examples")
+    training = sales.where("split = 'train'")
+    counts = materialize(training.groupBy(label, *features).count(), "examples")
     if counts.isEmpty():
         return sales.drop(*features).withColumn("risk", F.lit(0.0))
 

@@ -46,7 +46,8 @@ class PriceModel:
                 F.sum("count").alias("sales"),
             )
         )
-        return cls(materialize(groups.where(F.col("sales") >= MIN_GROUP_SALES).drop("sales"), "markups"))
+        supported = groups.where(F.col("sales") >= MIN_GROUP_SALES).drop("sales")
+        return cls(materialize(supported, "markups"))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_price``. Without any fitting group it is the catalogue price."""

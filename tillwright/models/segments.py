@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwright.storage.scratch import materialize
 
-GRID_CELLS_PER_DEVIATION = 64
-MAX_ITERATIONS = 100
-# Centres that move less than this, in standard deviations, have settled.
+# In standard deviations: the side of a grid cell, and the move below which a centre has settled.
+GRID_STEP = 1 / 64
 TOLERANCE = 0.005
+MAX_ITERATIONS = 100
 
 
 def segment_customers(customers: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
@@ -20,32 +20,37 @@ def segment_customers(customers: DataFrame, segments: int = 4, seed: int = 0) ->
     fine grid, so the iterations run over its occupied cells and not over all customers.
     """
     customers = materialize(customers, "customers")
-    logarithms = [F.log1p("purchases"), F.log1p(F.greatest("revenue", F.lit(0.0)))]
-    size, *moments = customers.agg(
-        F.count("*"),
-        *(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logarithms),
-    ).first()
-    if not size:
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    features = [
+    logarithms = [F.log1p(F.greatest("revenue", F.lit(0.0))), F.log1p("purchases")]
+    features = _standardized(customers, logarithms)
+    centres = _centres(customers, features, segments, seed)
+    distances = F.array(*(_squared_distance(features, centre) for centre in centres))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return customers.withColumn("segment", nearest.cast("int"))
+
+
+def _standardized(rows: DataFrame, values: list[Column]) -> list[Column]:
+    """Each value scaled to mean 0 and standard deviation 1; a constant one becomes 0."""
+    moments = [F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in values]
+    return [
         (value - mean) / deviation if varies else F.lit(0.0)
-        for value, (mean, deviation, varies) in zip(logarithms, moments)
+        for value, (mean, deviation, varies) in zip(values, rows.agg(*moments).first())
     ]
 
-    on_grid = [F.rint(value * GRID_CELLS_PER_DEVIATION) / GRID_CELLS_PER_DEVIATION for value in features]
-    cells = customers.groupBy(F.array(*on_grid).alias("cell")).count()
+
+def _centres(rows: DataFrame, features: list[Column], k: int, seed: int) -> list[list[float]]:
+    """At most ``k`` cluster centres, in ascending order."""
+    on_grid = F.array(*(F.rint(value / GRID_STEP) * GRID_STEP for value in features))
+    # The starting centres are drawn by position, so the cells are put in a fixed order.
+    cells = rows.groupBy(on_grid.alias("cell")).count().sortWithinPartitions("cell")
+    points = materialize(cells.withColumn("features", array_to_vector(F.col("cell"))), "cells")
+    # The block solver fails when there are fewer cells than clusters.
     learner = KMeans(
-        k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, solver="row"
+        k=k, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, solver="row"
     )
-    # The starting centres are drawn by position, so the cells are put in a fixed order.
-    points = cells.sortWithinPartitions("cell").withColumn("features", array_to_vector(F.col("cell")))
-    model = learner.fit(materialize(points, "cells"))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
-    return customers.withColumn("segment", _nearest(features, centres))
+    return sorted(centre.tolist() for centre in learner.fit(points).clusterCenters())
 
 
-def _nearest(features: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(
-        *(sum((value - middle) ** 2 for value, middle in zip(features, centre)) for centre in centres)
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _squared_distance(features: list[Column], centre: list[float]) -> Column:
+    return sum((value - middle) ** 2 for value, middle in zip(features, centre))

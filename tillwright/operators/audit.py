@@ -1,12 +1,12 @@
 """Accounts of what cleaning did: to the row counts, to the revenue and to each single row."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright import schema
-from tillwright.functions.columns import count_nulls, count_repeats
+from tillwright.functions.columns import count_nulls, count_repeats, sum_where
 from tillwright.functions.labels import first_label, is_failed, standard_category
 from tillwright.functions.money import exact_sum, line_revenue
 from tillwright.functions.text import digest
@@ -61,23 +61,21 @@ def quantity_report(rows: DataFrame) -> DataFrame:
     )
 
 
-def mask_report(masked_rows: DataFrame, columns: Sequence[str] = schema.CONTACT_COLUMNS) -> DataFrame:
-    """Per masked column: hashed, null and blank rows, the digest lengths and the distinct digests."""
+def mask_report(
+    masked_rows: DataFrame, columns: Sequence[str] = schema.CONTACT_COLUMNS
+) -> DataFrame:
+    """Per masked column: hashed, null and blank rows, digest lengths and distinct digests."""
     hashes = cells(masked_rows, columns).groupBy("column_name", "value").count()
     every_column = masked_rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
     return (
         hashes.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            rows_where(F.isnotnull("value")).alias("hashed_rows"),
-            rows_where(F.isnull("value")).alias("null_rows"),
+            sum_where(F.isnotnull("value"), "count").alias("hashed_rows"),
+            sum_where(F.isnull("value"), "count").alias("null_rows"),
             F.sort_array(F.collect_set(F.length("value"))).alias("hash_lengths"),
             F.count("value").alias("distinct_hashes"),
-            rows_where(F.col("value") == digest(F.lit(""))).alias("blank_rows"),
+            sum_where(F.col("value") == digest(F.lit("")), "count").alias("blank_rows"),
         )
     )
 
@@ -114,7 +112,7 @@ def revenue_bridge(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def row_outcomes(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Every raw row with the catalogue attached and its ``outcome``: ``accepted``, or why it is not.
+    """Every raw row with the catalogue attached and its ``outcome``: ``accepted``, or why not.
 
     Losing rows are kept here, so ranking them in a window would put all rows of a hot id in one
     task. The winner of each repeated id is found by aggregation and looked up instead.
@@ -133,7 +131,8 @@ def row_outcomes(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
         "incomplete_product": is_unmatched() | F.isnull("_std_name"),
         "unmapped_category": F.isnull(standard_category()),
     }
-    return rows.withColumn("outcome", first_label(reasons, "accepted")).drop("_id", "_rank", "_best")
+    outcome = first_label(reasons, "accepted")
+    return rows.withColumn("outcome", outcome).drop("_id", "_rank", "_best")
 
 
 def _measures_after_deduplication() -> Measures:
@@ -146,17 +145,20 @@ def _measures_after_deduplication() -> Measures:
     def values_in_sales(value: Column) -> Column:
         return F.count_distinct(F.when(kept, value)) + F.least(nulls_in_sales(value), F.lit(1))
 
-    def both_sides(measure, column: str) -> tuple[Column, Column]:
+    def both_sides(measure: Callable[[Column], Column], column: str) -> tuple[Column, Column]:
         return measure(typed[column]), measure(F.col(column))
 
+    def around_filter(condition: Column) -> tuple[Column, Column]:
+        return F.count_if(condition), F.count_if(kept & condition)
+
     return {
         ("dates", "rows"): (winners, winners),
         ("dates", "null_dates"): both_sides(count_nulls, "transaction_date"),
         ("prices", "rows"): (winners, winners),
         ("prices", "missing_prices"): both_sides(count_nulls, "price"),
         ("quantities", "rows"): (winners, sales),
-        ("quantities", "negative_rows"): (F.count_if(quantity < 0), F.count_if(kept & (quantity < 0))),
-        ("quantities", "zero_rows"): (F.count_if(quantity == 0), F.count_if(kept & (quantity == 0))),
+        ("quantities", "negative_rows"): around_filter(quantity < 0),
+        ("quantities", "zero_rows"): around_filter(quantity == 0),
         ("categories", "rows"): (sales, sales),
         ("categories", "distinct_values"): both_sides(values_in_sales, "category"),
         ("categories", "null_values"): both_sides(nulls_in_sales, "category"),

@@ -24,7 +24,9 @@ def apply_updates(catalogue: Catalogue, updates: DataFrame) -> DataFrame:
     newest_first = [F.desc("changed_at"), F.desc("update_id")]
     latest = first_per_group(updates.dropna(subset="product_id"), ["product_id"], newest_first)
     old = catalogue.products.select("product_id", F.struct(*_ATTRIBUTES).alias("old"))
-    new = latest.select("product_id", F.struct(*_ATTRIBUTES).alias("new"), "update_id", "changed_at")
+    new = latest.select(
+        "product_id", F.struct(*_ATTRIBUTES).alias("new"), "update_id", "changed_at"
+    )
     change_type = first_label(
         {"inserted": F.isnull("old"), "updated": F.col("old") != F.col("new")}, "unchanged"
     )
@@ -49,7 +51,9 @@ def price_history(catalogue: Catalogue, updates: DataFrame) -> DataFrame:
     The catalogue's own price has no start. Updates that keep the price open no period, and a null
     price is a price like any other.
     """
-    entries = union_by_name([catalogue.products.select("product_id", "price"), price_changes(updates)])
+    entries = union_by_name(
+        [catalogue.products.select("product_id", "price"), price_changes(updates)]
+    )
     price = F.struct("price")
     periods = (
         in_order(entries, ["product_id"], ["valid_from"])
@@ -71,4 +75,6 @@ def fill_prices_as_of(records: DataFrame, catalogue: Catalogue, updates: DataFra
     matched = as_of_join(timed, price_changes(updates), "product_id", "valid_from")
     std_price = F.when(F.isnull("match"), F.col("std_price")).otherwise(F.col("match.price"))
     priced = catalogue.attach(matched, keyed_like=records).withColumn("std_price", std_price)
-    return fill_prices(priced).drop("valid_from", "match", "std_category", *CATALOGUE_HELPER_COLUMNS)
+    return fill_prices(priced).drop(
+        "valid_from", "match", "std_category", *CATALOGUE_HELPER_COLUMNS
+    )

@@ -11,7 +11,14 @@ from tillwright.operators.combine import union_by_name
 
 DISPLACED = "_displaced"
 # What must be known of a displaced winner to take it back out of any KPI.
-DISPLACED_COLUMNS = ("transaction_id", "city", "category", "transaction_month", "quantity", "revenue")
+DISPLACED_COLUMNS = (
+    "transaction_id",
+    "city",
+    "category",
+    "transaction_month",
+    "quantity",
+    "revenue",
+)
 
 
 def new_winners(challengers: DataFrame, holders: DataFrame) -> DataFrame:

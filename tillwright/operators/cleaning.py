@@ -25,7 +25,7 @@ REVENUE_COLUMNS = ("revenue", "transaction_month")
 
 
 def precedence() -> list[Column]:
-    """The ascending sort key among the rows of a transaction: successes first, then the earliest."""
+    """The ascending sort key among a transaction's rows: successes first, then the earliest."""
     return [~is_successful(), *map(F.col, ARRIVAL_COLUMNS)]
 
 
@@ -68,15 +68,13 @@ def use_catalogue_names(rows: DataFrame) -> DataFrame:
 
 
 def mask_contacts(rows: DataFrame, columns: Sequence[str] = schema.CONTACT_COLUMNS) -> DataFrame:
-    """Replace those of the contact columns that the rows have with their hashes.
-
-    A phone that is held as a number hashes as its plain digits.
-    """
+    """Replace contact details with their hashes. A phone held as a number hashes as its digits."""
     hashes = {}
-    for name, kind in rows.dtypes:
-        if name in columns:
-            value = F.col(name).cast("decimal(38,0)") if kind in ("double", "float") else F.col(name)
-            hashes[name] = masked(value.cast("string"))
+    for name in columns:
+        contact = F.col(name)
+        if rows.schema[name].dataType.typeName() in ("double", "float"):
+            contact = contact.cast("decimal(38,0)")
+        hashes[name] = masked(contact.cast("string"))
     return rows.withColumns(hashes)
 
 

@@ -50,8 +50,9 @@ def stack_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
 
 def feed_as_raw_rows(feed: DataFrame) -> DataFrame:
     """Feed records in the shape of stacked extracts; ``record_id`` becomes ``row_seq``."""
+    origin = {"source": F.lit(schema.FEED), "_source_rank": F.lit(_AFTER_EVERY_EXTRACT)}
     return (
-        feed.withColumns({"source": F.lit(schema.FEED), "_source_rank": F.lit(_AFTER_EVERY_EXTRACT)})
+        feed.withColumns(origin)
         .withColumnsRenamed({"batch_no": "_batch_no", "record_id": "row_seq"})
         .drop("recorded_at", "received_at")
     )

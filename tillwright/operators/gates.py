@@ -8,11 +8,11 @@ reports into an error.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwright.errors import GateError
-from tillwright.functions.columns import count_nulls, count_repeats
+from tillwright.functions.columns import count_nulls, count_repeats, sum_where
 from tillwright.functions.labels import is_failed
 from tillwright.session import map_concurrently
 
@@ -48,9 +48,12 @@ ENRICHMENT_GATE = Gate("enrichment", ("unmatched_rows",))
 
 def enforce(reports: Mapping[Gate, DataFrame]) -> None:
     """Raise :class:`GateError` for the first one-row report that fails, with all its failures."""
+
+    def counts_of(gate: Gate) -> Row:
+        return reports[gate].select(*gate.checks).first()
+
     spark = next(iter(reports.values())).sparkSession
-    counts = map_concurrently(spark, lambda gate: reports[gate].select(*gate.checks).first(), reports)
-    for gate, row in zip(reports, counts):
+    for gate, row in zip(reports, map_concurrently(spark, counts_of, reports)):
         failures = {check: rows for check, rows in row.asDict().items() if rows}
         if failures:
             raise GateError(gate.name, failures)
@@ -62,8 +65,8 @@ def key_report(table: DataFrame, key: str = "product_id", within: Sequence[str]
     copies, has_key = F.col("copies"), F.isnotnull(key)
     counts = per_key.groupBy(*within).agg(
         F.zeroifnull(F.sum(copies)).alias("row_count"),
-        F.zeroifnull(F.sum(F.when(F.isnull(key), copies))).alias("null_key_rows"),
-        F.zeroifnull(F.sum(F.when(has_key, copies - 1))).alias("duplicate_key_rows"),
+        sum_where(~has_key, copies).alias("null_key_rows"),
+        sum_where(has_key, copies - 1).alias("duplicate_key_rows"),
         F.count_if(has_key & (copies > 1)).alias("repeated_keys"),
     )
     return CATALOGUE_KEY_GATE.judge(counts)

@@ -1,8 +1,8 @@
 """The eight KPI tables.
 
 They take sales as :func:`tillwright.operators.cleaning.build_sales` gives them. A transaction id
-occurs there only once, so counting non-null ids is an exact distinct count and every KPI is a single
-aggregation that is combined before the shuffle.
+occurs there only once, so counting non-null ids is an exact distinct count and every KPI is a
+single aggregation that is combined before the shuffle.
 
 ``within`` names columns, such as ``workbook_id``, for each value of which the table is computed
 separately.
@@ -62,7 +62,7 @@ def monthly_trend(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def top_products(sales: DataFrame, within: Sequence[str] = (), k: int = TOP_PRODUCTS) -> DataFrame:
-    """The ``k`` product names with the most revenue, with units and the unweighted mean discount."""
+    """The ``k`` product names with the most revenue, with units and unweighted mean discount."""
     products = (
         sales.dropna(subset="product_name")
         .groupBy(*within, "product_name")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright import schema
-from tillwright.functions.columns import ColumnOrName, count_nulls, quoted
+from tillwright.functions.columns import ColumnOrName, count_nulls, quoted, sum_where
 from tillwright.functions.dates import parse_date
 from tillwright.functions.money import round_half_even
 from tillwright.functions.text import digest, normalized
@@ -41,13 +41,12 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`null_profile` plus the exact ``unique_count``, null counting as one value."""
-    all_cells = tagged_union(
-        {name: cells(table, profiled_columns(table)) for name, table in tables.items()}, "table_name"
-    )
-    values = all_cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("_rows"))
-    counts = values.groupBy("table_name", "column_name").agg(
-        F.sum("_rows").alias("_rows"),
-        F.sum(F.when(F.isnull("value"), F.col("_rows"))).alias("_nulls"),
+    table_cells = {name: cells(table, profiled_columns(table)) for name, table in tables.items()}
+    column = ["table_name", "column_name"]
+    values = tagged_union(table_cells, "table_name").groupBy(*column, "value").count()
+    counts = values.groupBy(column).agg(
+        F.sum("count").alias("_rows"),
+        sum_where(F.isnull("value"), "count").alias("_nulls"),
         F.count("*").alias("_values"),
     )
     return _describe_columns(tables, counts, F.zeroifnull(F.sum("_values")).alias("unique_count"))
@@ -61,7 +60,8 @@ def duplicate_counts(tables: Mapping[str, DataFrame], key: str = "transaction_id
 
 def value_counts(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """How often each value occurs, null included, with its ``position`` from the commonest on."""
-    counts = cells(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    values = cells(rows, columns).groupBy("column_name", "value")
+    counts = values.agg(F.count("*").alias("row_count"))
     order = {"_rarity": -F.col("row_count"), "_is_null": F.isnull("value")}
     ordered = in_order(counts.withColumns(order), ["column_name"], [*order, "value"])
     return ordered.scan(position=RunningSum(F.lit(1))).rows.drop(*order)
@@ -88,7 +88,9 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str] = SPELLED_COLUMNS)
     )
 
 
-def quality_findings(raw: DataFrame, sources: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def quality_findings(
+    raw: DataFrame, sources: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """The raw findings on prices, repeated ids, quantities, spellings and dates, as metric rows.
 
     The three parts read different columns, so together they scan each column once.
@@ -114,7 +116,9 @@ def _comparable(table: DataFrame, name: str) -> Column:
     return column + 0 if dict(table.dtypes)[name] in ("double", "float") else column
 
 
-def _describe_columns(tables: Mapping[str, DataFrame], counts: DataFrame, *more: Column) -> DataFrame:
+def _describe_columns(
+    tables: Mapping[str, DataFrame], counts: DataFrame, *more: Column
+) -> DataFrame:
     # The declared columns join in through a union, which keeps those of an empty table.
     declared = [
         {
@@ -126,7 +130,9 @@ def _describe_columns(tables: Mapping[str, DataFrame], counts: DataFrame, *more:
         for name, table in tables.items()
         for column in profiled_columns(table)
     ]
-    known = union_by_name([counts, counts.sparkSession.createDataFrame(pa.Table.from_pylist(declared))])
+    known = union_by_name(
+        [counts, counts.sparkSession.createDataFrame(pa.Table.from_pylist(declared))]
+    )
     rows, nulls = F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.sum("_nulls"))
     return known.groupBy("table_name", "column_name").agg(
         F.max("dtype").alias("dtype"),
@@ -167,14 +173,19 @@ def _defect_counts(raw: DataFrame, sources: Sequence[str], within: Sequence[str]
         defects[f"{name}_null_prices"] = in_source & no_price
         defects[f"{name}_negative_quantity_rows"] = in_source & (quantity < 0)
         defects[f"{name}_zero_quantity_rows"] = in_source & (quantity == 0)
-    return raw.groupBy(*within).agg(*(F.count_if(test).alias(name) for name, test in defects.items()))
+    return raw.groupBy(*within).agg(
+        *(F.count_if(test).alias(name) for name, test in defects.items())
+    )
 
 
 def _repeated_id_counts(raw: DataFrame, sources: Sequence[str], within: Sequence[str]) -> DataFrame:
     scopes = {name: F.col("source") == name for name in sources} | {"combined": F.lit(True)}
     metrics = {f"{name}_duplicate_transaction_rows": scope for name, scope in scopes.items()}
     per_id = raw.groupBy(*within, "transaction_id").agg(
-        *(F.greatest(F.count_if(scope) - 1, F.lit(0)).alias(name) for name, scope in metrics.items())
+        *(
+            F.greatest(F.count_if(scope) - 1, F.lit(0)).alias(name)
+            for name, scope in metrics.items()
+        )
     )
     return per_id.groupBy(*within).agg(
         *(F.zeroifnull(F.sum(quoted(name))).alias(name) for name in metrics)
@@ -188,7 +199,7 @@ def _spelling_counts(raw: DataFrame, within: Sequence[str]) -> DataFrame:
     for name in SPELLED_COLUMNS:
         in_column = F.col("column_name") == name
         measures += [
-            F.zeroifnull(F.sum(F.when(in_column, F.col("count")))).alias(f"{name}_raw_unique_values"),
+            sum_where(in_column, "count").alias(f"{name}_raw_unique_values"),
             F.count_if(in_column & F.isnotnull("normal")).alias(f"{name}_normalized_unique_values"),
         ]
     return values.groupBy(*within).agg(*measures)

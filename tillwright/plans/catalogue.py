@@ -55,7 +55,7 @@ def repair_orphans(inputs: InputFolder, output_dir: str) -> Release:
 
 
 def hold_orphans(feed: DataFrame, catalogue: Catalogue, output_dir: str) -> Release:
-    """Add each feed record not seen before to ``enriched``, or to ``held`` if the catalogue fails it."""
+    """Add each new feed record to ``enriched``, or to ``held`` if the catalogue fails it."""
     draft = Publication(feed.sparkSession, output_dir).draft()
     records = distinct_records(feed)
     if HELD in draft:

@@ -26,7 +26,7 @@ def ingest_csv_lines(lines: DataFrame, output_dir: str) -> Release:
 
 
 def export_clean_csv(inputs: InputFolder, output_dir: str) -> DataFrame:
-    """Publish the clean transactions as the CSV folder ``clean_csv``, and return them as read back."""
+    """Publish the clean transactions as the CSV folder ``clean_csv``; return them as read back."""
     clean = clean_transactions(*raw_and_catalogue(inputs))
     draft = Publication(inputs.spark, output_dir).blank_draft()
     folder = draft.folder_for_files("clean_csv")

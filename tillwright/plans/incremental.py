@@ -38,7 +38,7 @@ def merge_winners(
 
 
 class FeedTable:
-    """The clean table, built from the extracts once and then merged with the feed batch by batch."""
+    """The clean table, built from the extracts once and then merged with each feed batch."""
 
     def __init__(self, spark: SparkSession, path: str, catalogue: Catalogue):
         self.publication = Publication(spark, path)
@@ -61,7 +61,8 @@ class FeedTable:
 
     def read(self) -> DataFrame:
         """One row per sale."""
-        return cleaning.sales_among(WINNERS.read(self.publication.current()).drop(changes.DISPLACED))
+        winners = WINNERS.read(self.publication.current())
+        return cleaning.sales_among(winners.drop(changes.DISPLACED))
 
     def _merge(self, draft: Draft, raw: DataFrame, batch_no: int | None) -> None:
         merge_winners(draft, raw, self._catalogue)

@@ -70,7 +70,7 @@ def read_sales(release: Release, months: list[str] | None = None) -> DataFrame:
 
 
 def refresh_summary(before: Release, after: Release) -> DataFrame:
-    """Per month: its sales before and after a refresh, its revenue now and whether it was rewritten."""
+    """Per month: sales before and after a refresh, revenue now, and whether it was rewritten."""
     both = tagged_union({"before": read_sales(before), "after": read_sales(after)}, "_side")
     is_after = F.col("_side") == "after"
     return both.groupBy("transaction_month").agg(

@@ -53,7 +53,8 @@ def store_step_audit(inputs: InputFolder, output_dir: str) -> Release:
 
 def filter_quantities(rows: DataFrame, report_dir: str) -> DataFrame:
     """The rows with a valid quantity. What was removed is published as ``quantity_report``."""
-    Publication(rows.sparkSession, report_dir).publish({"quantity_report": audit.quantity_report(rows)})
+    report = audit.quantity_report(rows)
+    Publication(rows.sparkSession, report_dir).publish({"quantity_report": report})
     return cleaning.keep_valid_quantities(rows)
 
 

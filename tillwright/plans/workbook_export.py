@@ -28,7 +28,9 @@ def export_workbook_reports(workbooks: DataFrame, output_dir: str) -> Release:
     sheets = []
     for position, (name, table) in enumerate(tables.items(), start=1):
         rows = _clean_sheet(table, sound) if name == CLEAN_DATA else _kpi_sheet(name, table, sound)
-        sheets.append(rows.withColumns({"sheet_position": F.lit(position), "sheet_name": F.lit(name)}))
+        sheets.append(
+            rows.withColumns({"sheet_position": F.lit(position), "sheet_name": F.lit(name)})
+        )
 
     draft = Publication(workbooks.sparkSession, output_dir).blank_draft()
     write_workbooks(union_by_name(sheets), draft.folder_for_files(REPORTS))
@@ -42,7 +44,9 @@ def read_back_reports(export: Release) -> DataFrame:
     workbook_id = F.regexp_extract("file_name", r"(-?\d+)\.xlsx$", 1).cast("bigint")
     reports = read_workbook_folder(export.root.spark, folder).withColumn("workbook_id", workbook_id)
 
-    headers = F.create_map(*(F.lit(text) for name in REPORT_TABLES for text in (name, revenue_column(name))))
+    headers = F.create_map(
+        *(F.lit(text) for name in REPORT_TABLES for text in (name, revenue_column(name)))
+    )
     header = F.coalesce(F.try_element_at(headers, "sheet_name"), F.lit("revenue"))
     revenue = F.get("texts", F.array_position("names", header).cast("int") - 1).cast("double")
     sheets = sheet_rows(reports).dropna(subset="sheet_name")
@@ -54,7 +58,9 @@ def read_back_reports(export: Release) -> DataFrame:
 def _clean_sheet(clean_data: DataFrame, sound: DataFrame) -> DataFrame:
     """Rows by source and id. A workbook's own extra columns follow the business columns."""
     business = list(schema.BUSINESS_COLUMNS)
-    derived = [name for name in clean_data.columns if name not in [*WORKBOOK, *business, "extra_cells"]]
+    derived = [
+        name for name in clean_data.columns if name not in [*WORKBOOK, *business, "extra_cells"]
+    ]
     extras = F.filter("extra_cells", lambda cell: ~cell["name"].isin(derived))
     cells = F.concat(as_cells(clean_data, business), extras, as_cells(clean_data, derived))
     order = _row_order(text=F.col("source"), number=F.col("transaction_id"))

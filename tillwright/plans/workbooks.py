@@ -24,7 +24,7 @@ WORKBOOK = ["workbook_id"]
 
 @scratch_scope()
 def ingest_workbooks(workbooks: DataFrame, output_dir: str) -> Release:
-    """Publish the raw ``transactions`` and ``products`` of all workbooks, and ``unreadable_files``."""
+    """Publish all workbooks' raw ``transactions`` and ``products``, and ``unreadable_files``."""
     rows = materialize(sheet_rows(workbooks), "sheets")
     errors = rows.dropna(subset="error").select("workbook_id", "error")
     tables = {
@@ -58,7 +58,9 @@ def run_workbook_reports(workbooks: DataFrame, output_dir: str) -> Release:
         "transaction_count",
         "total_revenue",
     )
-    return Publication(workbooks.sparkSession, output_dir).publish({"workbook_status": summary, **tables})
+    return Publication(workbooks.sparkSession, output_dir).publish(
+        {"workbook_status": summary, **tables}
+    )
 
 
 def report_tables(workbooks: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -103,6 +105,8 @@ def _apply_gates(inspected: DataFrame, sales: DataFrame) -> DataFrame:
     }
     judged = inspected
     for name, report in reports.items():
-        judged = judged.join(report.selectExpr(*WORKBOOK, f"NOT passed AS {name}"), WORKBOOK, "left")
+        judged = judged.join(
+            report.selectExpr(*WORKBOOK, f"NOT passed AS {name}"), WORKBOOK, "left"
+        )
     status = F.coalesce("fault", first_label({name: F.col(name) for name in reports}, "ok"))
     return judged.select("workbook_id", status.alias("status"))

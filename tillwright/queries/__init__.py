@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
 A query that runs a job lets it publish into scratch space and reads the result back. Beside most
-queries stands a ``..._SQL`` constant that states the same result for DuckDB; the tests compare them.
+queries stands a ``..._SQL`` constant that states the same result for DuckDB; the tests compare
+them.
 """

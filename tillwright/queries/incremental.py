@@ -36,7 +36,8 @@ def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALES_WITH_FEED_SQL = f"""{sql.WITH_TABLES}
-SELECT transaction_id, source, product_id, price, quantity, transaction_date, payment_status, revenue
+SELECT transaction_id, source, product_id, price, quantity, transaction_date, payment_status,
+       revenue
 FROM sales_with_feed"""
 
 
@@ -126,7 +127,7 @@ LEFT JOIN products p ON f.product_id = p.product_id"""
 
 
 def orphan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold the feed records that the catalogue cannot enrich, and release those that updates repair."""
+    """The feed records that the catalogue could not enrich, and which of them updates released."""
     tables = catalogue_jobs.repair_orphans(InputFolder(spark, data_dir), new_output_dir(spark))
     shown = ["record_id", "product_id", "std_category", "std_price"]
     released = tables.read(catalogue_jobs.ENRICHED).where("was_held")

@@ -54,7 +54,8 @@ def payment_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAYMENT_RETRY_OUTCOMES_SQL = f"""{sql.WITH_TABLES},
 tried AS (
-    SELECT first(payment_method ORDER BY batch_no, record_id) AS payment_method, count(*) AS records,
+    SELECT first(payment_method ORDER BY batch_no, record_id) AS payment_method,
+           count(*) AS records,
            bool_or({sql.FAILED}) AS failed, bool_or({sql.SUCCESSFUL}) AS succeeded
     FROM feed WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
 SELECT payment_method, count(*) AS transactions, sum(records)::BIGINT AS attempts,
@@ -75,6 +76,22 @@ SELECT category, std_category, coalesce(category = std_category, false) AS agree
 FROM sales GROUP BY category, std_category"""
 
 
+def split_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities, payment methods and channels whose revenue the KPIs split among spellings."""
+    return consistency.split_labels(load_sales(spark, data_dir))
+
+
+SPLIT_KPI_LABELS_SQL = f"""{sql.WITH_TABLES},
+spelt AS (
+    SELECT column_name, value, count(*) AS n, {sql.money_sum()} AS amount
+    FROM sales UNPIVOT (value FOR column_name IN (city, payment_method, purchase_location))
+    GROUP BY 1, 2)
+SELECT column_name, {sql.normalized("value")} AS normalized_value, count(*) AS spellings,
+       first(value ORDER BY n DESC, value) AS main_spelling, {sql.money_sum("amount")} AS revenue,
+       round(revenue - first(amount ORDER BY n DESC, value), 2) AS stray_revenue
+FROM spelt GROUP BY 1, 2 HAVING count(*) > 1"""
+
+
 def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how far the prices charged stray from the catalogue price."""
     return consistency.price_variance(*load_raw_and_catalogue(spark, data_dir))

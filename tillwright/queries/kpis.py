@@ -125,7 +125,8 @@ def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_CATEGORY_GROWTH_SQL = f"""{sql.WITH_TABLES},
 sold AS (SELECT category, date_trunc('month', day) AS month, {_REVENUE} FROM sales
          WHERE category IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2),
-spans AS (SELECT category, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+spans AS (SELECT category,
+                 unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
           FROM sold GROUP BY category),
 filled AS (SELECT category, month, coalesce(revenue, 0) AS revenue
            FROM spans LEFT JOIN sold USING (category, month))
@@ -137,7 +138,7 @@ FROM filled WINDOW months AS (PARTITION BY category ORDER BY month)"""
 
 
 def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole product range ranked by revenue, with running totals that show its concentration."""
+    """All products ranked by revenue, with running totals that show how concentrated it is."""
     return revenue.product_ranking(load_sales(spark, data_dir))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwright import schema
 from tillwright.operators import profiling, sketches
+from tillwright.operators.cleaning import map_categories, raw_sales
 from tillwright.operators.combine import tagged_union
 from tillwright.plans.stages import profile_raw_tables
 from tillwright.queries import common_sql as sql
@@ -81,6 +82,18 @@ FROM raw UNPIVOT INCLUDE NULLS
 GROUP BY column_name, value"""
 
 
+def clean_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sales each standard category has after cleaning; null stands for unmapped."""
+    sales = map_categories(raw_sales(load_raw(spark, data_dir)))
+    return profiling.value_counts(sales, ["category"])
+
+
+CLEAN_CATEGORY_COUNTS_SQL = f"""{sql.WITH_TABLES}
+SELECT 'category' AS column_name, category AS value, count(*) AS row_count,
+       row_number() OVER (ORDER BY count(*) DESC, category NULLS LAST) AS position
+FROM sales GROUP BY category"""
+
+
 def date_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw date cells by their kind, and how many of each kind cannot be read."""
     return profiling.date_kind_counts(load_raw(spark, data_dir))
@@ -127,7 +140,10 @@ _COMBINED_FINDINGS = {
     "unparseable_transaction_dates": "count(*) - count(day)",
 }
 RAW_QUALITY_REPORT_SQL = sql.WITH_TABLES + " UNION ALL ".join(
-    [f"SELECT '{name}' AS metric, {count} AS value FROM raw" for name, count in _COMBINED_FINDINGS.items()]
+    [
+        f"SELECT '{name}' AS metric, {count} AS value FROM raw"
+        for name, count in _COMBINED_FINDINGS.items()
+    ]
     + [
         f"SELECT '{source}_{name}', {count} FROM raw WHERE source = '{source}'"
         for source in schema.EXTRACTS

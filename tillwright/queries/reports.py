@@ -1,4 +1,4 @@
-"""Whole jobs on the extracts, and two drills that show how the report behaves when a run goes wrong."""
+"""Whole jobs on the extracts, and two drills in which a run of the report goes wrong."""
 
 import logging
 
@@ -85,7 +85,7 @@ FROM ({_REPORT_SUMS_SQL})"""
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a report, abandon its successor halfway, run again and summarise what is published."""
+    """Publish a report, abandon its successor halfway, run again and summarise the result."""
     output_dir = new_output_dir(spark)
     first_extract = InputFolder(spark, data_dir, schema.EXTRACTS[:1])
     run_report(first_extract, output_dir, enforce_gates=False)

@@ -23,7 +23,9 @@ _DATASETS = {"extracts": "sales", "feed": "feed_sales"}
 def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the catalogue and its updates are each safe to use as a lookup."""
     tables = InputFolder(spark, data_dir).tables(schema.CATALOGUE, schema.CATALOGUE_UPDATES)
-    return tagged_union({name: gates.key_report(rows) for name, rows in tables.items()}, "table_name")
+    return tagged_union(
+        {name: gates.key_report(rows) for name, rows in tables.items()}, "table_name"
+    )
 
 
 DIMENSION_KEY_CHECK_SQL = " UNION ALL ".join(
@@ -61,11 +63,12 @@ CLEANING_GATE_SQL = sql.WITH_TABLES + " UNION ALL ".join(
 
 
 def merge_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merge gate's report without the feed and with it, a source that the merge does not know."""
+    """The merge gate's report without and with the feed, a source that the merge does not know."""
     inputs = InputFolder(spark, data_dir)
     reports = {}
     for dataset, with_feed in {"extracts": False, "with_feed": True}.items():
-        sales = materialize(cleaning.raw_sales(raw_rows(inputs, with_feed)).select("source"), "tags")
+        tags = cleaning.raw_sales(raw_rows(inputs, with_feed)).select("source")
+        sales = materialize(tags, "tags")
         merged = tagged_union(split_by_source(sales, inputs.extract_names))
         reports[dataset] = gates.merge_report(sales, merged, inputs.extract_names)
     return tagged_union(reports, "dataset")
@@ -85,7 +88,7 @@ MERGE_GATE_SQL = sql.WITH_TABLES + " UNION ALL ".join(
 
 
 def enrichment_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrichment gate's report for the extracts and for the feed, with the unmatched products."""
+    """The enrichment gate's report for the extracts and the feed, with the unmatched products."""
     reports = {
         name: gates.enrichment_report(sales, list_products=True)
         for name, sales in _sales_of_extracts_and_of_feed(spark, data_dir).items()
@@ -141,12 +144,18 @@ _AUDITED_STEPS = {
     "quantities": (
         "priced",
         "kept",
-        {"negative_rows": sql.rows_where("quantity < 0"), "zero_rows": sql.rows_where("quantity = 0")},
+        {
+            "negative_rows": sql.rows_where("quantity < 0"),
+            "zero_rows": sql.rows_where("quantity = 0"),
+        },
     ),
     "categories": (
         "kept",
         "labelled",
-        {"distinct_values": "count(DISTINCT [category])", "null_values": "count(*) - count(category)"},
+        {
+            "distinct_values": "count(DISTINCT [category])",
+            "null_values": "count(*) - count(category)",
+        },
     ),
     "names": (
         "labelled",

@@ -44,7 +44,10 @@ def sigma_clip(
     pairs = rows.select(F.col(key).alias("key"), F.col(value).cast("double").alias("value"))
     histogram = materialize(pairs.dropna().groupBy("key", "value").count(), "histogram")
     extents = histogram.groupBy("key").agg(
-        *_untouched(), F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
+        *_untouched(),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("*").alias("size"),
     )
     large = materialize(extents.where(F.col("size") > values_per_task).drop("size"), "limits")
 
@@ -52,8 +55,9 @@ def sigma_clip(
     one_value = F.expr("struct(value AS low, value AS high, count, value AS mean, 0D AS squares)")
     results = [_clip(small.groupBy("key").agg(*_untouched(), _collected(one_value)), sigmas)]
     while not large.isEmpty():
-        within_limits = lookup(histogram, large, ["key"], "inner").where("value BETWEEN low AND high")
-        remaining = materialize(within_limits.drop("low", "high"), "histogram")
+        with_limits = lookup(histogram, large, ["key"], "inner")
+        kept = with_limits.where("value BETWEEN low AND high").drop("low", "high")
+        remaining = materialize(kept, "histogram")
         clipped = materialize(_clip(_tails_and_core(remaining, values_per_task), sigmas), "limits")
         results.append(clipped.where("is_final"))
         histogram = remaining.select("key", "value", "count")
@@ -77,10 +81,11 @@ def _tails_and_core(histogram: DataFrame, values_per_task: int) -> DataFrame:
     """The blocks of large groups. Each tail ends at the k-th value of a thinned-out histogram."""
     k = min(values_per_task // 2 + 1, MAX_PUSHED_DOWN_K)
     thinned = histogram.where(F.xxhash64("value") % max(values_per_task // (2 * k), 1) == 0)
-    lowest = top_per_group(thinned, ["key"], [F.asc("value")], k).selectExpr("key", "value AS low")
-    highest = top_per_group(thinned, ["key"], [F.desc("value")], k).selectExpr("key", "value AS high")
+    lowest = top_per_group(thinned, ["key"], [F.asc("value")], k)
+    highest = top_per_group(thinned, ["key"], [F.desc("value")], k)
     cores = (
-        lowest.unionByName(highest, allowMissingColumns=True)
+        lowest.selectExpr("key", "value AS low", "NULL AS high")
+        .union(highest.selectExpr("key", "NULL", "value"))
         .groupBy("key")
         .agg(F.max("low").alias("core_low"), F.min("high").alias("core_high"))
     )

@@ -4,8 +4,8 @@ Two names within two edits always share a *signature*, so only names that do are
 
 * A short name's signatures are what is left after deleting up to two characters (Bocek, Hunt and
   Stiller, "Fast similarity search in large dictionaries", 2007). Known names that give the same
-  signature by deleting the same positions are interchangeable, so only the one with the lowest id is
-  kept: a family of near-identical names does not multiply the comparisons.
+  signature by deleting the same positions are interchangeable, so only the one with the lowest id
+  is kept: a family of near-identical names does not multiply the comparisons.
 * A long name would have too many of those. It is cut into eight segments, and its signatures are
   what is left without two of them, because two edits cannot touch more.
 """
@@ -33,9 +33,9 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     exact = probes.dropna(subset="id").withColumn("distance", F.lit(0))
     misspelt = probes.where(F.isnull("id")).select("name")
 
-    candidates = _short_candidates(misspelt, entries).unionByName(_long_candidates(misspelt, entries))
+    short, long = _short_candidates(misspelt, entries), _long_candidates(misspelt, entries)
     distance = F.levenshtein("name", "entry.name", MAX_EDITS)
-    scored = candidates.select("name", "entry.id", distance.alias("distance"))
+    scored = short.unionByName(long).select("name", "entry.id", distance.alias("distance"))
     closeness = F.when(F.col("distance") >= 0, F.struct("distance", "id"))
     nearest = scored.groupBy("name").agg(F.min(closeness).alias("best")).dropna(subset="best")
     return exact.unionByName(nearest.select("name", "best.*"))

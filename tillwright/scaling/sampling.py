@@ -44,6 +44,8 @@ def stratified_sample(
     )
     winning = materialize(quotas.where(F.col("_quota") > 0), "quotas")
 
-    place = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy(ticket, *identity))
+    place = F.row_number().over(
+        Window.partitionBy("_stratum", "_bucket").orderBy(ticket, *identity)
+    )
     ranked = lookup(drawn, winning, ["_stratum", "_bucket"], "inner").withColumn("_place", place)
     return ranked.where("_place <= _quota").drop("_stratum", "_bucket", "_quota", "_place")

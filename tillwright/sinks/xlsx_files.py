@@ -28,7 +28,13 @@ ship_with_tasks(__name__)
 # What a sheet can hold below its header. Further rows continue on a sheet named "name (2)".
 MAX_DATA_ROWS = 2**20 - 1
 
-_CELL_KINDS = {"string": "str", "double": "float", "bigint": "int", "int": "int", "date": "datetime"}
+_CELL_KINDS = {
+    "string": "str",
+    "double": "float",
+    "bigint": "int",
+    "int": "int",
+    "date": "datetime",
+}
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -47,7 +53,7 @@ def as_cells(table: DataFrame, columns: Sequence[str]) -> Column:
     """The named columns as an array of ``(name, kind, text)`` cells."""
     types = dict(table.dtypes)
     cells = ", ".join(
-        f"named_struct('name', '{name}', 'kind', '{_CELL_KINDS[types[name]]}', 'text', string({name}))"
+        f"struct('{name}' AS name, '{_CELL_KINDS[types[name]]}' AS kind, string({name}) AS text)"
         for name in columns
     )
     return F.expr(f"array({cells})")
@@ -106,7 +112,11 @@ def _sheet_xml(header: list[str], rows: Iterable[dict]) -> Iterator[str]:
     for number, row in enumerate(chain([header_row], rows), start=1):
         cells = zip(row["name"], row["kind"], row["text"])
         filled = {name: (kind, text) for name, kind, text in cells if text is not None}
-        xml = (_cell_xml(f"{letters[name]}{number}", *filled[name]) for name in header if name in filled)
+        xml = (
+            _cell_xml(f"{letters[name]}{number}", *filled[name])
+            for name in header
+            if name in filled
+        )
         yield f'<row r="{number}">{"".join(xml)}</row>'
     yield "</sheetData></worksheet>"
 
@@ -145,11 +155,14 @@ def _package_parts(titles: list[str]) -> dict[str, str]:
     return {
         "[Content_Types].xml": (
             f'<Types xmlns="{_SCHEMAS}/package/2006/content-types"><Default Extension="rels" '
-            f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>{overrides}</Types>'
+            'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            f"{overrides}</Types>"
         ),
         "_rels/.rels": _relations_xml({"xl/workbook.xml": "officeDocument"}),
         "xl/_rels/workbook.xml.rels": _relations_xml(linked),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>{sheets}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>{sheets}</sheets></workbook>'
+        ),
         "xl/styles.xml": _STYLES,
     }
 

@@ -50,7 +50,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             has_bad_number |= F.isnotnull(text) & F.isnull(typed[name])
 
     # Splitting stops at broken quoting, and then the fields no longer add up to the line.
-    is_whole = (F.size("_fields") == len(typed)) & (F.array_join("_fields", ",") == F.col("line_text"))
+    adds_up = F.array_join("_fields", ",") == F.col("line_text")
+    is_whole = adds_up & (F.size("_fields") == len(typed))
     status = first_label({"field_count": ~is_whole, "bad_number": has_bad_number}, "ok")
     is_ok = F.col("status") == "ok"
     return settled(split.withColumn("status", status), "status").select(

@@ -93,7 +93,9 @@ def transaction_rows(rows: DataFrame, sheets: Sequence[str] = schema.EXTRACTS) -
     Cells under any other header are kept in ``extra_cells`` as ``(name, kind, text)``.
     """
     date_cell = _cell("texts", "transaction_date")
-    date_kind = F.when(is_null_cell(date_cell), "null").otherwise(_cell("kinds", "transaction_date"))
+    date_kind = F.when(is_null_cell(date_cell), "null").otherwise(
+        _cell("kinds", "transaction_date")
+    )
     return _data_rows(rows, sheets).select(
         "workbook_id",
         "sheet_name",

@@ -55,15 +55,12 @@ class Workbook:
             raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
     def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, Cell]]]:
-        """Each stored row's number, and its cells by column number without empty and error cells."""
+        """Each stored row's number and its cells by column, without empty and error cells."""
         number = 0
-        with self._archive.open(self.sheets[sheet_name]) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == self._prefix + "row":
-                    stated = element.get("r", "")
-                    number = int(stated) if stated.isdecimal() else number + 1
-                    yield number, self._cells(element)
-                    element.clear()
+        for row in self._stream(self.sheets[sheet_name], "row"):
+            stated = row.get("r", "")
+            number = int(stated) if stated.isdecimal() else number + 1
+            yield number, self._cells(row)
 
     def _read_structure(self) -> None:
         main_part = dict(self._relations("").values())["officeDocument"]
@@ -79,9 +76,20 @@ class Workbook:
             settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr")
         )
         parts = dict(relations.values())
-        shared = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else []
-        self._strings = [self._rich_text(item) for item in shared]
-        self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
+        self._strings, self._date_styles = [], set()
+        if "sharedStrings" in parts:
+            self._strings = list(map(self._rich_text, self._stream(parts["sharedStrings"], "si")))
+        if "styles" in parts:
+            self._date_styles = _date_styles(self._parse(parts["styles"]))
+
+    def _stream(self, part: str, tag: str) -> Iterator[Element]:
+        """The elements with this tag, of which only one is held in memory at a time."""
+        qualified_tag = self._prefix + tag
+        with self._archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag == qualified_tag:
+                    yield element
+                    element.clear()
 
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._archive.read(part))

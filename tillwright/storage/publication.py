@@ -139,7 +139,7 @@ class Draft(Release):
     def commit(self, **notes: Any) -> Release:
         """Make the draft the current release, together with the given notes."""
         self.notes.update(notes)
-        (self.root / _RELEASES / f"{self.number:08d}.json").create_text(self._as_json())
+        _release_file(self.root, self.number).create_text(self._as_json())
         self._own_folders.clear()
         return Release(self.root, self.number, self.tables, self.notes)
 
@@ -183,13 +183,19 @@ class Publication:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
+        self._latest = 0
 
     def current(self) -> Release:
         """The latest release. It keeps showing the same data whatever is committed later."""
-        names = list(filter(_RELEASE_FILE.fullmatch, (self.root / _RELEASES).names()))
-        if not names:
+        # The releases are listed only once, because a stream asks again for every micro-batch.
+        if not self._latest:
+            names = filter(_RELEASE_FILE.fullmatch, (self.root / _RELEASES).names())
+            self._latest = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while _release_file(self.root, self._latest + 1).exists():
+            self._latest += 1
+        if not self._latest:
             return Release(self.root, 0, {}, {})
-        return Release(self.root, **self._load(names[-1]))
+        return Release(self.root, **json.loads(_release_file(self.root, self._latest).read_text()))
 
     def draft(self) -> Draft:
         """Start a release that builds on the current one."""
@@ -208,7 +214,9 @@ class Publication:
             for name in (self.root / _RELEASES).names()
             if name.startswith(_saved_prefix(blank.number, key)) and name.endswith(".json")
         ]
-        return Draft(self.root, **self._load(saved[-1])) if saved else blank
+        if not saved:
+            return blank
+        return Draft(self.root, **json.loads((self.root / _RELEASES / saved[-1]).read_text()))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Release:
         """Replace everything published so far with the given tables."""
@@ -236,8 +244,9 @@ class Publication:
             and (table, folder) not in used
         ]
 
-    def _load(self, name: str) -> dict[str, Any]:
-        return json.loads((self.root / _RELEASES / name).read_text())
+
+def _release_file(root: Location, number: int) -> Location:
+    return root / _RELEASES / f"{number:08d}.json"
 
 
 def _saved_prefix(number: int, key: str) -> str:

@@ -19,7 +19,7 @@ _VERSION = "_release"
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The table ``name`` of a publication, with one row per ``key``. Null is a key like any other."""
+    """The table ``name`` of a publication, with one row per ``key``. Null is a key too."""
 
     name: str
     key: str

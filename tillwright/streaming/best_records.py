@@ -25,5 +25,7 @@ def best_records(feed: DataFrame, output_dir: str) -> DataStreamWriter:
         F.min_by(F.struct(*_SHOWN_COLUMNS), rank).alias("winner"), F.count("*").alias("attempts")
     )
     changed = transactions.select("transaction_id", "winner.*", "attempts")
-    writer = publishing_writer(changed, output_dir, lambda rows, draft: BEST_RECORDS.upsert(draft, rows))
+    writer = publishing_writer(
+        changed, output_dir, lambda rows, draft: BEST_RECORDS.upsert(draft, rows)
+    )
     return writer.outputMode("update")

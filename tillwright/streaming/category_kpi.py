@@ -1,6 +1,7 @@
 """Revenue by month and category, kept current from the feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright import schema
@@ -15,7 +16,9 @@ TOTALS = "monthly_category_totals"
 _KEYS = ("transaction_month", "category")
 
 
-def monthly_category_kpi(feed: DataFrame, catalogue: Catalogue, output_dir: str) -> DataStreamWriter:
+def monthly_category_kpi(
+    feed: DataFrame, catalogue: Catalogue, output_dir: str
+) -> DataStreamWriter:
     """Update the totals with each micro-batch, taking back every winner that is displaced.
 
     A streaming aggregation cannot take rows back, so the winners are kept in a table. A repeated
@@ -27,7 +30,8 @@ def monthly_category_kpi(feed: DataFrame, catalogue: Catalogue, output_dir: str)
         totals = draft.read(TOTALS) if TOTALS in draft else None
         draft.write(TOTALS, changes.update_totals(totals, winners, _KEYS))
 
-    return publishing_writer(feed.drop(*schema.PERSONAL_COLUMNS), output_dir, update)
+    anonymous = feed.withColumns(dict.fromkeys(schema.PERSONAL_COLUMNS, F.lit(None).cast("string")))
+    return publishing_writer(anonymous, output_dir, update)
 
 
 def read_monthly_category_kpi(release: Release) -> DataFrame:

@@ -1,9 +1,9 @@
 """Failed payments that no success follows within an hour.
 
-A success may be received a day after the till made it, so a failure's outcome is final only when the
-feed has moved that far past the hour. Until then, failures and successes wait in the table ``open``.
-A stream-to-stream join would pair every failure of a transaction with every success; an as-of join
-finds the first success directly.
+A success may be received a day after the till made it, so a failure's outcome is final only when
+the feed has moved that far past the hour. Until then, failures and successes wait in the table
+``open``. A stream-to-stream join would pair every failure of a transaction with every success; an
+as-of join finds the first success directly.
 """
 
 from datetime import timedelta
@@ -56,7 +56,7 @@ def failed_payment_alerts(feed: DataFrame, output_dir: str) -> DataStreamWriter:
 
 @scratch_scope()
 def close_alerts(spark: SparkSession, output_dir: str) -> Release:
-    """Settle the failures that still wait. Call it when the feed has ended and the job has stopped."""
+    """Settle the failures that still wait, once the feed has ended and the job has stopped."""
     draft = Publication(spark, output_dir).draft()
     waiting = draft.read(OPEN)
     draft.append(OUTCOMES, _outcomes(waiting, F.lit(True)))
@@ -65,7 +65,9 @@ def close_alerts(spark: SparkSession, output_dir: str) -> Release:
 
 
 def _outcomes(attempts: DataFrame, is_due: Column) -> DataFrame:
-    failures = attempts.where(F.col("failed") & is_due).select("record_id", "transaction_id", "recorded")
+    failures = attempts.where(F.col("failed") & is_due).select(
+        "record_id", "transaction_id", "recorded"
+    )
     successes = attempts.where("NOT failed").groupBy("transaction_id", "recorded").agg(
         F.min("record_id").alias("record_id")
     )

@@ -35,7 +35,9 @@ def replay(
     size, first, last = rows.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()
     waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
     if size:
-        deliveries = deliveries or max(MIN_DELIVERIES, ceil(size / ROWS_PER_TASK / task_count(spark)))
+        deliveries = deliveries or max(
+            MIN_DELIVERIES, ceil(size / ROWS_PER_TASK / task_count(spark))
+        )
         number = F.width_bucket(seconds, F.lit(first), F.lit(last + 1), deliveries)
         numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), 9, "0"))
         numbered.hint("rebalance", "delivery").write.parquet(waiting.path, partitionBy="delivery")

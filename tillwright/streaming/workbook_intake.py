@@ -20,8 +20,8 @@ RAW = "transactions"
 def workbook_intake(uploads: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append the rows of each new workbook to ``transactions``, and every upload to ``intake_log``.
 
-    ``uploads`` is a stream of workbooks, such as ``watch_workbook_folder`` gives. The log's status is
-    ``duplicate``, ``unreadable``, ``missing_sheet`` or ``loaded``.
+    ``uploads`` is a stream of workbooks, such as ``watch_workbook_folder`` gives. The log's status
+    is ``duplicate``, ``unreadable``, ``missing_sheet`` or ``loaded``.
     """
     return publishing_writer(uploads, output_dir, _take_in)
 
@@ -30,7 +30,9 @@ def _take_in(uploads: DataFrame, draft: Draft) -> None:
     entries = materialize(_with_originals(uploads, draft), "uploads")
     originals = entries.where(F.isnull("duplicate_of"))
     rows = materialize(sheet_rows(with_key_in(uploads, originals, "workbook_id")), "sheets")
-    verdicts = layout_report(rows).select("workbook_id", first_label(file_faults(), "loaded").alias("status"))
+    verdicts = layout_report(rows).select(
+        "workbook_id", first_label(file_faults(), "loaded").alias("status")
+    )
 
     loadable = verdicts.where("status = 'loaded'")
     loaded = draft.append(RAW, transaction_rows(with_key_in(rows, loadable, "workbook_id")))
