@@ -15,7 +15,7 @@ from tests.comparison import assert_same_rows
 from tillwright.scaling.as_of import as_of_join
 from tillwright.scaling.clipping import sigma_clip
 from tillwright.scaling.components import connected_components
-from tillwright.scaling.fuzzy import LONGEST_SHORT_NAME, nearest_names
+from tillwright.scaling.fuzzy import nearest_names
 from tillwright.scaling.lookup import lookup
 from tillwright.scaling.ordered import Next, Previous, RunningSum, in_order
 from tillwright.scaling.sampling import stratified_sample
@@ -103,7 +103,8 @@ def test_components_of_chains_stars_and_random_edges(spark, edges_per_chunk):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_of(edges)))
 
 
-def test_nearest_names_miss_nothing_at_any_length(spark):
+@pytest.mark.parametrize("crowd", [0, 2, 32])
+def test_nearest_names_miss_nothing_at_any_length(spark, crowd):
     random = Random(4)
     letters = "ab é📦"
 
@@ -113,7 +114,7 @@ def test_nearest_names_miss_nothing_at_any_length(spark):
             name = name[:at] + random.choice(["", *letters]) + name[at + random.randrange(2) :]
         return name
 
-    sizes = [1, 2, 3, 5, 8, *range(LONGEST_SHORT_NAME - 2, LONGEST_SHORT_NAME + 4), 150]
+    sizes = [1, 2, 3, 5, *range(7, 12), 21, *range(62, 68), 150]
     stems = ["".join(random.choices(letters, k=size)) for size in sizes]
     names = [mistype(stem, random.randrange(3)) for stem in stems for _ in range(4)]
     known = list(zip(names, random.sample(range(1000), len(names))))
@@ -132,11 +133,20 @@ def test_nearest_names_miss_nothing_at_any_length(spark):
     found = nearest_names(
         spark.createDataFrame([(name,) for name in wanted], "name string"),
         spark.createDataFrame(known, "name string, id int"),
+        crowd,
     )
     assert_same_rows(found, expected)
     assert {distance for *_, distance in expected} == {0, 1, 2} and len(expected) < len(wanted)
 
 
+def test_a_family_of_near_identical_names_finds_the_lowest_id(spark):
+    family = "a long name that every product of the family shares, followed by model "
+    known = spark.range(10_000).selectExpr(f"concat('{family}', lpad(id, 4, '0')) AS name", "id")
+    wanted = known.selectExpr("regexp_replace(name, '.$', 'x') AS name")
+    found = nearest_names(wanted, known).select("id", "distance")
+    assert_same_rows(found, [(number, 1) for number in range(0, 10_000, 10)])
+
+
 @pytest.mark.parametrize("values_per_task", [0, 10, 4_000, 50_000])
 def test_sigma_clipping_in_and_across_tasks(spark, values_per_task):
     random = Random(5)

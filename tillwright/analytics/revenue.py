@@ -42,7 +42,7 @@ def revenue_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS)
 
 def top_products_per_city(sales: DataFrame, k: int = 5) -> DataFrame:
     """Each city's ``k`` product names with the most revenue."""
-    totals = totals_by(sales, "city", "product_name")
+    totals = totals_by(sales.dropna(subset=["city", "product_name"]), "city", "product_name")
     best = top_per_group(totals, ["city"], [F.desc("revenue"), "product_name"], k)
     return best.select("city", "position", "product_name", "revenue", "quantity")
 

@@ -84,7 +84,7 @@ def within_calendar(day: Column) -> Column:
 
 
 def _from_serial(text: Column) -> Column:
-    whole_days = F.floor(text.try_cast("double")).try_cast("int")
+    whole_days = F.floor(F.nanvl(text.try_cast("double"), F.lit(None))).try_cast("int")
     return F.date_add(F.lit(SERIAL_ORIGIN).cast("date"), whole_days)
 
 

@@ -24,9 +24,14 @@ def line_revenue(quantity: ColumnOrName, price: ColumnOrName, discount: ColumnOr
     return round_half_even(as_column(quantity) * as_column(price) * (1 - as_column(discount)), 2)
 
 
+def exact(amount: ColumnOrName) -> Column:
+    """A two-decimal amount as a decimal."""
+    return as_column(amount).cast("decimal(26,2)")
+
+
 def exact_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the decimal sum of two-decimal amounts, skipping nulls; 0 if there are none."""
-    return F.coalesce(F.sum(as_column(amount).cast("decimal(26,2)")), F.lit(0))
+    return F.coalesce(F.sum(exact(amount)), F.lit(0))
 
 
 def money_sum(amount: ColumnOrName) -> Column:

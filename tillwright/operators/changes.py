@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import exact_sum
+from tillwright.functions.money import exact, exact_sum
 from tillwright.operators.cleaning import keep_valid_quantities, precedence
 from tillwright.operators.combine import union_by_name
 
@@ -73,10 +73,10 @@ def as_kpi(totals: DataFrame) -> DataFrame:
 
 def _contribution(winners: DataFrame, keys: Sequence[str], sign: int) -> DataFrame:
     sales = keep_valid_quantities(winners).dropna(subset=list(keys))
-    return sales.selectExpr(
+    return sales.select(
         *keys,
-        f"CAST({sign} * revenue AS DECIMAL(26, 2)) AS revenue",
-        f"{sign} * quantity AS quantity",
-        f"IF(transaction_id IS NULL, 0, {sign}) AS transactions",
-        f"{sign} AS sales",
+        exact(sign * F.col("revenue")).alias("revenue"),
+        (sign * F.col("quantity")).alias("quantity"),
+        F.when(F.isnull("transaction_id"), 0).otherwise(sign).alias("transactions"),
+        F.lit(sign).alias("sales"),
     )

@@ -4,120 +4,118 @@ They take sales as :func:`tillwright.operators.cleaning.build_sales` gives them.
 occurs there only once, so counting non-null ids is an exact distinct count and every KPI is a
 single aggregation that is combined before the shuffle.
 
-``within`` names columns, such as ``workbook_id``, for each value of which the table is computed
+``within`` names columns, such as ``workbook_id``, for each value of which a table is computed
 separately.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import currency_text, money_sum, round_half_even
+from tillwright.functions.money import currency_text, exact, money_sum, round_half_even
 from tillwright.scaling.ranking import top_per_group
-
-TOP_PRODUCTS = 5
-
-
-def sales_measures() -> list[Column]:
-    """Aggregates: ``revenue``, ``quantity`` and ``transactions``."""
-    return [
-        money_sum("revenue").alias("revenue"),
-        F.sum("quantity").alias("quantity"),
-        F.count("transaction_id").alias("transactions"),
-    ]
-
-
-def totals_by(sales: DataFrame, *keys: str) -> DataFrame:
-    """The sales measures per group. Sales with a null in any key are left out."""
-    has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    return sales.where(has_keys).groupBy(*keys).agg(*sales_measures())
-
-
-def total_revenue(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Revenue of all sales, as a number and as currency text."""
-    total = sales.groupBy(*within).agg(money_sum("revenue").alias("value"))
-    return total.select(
-        *within,
-        F.lit("Total Revenue").alias("metric"),
-        "value",
-        currency_text("value").alias("formatted_value"),
-    )
-
-
-def revenue_by_category(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Revenue, units and transactions per standard category, largest first."""
-    return _largest_first(sales, "category", within)
-
-
-def revenue_by_city(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Revenue, units and transactions per city as typed, largest first."""
-    return _largest_first(sales, "city", within)
-
-
-def monthly_trend(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Revenue and transactions per month that has sales; undated sales come last."""
-    keys = [*within, "transaction_month"]
-    return totals_by(sales, *keys).drop("quantity").orderBy(*keys)
-
-
-def top_products(sales: DataFrame, within: Sequence[str] = (), k: int = TOP_PRODUCTS) -> DataFrame:
-    """The ``k`` product names with the most revenue, with units and unweighted mean discount."""
-    products = (
-        sales.dropna(subset="product_name")
-        .groupBy(*within, "product_name")
-        .agg(*sales_measures(), round_half_even(F.avg("discount"), 4).alias("avg_discount"))
-        .drop("transactions")
-    )
-    order = [F.desc("revenue"), "product_name"]
-    if not within:
-        return products.orderBy(*order).limit(k)
-    return top_per_group(products, within, order, k).drop("position").orderBy(*within, *order)
-
-
-def revenue_by_payment_method(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Revenue and transactions per payment method as typed, largest first."""
-    return _largest_first(sales, "payment_method", within).drop("quantity")
-
-
-def revenue_by_channel(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Revenue and transactions per purchase location as typed, largest first."""
-    return _largest_first(sales, "purchase_location", within).drop("quantity")
-
-
-def average_order_value(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Revenue per transaction with the totals behind it; null without transactions."""
-    totals = sales.groupBy(*within).agg(
-        money_sum("revenue").alias("total_revenue"),
-        F.count("transaction_id").alias("transaction_count"),
-    )
-    value = round_half_even(F.try_divide("total_revenue", "transaction_count"), 2)
-    return totals.select(
-        *within,
-        F.lit("Average Order Value").alias("metric"),
-        "total_revenue",
-        "transaction_count",
-        value.alias("value"),
-        currency_text(value).alias("formatted_value"),
-    )
-
+from tillwright.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class Breakdown:
+    """A KPI with one row per value of ``key``, from the highest revenue down.
+
+    Sales with a null key are left out. Ties go by the key and do not extend a ``top`` list.
+    """
+
+    key: str
+    measures: Sequence[str]
+    top: int | None = None
+    in_key_order: bool = False
+
+    def of(self, sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """The table for these sales."""
+        return self.present(totals_by(sales, *within, self.key), within)
+
+    def present(self, totals: DataFrame, within: Sequence[str]) -> DataFrame:
+        """The table, given the totals per key."""
+        table = totals.where(F.isnotnull(self.key)).select(*within, self.key, *self.measures)
+        order = [self.key] if self.in_key_order else [F.desc("revenue"), self.key]
+        if self.top and not within:
+            return table.orderBy(*order).limit(self.top)
+        if self.top:
+            table = top_per_group(table, within, order, self.top).drop("position")
+        return table.orderBy(*within, *order)
+
+
+@dataclass(frozen=True)
+class Headline:
+    """A KPI of one row: a labelled ``value`` of all sales, also as currency text."""
+
+    metric: str
+    columns: Callable[[], dict[str, Column]]
+    key = None
+
+    def of(self, sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """The table for these sales."""
+        return self.present(totals_by(sales, *within), within)
+
+    def present(self, totals: DataFrame, within: Sequence[str]) -> DataFrame:
+        """The table, given the overall totals. Without any, it shows zero."""
+        overall = totals.groupBy(*within).agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("revenue", "transactions"))
+        )
+        shown = [column.alias(name) for name, column in self.columns().items()]
+        table = overall.select(*within, F.lit(self.metric).alias("metric"), *shown)
+        return table.withColumn("formatted_value", currency_text("value"))
+
+
+TOTAL_REVENUE = Headline("Total Revenue", lambda: {"value": F.col("revenue")})
+REVENUE_BY_CATEGORY = Breakdown("category", ["revenue", "quantity", "transactions"])
+REVENUE_BY_CITY = Breakdown("city", ["revenue", "quantity", "transactions"])
+MONTHLY_TREND = Breakdown("transaction_month", ["revenue", "transactions"], in_key_order=True)
+TOP_PRODUCTS = Breakdown("product_name", ["revenue", "quantity", "avg_discount"], top=5)
+REVENUE_BY_PAYMENT_METHOD = Breakdown("payment_method", ["revenue", "transactions"])
+REVENUE_BY_CHANNEL = Breakdown("purchase_location", ["revenue", "transactions"])
+AVERAGE_ORDER_VALUE = Headline(
+    "Average Order Value",
+    lambda: {
+        "total_revenue": F.col("revenue"),
+        "transaction_count": F.col("transactions"),
+        "value": round_half_even(F.try_divide("revenue", "transactions"), 2),
+    },
+)
 
 # The KPI tables under their published names, in the order of a report's sheets.
-KPI_TABLES: dict[str, Callable[..., DataFrame]] = {
-    "kpi_total_revenue": total_revenue,
-    "kpi_revenue_by_category": revenue_by_category,
-    "kpi_revenue_by_city": revenue_by_city,
-    "kpi_monthly_trend": monthly_trend,
-    "kpi_top5_products": top_products,
-    "kpi_by_payment_method": revenue_by_payment_method,
-    "kpi_online_vs_offline": revenue_by_channel,
-    "kpi_avg_order_value": average_order_value,
+KPI_TABLES: dict[str, Breakdown | Headline] = {
+    "kpi_total_revenue": TOTAL_REVENUE,
+    "kpi_revenue_by_category": REVENUE_BY_CATEGORY,
+    "kpi_revenue_by_city": REVENUE_BY_CITY,
+    "kpi_monthly_trend": MONTHLY_TREND,
+    "kpi_top5_products": TOP_PRODUCTS,
+    "kpi_by_payment_method": REVENUE_BY_PAYMENT_METHOD,
+    "kpi_online_vs_offline": REVENUE_BY_CHANNEL,
+    "kpi_avg_order_value": AVERAGE_ORDER_VALUE,
 }
 
 
-def kpi_tables(sales: DataFrame, within: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """All eight tables by name. Pass stored sales, or each table repeats the cleaning."""
-    return {name: compute(sales, within) for name, compute in KPI_TABLES.items()}
+def totals_by(sales: DataFrame, *keys: str) -> DataFrame:
+    """Per group: ``revenue``, ``quantity``, ``transactions`` and unweighted ``avg_discount``."""
+    return sales.groupBy(*keys).agg(*_measures())
+
+
+def kpi_tables(
+    sales: DataFrame, within: Sequence[str] = (), names: Iterable[str] = KPI_TABLES
+) -> dict[str, DataFrame]:
+    """The named KPI tables. One pass over the sales, taken now, gives the totals of them all."""
+    kpis = {name: KPI_TABLES[name] for name in names}
+    keys = [kpi.key for kpi in kpis.values() if kpi.key]
+    groupings = [[*within, key] for key in keys] + [list(within)]
+    is_overall = " AND ".join(["true", *(f"grouping({key}) = 1" for key in keys)])
+    grouped = sales.withColumn("revenue", exact("revenue")).groupingSets(groupings, *within, *keys)
+    totals = materialize(grouped.agg(*_measures(), F.expr(is_overall).alias("overall")), "totals")
+    return {
+        name: kpi.present(totals if kpi.key else totals.where("overall"), within)
+        for name, kpi in kpis.items()
+    }
 
 
 def revenue_column(table_name: str) -> str:
@@ -126,5 +124,10 @@ def revenue_column(table_name: str) -> str:
     return exceptions.get(table_name, "revenue")
 
 
-def _largest_first(sales: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
-    return totals_by(sales, *within, key).orderBy(*within, F.desc("revenue"), key)
+def _measures() -> list[Column]:
+    return [
+        money_sum("revenue").alias("revenue"),
+        F.sum("quantity").alias("quantity"),
+        F.count("transaction_id").alias("transactions"),
+        round_half_even(F.avg("discount"), 4).alias("avg_discount"),
+    ]

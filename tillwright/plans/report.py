@@ -11,10 +11,11 @@ from tillwright.functions.money import exact_sum
 from tillwright.operators import gates
 from tillwright.operators.cleaning import build_sales
 from tillwright.operators.combine import split_by_source, tagged_union
-from tillwright.operators.kpis import KPI_TABLES, revenue_column
+from tillwright.operators.kpis import KPI_TABLES, kpi_tables, revenue_column
 from tillwright.plans.inputs import raw_and_catalogue, source_names
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
+from tillwright.storage.scratch import scratch_scope
 
 CLEAN_DATA = "clean_data"
 REPORT_TABLES = (CLEAN_DATA, *KPI_TABLES)
@@ -50,10 +51,10 @@ class ReportRun:
 
     def write_kpis(self, names: Iterable[str] = KPI_TABLES) -> None:
         """Write those of the named KPI tables that the draft lacks."""
-        sales = self._draft.read(CLEAN_DATA)
-        lacking = {name: KPI_TABLES[name](sales) for name in names if name not in self._draft}
+        lacking = [name for name in names if name not in self._draft]
         if lacking:
-            self._draft.write_all(lacking)
+            with scratch_scope():
+                self._draft.write_all(kpi_tables(self._draft.read(CLEAN_DATA), names=lacking))
             self._draft.save(self._key)
 
     def publish(self) -> Release:

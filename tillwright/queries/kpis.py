@@ -19,7 +19,7 @@ def _grouped_sql(key: str, *measures: str) -> str:
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of all sales."""
-    return kpis.total_revenue(load_sales(spark, data_dir))
+    return kpis.TOTAL_REVENUE.of(load_sales(spark, data_dir))
 
 
 TOTAL_REVENUE_SQL = f"""{sql.WITH_TABLES}
@@ -30,7 +30,7 @@ FROM sales"""
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and transactions per standard category."""
-    return kpis.revenue_by_category(load_sales(spark, data_dir))
+    return kpis.REVENUE_BY_CATEGORY.of(load_sales(spark, data_dir))
 
 
 REVENUE_BY_CATEGORY_SQL = _grouped_sql("category", _REVENUE, _QUANTITY, _TRANSACTIONS)
@@ -38,7 +38,7 @@ REVENUE_BY_CATEGORY_SQL = _grouped_sql("category", _REVENUE, _QUANTITY, _TRANSAC
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and transactions per city."""
-    return kpis.revenue_by_city(load_sales(spark, data_dir))
+    return kpis.REVENUE_BY_CITY.of(load_sales(spark, data_dir))
 
 
 REVENUE_BY_CITY_SQL = _grouped_sql("city", _REVENUE, _QUANTITY, _TRANSACTIONS)
@@ -46,7 +46,7 @@ REVENUE_BY_CITY_SQL = _grouped_sql("city", _REVENUE, _QUANTITY, _TRANSACTIONS)
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per month."""
-    return kpis.monthly_trend(load_sales(spark, data_dir))
+    return kpis.MONTHLY_TREND.of(load_sales(spark, data_dir))
 
 
 MONTHLY_TREND_SQL = _grouped_sql("transaction_month", _REVENUE, _TRANSACTIONS)
@@ -54,7 +54,7 @@ MONTHLY_TREND_SQL = _grouped_sql("transaction_month", _REVENUE, _TRANSACTIONS)
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five product names with the most revenue."""
-    return kpis.top_products(load_sales(spark, data_dir))
+    return kpis.TOP_PRODUCTS.of(load_sales(spark, data_dir))
 
 
 TOP_PRODUCTS_SQL = f"""
@@ -64,7 +64,7 @@ ORDER BY revenue DESC, product_name LIMIT 5"""
 
 def revenue_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per payment method."""
-    return kpis.revenue_by_payment_method(load_sales(spark, data_dir))
+    return kpis.REVENUE_BY_PAYMENT_METHOD.of(load_sales(spark, data_dir))
 
 
 REVENUE_BY_PAYMENT_METHOD_SQL = _grouped_sql("payment_method", _REVENUE, _TRANSACTIONS)
@@ -72,7 +72,7 @@ REVENUE_BY_PAYMENT_METHOD_SQL = _grouped_sql("payment_method", _REVENUE, _TRANSA
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per sales channel."""
-    return kpis.revenue_by_channel(load_sales(spark, data_dir))
+    return kpis.REVENUE_BY_CHANNEL.of(load_sales(spark, data_dir))
 
 
 REVENUE_BY_CHANNEL_SQL = _grouped_sql("purchase_location", _REVENUE, _TRANSACTIONS)
@@ -80,7 +80,7 @@ REVENUE_BY_CHANNEL_SQL = _grouped_sql("purchase_location", _REVENUE, _TRANSACTIO
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average order value with the totals behind it."""
-    return kpis.average_order_value(load_sales(spark, data_dir))
+    return kpis.AVERAGE_ORDER_VALUE.of(load_sales(spark, data_dir))
 
 
 AVERAGE_ORDER_VALUE_SQL = f"""{sql.WITH_TABLES}

@@ -57,9 +57,9 @@ SELECT source, transaction_id, product_id, quantity, std_category, std_price FRO
 
 
 def kpi_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the nine report tables without gates, and reconcile their revenue as read back."""
-    inputs = InputFolder(spark, data_dir)
-    return reconcile(run_report(inputs, new_output_dir(spark), enforce_gates=False))
+    """Export the nine tables over an earlier report, and reconcile their revenue as read back."""
+    output_dir = _with_earlier_report(spark, data_dir)
+    return reconcile(run_report(InputFolder(spark, data_dir), output_dir, enforce_gates=False))
 
 
 _REPORT_TABLES_SQL = {
@@ -86,11 +86,7 @@ FROM ({_REPORT_SUMS_SQL})"""
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a report, abandon its successor halfway, run again and summarise the result."""
-    output_dir = new_output_dir(spark)
-    first_extract = InputFolder(spark, data_dir, schema.EXTRACTS[:1])
-    run_report(first_extract, output_dir, enforce_gates=False)
-
-    inputs = InputFolder(spark, data_dir)
+    inputs, output_dir = InputFolder(spark, data_dir), _with_earlier_report(spark, data_dir)
     abandoned = ReportRun(inputs, output_dir)
     abandoned.write_clean_data(enforce_gates=False)
     abandoned.write_kpis(list(KPI_TABLES)[: len(KPI_TABLES) // 2])
@@ -145,3 +141,10 @@ SELECT run_no, failed_checks = '' AS passed, failed_checks,
        coalesce(arg_max(clean_rows, run_no) FILTER (WHERE failed_checks = '')
                     OVER (ORDER BY run_no), 0) AS published_rows
 FROM ({_GATED_RUNS_SQL})"""
+
+
+def _with_earlier_report(spark: SparkSession, data_dir: str) -> str:
+    """An output folder that holds the report of the first extract alone."""
+    output_dir = new_output_dir(spark)
+    run_report(InputFolder(spark, data_dir, schema.EXTRACTS[:1]), output_dir, enforce_gates=False)
+    return output_dir

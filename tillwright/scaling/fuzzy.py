@@ -1,111 +1,141 @@
 """The nearest known name within two edits, found by equi-joins and without missing any.
 
-Two names within two edits always share a *signature*, so only names that do are compared.
-
-* A short name's signatures are what is left after deleting up to two characters (Bocek, Hunt and
-  Stiller, "Fast similarity search in large dictionaries", 2007). Known names that give the same
-  signature by deleting the same positions are interchangeable, so only the one with the lowest id
-  is kept: a family of near-identical names does not multiply the comparisons.
-* A long name would have too many of those. It is cut into eight segments, and its signatures are
-  what is left without two of them, because two edits cannot touch more.
+Cut a known name into eight segments, and two edits leave six of them untouched. Names that agree on
+six segments form a *block*, and only names in one block are compared. A crowded block, such as a
+product family with many model numbers, is not compared pair by pair: what remains of its names, the
+*rest*, is cut in the same way again.
+
+Once the rest is short, matches are found by deleting up to two of its characters on both sides
+(Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). Known names that
+become equal by deleting the same positions are interchangeable, so the lowest id stands for all.
 """
 
-from itertools import combinations
+from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.scaling.lookup import lookup
 from tillwright.session import task_count
 from tillwright.storage.scratch import materialize
 
 MAX_EDITS = 2
-LONGEST_SHORT_NAME = 64
 SEGMENTS = 8
 
+_SEGMENT_PAIRS = tuple(combinations(range(SEGMENTS), 2))
+# By how many characters the edits can make each of two segments grow.
+_GROWTHS = tuple(
+    (first, second)
+    for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
+    if abs(first) + abs(second) <= MAX_EDITS
+)
 
-def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
+
+def nearest_names(wanted: DataFrame, known: DataFrame, crowd: int = 32) -> DataFrame:
     """For each distinct ``name`` of ``wanted`` that has one, the nearest of ``known (name, id)``.
 
-    Returns ``name``, ``id`` and the Levenshtein ``distance``. Ties go to the lowest id.
+    Returns ``name``, ``id`` and the Levenshtein ``distance``. Ties go to the lowest id. A block
+    with more than ``crowd`` known names is cut again, which affects speed only.
     """
     entries = known.groupBy("name").agg(F.min("id").alias("id"))
     probes = materialize(wanted.select("name").distinct().join(entries, "name", "left"), "names")
     exact = probes.dropna(subset="id").withColumn("distance", F.lit(0))
-    misspelt = probes.where(F.isnull("id")).select("name")
 
-    short, long = _short_candidates(misspelt, entries), _long_candidates(misspelt, entries)
-    distance = F.levenshtein("name", "entry.name", MAX_EDITS)
-    scored = short.unionByName(long).select("name", "entry.id", distance.alias("distance"))
+    asked = probes.where(F.isnull("id")).selectExpr("name", "0L AS block", "name AS rest")
+    offered = entries.selectExpr("struct(id, name) AS entry", "0L AS block", "name AS rest")
+    candidates = list(_candidates(asked, offered, crowd))
+    if not candidates:
+        return exact
+    distance = F.levenshtein("name", "entry.name", MAX_EDITS).alias("distance")
+    scored = reduce(DataFrame.union, candidates).select("name", "entry.id", distance)
     closeness = F.when(F.col("distance") >= 0, F.struct("distance", "id"))
     nearest = scored.groupBy("name").agg(F.min(closeness).alias("best")).dropna(subset="best")
     return exact.unionByName(nearest.select("name", "best.*"))
 
 
-def _short_candidates(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    size = F.length("name")
-    short_probes = probes.where(size <= LONGEST_SHORT_NAME + MAX_EDITS)
-    # Spark's size estimates overlook how signatures multiply the rows. Stored, they have a true
-    # size; the other joins are told to shuffle, so that nothing large is broadcast by mistake.
-    asked = materialize(_deletions(short_probes).select("name", "signature"), "signatures")
+def _candidates(asked: DataFrame, offered: DataFrame, crowd: int) -> Iterator[DataFrame]:
+    """Tables of a ``name`` and an ``entry``, among which is each name's best match."""
+    is_short = F.length("rest") <= SEGMENTS
+    short_rests, long_rests = offered.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    if short_rests:
+        yield _match_by_deletions(asked, offered.where(is_short))
+    if long_rests:
+        asked, offered = _shared_blocks(asked, offered.where(~is_short))
+        sizes = offered.groupBy("block").count()
+        crowded = materialize(sizes.where(F.col("count") > crowd).select("block"), "blocks")
+        few = lookup(offered, crowded, ["block"], "left_anti")
+        yield asked.join(few, "block").select("name", "entry")
+        in_crowds = (lookup(side, crowded, ["block"], "left_semi") for side in (asked, offered))
+        yield from _candidates(*in_crowds, crowd)
+
+
+def _shared_blocks(asked: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides, and keep of the offered one only the blocks that are asked for."""
+    size = F.expr("length(rest) - grow1 - grow2")
+    unchanged = offered.selectExpr("*", "0 AS grow1", "0 AS grow2").withColumn("size", size)
+    grown = _spread(asked).selectExpr("*", f"inline(array{_GROWTHS}) AS (grow1, grow2)")
+    # There are no more sizes than the longest name has characters.
+    sizes = F.broadcast(unchanged.select("size").distinct())
+    possible = grown.withColumn("size", size).join(sizes, "size", "left_semi")
+
+    # Spark's estimates overlook how cutting multiplies the rows. Stored, they have a true size.
+    asked_blocks = materialize(_cut(possible), "blocks")
+    offered_blocks = _cut(_spread(unchanged)).join(asked_blocks, "block", "left_semi")
+    return asked_blocks, materialize(offered_blocks, "blocks")
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """One row per pair of segments: the pair is the new rest, and all else names the block.
+
+    The segments are those of a text of ``size``, of which the two have grown by ``grow1`` and
+    ``grow2``.
+    """
+    bounds = [
+        "0",
+        f"first * size DIV {SEGMENTS}",
+        f"(first + 1) * size DIV {SEGMENTS} + grow1",
+        f"second * size DIV {SEGMENTS} + grow1",
+        f"(second + 1) * size DIV {SEGMENTS} + grow1 + grow2",
+        "size + grow1 + grow2",
+    ]
+    head, one, middle, other, tail = (
+        F.expr(f"substr(rest, {start} + 1, {end} - ({start}))") for start, end in pairwise(bounds)
+    )
+    block = F.xxhash64("block", "size", "first", "second", head, middle, tail)
+    return (
+        rows.selectExpr("*", f"inline(array{_SEGMENT_PAIRS}) AS (first, second)")
+        .withColumns({"block": block, "rest": F.concat(one, other)})
+        .drop("size", "grow1", "grow2", "first", "second")
+    )
+
+
+def _match_by_deletions(asked: DataFrame, offered: DataFrame) -> DataFrame:
     representatives = (
-        _deletions(entries.where(size <= LONGEST_SHORT_NAME))
-        .join(asked, "signature", "left_semi")
-        .groupBy("signature", "first", "second")
-        .agg(F.min(F.struct("id", "name")).alias("entry"))
+        _deletions(offered)
+        .groupBy("block", "remainder", "first", "second")
+        .agg(F.min("entry").alias("entry"))
     )
-    return asked.join(representatives.hint("merge"), "signature").select("name", "entry")
+    variants = _deletions(asked.where(F.length("rest") <= SEGMENTS + MAX_EDITS))
+    # Both sides are far larger than Spark estimates, so neither may be broadcast.
+    matches = variants.join(representatives.hint("merge"), ["block", "remainder"])
+    return matches.select("name", "entry")
 
 
-def _deletions(names: DataFrame) -> DataFrame:
-    """Each name without its characters at ``first < second``; position 0 deletes nothing."""
+def _deletions(rows: DataFrame) -> DataFrame:
+    """Each rest without its characters at ``first < second``; position 0 deletes nothing."""
 
     def without(text: str, position: str) -> Column:
         return F.expr(f"concat(substr({text}, 1, {position} - 1), substr({text}, {position} + 1))")
 
     return (
-        names.repartition(task_count(names.sparkSession), F.xxhash64("name"))
-        .withColumn("second", F.expr("explode(sequence(0, length(name)))"))
-        .withColumn("shortened", without("name", "second"))
+        rows.withColumn("second", F.expr("explode(sequence(0, length(rest)))"))
+        .withColumn("shortened", without("rest", "second"))
         .withColumn("first", F.expr("explode(sequence(0, greatest(second - 1, 0)))"))
-        .withColumn("signature", without("shortened", "first"))
+        .withColumn("remainder", without("shortened", "first"))
     )
 
 
-def _long_candidates(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    size = F.length("name")
-    leeway = F.explode(F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1))))
-    long_entries = entries.where(size > LONGEST_SHORT_NAME).withColumns(
-        {"size": size, "shift": F.lit(0)}
-    )
-    # A probe is cut as a known name of each nearby size would be, if there is such a name.
-    long_probes = (
-        probes.withColumn("growth", leeway)
-        .withColumn("size", size + F.col("growth"))
-        .join(long_entries.select("size").distinct(), "size", "left_semi")
-        .withColumn("shift", leeway)
-    )
-    asked = _without_two_segments(long_probes).select("name", "signature").distinct()
-    offered = _without_two_segments(long_entries).select(
-        "signature", F.struct("id", "name").alias("entry")
-    )
-    return asked.join(offered.hint("merge"), "signature").select("name", "entry").distinct()
-
-
-def _without_two_segments(names: DataFrame) -> DataFrame:
-    """A hash of the head, middle and tail around each pair of segments of a name of ``size``.
-
-    The head is anchored at the start and the tail at the end. Only the middle can have moved, by
-    ``shift``.
-    """
-
-    def start(segment: Column) -> Column:
-        return F.floor(segment * F.col("size") / SEGMENTS).cast("int")
-
-    pairs = ", ".join(f"({left}, {right})" for left, right in combinations(range(SEGMENTS), 2))
-    gaps = names.selectExpr("*", f"inline(array({pairs})) AS (first, second)")
-    first, second = F.col("first"), F.col("second")
-    head = F.left("name", start(first))
-    middle_from = start(first + 1)
-    middle = F.substring("name", middle_from + F.col("shift") + 1, start(second) - middle_from)
-    tail = F.right("name", F.col("size") - start(second + 1))
-    return gaps.withColumn("signature", F.xxhash64("size", first, second, head, middle, tail))
+def _spread(rows: DataFrame) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), "block", "rest")

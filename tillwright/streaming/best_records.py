@@ -17,8 +17,8 @@ def best_records(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     """Upsert each transaction's winning record and its number of ``attempts``.
 
     A success replaces a failure however late it comes, so the state holds one small row for every
-    transaction and never expires; use the RocksDB state store on a cluster. In return, a
-    micro-batch costs only what its own records cost.
+    transaction and never expires; the recommended session keeps it on disk, in RocksDB. In return,
+    a micro-batch costs only what its own records cost.
     """
     rank = F.struct(~is_successful(), "batch_no", "record_id")
     transactions = once_per_record(feed).groupBy("transaction_id").agg(
