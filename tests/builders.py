@@ -9,6 +9,11 @@ import pyarrow.parquet as pq
 from tillwright import schema
 
 START = datetime(2025, 3, 8)
+# Settings under which small tables take the paths of large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

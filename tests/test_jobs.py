@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, product, record, sale, update
+from tests.builders import at, product, record, sale, update, write_tables
 from tests.comparison import assert_same_rows
 from tillwright import schema
 from tillwright.errors import GateError
@@ -15,7 +15,7 @@ from tillwright.operators.catalogue_updates import apply_updates
 from tillwright.operators.combine import feed_as_raw_rows
 from tillwright.plans import catalogue as catalogue_jobs
 from tillwright.plans import monthly, stages
-from tillwright.plans.incremental import CityKpiTable, FeedTable, merge_winners
+from tillwright.plans.incremental import CityKpiTable, CleanTable, merge_feed, merge_winners
 from tillwright.plans.inputs import checked_catalogue, raw_and_catalogue, raw_rows, source_names
 from tillwright.plans.report import enforce_report_gates
 from tillwright.sources.tables import InputFolder
@@ -98,18 +98,17 @@ def changing_inputs(make_inputs):
     return make_inputs(retail_data1=first, retail_feed=LATER_RECORDS * 2)
 
 
-def test_the_feed_table_resumes_without_the_extracts_and_equals_a_rerun(
-    spark, changing_inputs, output_dir
+def test_the_clean_table_resumes_without_the_extracts_and_equals_a_rerun(
+    spark, changing_inputs, tmp_path, output_dir
 ):
     raw, catalogue = raw_and_catalogue(changing_inputs)
     feed = changing_inputs.table(schema.FEED)
-    stopped = FeedTable(spark, output_dir, catalogue)
+    stopped = CleanTable(spark, output_dir, catalogue)
     stopped.load(raw)
     stopped.catch_up(feed.where("batch_no = 1"))
 
-    resumed = FeedTable(spark, output_dir, catalogue)
-    resumed.load(raw.where(F.raise_error("the extracts were read again").isNull()))
-    resumed.catch_up(feed)
+    feed_dir = write_tables(tmp_path, retail_feed=LATER_RECORDS)
+    resumed = merge_feed(InputFolder(spark, feed_dir, ["an archived extract"]), output_dir)
     rerun = cleaning.build_sales(raw_rows(changing_inputs, with_feed=True), catalogue)
     assert_same_rows(resumed.read(), rerun)
     assert {row.transaction_id for row in rerun.collect()} == {1, 4, 5}

@@ -1,23 +1,39 @@
 """Every query that has SQL must give what DuckDB gives, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.builders import AS_IF_LARGE
 from tests.comparison import assert_matches_sql
 from tests.query_cases import QUERIES_WITH_SQL
 
-every_query = pytest.mark.parametrize("query", QUERIES_WITH_SQL)
+SETTINGS_BY_DATA_SET = {"sample": {}, "odd": AS_IF_LARGE, "empty": {}}
 
 
-@every_query
-def test_on_the_sample(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, QUERIES_WITH_SQL[query])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side, because one small job leaves most cores idle."""
 
+    def compare(query, data_dir, settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        assert_matches_sql(query(session, data_dir), data_dir, QUERIES_WITH_SQL[query])
 
-@every_query
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, as_if_large, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, QUERIES_WITH_SQL[query])
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            query, data_set = test.callspec.params["query"], test.callspec.params["data_set"]
+            data_dir = request.getfixturevalue(f"{data_set}_dir")
+            started[query, data_set] = pool.submit(
+                compare, query, data_dir, SETTINGS_BY_DATA_SET[data_set]
+            )
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, QUERIES_WITH_SQL[query])
+@pytest.mark.parametrize("data_set", SETTINGS_BY_DATA_SET)
+@pytest.mark.parametrize("query", QUERIES_WITH_SQL)
+def test_query_matches_its_sql(comparisons, query, data_set):
+    comparisons[query, data_set].result()

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tillwright.errors import InputError, TillwrightError
@@ -62,6 +63,16 @@ def test_appended_parts_may_add_and_omit_columns(spark, output_dir):
     assert_same_rows(draft.commit().read("rows"), [(1, 2, None), (4, None, 3)])
 
 
+def test_routed_rows_reach_their_tables_and_none_can_go_astray(spark, output_dir):
+    draft = Publication(spark, output_dir).draft()
+    rows, route = spark.range(3).selectExpr("id", "-id AS note"), F.expr("IF(id = 1, 'a b', 'c')")
+    draft.append_routed(rows, route, {"a b": [], "c": ["note"], "unused": []})
+    assert draft.read("a b").collect() == [(1, -1)] and draft.read("unused").isEmpty()
+    assert_same_rows(draft.read("c"), [(0,), (2,)])
+    with pytest.raises(ValueError, match="a b"):
+        draft.append_routed(rows, route, {"c": []})
+
+
 def test_upserts_keep_the_newest_row_per_key_across_compactions(spark, output_dir):
     publication, table = Publication(spark, output_dir), UpsertTable("rows", "key", max_parts=3)
     expected = {}

@@ -265,10 +265,10 @@ def test_jobs_take_a_folder_of_files_and_replace_their_output(spark, tmp_path, o
 
     report = run_workbook_reports(uploads, output_dir)
     assert set(report.tables) == {"workbook_status", *REPORT_TABLES}
-    sound = report.read("workbook_status").where("status = 'ok'").select("workbook_id").collect()
-    assert len(sound) == 1
+    (sound,) = report.read("workbook_status").where("status = 'ok'").collect()
+    assert Path(sound.file_name).name == "sound.XLSX"
     for name in REPORT_TABLES:
-        assert report.read(name).select("workbook_id").distinct().collect() == sound
+        assert report.read(name).select("workbook_id").distinct().collect() == [sound[:1]]
 
 
 def test_a_report_file_holds_typed_sorted_and_masked_cells(spark, output_dir):

@@ -4,6 +4,7 @@ What is stored is the winner of *every* transaction, because a winner with a bad
 but still blocks later rows. Each batch is one commit, so a stopped job resumes at the next batch.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tillwright import schema
 from tillwright.operators import changes, cleaning
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.combine import ARRIVAL_COLUMNS, feed_as_raw_rows
-from tillwright.plans.inputs import raw_and_catalogue
+from tillwright.plans.inputs import checked_catalogue, raw_rows
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Draft, Publication, Release
 from tillwright.storage.upserts import UpsertTable
@@ -37,35 +38,38 @@ def merge_winners(
     return WINNERS.upsert(draft, changes.new_winners(challengers, holders))
 
 
-class FeedTable:
-    """The clean table, built from the extracts once and then merged with each feed batch."""
+class FeedFollower(ABC):
+    """A stored result that is built from the extracts once and then merged with each feed batch."""
 
     def __init__(self, spark: SparkSession, path: str, catalogue: Catalogue):
         self.publication = Publication(spark, path)
         self._catalogue = catalogue
 
+    def exists(self) -> bool:
+        """Whether :meth:`load` has run."""
+        return WINNERS.name in self.publication.current()
+
     def load(self, raw: DataFrame) -> None:
-        """Build the table from the stacked extracts, unless it exists already."""
-        draft = self.publication.draft()
-        if WINNERS.name not in draft:
-            self._merge(draft, raw, batch_no=None)
-            draft.commit(batches=[])
+        """Start afresh from the stacked extracts."""
+        draft = self.publication.blank_draft()
+        self._merge(draft, raw, batch_no=None)
+        draft.commit(batches=[])
 
     def catch_up(self, feed: DataFrame) -> None:
-        """Merge each batch of the feed that has not been merged yet, in ascending order."""
+        """Merge the batches not merged yet, in ascending order. Each must be complete."""
         for batch_no in self._pending_batches(feed):
             raw = feed_as_raw_rows(feed.where(F.col("batch_no") == batch_no))
             draft = self.publication.draft()
             self._merge(draft, raw, batch_no)
             draft.commit(batches=[*draft.notes["batches"], batch_no])
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        """One row per sale."""
-        winners = WINNERS.read(self.publication.current())
-        return cleaning.sales_among(winners.drop(changes.DISPLACED))
+        """The stored result."""
 
+    @abstractmethod
     def _merge(self, draft: Draft, raw: DataFrame, batch_no: int | None) -> None:
-        merge_winners(draft, raw, self._catalogue)
+        """Change the draft's tables for the extracts, or for one batch."""
 
     def _pending_batches(self, feed: DataFrame) -> list[int]:
         merged = self.publication.current().notes["batches"]
@@ -73,7 +77,19 @@ class FeedTable:
         return sorted(row.batch_no for row in pending.collect())
 
 
-class CityKpiTable(FeedTable):
+class CleanTable(FeedFollower):
+    """The clean table. A batch inserts, replaces and removes sales."""
+
+    def read(self) -> DataFrame:
+        """One row per sale."""
+        winners = WINNERS.read(self.publication.current())
+        return cleaning.sales_among(winners.drop(changes.DISPLACED))
+
+    def _merge(self, draft: Draft, raw: DataFrame, batch_no: int | None) -> None:
+        merge_winners(draft, raw, self._catalogue)
+
+
+class CityKpiTable(FeedFollower):
     """The city KPI as of each feed batch. A batch adds its new winners and takes back the old."""
 
     TOTALS = "city_totals"
@@ -95,20 +111,19 @@ class CityKpiTable(FeedTable):
         return release.read(self.TOTALS, [latest]).drop("batch_no")
 
 
-def merge_feed(inputs: InputFolder, output_dir: str) -> FeedTable:
+def merge_feed(inputs: InputFolder, output_dir: str) -> FeedFollower:
     """Bring the clean table up to date with the feed, building it first if it does not exist."""
-    return _follow_feed(FeedTable, inputs, output_dir)
+    return _follow_feed(CleanTable(inputs.spark, output_dir, checked_catalogue(inputs)), inputs)
 
 
-def update_city_kpi(inputs: InputFolder, output_dir: str) -> FeedTable:
+def update_city_kpi(inputs: InputFolder, output_dir: str) -> FeedFollower:
     """Bring the city KPI up to date with the feed, building it first if it does not exist."""
-    return _follow_feed(CityKpiTable, inputs, output_dir)
+    return _follow_feed(CityKpiTable(inputs.spark, output_dir, checked_catalogue(inputs)), inputs)
 
 
-def _follow_feed(kind: type[FeedTable], inputs: InputFolder, output_dir: str) -> FeedTable:
+def _follow_feed(table: FeedFollower, inputs: InputFolder) -> FeedFollower:
     feed = inputs.table(schema.FEED)
-    raw, catalogue = raw_and_catalogue(inputs)
-    table = kind(inputs.spark, output_dir, catalogue)
-    table.load(raw)
+    if not table.exists():
+        table.load(raw_rows(inputs))
     table.catch_up(feed)
     return table

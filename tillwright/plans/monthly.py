@@ -12,7 +12,7 @@ from tillwright.functions.money import money_sum
 from tillwright.operators import changes, cleaning
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.combine import feed_as_raw_rows, tagged_union, union_by_name
-from tillwright.plans.inputs import raw_and_catalogue
+from tillwright.plans.inputs import checked_catalogue, raw_rows
 from tillwright.scaling.lookup import with_key_in, without_key_in
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
@@ -28,10 +28,10 @@ def refresh_from_feed(inputs: InputFolder, output_dir: str) -> DataFrame:
     Returns the :func:`refresh_summary`.
     """
     later_rows = feed_as_raw_rows(inputs.table(schema.FEED))
-    raw, catalogue = raw_and_catalogue(inputs)
+    catalogue = checked_catalogue(inputs)
     before = Publication(inputs.spark, output_dir).current()
     if TABLE not in before:
-        before = store_by_month(raw, catalogue, output_dir)
+        before = store_by_month(raw_rows(inputs), catalogue, output_dir)
     return refresh_summary(before, refresh_months(later_rows, catalogue, output_dir))
 
 

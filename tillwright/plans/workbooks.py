@@ -52,8 +52,7 @@ def run_workbook_reports(workbooks: DataFrame, output_dir: str) -> Release:
     totals = tables["kpi_avg_order_value"].select(*WORKBOOK, "transaction_count", "total_revenue")
     sizes = tables[CLEAN_DATA].groupBy(WORKBOOK).count()
     summary = statuses.join(totals, WORKBOOK, "left").join(sizes, WORKBOOK, "left").select(
-        "workbook_id",
-        "status",
+        *statuses.columns,
         F.when(F.col("status") == "ok", F.zeroifnull("count")).alias("clean_rows"),
         "transaction_count",
         "total_revenue",
@@ -64,7 +63,7 @@ def run_workbook_reports(workbooks: DataFrame, output_dir: str) -> Release:
 
 
 def report_tables(workbooks: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Each workbook's ``status``, and the nine report tables of those whose status is ``ok``."""
+    """Each workbook's ``file_name`` and ``status``, and the nine tables of the sound ones."""
     rows = materialize(sheet_rows(workbooks), "sheets")
     products = product_rows(rows)
     inspected = materialize(_inspect(rows, products), "inspected")
@@ -72,7 +71,8 @@ def report_tables(workbooks: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]
     admitted = inspected.where(F.isnull("fault"))
     catalogue = Catalogue(products.join(admitted, WORKBOOK, "left_semi"), within=WORKBOOK)
     sales = materialize(build_sales(_raw_rows(rows), catalogue), "sales")
-    statuses = materialize(_apply_gates(inspected, sales), "statuses")
+    names = workbooks.select("workbook_id", "file_name")
+    statuses = materialize(names.join(_apply_gates(inspected, sales), WORKBOOK), "statuses")
 
     sound = statuses.where("status = 'ok'").select(WORKBOOK)
     clean_data = sales.join(sound, WORKBOOK, "left_semi")

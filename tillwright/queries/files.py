@@ -37,7 +37,7 @@ def workbook_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report on each workbook, and return its status and totals."""
     tables = workbooks.run_workbook_reports(_uploads(spark, data_dir), new_output_dir(spark))
-    return tables.read("workbook_status")
+    return tables.read("workbook_status").drop("file_name")
 
 
 def workbook_report_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ later commit fails.
 import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from copy import deepcopy
 from typing import Any
 from urllib.parse import unquote
 
@@ -106,6 +105,8 @@ class Draft(Release):
             blanked = {column: F.when(elsewhere, F.col(column)) for column in left_out}
             routed = routed.withColumns(blanked)
         written = self._write_by_part("+".join(tables), routed)
+        if strays := written.keys() - tables.keys():
+            raise ValueError(f"rows were routed to unknown tables: {sorted(strays)}")
         for name, left_out in tables.items():
             parts = self._parts(name, rows.drop(*left_out).schema)
             if name in written:
@@ -200,7 +201,7 @@ class Publication:
     def draft(self) -> Draft:
         """Start a release that builds on the current one."""
         base = self.current()
-        return Draft(self.root, base.number + 1, deepcopy(base.tables), deepcopy(base.notes))
+        return Draft(self.root, base.number + 1, base.tables, base.notes)
 
     def blank_draft(self) -> Draft:
         """Start a release that replaces everything published so far."""
