@@ -62,7 +62,9 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request):
-    """Each of the three data sets in turn."""
+    """Each of the three data sets in turn, the odd one with the plans of large tables."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests.brute_force import components_of, edit_distance
 from tests.builders import sale, write_tables
 from tests.comparison import assert_same_rows, sql_rows
 from tillwright.functions.labels import CATEGORY_SPELLINGS
+from tillwright.operators import sketches
 from tillwright.queries import cleaning, investigations, kpis, predictions, profiling
 from tillwright.queries import common_sql as sql
 
@@ -64,6 +66,17 @@ def test_frequent_values(spark, data_dir):
         assert counts[cell] >= 0.005 * len(rows) >= abs(estimate - counts[cell])
 
 
+def test_sketches_hold_their_bounds_when_values_far_outnumber_their_size(spark):
+    rows = spark.range(0, 400_000, numPartitions=9).selectExpr(
+        """CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 4500 THEN 'early'
+        WHEN id % 250 = 1 THEN 'too rare' ELSE string(id) END AS name"""
+    )
+    found = dict(sketches.frequent_values(rows, ["name"]).drop("column_name").collect())
+    assert found == pytest.approx({"spread": 4000, "early": 4455}, abs=800)
+    counted = [("table", "name", 400_000, rows.distinct().count())]
+    assert_close_counts(sketches.approx_distinct_profile({"table": rows}), counted)
+
+
 def test_order_value_quantiles(spark, data_dir):
     revenues = dict(
         exact(

@@ -8,7 +8,7 @@ from tillwright.functions.columns import settled
 from tillwright.functions.dates import month_label
 from tillwright.functions.money import exact_sum, money_sum
 from tillwright.functions.text import digest, normalized_or_null
-from tillwright.operators.sketches import distinct_sketch
+from tillwright.operators.sketches import distinct_sketch, merged_estimate
 from tillwright.scaling.components import connected_components
 from tillwright.scaling.lookup import lookup
 from tillwright.storage.scratch import materialize
@@ -54,7 +54,7 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
     """Estimated customers per city and month, per city, per month and overall; null means "all"."""
     return sketches.cube("city", "transaction_month").agg(
         F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        merged_estimate("customers").alias("approx_customers"),
     )
 
 

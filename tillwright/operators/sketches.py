@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwright import schema
@@ -13,6 +13,7 @@ from tillwright.operators.profiling import profiled_columns
 
 # 2^14 registers give a standard error of 0.8% in 8 KB.
 HLL_LOG_REGISTERS = 14
+MERGE_GROUPS = 1000
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -20,15 +21,20 @@ def distinct_sketch(value: ColumnOrName) -> Column:
     return F.hll_sketch_agg(F.xxhash64(value), HLL_LOG_REGISTERS)
 
 
+def merged_estimate(sketch: ColumnOrName) -> Column:
+    """Aggregate: the number of distinct values in the union of :func:`distinct_sketch` results."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
 def approx_distinct_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The estimated number of distinct values of every column, null counting as one."""
     profiles = {}
     for name, table in tables.items():
-        estimates = [
-            F.hll_sketch_estimate(distinct_sketch(quoted(column))).alias(column)
-            for column in profiled_columns(table)
-        ]
-        totals = table.agg(F.count("*").alias("_rows"), *estimates)
+        columns = {column: quoted(column) for column in profiled_columns(table)}
+        sketches = [distinct_sketch(value).alias(column) for column, value in columns.items()]
+        estimates = [merged_estimate(value).alias(column) for column, value in columns.items()]
+        groups = _in_merge_groups(table).agg(F.count("*").alias("_rows"), *sketches)
+        totals = groups.agg(F.zeroifnull(F.sum("_rows")).alias("_rows"), *estimates)
         profiles[name] = totals.unpivot("_rows", None, "column_name", "approx_unique_count")
     return tagged_union(profiles, "table_name").selectExpr(
         "table_name", "column_name", "_rows AS row_count", "approx_unique_count"
@@ -42,33 +48,36 @@ def frequent_values(
 ) -> DataFrame:
     """Every non-null value held by at least ``share`` of the rows, and none under half of that.
 
-    Contacts are reported masked. A frequent-items sketch that tracks ``m`` values miscounts by at
-    most ``3.5 / m`` of the rows; it is sized so that this stays under a quarter of ``share``.
+    Contacts are reported masked. Each part of the rows reports its commonest values from a
+    frequent-items sketch, and their counts are added. Leaving out a part's rarer values costs at
+    most a tenth of ``share``, and so does the sketch's own error.
     """
-    reported_share = 0.75 * share
-    most_reported, tracked = int(2 / share) + 1, int(16 / share)
+    reported, tracked = F.lit(int(10 / share)), F.lit(int(40 / share))
     sketches = []
     for name in columns:
         text = F.col(quoted(name)).cast("string")
         value = normalized(text) if name in schema.CONTACT_COLUMNS else text
-        top = F.call_function("approx_top_k", value, F.lit(most_reported), F.lit(tracked))
-        sketches.append(top.alias(name))
-    candidates = (
-        rows.agg(F.count("*").alias("_rows"), *sketches)
-        .unpivot("_rows", None, "column_name", "top")
-        .select("_rows", "column_name", F.inline("top"))
-        .where(F.isnotnull("item") & (F.col("count") >= reported_share * F.col("_rows")))
+        sketches.append(F.call_function("approx_top_k", value, reported, tracked).alias(name))
+    counts = (
+        _in_merge_groups(rows)
+        .agg(*sketches)
+        .unpivot("_group", None, "column_name", "commonest")
+        .select("column_name", F.inline("commonest"))
+        .dropna(subset="item")
+        .groupBy("column_name", "item")
+        .agg(F.sum("count").alias("approx_count"))
     )
+    all_rows = rows.agg(F.count("*")).scalar()
     is_contact = F.col("column_name").isin(*schema.CONTACT_COLUMNS)
-    return candidates.select(
+    return counts.where(F.col("approx_count") >= all_rows * (0.75 * share)).select(
         "column_name",
         F.when(is_contact, digest("item")).otherwise(F.col("item")).alias("value"),
-        F.col("count").alias("approx_count"),
+        "approx_count",
     )
 
 
 def order_value_quantiles(
-    sales: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
+    sales: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Percentiles of the revenue per sale in each category, off by ``1 / accuracy`` in rank."""
     fractions = [percentile / 100 for percentile in percentiles]
@@ -84,3 +93,8 @@ def order_value_quantiles(
     return per_category.select("*", F.explode(pairs).alias("percentile", "order_value")).select(
         "category", "percentile", "row_count", "order_value"
     )
+
+
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    """Merging within groups first keeps the sketches of a million tasks from meeting in one."""
+    return rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_group"))

@@ -16,6 +16,7 @@ from tillwright.functions.columns import ColumnOrName, as_column
 from tillwright.storage.scratch import materialize
 
 _SLICE = "_slice"
+_ONE_GROUP = "_one_group"
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _ONE_GROUP)
 
     def where(self, condition: Column) -> "OrderedRows":
         """Keep some rows; later scans see only those."""
@@ -126,6 +127,8 @@ def in_order(
     The cuts come from a sample, so the slices are stored: every later pass must see the same ones.
     Without ``slices``, their number follows the session's shuffle settings.
     """
+    if not group_by:
+        rows, group_by = rows.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
     columns = [*group_by, *order_by]
     ranged = rows.repartitionByRange(*([slices, *columns] if slices else columns))
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
