@@ -7,14 +7,14 @@ import pytest
 
 from tests import builders
 from tests.odd_tables import odd_tables
-from tillwright.session import session_builder
+from tillwright.session import session_builder, settings
 from tillwright.sources.tables import InputFolder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with daylight saving shows up any code that depends on the session's time zone.
-    settings = {
+    options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("tests").master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -30,14 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    with ExitStack() as undo:
-
-        def apply(settings):
-            for name, value in settings.items():
-                undo.callback(spark.conf.set, name, spark.conf.get(name))
-                spark.conf.set(name, value)
-
-        yield apply
+    with ExitStack() as stack:
+        yield lambda changes: stack.enter_context(settings(spark, changes))
 
 
 @pytest.fixture

@@ -47,12 +47,12 @@ def lookup(
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``others``, where null equals null."""
+    """The rows whose key occurs in ``others``; null equals null. Only ``others`` may be skewed."""
     return _match_keys(rows, others, key, "left_semi")
 
 
 def without_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key does not occur in ``others``, where null equals null."""
+    """The rows that :func:`with_key_in` leaves out."""
     return _match_keys(rows, others, key, "left_anti")
 
 

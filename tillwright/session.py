@@ -1,8 +1,9 @@
 """Session settings, concurrent actions and getting Python code to the executors."""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -32,6 +33,19 @@ def session_builder(app_name: str = "tillwright") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside a block. A stream that starts there keeps them."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that is costly per byte, which Spark would merge into too few tasks."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

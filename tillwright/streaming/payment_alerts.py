@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright.functions.labels import is_failed, is_successful
 from tillwright.scaling.as_of import as_of_join
+from tillwright.scaling.lookup import lookup
 from tillwright.storage.publication import Draft, Publication, Release
 from tillwright.storage.scratch import scratch_scope
 from tillwright.streaming.feed import (
@@ -65,12 +66,11 @@ def close_alerts(spark: SparkSession, output_dir: str) -> Release:
 
 
 def _outcomes(attempts: DataFrame, is_due: Column) -> DataFrame:
-    failures = attempts.where(F.col("failed") & is_due).select(
-        "record_id", "transaction_id", "recorded"
-    )
-    successes = attempts.where("NOT failed").groupBy("transaction_id", "recorded").agg(
-        F.min("record_id").alias("record_id")
-    )
+    place = ["transaction_id", "recorded"]
+    failures = attempts.where(F.col("failed") & is_due).select("record_id", *place)
+    failed_ids = failures.select("transaction_id").distinct()
+    retries = lookup(attempts.where("NOT failed"), failed_ids, ["transaction_id"], "left_semi")
+    successes = retries.groupBy(place).agg(F.min("record_id").alias("record_id"))
     matched = as_of_join(failures, successes, "transaction_id", "recorded", "forward")
     wait = F.col("match.recorded") - F.col("recorded")
     recovered = F.coalesce(wait <= int(RETRY_WINDOW.total_seconds()), F.lit(False))

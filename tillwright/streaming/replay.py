@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright import schema
-from tillwright.session import task_count
+from tillwright.session import settings, task_count
 from tillwright.storage.scratch import scratch_folder, scratch_scope
 from tillwright.streaming.feed import epoch_seconds
 
@@ -33,11 +33,10 @@ def replay(
     spark, seconds = table.sparkSession, epoch_seconds(arrival)
     rows = table.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in columns.items()))
     size, first, last = rows.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()
+    tasks = ceil(size / ROWS_PER_TASK)
     waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
     if size:
-        deliveries = deliveries or max(
-            MIN_DELIVERIES, ceil(size / ROWS_PER_TASK / task_count(spark))
-        )
+        deliveries = deliveries or max(MIN_DELIVERIES, ceil(tasks / task_count(spark)))
         number = F.width_bucket(seconds, F.lit(first), F.lit(last + 1), deliveries)
         numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), 9, "0"))
         numbered.hint("rebalance", "delivery").write.parquet(waiting.path, partitionBy="delivery")
@@ -45,9 +44,18 @@ def replay(
         # One empty delivery lets the job create its tables.
         rows.write.parquet((waiting / "delivery=1").path)
 
+    # Spark never merges a stream's partitions, and each of them saves its state with every batch.
+    partitions = min(task_count(spark), max(tasks, spark.sparkContext.defaultParallelism))
+    stream_settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     inbox.create_folder()
     reader = spark.readStream.schema(schema.ddl(columns)).option("recursiveFileLookup", True)
+    writer = job(reader.parquet(inbox.path)).trigger(availableNow=True)
     for name in waiting.names():
         if name.startswith("delivery="):
             (waiting / name).move_to(inbox / name)
-            job(reader.parquet(inbox.path)).trigger(availableNow=True).start().awaitTermination()
+            with settings(spark, stream_settings):
+                stream = writer.start()
+            stream.awaitTermination()

@@ -23,11 +23,12 @@ def workbook_intake(uploads: DataFrame, output_dir: str) -> DataStreamWriter:
     ``uploads`` is a stream of workbooks, such as ``watch_workbook_folder`` gives. The log's status
     is ``duplicate``, ``unreadable``, ``missing_sheet`` or ``loaded``.
     """
-    return publishing_writer(uploads, output_dir, _take_in)
+    hashed = uploads.withColumn("content_hash", digest("file_bytes"))
+    return publishing_writer(hashed, output_dir, _take_in)
 
 
 def _take_in(uploads: DataFrame, draft: Draft) -> None:
-    entries = materialize(_with_originals(uploads, draft), "uploads")
+    entries = materialize(_with_originals(uploads.drop("file_bytes"), draft), "uploads")
     originals = entries.where(F.isnull("duplicate_of"))
     rows = materialize(sheet_rows(with_key_in(uploads, originals, "workbook_id")), "sheets")
     verdicts = layout_report(rows).select(
@@ -41,10 +42,8 @@ def _take_in(uploads: DataFrame, draft: Draft) -> None:
     draft.append(LOG, log.fillna({"status": "duplicate", "loaded_rows": 0}))
 
 
-def _with_originals(uploads: DataFrame, draft: Draft) -> DataFrame:
-    """The uploads without their bytes, each with the earlier upload that it repeats, if any."""
-    hashed = uploads.withColumn("content_hash", digest("file_bytes")).drop("file_bytes")
-    arrived = materialize(hashed, "hashes")
+def _with_originals(arrived: DataFrame, draft: Draft) -> DataFrame:
+    """Add ``duplicate_of``: the earliest upload with the same content, if that is another one."""
     candidates = arrived.withColumn("is_new", F.lit(True))
     if LOG in draft:
         logged = draft.read(LOG).where(F.isnull("duplicate_of")).select(*arrived.columns)
