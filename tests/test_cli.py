@@ -49,6 +49,11 @@ def test_a_failed_gate_ends_with_an_error_that_names_the_check(
     assert cli.main(["report", input_dir, output_dir, "--with-feed", "--no-gates"]) == 0
 
 
+def test_a_missing_input_folder_ends_with_an_error(spark, tmp_path, output_dir, capsys):
+    assert cli.main(["ingest-csv", str(tmp_path / "nowhere"), output_dir]) == 1
+    assert "nowhere does not exist" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("job", [*cli.TABLE_JOBS, *cli.FILE_JOBS])
 def test_every_batch_job_publishes(spark, input_dir, output_dir, capsys, job):
     assert cli.main([job, input_dir, output_dir]) == 0

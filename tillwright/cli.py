@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tillwright import schema
-from tillwright.errors import TillwrightError
+from tillwright.errors import InputError, TillwrightError
 from tillwright.plans import catalogue, csv_exchange, incremental, monthly, stages, workbooks
 from tillwright.plans.inputs import checked_catalogue
 from tillwright.plans.report import run_report
@@ -17,6 +17,7 @@ from tillwright.session import session_builder
 from tillwright.sources.csv_extracts import read_csv_folder
 from tillwright.sources.tables import InputFolder
 from tillwright.sources.workbooks import read_workbook_folder, watch_workbook_folder
+from tillwright.storage.files import Location
 from tillwright.storage.publication import Publication
 from tillwright.streaming.best_records import best_records
 from tillwright.streaming.category_kpi import monthly_category_kpi
@@ -63,6 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = session_builder(f"tillwright {options.job}").getOrCreate()
     try:
+        if not Location(spark, options.input).exists():
+            raise InputError(f"{options.input} does not exist")
         options.run(spark, options)
     except TillwrightError as error:
         print(f"{options.job}: {error}", file=sys.stderr)

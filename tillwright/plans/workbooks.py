@@ -15,6 +15,7 @@ from tillwright.operators.cleaning import build_sales
 from tillwright.operators.combine import stack_extracts, union_by_name
 from tillwright.operators.kpis import kpi_tables
 from tillwright.plans.report import CLEAN_DATA
+from tillwright.scaling.lookup import lookup
 from tillwright.sources.workbooks import product_rows, sheet_rows, transaction_rows
 from tillwright.storage.publication import Publication, Release
 from tillwright.storage.scratch import materialize, scratch_scope
@@ -69,13 +70,13 @@ def report_tables(workbooks: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]
     inspected = materialize(_inspect(rows, products), "inspected")
 
     admitted = inspected.where(F.isnull("fault"))
-    catalogue = Catalogue(products.join(admitted, WORKBOOK, "left_semi"), within=WORKBOOK)
+    catalogue = Catalogue(lookup(products, admitted, WORKBOOK, "left_semi"), within=WORKBOOK)
     sales = materialize(build_sales(_raw_rows(rows), catalogue), "sales")
     names = workbooks.select("workbook_id", "file_name")
     statuses = materialize(names.join(_apply_gates(inspected, sales), WORKBOOK), "statuses")
 
     sound = statuses.where("status = 'ok'").select(WORKBOOK)
-    clean_data = sales.join(sound, WORKBOOK, "left_semi")
+    clean_data = lookup(sales, sound, WORKBOOK, "left_semi")
     # A row of nulls adds to no group, but gives a workbook without sales its totals of zero.
     kpis = kpi_tables(union_by_name([clean_data, sound]), WORKBOOK)
     return statuses, {CLEAN_DATA: clean_data, **kpis}
@@ -105,8 +106,7 @@ def _apply_gates(inspected: DataFrame, sales: DataFrame) -> DataFrame:
     }
     judged = inspected
     for name, report in reports.items():
-        judged = judged.join(
-            report.selectExpr(*WORKBOOK, f"NOT passed AS {name}"), WORKBOOK, "left"
-        )
+        refusals = report.selectExpr(*WORKBOOK, f"NOT passed AS {name}")
+        judged = judged.join(refusals, WORKBOOK, "left")
     status = F.coalesce("fault", first_label({name: F.col(name) for name in reports}, "ok"))
     return judged.select("workbook_id", status.alias("status"))

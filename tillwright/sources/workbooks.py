@@ -114,7 +114,7 @@ def product_rows(rows: DataFrame) -> DataFrame:
 
 def _as_workbooks(files: DataFrame) -> DataFrame:
     return files.selectExpr(
-        "xxhash64(path) AS workbook_id",
+        "shiftrightunsigned(xxhash64(path), 1) AS workbook_id",
         "path AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS uploaded_at",
         "content AS file_bytes",

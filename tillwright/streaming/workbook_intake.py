@@ -35,8 +35,8 @@ def _take_in(uploads: DataFrame, draft: Draft) -> None:
         "workbook_id", first_label(file_faults(), "loaded").alias("status")
     )
 
-    loadable = verdicts.where("status = 'loaded'")
-    loaded = draft.append(RAW, transaction_rows(with_key_in(rows, loadable, "workbook_id")))
+    loadable = lookup(rows, verdicts.where("status = 'loaded'"), ["workbook_id"], "left_semi")
+    loaded = draft.append(RAW, transaction_rows(loadable))
     sizes = loaded.groupBy("workbook_id").agg(F.count("*").alias("loaded_rows"))
     log = entries.join(verdicts, "workbook_id", "left").join(sizes, "workbook_id", "left")
     draft.append(LOG, log.fillna({"status": "duplicate", "loaded_rows": 0}))
