@@ -83,6 +83,15 @@ def test_a_success_wins_and_a_copy_is_ignored_however_late_they_come(deliver):
     assert_same_rows(best, [(7, 3, 2), (8, 2, 1)])
 
 
+def test_copies_spread_over_many_files_count_once(spark, tmp_path, output_dir):
+    for number in range(2, 8):
+        records = [record(1, 7)] * 500 + [record(number, 7)]
+        pq.write_table(arrow_table(schema.FEED, records), tmp_path / f"{number}.parquet")
+    work_off(best_records.best_records(watch_feed_folder(spark, str(tmp_path)), output_dir))
+    best = best_records.BEST_RECORDS.read(Publication(spark, output_dir).current())
+    assert best.select("record_id", "attempts").collect() == [(1, 7)]
+
+
 def test_a_group_leaves_the_kpi_when_its_last_sale_is_displaced(deliver, catalogue):
     job = partial(category_kpi.monthly_category_kpi, catalogue=catalogue)
     tables = deliver(job, record(1, 7, payment_status="pending", category="furn"))

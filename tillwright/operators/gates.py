@@ -24,7 +24,7 @@ class Gate:
     name: str
     checks: tuple[str, ...]
 
-    def judge(self, counts: DataFrame) -> DataFrame:
+    def with_verdict(self, counts: DataFrame) -> DataFrame:
         """Add ``passed`` to the counts."""
         all_zero = " AND ".join(f"{check} = 0" for check in self.checks)
         return counts.withColumn("passed", F.expr(all_zero))
@@ -69,7 +69,7 @@ def key_report(table: DataFrame, key: str = "product_id", within: Sequence[str]
         sum_where(has_key, copies - 1).alias("duplicate_key_rows"),
         F.count_if(has_key & (copies > 1)).alias("repeated_keys"),
     )
-    return CATALOGUE_KEY_GATE.judge(counts)
+    return CATALOGUE_KEY_GATE.with_verdict(counts)
 
 
 def cleaning_report(clean: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +83,7 @@ def cleaning_report(clean: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         count_nulls("category").alias("missing_category_rows"),
         count_nulls("product_name").alias("missing_product_name_rows"),
     )
-    return CLEANING_GATE.judge(counts)
+    return CLEANING_GATE.with_verdict(counts)
 
 
 def merge_report(expected: DataFrame, merged: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -100,7 +100,7 @@ def merge_report(expected: DataFrame, merged: DataFrame, sources: Sequence[str])
         *(F.count_if(F.col("source") == name).alias(f"{name}_rows") for name in sources),
         F.count_if(is_merged & F.isnull("source")).alias("source_null_rows"),
     )
-    return MERGE_GATE.judge(counts)
+    return MERGE_GATE.with_verdict(counts)
 
 
 def is_unmatched() -> Column:
@@ -125,7 +125,7 @@ def enrichment_report(
     if list_products:
         ids = F.collect_set(F.when(is_unmatched(), F.col("product_id")))
         measures.append(F.sort_array(ids).alias("unmatched_product_ids"))
-    return ENRICHMENT_GATE.judge(enriched.groupBy(*within).agg(*measures))
+    return ENRICHMENT_GATE.with_verdict(enriched.groupBy(*within).agg(*measures))
 
 
 def unmatched_products(enriched: DataFrame) -> DataFrame:

@@ -25,12 +25,17 @@ def once_per_record(feed: DataFrame, max_disorder: timedelta = MAX_DISORDER) ->
     ``received_at`` is the time of a record's *first* arrival. So a new record is never behind the
     watermark, however old its ``recorded_at`` is, and a row that is behind it is a copy. This needs
     the files to be read in order of arrival, give or take ``max_disorder``.
+
+    A stream drops nothing before its shuffle, so a till that sends one record without end would
+    flood a single task. Copies are therefore dropped per file split first.
     """
     return (
         feed.withColumn("_arrival", F.timestamp_seconds(epoch_seconds("received_at")))
         .withWatermark("_arrival", f"{max_disorder.total_seconds()} seconds")
+        .withColumn("_split", F.spark_partition_id())
+        .dropDuplicates(["record_id", "_arrival", "_split"])
         .dropDuplicates(["record_id", "_arrival"])
-        .drop("_arrival")
+        .drop("_arrival", "_split")
     )
 
 
