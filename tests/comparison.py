@@ -53,9 +53,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     left, right = _sorted_rows(actual), _sorted_rows(expected)
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
     for got, wanted in zip(left, right):
-        assert len(got) == len(wanted) and all(
-            map(_same, got, wanted)
-        ), f"{got} instead of {wanted}"
+        is_same = len(got) == len(wanted) and all(map(_same, got, wanted))
+        assert is_same, f"{got} instead of {wanted}"
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:

@@ -112,6 +112,5 @@ def test_written_values_are_read_back_exactly(spark, tmp_path_factory, rows):
     table = spark.createDataFrame(rows, "a string, id bigint, amount double, day date, z string")
     folder = str(tmp_path_factory.mktemp("export") / "csv")
     write_csv(table.coalesce(2), folder)
-    assert sorted(
-        map(repr, read_csv(spark, folder, table.schema).collect())
-    ) == sorted(map(repr, table.collect()))
+    read_back = read_csv(spark, folder, table.schema)
+    assert sorted(map(repr, read_back.collect())) == sorted(map(repr, table.collect()))

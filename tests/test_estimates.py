@@ -1,4 +1,7 @@
-"""Queries without one fixed answer, or without SQL, against exact figures and brute force."""
+"""Queries without one fixed answer, or without SQL, against exact figures and brute force.
+
+A model's accuracy is measured on the sample only, because the odd rows hold nothing to learn.
+"""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -148,7 +151,7 @@ def test_free_form_dates_agree_with_every_date_that_the_formats_read(spark, data
     assert {row for row in strict if row[-1]} <= free
 
 
-def test_every_record_gets_a_category_that_depends_on_its_name_alone(spark, data_dir):
+def test_every_record_gets_a_category_that_depends_on_its_name_alone(spark, data_dir, sample_dir):
     name = f"coalesce({sql.normalized('product_name')}, '')"
     records = exact(
         data_dir,
@@ -161,15 +164,15 @@ def test_every_record_gets_a_category_that_depends_on_its_name_alone(spark, data
     assert set(predicted.values()) <= set(CATEGORY_SPELLINGS)
     assert len({(row[2], predicted[row[0]]) for row in records}) == len({row[2] for row in records})
 
-    judged = [
+    scored = [
         (predicted[key] == label, seen) for key, label, typed, seen in records if label and typed
     ]
-    if len(judged) > 1000:
-        assert np.mean([right for right, _ in judged]) >= 0.9
-        assert np.mean([right for right, seen in judged if not seen]) >= 0.7
+    if data_dir == sample_dir:
+        assert np.mean([right for right, _ in scored]) >= 0.9
+        assert np.mean([right for right, seen in scored if not seen]) >= 0.7
 
 
-def test_learned_prices_beat_the_catalogue_on_held_out_sales(spark, data_dir):
+def test_learned_prices_beat_the_catalogue_on_held_out_sales(spark, data_dir, sample_dir):
     sales = exact(
         data_dir,
         """SELECT transaction_id, CASE WHEN NOT coalesce(own_price > 0, false) THEN 'missing'
@@ -186,12 +189,12 @@ def test_learned_prices_beat_the_catalogue_on_held_out_sales(spark, data_dir):
         for key, split, listed, own in sales
         if split == "test"
     ]
-    if len(errors) > 200:
+    if data_dir == sample_dir:
         learned, flat = np.median(errors, axis=0)
         assert learned < flat / 4
 
 
-def test_failure_risk_ranks_and_is_calibrated_on_held_out_sales(spark, data_dir):
+def test_failure_risk_ranks_and_is_calibrated_on_held_out_sales(spark, data_dir, sample_dir):
     sales = exact(
         data_dir,
         f"""SELECT transaction_id, CASE WHEN transaction_id % 5 = 0 THEN 'test' ELSE 'train' END,
@@ -205,7 +208,8 @@ def test_failure_risk_ranks_and_is_calibrated_on_held_out_sales(spark, data_dir)
     held_out = pd.DataFrame(
         [row[2:] for row in found if row.split == "test"], columns=["failed", "risk"]
     )
-    if (failures := held_out.failed.sum()) > 100:
+    if data_dir == sample_dir:
+        failures = held_out.failed.sum()
         mean_rank = held_out.risk.rank()[held_out.failed].mean()
         assert (mean_rank - (failures + 1) / 2) / (len(held_out) - failures) >= 0.7
         assert abs(held_out.risk.mean() - held_out.failed.mean()) <= 0.02
@@ -222,14 +226,14 @@ def test_models_learn_nothing_from_held_out_sales(spark, tmp_path):
     assert {row.risk for row in predictions.payment_failure_risk(spark, folder).collect()} == {0.0}
 
 
-def test_segments_are_compact_and_depend_on_the_features_alone(spark, data_dir):
+def test_segments_are_compact_and_depend_on_the_features_alone(spark, data_dir, sample_dir):
     found = predictions.customer_segments(spark, data_dir).collect()
     customers = sql_rows(data_dir, investigations.CUSTOMER_SUMMARY_SQL)
     assert_same_rows([row[:3] for row in found], [row[:3] for row in customers])
     assert {row.segment for row in found} <= {0, 1, 2, 3}
     assert len({row[1:] for row in found}) == len({row[1:3] for row in found})
 
-    if len(found) > 200:
+    if data_dir == sample_dir:
         points = np.log1p([(row.purchases, max(row.revenue, 0)) for row in found])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         segments = np.array([row.segment for row in found])

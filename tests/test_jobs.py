@@ -112,7 +112,8 @@ def test_the_clean_table_resumes_without_the_extracts_and_equals_a_rerun(
     rerun = cleaning.build_sales(raw_rows(changing_inputs, with_feed=True), catalogue)
     assert_same_rows(resumed.read(), rerun)
     assert {row.transaction_id for row in rerun.collect()} == {1, 4, 5}
-    assert merge_winners(resumed.publication.draft(), feed_as_raw_rows(feed), catalogue).isEmpty()
+    once_more = cleaning.clean_winners(feed_as_raw_rows(feed), catalogue)
+    assert merge_winners(resumed.publication.draft(), once_more).isEmpty()
 
 
 def test_the_city_kpi_takes_back_displaced_sales_and_ignores_a_repeated_batch(

@@ -167,9 +167,8 @@ def test_sigma_clipping_in_and_across_tasks(spark, values_per_task):
             if near == kept:
                 break
             kept, rounds = near, rounds + 1
-        return len(kept), len(
-            values
-        ) - len(kept), rounds, statistics.mean(kept), min(kept), max(kept)
+        dropped = len(values) - len(kept)
+        return len(kept), dropped, rounds, statistics.mean(kept), min(kept), max(kept)
 
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     table = spark.createDataFrame([*rows, (None, 1.0)], "name string, price double")

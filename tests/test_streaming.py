@@ -121,9 +121,8 @@ def test_lateness_is_judged_per_record_and_a_fast_till_clock_harms_nobody(delive
 def test_an_alert_waits_for_the_latest_possible_success_and_then_frees_its_state(deliver):
     job = payment_alerts.failed_payment_alerts
     failures = [record(number, number, payment_status="failed") for number in (1, 2)]
-    assert deliver(
-        job, *failures, record(3, 3, at(hours=25))
-    ).read(payment_alerts.OUTCOMES).isEmpty()
+    tables = deliver(job, *failures, record(3, 3, at(hours=25)))
+    assert tables.read(payment_alerts.OUTCOMES).isEmpty()
 
     tables = deliver(
         job,

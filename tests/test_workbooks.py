@@ -141,9 +141,8 @@ def test_run_equals_the_main_job_on_each_workbook_alone(spark, data_dir, tmp_pat
 
 
 def test_the_odd_workbooks_reach_every_status(odd_dir, tmp_path_factory):
-    assert len(
-        {naive_verdict(book, tmp_path_factory)[0] for book in naive_books(odd_dir).values()}
-    ) == 7
+    statuses = {naive_verdict(book, tmp_path_factory)[0] for book in naive_books(odd_dir).values()}
+    assert len(statuses) == 7
 
 
 def test_export_equals_the_main_job_on_each_workbook_alone(spark, data_dir, tmp_path_factory):
@@ -211,9 +210,8 @@ def test_cell_forms(stored, expected):
 def test_the_1904_date_system_and_cells_without_addresses():
     parts = workbook_parts({"only": []}, from_1904=True)
     rows = '<sheetData><row/><row><c/><c s="1"><v>43830</v></c></row>'
-    parts[
-        "xl/worksheets/sheet1.xml"
-    ] = parts["xl/worksheets/sheet1.xml"].replace("<sheetData>", rows)
+    worksheet = "xl/worksheets/sheet1.xml"
+    parts[worksheet] = parts[worksheet].replace("<sheetData>", rows)
     expected = [(1, {}), (2, {2: ("datetime", "2024-01-01 00:00:00")})]
     assert list(Workbook(zipped(parts)).rows("only")) == expected
 
@@ -293,9 +291,8 @@ def test_a_report_file_holds_typed_sorted_and_masked_cells(spark, output_dir):
     assert column("clean_data", "revenue") == [250.5, 100, None]
     assert column("clean_data", "till_no") == [None, 7, None]
     assert column("clean_data", "transaction_date")[-1] == datetime(2023, 12, 31)
-    assert Counter(
-        map(len, column("clean_data", "email") + column("clean_data", "phone"))
-    ) == {64: 6}
+    contacts = column("clean_data", "email") + column("clean_data", "phone")
+    assert Counter(map(len, contacts)) == {64: 6}
     assert column("kpi_revenue_by_city", "city") == ["Southtown", "Northtown"]
     assert column("kpi_monthly_trend", "transaction_month") == ["2023-12", "2024-01"]
 

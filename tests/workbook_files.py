@@ -44,9 +44,8 @@ def workbook_parts(sheets, from_1904=False, shared=()):
         body = "".join(
             _row(number, row) for number, row in enumerate(rows, start=1) if row is not None
         )
-        parts[
-            f"xl/worksheets/sheet{n}.xml"
-        ] = f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>"
+        worksheet = f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>"
+        parts[f"xl/worksheets/sheet{n}.xml"] = worksheet
     return parts
 
 

@@ -91,13 +91,13 @@ def add_revenue(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"revenue": revenue, "transaction_month": month_label()})
 
 
-def clean_winners(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
+def clean_winners(raw: DataFrame, catalogue: Catalogue, within: Sequence[str] = ()) -> DataFrame:
     """The cleaned and enriched winner of every transaction, whatever its quantity.
 
     Helper columns stay, so that the winners can be compared with rows that arrive later.
     """
-    winners = catalogue.attach(keep_best_attempt(raw, catalogue.within), keyed_like=raw)
-    cleaned = mask_contacts(repair_values(winners))
+    winners = keep_best_attempt(raw, [*catalogue.within, *within])
+    cleaned = mask_contacts(repair_values(catalogue.attach(winners, keyed_like=raw)))
     return add_revenue(cleaned).drop(*CATALOGUE_HELPER_COLUMNS, "date_kind")
 
 

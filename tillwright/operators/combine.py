@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillwright import schema
 from tillwright.functions.dates import inferred_kind
 
-ARRIVAL_COLUMNS = ("_source_rank", "_batch_no", "row_seq")
+BATCH = "_batch_no"
+ARRIVAL_COLUMNS = ("_source_rank", BATCH, "row_seq")
 HELPER_COLUMNS = (*ARRIVAL_COLUMNS, "date_kind")
 
 _AFTER_EVERY_EXTRACT = 2**31 - 1
@@ -41,7 +42,7 @@ def stack_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
     return tagged_union(
         {
             name: _with_date_kind(extract).withColumns(
-                {"_source_rank": F.lit(rank), "_batch_no": F.lit(0)}
+                {"_source_rank": F.lit(rank), BATCH: F.lit(0)}
             )
             for rank, (name, extract) in enumerate(extracts.items())
         }
@@ -53,7 +54,7 @@ def feed_as_raw_rows(feed: DataFrame) -> DataFrame:
     origin = {"source": F.lit(schema.FEED), "_source_rank": F.lit(_AFTER_EVERY_EXTRACT)}
     return (
         feed.withColumns(origin)
-        .withColumnsRenamed({"batch_no": "_batch_no", "record_id": "row_seq"})
+        .withColumnsRenamed({"batch_no": BATCH, "record_id": "row_seq"})
         .drop("recorded_at", "received_at")
     )
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tillwright import schema
 from tillwright.operators import changes, cleaning
 from tillwright.operators.catalogue import Catalogue
-from tillwright.operators.combine import ARRIVAL_COLUMNS, feed_as_raw_rows
+from tillwright.operators.combine import ARRIVAL_COLUMNS, BATCH, feed_as_raw_rows
 from tillwright.plans.inputs import checked_catalogue, raw_rows
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Draft, Publication, Release
+from tillwright.storage.scratch import materialize, scratch_scope
 from tillwright.storage.upserts import UpsertTable
 
 WINNERS = UpsertTable("winners", key="transaction_id")
@@ -24,23 +25,22 @@ WINNERS = UpsertTable("winners", key="transaction_id")
 KPI_WINNER_COLUMNS = (*changes.DISPLACED_COLUMNS, "payment_status", *ARRIVAL_COLUMNS)
 
 
-def merge_winners(
-    draft: Draft, raw: DataFrame, catalogue: Catalogue, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """Store the given columns of those raw rows that win, and return them with what they displaced.
+def merge_winners(draft: Draft, challengers: DataFrame) -> DataFrame:
+    """Store the cleaned challengers that win, and return them with what they displaced.
 
     The stored table is only scanned, in a few narrow columns; what is written is at most the batch.
     """
-    challengers = cleaning.clean_winners(raw, catalogue).select(*columns)
     if WINNERS.name not in draft:
         return WINNERS.upsert(draft, changes.first_winners(challengers))
-    holders = WINNERS.read_keys(draft, raw)
+    holders = WINNERS.read_keys(draft, challengers)
     return WINNERS.upsert(draft, changes.new_winners(challengers, holders))
 
 
 class FeedFollower(ABC):
     """A stored result that is built from the extracts once and then merged with each feed batch."""
 
+    stored_columns: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, path: str, catalogue: Catalogue):
         self.publication = Publication(spark, path)
         self._catalogue = catalogue
@@ -52,15 +52,21 @@ class FeedFollower(ABC):
     def load(self, raw: DataFrame) -> None:
         """Start afresh from the stacked extracts."""
         draft = self.publication.blank_draft()
-        self._merge(draft, raw, batch_no=None)
+        self._merge(draft, self._winners_per_batch(raw), batch_no=None)
         draft.commit(batches=[])
 
+    @scratch_scope()
     def catch_up(self, feed: DataFrame) -> None:
-        """Merge the batches not merged yet, in ascending order. Each must be complete."""
-        for batch_no in self._pending_batches(feed):
-            raw = feed_as_raw_rows(feed.where(F.col("batch_no") == batch_no))
+        """Merge the batches not merged yet, in ascending order. Each must be complete.
+
+        They are cleaned together first, so that the feed and the catalogue are read only once.
+        """
+        is_merged = F.col("batch_no").isin(self.publication.current().notes["batches"])
+        cleaned = self._winners_per_batch(feed_as_raw_rows(feed.where(~is_merged)))
+        pending = materialize(cleaned, "batches", partition_by=BATCH)
+        for (batch_no,) in sorted(pending.select(BATCH).distinct().collect()):
             draft = self.publication.draft()
-            self._merge(draft, raw, batch_no)
+            self._merge(draft, pending.where(F.col(BATCH) == batch_no), batch_no)
             draft.commit(batches=[*draft.notes["batches"], batch_no])
 
     @abstractmethod
@@ -68,13 +74,11 @@ class FeedFollower(ABC):
         """The stored result."""
 
     @abstractmethod
-    def _merge(self, draft: Draft, raw: DataFrame, batch_no: int | None) -> None:
+    def _merge(self, draft: Draft, challengers: DataFrame, batch_no: int | None) -> None:
         """Change the draft's tables for the extracts, or for one batch."""
 
-    def _pending_batches(self, feed: DataFrame) -> list[int]:
-        merged = self.publication.current().notes["batches"]
-        pending = feed.where(~F.col("batch_no").isin(merged)).select("batch_no").distinct()
-        return sorted(row.batch_no for row in pending.collect())
+    def _winners_per_batch(self, raw: DataFrame) -> DataFrame:
+        return cleaning.clean_winners(raw, self._catalogue, [BATCH]).select(*self.stored_columns)
 
 
 class CleanTable(FeedFollower):
@@ -85,22 +89,23 @@ class CleanTable(FeedFollower):
         winners = WINNERS.read(self.publication.current())
         return cleaning.sales_among(winners.drop(changes.DISPLACED))
 
-    def _merge(self, draft: Draft, raw: DataFrame, batch_no: int | None) -> None:
-        merge_winners(draft, raw, self._catalogue)
+    def _merge(self, draft: Draft, challengers: DataFrame, batch_no: int | None) -> None:
+        merge_winners(draft, challengers)
 
 
 class CityKpiTable(FeedFollower):
     """The city KPI as of each feed batch. A batch adds its new winners and takes back the old."""
 
     TOTALS = "city_totals"
+    stored_columns = KPI_WINNER_COLUMNS
 
     def read(self) -> DataFrame:
         """One row per merged batch and city."""
         history = self.publication.current().read(self.TOTALS)
         return changes.as_kpi(history.dropna(subset="batch_no"))
 
-    def _merge(self, draft: Draft, raw: DataFrame, batch_no: int | None) -> None:
-        winners = merge_winners(draft, raw, self._catalogue, KPI_WINNER_COLUMNS)
+    def _merge(self, draft: Draft, challengers: DataFrame, batch_no: int | None) -> None:
+        winners = merge_winners(draft, challengers)
         totals = changes.update_totals(self._latest_totals(draft), winners, ["city"])
         draft.append(self.TOTALS, totals.select(F.lit(batch_no).cast("int").alias("batch_no"), "*"))
 

@@ -53,14 +53,16 @@ def scratch_scope() -> Iterator[None]:
             _remove_quietly(folder)
 
 
-def materialize(table: DataFrame, purpose: str) -> DataFrame:
+def materialize(table: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute a table once, now, and return it as read from scratch space."""
-    return write_and_read(table, scratch_folder(table.sparkSession, purpose))
+    return write_and_read(table, scratch_folder(table.sparkSession, purpose), partition_by)
 
 
-def write_and_read(table: DataFrame, folder: Location) -> DataFrame:
+def write_and_read(
+    table: DataFrame, folder: Location, partition_by: str | None = None
+) -> DataFrame:
     """Write a table to a folder that does not exist yet, and return it as read from there."""
-    table.write.parquet(folder.path)
+    table.write.parquet(folder.path, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(folder.path)
 
 

@@ -7,9 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwright import schema
 from tillwright.operators import changes
 from tillwright.operators.catalogue import Catalogue
+from tillwright.operators.cleaning import clean_winners
 from tillwright.operators.combine import feed_as_raw_rows
 from tillwright.plans.incremental import KPI_WINNER_COLUMNS, merge_winners
 from tillwright.storage.publication import Draft, Release
+from tillwright.storage.scratch import materialize
 from tillwright.streaming.sink import publishing_writer
 
 TOTALS = "monthly_category_totals"
@@ -26,7 +28,8 @@ def monthly_category_kpi(
     """
 
     def update(records: DataFrame, draft: Draft) -> None:
-        winners = merge_winners(draft, feed_as_raw_rows(records), catalogue, KPI_WINNER_COLUMNS)
+        cleaned = clean_winners(feed_as_raw_rows(records), catalogue).select(*KPI_WINNER_COLUMNS)
+        winners = merge_winners(draft, materialize(cleaned, "challengers"))
         totals = draft.read(TOTALS) if TOTALS in draft else None
         draft.write(TOTALS, changes.update_totals(totals, winners, _KEYS))
 
