@@ -40,11 +40,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types)), (
-            actual.dtypes,
-            expected.columns,
-            types,
-        )
+        columns = list(zip(expected.columns, types))
+        assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
         assert_same_rows(actual, expected.fetchall())
 
 

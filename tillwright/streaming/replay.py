@@ -39,7 +39,7 @@ def replay(
         deliveries = deliveries or max(MIN_DELIVERIES, ceil(tasks / task_count(spark)))
         number = F.width_bucket(seconds, F.lit(first), F.lit(last + 1), deliveries)
         numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), 9, "0"))
-        numbered.hint("rebalance", "delivery").write.parquet(waiting.path, partitionBy="delivery")
+        numbered.write.parquet(waiting.path, partitionBy="delivery")
     else:
         # One empty delivery lets the job create its tables.
         rows.write.parquet((waiting / "delivery=1").path)
