@@ -46,6 +46,16 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 500_000) -> Da
     return components
 
 
+def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside one task: for the nodes 0, 1, ..., the lowest one that the edges connect each to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     oriented = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -96,12 +106,6 @@ def _local_leaders(edges: pa.Table) -> pa.Table:
     ranks = np.empty(len(encoded.dictionary), np.int64)
     ranks[codes] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
-    a, b = np.split(np.argsort(by_rank)[codes], 2)
-
-    root = np.arange(len(ranks))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = lowest_connected(len(ranks), *np.split(np.argsort(by_rank)[codes], 2))
     nodes = encoded.dictionary.take(by_rank)
     return pa.table({"node": nodes, "leader": nodes.take(root)})
