@@ -20,7 +20,7 @@ from tillwright.llm.best_fit import plan_best_fit
 from tillwright.llm.packing import assemble_sequences, cut_into_pieces, pack_best_fit
 from tillwright.llm.tokens import DEFAULT_TOKENIZER, TokenEncoder, load_encoder, token_count
 
-FRAGMENTS = [*"aZ9 .,'\n\t\r\x1c\x85\xa0é—\u2003\u3000日", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9 .,'\n\t\r\x1c\x85\xa0é×÷ß—\u2003\u3000日", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_TOKENIZER):

@@ -1,7 +1,9 @@
 """Token ids from a ``tokenizers`` file, as little-endian unsigned 32-bit integers."""
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,9 +23,15 @@ from tillwright.llm.rows import utf8
 ID_BYTES = 4
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _BYTES_AT_ONCE = 4 * 2**20
-_BYTES_PER_CALL = 2**16
 _MAX_CACHED_WORDS = 600_000
 _MAX_CACHED_WORD_BYTES = 32
+# Letters of ASCII and Latin-1 in UTF-8, perhaps after a space.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# How a byte-level vocabulary spells bytes: visible ones as in Latin-1, the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(0x100)
+)
 
 
 class TokenEncoder:
@@ -62,24 +70,19 @@ class TokenEncoder:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._cache.get, words))
         missing = [place for place, known in enumerate(ids) if known is None]
-        encodings = (
-            encoding
-            for some in _slices(distinct.take(pa.array(missing, pa.int64())), _BYTES_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                [word.decode(errors="replace") for word in some.to_numpy(zero_copy_only=False)],
-                add_special_tokens=False,
-            )
-        )
-        for place, encoding in zip(missing, encodings):
-            ids[place] = np.array(encoding.ids, "<u4").tobytes()
-            if len(self._cache) < _MAX_CACHED_WORDS and len(words[place]) <= _MAX_CACHED_WORD_BYTES:
-                self._cache[words[place]] = ids[place]
+        for place in missing:
+            word = words[place]
+            ids[place] = np.array(self._tokenize(word), "<u4").tobytes()
+            if len(self._cache) < _MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
+                self._cache[word] = ids[place]
         return pa.array(ids, pa.large_binary())
 
-    def __setstate__(self, state: dict) -> None:
-        # Spark gives each task one core, so the library must not start threads of its own there.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.__dict__.update(state)
+    def _tokenize(self, text: bytes) -> list[int]:
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            # There is nothing to split here, and splitting is two thirds of the tokenizer's work.
+            spelled, _ = codecs.charmap_decode(text, "strict", _BYTE_ALPHABET)
+            return [token.id for token in self._tokenizer.model.tokenize(spelled)]
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
 
 def load_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -134,10 +137,13 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 
 def _mark_word_starts(codes: np.ndarray, is_start: np.ndarray) -> None:
-    """Mark the space or line end before a word, and a full stop or comma after an ASCII letter."""
+    """Cut before a word's space, around its line end, and between it and a full stop or comma."""
     this, following = codes[:-1], codes[1:]
     # These bytes begin all white space characters beyond ASCII.
     may_be_space = (following <= 32) | (following == 0xC2) | (following - np.uint8(0xE1) < 3)
     is_start[:-1] = ((this == ord(" ")) | (this == ord("\n"))) & ~may_be_space
+    is_start[1:] |= (this == ord("\n")) & ~may_be_space
     is_letter = (this | np.uint8(32)) - np.uint8(ord("a")) < 26
+    # After this byte comes a Latin-1 letter, or the sign for times or for divided by.
+    is_letter[1:] |= (this[:-1] == 0xC3) & (this[1:] | np.uint8(32) != 0xB7)
     is_start[1:] |= is_letter & ((following == ord(".")) | (following == ord(",")))
