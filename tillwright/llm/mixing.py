@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from tillwright.llm.batches import matrix, per_document
 from tillwright.llm.learning import SoftmaxClassifier
-from tillwright.llm.rows import ticket, utf8
+from tillwright.llm.rows import ticket, utf8, workspace
 from tillwright.llm.tokens import token_count
 from tillwright.scaling.ranking import top_per_group
-from tillwright.storage.scratch import materialize
 
 _FEATURE_BITS = 11
 
@@ -113,7 +112,8 @@ def fit_mixture(
     """
     if min(weights.values(), default=0) < 0 or sum(weights.values()) <= 0:
         raise ValueError("weights must be nonnegative and not all zero")
-    stored = materialize(described, "described")
+    with workspace(described.sparkSession, "described") as keep:
+        stored = keep(described)
     posteriors = [F.zeroifnull(F.try_element_at("posteriors", F.lit(name))) for name in weights]
 
     def expected(rate: Column) -> np.ndarray:

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from tillwright.errors import InputError
 from tillwright.llm.best_fit import Run, plan_best_fit
-from tillwright.llm.rows import utf8
+from tillwright.llm.rows import utf8, workspace
 from tillwright.llm.tokens import ID_BYTES, cut_bytes
 from tillwright.session import task_count
-from tillwright.storage.scratch import materialize
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
@@ -61,7 +60,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     order = F.xxhash64(F.monotonically_increasing_id()).alias("order")
-    items = materialize(pieces.select("length", order, F.struct("*").alias("piece")), "pieces")
+    with workspace(spark, "pieces") as keep:
+        items = keep(pieces.select("length", order, F.struct("*").alias("piece")))
     counts = _histogram(items, capacity)
     runs = [run._asdict() for run in plan_best_fit(counts, capacity)]
     plan = pa.Table.from_pylist(runs, pa.schema(dict.fromkeys(Run._fields, pa.int64())))

@@ -12,8 +12,12 @@ from tillwright.scaling.ranking import first_per_group
 from tillwright.session import settings
 from tillwright.storage.scratch import scratch_folder, scratch_scope, write_and_read
 
-# Once a table is written nothing can need its shuffle files again, so they may go at once.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WORKSPACE_SETTINGS = {
+    # Once a table is written nothing can need its shuffle files again, so they may go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A worker holds several copies of a batch, and large batches of documents are no faster.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -78,5 +82,5 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame
     It yields a function that stores the one table that outlives the block, and returns it.
     """
     folder = scratch_folder(spark, purpose)
-    with scratch_scope(), settings(spark, _FREE_SHUFFLE_FILES):
+    with scratch_scope(), settings(spark, _WORKSPACE_SETTINGS):
         yield lambda result: write_and_read(result, folder)

@@ -22,8 +22,8 @@ from tillwright.llm.rows import utf8
 
 ID_BYTES = 4
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_BYTES_AT_ONCE = 4 * 2**20
-_MAX_CACHED_WORDS = 600_000
+_BYTES_AT_ONCE = 2**20
+_MAX_CACHED_WORDS = 500_000
 _MAX_CACHED_WORD_BYTES = 32
 # Letters of ASCII and Latin-1 in UTF-8, perhaps after a space.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
@@ -50,7 +50,7 @@ class TokenEncoder:
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
-        """The ids of each UTF-8 text as one binary value, for a few megabytes of text at a time."""
+        """The ids of each UTF-8 text as one binary value, about a megabyte of text at a time."""
         for some in _slices(texts, _BYTES_AT_ONCE):
             content = b"".join(some.to_pylist())
             text_starts = np.append(0, np.cumsum(pc.binary_length(some)))
