@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tillwright.errors import InputError, TillwrightError
+from tillwright.storage.files import Location
 from tillwright.storage.publication import Publication
 from tillwright.storage.scratch import materialize, scratch_folder, scratch_scope
 from tillwright.storage.upserts import UpsertTable
@@ -74,8 +75,8 @@ def test_routed_rows_reach_their_tables_and_none_can_go_astray(spark, output_dir
 
 
 def test_upserts_keep_the_newest_row_per_key_across_compactions(spark, output_dir):
-    publication, table = Publication(spark, output_dir), UpsertTable("rows", "key", max_parts=3)
-    expected = {}
+    publication = Publication(spark, output_dir, fixed_paths=False)
+    table, expected = UpsertTable("rows", "key", max_parts=3), {}
     for version, keys in enumerate([[1, 2, None], [2, 3], [None, 2], [4], [1], []]):
         changes = dict.fromkeys(keys, version)
         expected |= changes
@@ -86,6 +87,54 @@ def test_upserts_keep_the_newest_row_per_key_across_compactions(spark, output_di
         assert_same_rows(table.read(release), expected.items())
 
 
+def test_a_small_batch_opens_and_rewrites_only_its_own_key_ranges(spark, output_dir):
+    publication = Publication(spark, output_dir, fixed_paths=False)
+    table = UpsertTable("rows", "id", max_parts=2, max_range_bytes=40_000)
+
+    def upsert(rows, version):
+        draft = publication.draft()
+        table.upsert(draft, rows.withColumn("version", F.lit(version)))
+        return draft.commit()
+
+    before = set(upsert(spark.range(50_000), 0).folders("rows").values())
+    batch = spark.sql("SELECT bigint(id) FROM VALUES (NULL), (30000), (60000) AS batch (id)")
+    for version in (1, 2):
+        release = upsert(batch, version)
+    after = set(release.folders("rows").values())
+    assert len(before) == len(after) > 8 and len(before - after) == 3
+    found = table.read_keys(release, batch)
+    assert len({Path(file).parent for file in found.inputFiles()}) == 3
+    assert_same_rows(found, [(None, 2), (30_000, 2), (60_000, 2)])
+    assert_same_rows(table.read(release).groupBy("version").count(), [(0, 49_999), (2, 3)])
+
+
+def test_the_parts_of_an_appended_table_stay_few(spark, output_dir):
+    draft = Publication(spark, output_dir, fixed_paths=False).draft()
+    for number in range(1, 13):
+        draft.append("rows", spark.range(number, number + 1, numPartitions=1))
+        draft.merge_small_parts(fan_in=2)
+        assert len(draft.folders("rows")) == number.bit_count()
+    assert_same_rows(draft.commit().read("rows"), spark.range(1, 13))
+
+
+def test_a_stop_between_the_commit_and_the_moves_loses_nothing(spark, output_dir, monkeypatch):
+    publication, move = Publication(spark, output_dir), Location.move_to
+
+    def stop_after_moving(source, target):
+        move(source, target)
+        raise RuntimeError("a stop made up for the test")
+
+    first = publication.publish({"a": spark.range(1), "b": spark.range(1)})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Location, "move_to", stop_after_moving)
+        publication.publish({"a": spark.range(2), "b": spark.range(2)})
+    second = publication.current()
+    assert [it.read(name).count() for it in (first, second) for name in "ab"] == [1, 1, 2, 2]
+    publication.publish({"a": spark.range(3)})
+    assert spark.read.parquet(f"{output_dir}/a").count() == 3 and not Path(output_dir, "b").exists()
+    assert [it.read(name).count() for it in (first, second) for name in "ab"] == [1, 1, 2, 2]
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     def file_of(table):
         return Path(table.inputFiles()[0].removeprefix("file://"))

@@ -56,7 +56,7 @@ def repair_orphans(inputs: InputFolder, output_dir: str) -> Release:
 
 def hold_orphans(feed: DataFrame, catalogue: Catalogue, output_dir: str) -> Release:
     """Add each new feed record to ``enriched``, or to ``held`` if the catalogue fails it."""
-    draft = Publication(feed.sparkSession, output_dir).draft()
+    draft = Publication(feed.sparkSession, output_dir, fixed_paths=False).draft()
     records = distinct_records(feed)
     if HELD in draft:
         seen = union_by_name([draft.read(ENRICHED), draft.read(HELD)])
@@ -70,7 +70,7 @@ def release_orphans(catalogue: Catalogue, output_dir: str) -> Release:
 
     Both tables change in one commit, so a record is always in exactly one of them.
     """
-    draft = Publication(catalogue.products.sparkSession, output_dir).draft()
+    draft = Publication(catalogue.products.sparkSession, output_dir, fixed_paths=False).draft()
     held = draft.read(HELD)
     draft.drop(HELD)
     _route(draft, catalogue.attach(held), was_held=True)

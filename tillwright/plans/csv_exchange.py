@@ -29,7 +29,6 @@ def export_clean_csv(inputs: InputFolder, output_dir: str) -> DataFrame:
     """Publish the clean transactions as the CSV folder ``clean_csv``; return them as read back."""
     clean = clean_transactions(*raw_and_catalogue(inputs))
     draft = Publication(inputs.spark, output_dir).blank_draft()
-    folder = draft.folder_for_files("clean_csv")
-    write_csv(clean, folder.path)
-    draft.commit()
-    return read_csv(inputs.spark, folder.path, clean.schema)
+    write_csv(clean, draft.folder_for_files("clean_csv").path)
+    (folder,) = draft.commit().folders("clean_csv").values()
+    return read_csv(inputs.spark, folder, clean.schema)

@@ -5,12 +5,13 @@ but still blocks later rows. Each batch is one commit, so a stopped job resumes
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import schema
+from tillwright.errors import InputError
 from tillwright.operators import changes, cleaning
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.combine import ARRIVAL_COLUMNS, BATCH, feed_as_raw_rows
@@ -28,7 +29,7 @@ KPI_WINNER_COLUMNS = (*changes.DISPLACED_COLUMNS, "payment_status", *ARRIVAL_COL
 def merge_winners(draft: Draft, challengers: DataFrame) -> DataFrame:
     """Store the cleaned challengers that win, and return them with what they displaced.
 
-    The stored table is only scanned, in a few narrow columns; what is written is at most the batch.
+    Only the key ranges that the batch touches are read, in a few narrow columns.
     """
     if WINNERS.name not in draft:
         return WINNERS.upsert(draft, changes.first_winners(challengers))
@@ -42,7 +43,7 @@ class FeedFollower(ABC):
     stored_columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, path: str, catalogue: Catalogue):
-        self.publication = Publication(spark, path)
+        self.publication = Publication(spark, path, fixed_paths=False)
         self._catalogue = catalogue
 
     def exists(self) -> bool:
@@ -53,21 +54,29 @@ class FeedFollower(ABC):
         """Start afresh from the stacked extracts."""
         draft = self.publication.blank_draft()
         self._merge(draft, self._winners_per_batch(raw), batch_no=None)
-        draft.commit(batches=[])
+        draft.commit(batches={})
 
     @scratch_scope()
     def catch_up(self, feed: DataFrame) -> None:
-        """Merge the batches not merged yet, in ascending order. Each must be complete.
+        """Merge every batch that is new, or has gained records since, in ascending order.
 
         They are cleaned together first, so that the feed and the catalogue are read only once.
         """
-        is_merged = F.col("batch_no").isin(self.publication.current().notes["batches"])
-        cleaned = self._winners_per_batch(feed_as_raw_rows(feed.where(~is_merged)))
-        pending = materialize(cleaned, "batches", partition_by=BATCH)
-        for (batch_no,) in sorted(pending.select(BATCH).distinct().collect()):
+        checksum = F.sum(F.xxhash64("record_id").cast("decimal(28,0)")).cast("string")
+        delivered = dict(feed.groupBy("batch_no").agg(checksum).collect())
+
+        def unmerged(release: Release) -> list[int]:
+            merged = release.notes["batches"]
+            return sorted(n for n, found in delivered.items() if merged.get(str(n)) != found)
+
+        self._prepare(unmerged(self.publication.current()), delivered.keys())
+        numbers = unmerged(self.publication.current())
+        rows = feed_as_raw_rows(feed.where(F.col("batch_no").isin(numbers)))
+        pending = materialize(self._winners_per_batch(rows), "batches", partition_by=BATCH)
+        for batch_no in numbers:
             draft = self.publication.draft()
             self._merge(draft, pending.where(F.col(BATCH) == batch_no), batch_no)
-            draft.commit(batches=[*draft.notes["batches"], batch_no])
+            draft.commit(batches=draft.notes["batches"] | {str(batch_no): delivered[batch_no]})
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -77,6 +86,9 @@ class FeedFollower(ABC):
     def _merge(self, draft: Draft, challengers: DataFrame, batch_no: int | None) -> None:
         """Change the draft's tables for the extracts, or for one batch."""
 
+    def _prepare(self, pending: Sequence[int], delivered: Collection[int]) -> None:
+        """Get ready for these batches. Winners alone need nothing: no order changes them."""
+
     def _winners_per_batch(self, raw: DataFrame) -> DataFrame:
         return cleaning.clean_winners(raw, self._catalogue, [BATCH]).select(*self.stored_columns)
 
@@ -94,7 +106,11 @@ class CleanTable(FeedFollower):
 
 
 class CityKpiTable(FeedFollower):
-    """The city KPI as of each feed batch. A batch adds its new winners and takes back the old."""
+    """The city KPI as of each feed batch. A batch adds its new winners and takes back the old.
+
+    Records for any batch but the latest change the history. It is then restated from the stored
+    state of the extracts, which needs all merged batches to be in the feed still.
+    """
 
     TOTALS = "city_totals"
     stored_columns = KPI_WINNER_COLUMNS
@@ -107,7 +123,21 @@ class CityKpiTable(FeedFollower):
     def _merge(self, draft: Draft, challengers: DataFrame, batch_no: int | None) -> None:
         winners = merge_winners(draft, challengers)
         totals = changes.update_totals(self._latest_totals(draft), winners, ["city"])
-        draft.append(self.TOTALS, totals.select(F.lit(batch_no).cast("int").alias("batch_no"), "*"))
+        numbered = totals.select(F.lit(batch_no).cast("int").alias("batch_no"), "*")
+        draft.append(self.TOTALS, numbered, f"after {batch_no}")
+        if batch_no is None:
+            for name in (WINNERS.name, self.TOTALS):
+                draft.copy(name, f"{name}_of_extracts")
+
+    def _prepare(self, pending: Sequence[int], delivered: Collection[int]) -> None:
+        draft = self.publication.draft()
+        merged = set(map(int, draft.notes["batches"]))
+        if pending and merged and pending[0] < max(merged):
+            if gone := sorted(merged - set(delivered)):
+                raise InputError(f"restating batch {pending[0]} needs the batches {gone} again")
+            for name in (WINNERS.name, self.TOTALS):
+                draft.copy(f"{name}_of_extracts", name)
+            draft.commit(batches={})
 
     def _latest_totals(self, release: Release) -> DataFrame | None:
         if self.TOTALS not in release:

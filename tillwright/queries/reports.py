@@ -113,13 +113,13 @@ def failed_gate_keeps_report(spark: SparkSession, data_dir: str) -> DataFrame:
         except GateError as refusal:
             failures = refusal.failures
         report = Publication(spark, output_dir).current()
-        published = report.read(CLEAN_DATA) if CLEAN_DATA in report else spark.range(0)
+        published = report.read(CLEAN_DATA).count() if CLEAN_DATA in report else 0
         runs.append(
-            published.select(
+            spark.range(1, numPartitions=1).select(
                 F.lit(run_no).alias("run_no"),
                 F.lit(not failures).alias("passed"),
                 F.lit(",".join(failures)).alias("failed_checks"),
-                F.count("*").alias("published_rows"),
+                F.lit(published).cast("bigint").alias("published_rows"),
             )
         )
     return union_by_name(runs)

@@ -33,6 +33,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in this file or under this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         system, path = self._resolve()
@@ -61,9 +66,11 @@ class Location:
         system.mkdirs(path)
 
     def move_to(self, target: "Location") -> None:
-        """Rename this file or folder."""
+        """Rename this file or folder. The target must not exist."""
         system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
+        destination = target._resolve()[1]
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def new_folder(self, prefix: str) -> "OwnFolder":

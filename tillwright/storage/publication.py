@@ -5,18 +5,20 @@ So a job writes a *draft* into new folders, and then commits it by creating one
 names the folders of every table::
 
     <root>/releases/00000002.json
-    <root>/clean_data/00000002-<unique>/part-*.parquet
+    <root>/_versions/clean_data/00000002-<unique>/part-*.parquet
 
-Readers follow the latest release. A run that fails or is stopped changes nothing that they see, and
-published files are never modified. One job at a time may write to a publication; if two try, the
-later commit fails.
+A run that fails or is stopped before that changes nothing that readers see. After the commit, each
+table's folder moves to the fixed path ``<root>/clean_data``, where a dashboard finds exactly one
+copy, and the folder that was there returns to ``_versions``. Published files are never modified or
+deleted. One job at a time may write to a publication; if two try, the later commit fails.
 """
 
 import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from copy import deepcopy
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from tillwright.storage.files import Location, OwnFolder
 from tillwright.storage.scratch import write_and_read
 
 _RELEASES = "releases"
+_VERSIONS = "_versions"
 _PART = "table_part"
 _RELEASE_FILE = re.compile(r"\d{8}\.json")
 
@@ -52,8 +55,17 @@ class Release:
         """The folder of each part of a table by its label, oldest first."""
         if name not in self:
             raise InputError(f"no table {name} is published in {self.root.path}")
-        parts = self.tables[name]["parts"]
-        return {label: (self.root / folder).path for label, folder in parts.items()}
+        parts, places = self.tables[name]["parts"], self.tables[name].get("places", {})
+
+        def whereabouts(folder: str) -> str:
+            has_moved = folder in places and not (self.root / folder).exists()
+            return (self.root / (places[folder] if has_moved else folder)).path
+
+        return {label: whereabouts(folder) for label, folder in parts.items()}
+
+    def layout(self, name: str) -> dict[str, Any]:
+        """What the writer of a table remembers about its parts. A draft may change it."""
+        return self.tables[name].setdefault("layout", {}) if name in self else {}
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or only those of its parts that have one of the given labels."""
@@ -67,8 +79,9 @@ class Release:
 class Draft(Release):
     """The next release while it is being written. Tables that it leaves alone carry over."""
 
-    def __init__(self, root: Location, number: int, tables: dict[str, dict], notes: dict[str, Any]):
+    def __init__(self, root: Location, number: int, tables: dict, notes: dict, fixed_paths: bool):
         super().__init__(root, number, tables, notes)
+        self._fixed_paths = fixed_paths
         self._own_folders: list[OwnFolder] = []
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
@@ -80,14 +93,35 @@ class Draft(Release):
         """Leave a table out of this release. Its files stay for the readers of earlier ones."""
         self.tables.pop(name, None)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add a part to a table, and return the new rows as stored."""
+    def copy(self, source: str, name: str) -> None:
+        """Make a table that shares the files that another one has now."""
+        self.tables[name] = deepcopy(self.tables[source])
+
+    def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add a part to a table, or replace that with the label; return the new rows as stored."""
         folder = self._new_folder(name)
         stored = write_and_read(rows, folder)
         parts = self._parts(name, rows.schema)
-        parts[str(len(parts))] = self._relative(folder)
+        parts[label or str(len(parts))] = self._relative(folder)
         return stored
 
+    def merge_small_parts(self, fan_in: int = 16) -> None:
+        """Where a table ends in ``fan_in`` unlabelled parts merged equally often, merge those.
+
+        So the parts of a table, and the rewrites of a row, grow with the logarithm of the appends.
+        """
+        for name, table in self.tables.items():
+            merges = self.layout(name).setdefault("merges", {})
+            while len(tail := list(filter(str.isdigit, table["parts"]))[-fan_in:]) == fan_in:
+                if len({merges.get(label, 0) for label in tail}) > 1:
+                    break
+                rows, times = self.read(name, tail), merges.get(tail[0], 0)
+                for label in tail:
+                    del table["parts"][label]
+                    merges.pop(label, None)
+                self.append(name, rows, tail[0])
+                merges[tail[0]] = times + 1
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
         map_concurrently(self.root.spark, lambda name: self.write(name, tables[name]), tables)
@@ -114,8 +148,8 @@ class Draft(Release):
 
     def write_parts(
         self, name: str, rows: DataFrame, part: Column, replacing: Iterable[str] = ()
-    ) -> None:
-        """Store one part per label that ``part`` gives, leaving the other parts untouched.
+    ) -> list[str]:
+        """Store one part per label that ``part`` gives, and return those labels. Others stay.
 
         Parts named in ``replacing`` leave the table even if no row carries their label any more.
         """
@@ -125,6 +159,7 @@ class Draft(Release):
         for label in replacing:
             parts.pop(label, None)
         parts.update(written)
+        return list(written)
 
     def folder_for_files(self, name: str) -> Location:
         """A new folder for files in another format, published under ``name`` like a table."""
@@ -139,9 +174,18 @@ class Draft(Release):
 
     def commit(self, **notes: Any) -> Release:
         """Make the draft the current release, together with the given notes."""
+        if _release_file(self.root, self.number).exists():
+            raise FileExistsError(f"another job has committed release {self.number}")
         self.notes.update(notes)
+        if self._fixed_paths:
+            # The run before may have been stopped between its commit and its last move.
+            _move_into_place(self.root, self.number - 1)
+            for name, table in self.tables.items():
+                table["places"] = _fixed_places(name, table["parts"])
         _release_file(self.root, self.number).create_text(self._as_json())
         self._own_folders.clear()
+        if self._fixed_paths:
+            _move_into_place(self.root, self.number)
         return Release(self.root, self.number, self.tables, self.notes)
 
     def discard(self) -> None:
@@ -150,7 +194,7 @@ class Draft(Release):
             self._own_folders.pop().remove()
 
     def _new_folder(self, name: str) -> OwnFolder:
-        folder = (self.root / name).new_folder(f"{self.number:08d}")
+        folder = (self.root / _VERSIONS / name).new_folder(f"{self.number:08d}")
         self._own_folders.append(folder)
         return folder
 
@@ -180,9 +224,13 @@ class Draft(Release):
 
 
 class Publication:
-    """The releases under one output folder."""
+    """The releases under one output folder.
+
+    Without ``fixed_paths`` nothing ever moves, which suits tables that are read while they change.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fixed_paths: bool = True):
+        self._fixed_paths = fixed_paths
         self.root = Location(spark, path)
         self._latest = 0
 
@@ -194,18 +242,16 @@ class Publication:
             self._latest = max((int(name.removesuffix(".json")) for name in names), default=0)
         while _release_file(self.root, self._latest + 1).exists():
             self._latest += 1
-        if not self._latest:
-            return Release(self.root, 0, {}, {})
-        return Release(self.root, **json.loads(_release_file(self.root, self._latest).read_text()))
+        return _release(self.root, self._latest)
 
     def draft(self) -> Draft:
         """Start a release that builds on the current one."""
         base = self.current()
-        return Draft(self.root, base.number + 1, base.tables, base.notes)
+        return Draft(self.root, base.number + 1, base.tables, base.notes, self._fixed_paths)
 
     def blank_draft(self) -> Draft:
         """Start a release that replaces everything published so far."""
-        return Draft(self.root, self.current().number + 1, {}, {})
+        return Draft(self.root, self.current().number + 1, {}, {}, self._fixed_paths)
 
     def resume(self, key: str) -> Draft:
         """The draft that a stopped run saved under ``key``, or else a blank one."""
@@ -217,7 +263,8 @@ class Publication:
         ]
         if not saved:
             return blank
-        return Draft(self.root, **json.loads((self.root / _RELEASES / saved[-1]).read_text()))
+        contents = json.loads((self.root / _RELEASES / saved[-1]).read_text())
+        return Draft(self.root, **contents, fixed_paths=self._fixed_paths)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Release:
         """Replace everything published so far with the given tables."""
@@ -230,22 +277,53 @@ class Publication:
 
         The library leaves them alone, because a reader may still be using an earlier release.
         """
-        current = self.current()
+        current, versions = self.current(), self.root / _VERSIONS
         used = {
-            tuple(folder.split("/")[:2])
+            tuple(folder.split("/")[1:3])
             for table in current.tables.values()
             for folder in table["parts"].values()
         }
         return [
-            (self.root / table / folder).path
-            for table in self.root.names()
-            for folder in (self.root / table).names()
+            (versions / table / folder).path
+            for table in versions.names()
+            for folder in (versions / table).names()
             if re.fullmatch(r"\d{8}-[0-9a-f]{32}", folder)
             and int(folder[:8]) <= current.number
             and (table, folder) not in used
         ]
 
 
+def _release(root: Location, number: int) -> Release:
+    if number < 1:
+        return Release(root, 0, {}, {})
+    return Release(root, **json.loads(_release_file(root, number).read_text()))
+
+
+def _fixed_places(name: str, parts: Mapping[str, str]) -> dict[str, str]:
+    """A table of one part lies directly under its name; labelled parts become its partitions."""
+    if list(parts) == ["0"]:
+        return {parts["0"]: name}
+    return {folder: f"{name}/{_PART}={quote(label, safe='')}" for label, folder in parts.items()}
+
+
+def _move_into_place(root: Location, number: int) -> None:
+    """Swap the previous release's folders for this one's. It may be repeated after a stop."""
+    done = root / _RELEASES / f"{number:08d}.moved"
+    if number < 1 or done.exists():
+        return
+    before, now = (
+        {move for table in tables.values() for move in table.get("places", {}).items()}
+        for tables in (_release(root, number - 1).tables, _release(root, number).tables)
+    )
+    for folder, place in sorted(before - now):
+        if not (root / folder).exists() and (root / place).exists():
+            (root / place).move_to(root / folder)
+    for folder, place in sorted(now - before):
+        if (root / folder).exists():
+            (root / folder).move_to(root / place)
+    done.create_text("")
+
+
 def _release_file(root: Location, number: int) -> Location:
     return root / _RELEASES / f"{number:08d}.json"
 

@@ -1,50 +1,123 @@
 """A published table whose rows are replaced by key.
 
-Changed keys are scattered over all files, so rewriting them would cost the whole table for every
-batch. A batch appends only its changed rows instead; readers take the newest row per key, and the
-parts are merged into one when they have grown many.
+The keys are cut into *ranges* of bounded size. A batch adds its changed rows to the ranges that
+they fall in, and readers take the newest row per key. Only those ranges are opened to look keys up,
+and a range is rewritten, on its own, when it has gathered too many parts or bytes.
 """
 
+import json
+from collections import defaultdict
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.scaling.lookup import with_key_in, without_key_in
 from tillwright.scaling.ranking import first_per_group
+from tillwright.storage.files import Location
 from tillwright.storage.publication import Draft, Release
 
 _VERSION = "_release"
+_SAMPLED_KEYS_PER_RANGE = 50
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The table ``name`` of a publication, with one row per ``key``. Null is a key too."""
+    """The table ``name`` of a publication, with one row per ``key``. Null is a key too.
+
+    A part's label is its range's number, a dash and the release that wrote it.
+    """
 
     name: str
     key: str
-    max_parts: int = 32
+    max_parts: int = 16
+    max_range_bytes: int = 4 * 2**30
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Insert or replace the rows, which must differ in their keys; return them as stored."""
-        stored = draft.append(self.name, rows.withColumn(_VERSION, F.lit(draft.number)))
-        if len(draft.folders(self.name)) > self.max_parts:
-            draft.write(self.name, self.read(draft).withColumn(_VERSION, F.lit(draft.number)))
+        labels = self._write(draft, rows)
+        stored, parts = draft.read(self.name, labels), self._parts_by_range(draft)
+        folders, crowded = draft.folders(self.name), {}
+        for number in map(_range_number, labels):
+            size = sum(Location(rows.sparkSession, folders[part]).size() for part in parts[number])
+            if size > self.max_range_bytes:
+                crowded[number] = ceil(2 * size / self.max_range_bytes)
+            elif len(parts[number]) > self.max_parts:
+                crowded[number] = 1
+        if crowded:
+            self._rewrite(draft, [parts[number] for number in crowded], sum(crowded.values()))
         return stored.drop(_VERSION)
 
     def read(self, release: Release) -> DataFrame:
-        """The newest row per key. Only the later parts are ranked, never the large first one."""
-        first, *later = release.folders(self.name)
-        table = release.read(self.name, [first])
-        if later:
+        """The newest row per key. Only a range's later parts are ranked, never its large first."""
+        return self._read(release, list(self._parts_by_range(release).values()))
+
+    def read_keys(self, release: Release, wanted: DataFrame) -> DataFrame:
+        """The newest row for each key that occurs in ``wanted``, from the ranges of those keys."""
+        parts = self._parts_by_range(release)
+        if len(parts) > 1:
+            touched = wanted.select(self._range_of(release, wanted)).distinct().collect()
+            parts = {number: parts[number] for (number,) in touched}
+        stored = release.read(self.name, [label for labels in parts.values() for label in labels])
+        return self._newest(with_key_in(stored, wanted, self.key)).drop(_VERSION)
+
+    def _read(self, release: Release, ranges: list[list[str]]) -> DataFrame:
+        table = release.read(self.name, [labels[0] for labels in ranges])
+        if later := [label for labels in ranges for label in labels[1:]]:
             changes = release.read(self.name, later)
             table = without_key_in(table, changes, self.key).unionByName(self._newest(changes))
         return table.drop(_VERSION)
 
-    def read_keys(self, release: Release, wanted: DataFrame) -> DataFrame:
-        """The newest row for each key that occurs in ``wanted``."""
-        versions = with_key_in(release.read(self.name), wanted, self.key)
-        return self._newest(versions).drop(_VERSION)
+    def _write(self, draft: Draft, rows: DataFrame, replacing: tuple[str, ...] = ()) -> list[str]:
+        versioned = rows.withColumn(_VERSION, F.lit(draft.number))
+        if not replacing and not draft.layout(self.name).get("starts"):
+            draft.append(self.name, versioned, f"0-{draft.number}")
+            return [f"0-{draft.number}"]
+        label = F.concat_ws("-", self._range_of(draft, rows), F.lit(draft.number))
+        return draft.write_parts(self.name, versioned, label, replacing)
+
+    def _rewrite(self, draft: Draft, ranges: list[list[str]], pieces: int) -> None:
+        """Merge the parts of some ranges, cutting them into about ``pieces`` ranges."""
+        rows = self._read(draft, ranges)
+        labels = tuple(label for own in ranges for label in own)
+        if pieces > len(ranges):
+            keys = draft.read(self.name, labels).select(self.key).dropna()
+            share = min(_SAMPLED_KEYS_PER_RANGE * pieces / max(keys.count(), 1), 1.0)
+            sample = sorted(key for (key,) in keys.sample(share, seed=0).collect())
+            starts = draft.layout(self.name).setdefault("starts", [])
+            step = ceil(len(sample) / pieces) or 1
+            starts += sorted(set(sample[step::step]) - set(starts))
+        self._write(draft, rows, labels)
+
+    def _range_of(self, release: Release, rows: DataFrame) -> Column:
+        """A key's range, by binary search. Range 0 is the lowest; range n begins at start n."""
+        starts = release.layout(self.name).get("starts", [])
+        if not starts:
+            return F.lit(0)
+        order = sorted(range(len(starts)), key=starts.__getitem__)
+        bounds = _array([starts[at] for at in order], dict(rows.dtypes)[self.key])
+
+        def advance(passed: Column, step: Column) -> Column:
+            is_passed = F.get(bounds, passed + step - 1) <= F.col(self.key)
+            return F.when(is_passed, passed + step).otherwise(passed)
+
+        steps = F.lit([2**power for power in reversed(range(len(starts).bit_length()))])
+        return _array([0, *(at + 1 for at in order)], "int")[F.aggregate(steps, F.lit(0), advance)]
+
+    def _parts_by_range(self, release: Release) -> dict[int, list[str]]:
+        parts = defaultdict(list)
+        for label in release.folders(self.name):
+            parts[_range_number(label)].append(label)
+        return parts
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, [self.key], [F.desc(_VERSION)])
+
+
+def _range_number(label: str) -> int:
+    return int(label.partition("-")[0])
+
+
+def _array(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
