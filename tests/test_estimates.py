@@ -249,3 +249,9 @@ def test_identical_customers_share_one_segment(spark, tmp_path):
         tmp_path, retail_data1=[sale(n, email=f"{n}@example.com") for n in range(9)]
     )
     assert {row.segment for row in predictions.customer_segments(spark, folder).collect()} == {0}
+
+
+def test_a_thousandfold_markup_is_learned(spark, tmp_path):
+    folder = write_tables(tmp_path, retail_data1=[sale(number, price=1e6) for number in range(60)])
+    predicted = predictions.learn_missing_prices(spark, folder).first().predicted_price
+    assert predicted == pytest.approx(1e6, rel=1e-3)

@@ -104,6 +104,28 @@ def test_free_form_dates_settle_doubts_and_refuse_junk(spark):
     assert evaluate(spark, parse_free_form_date("x", day_first=True), day_first) == day_first
 
 
+def test_free_form_dates_tell_zones_and_clocks_from_the_date(spark):
+    texts = [
+        "2024-03-05+05:30",
+        "2024-03-05-05:00",
+        "2024-03-05Z",
+        "5 March 2024 UTC",
+        "March 5, 2024 10:00 SGT",
+        "2024-03-05 10:00 Asia/Kolkata",
+        "2024-03-05T10:00+05:30[Asia/Kolkata]",
+        "5 March 2024 10.30am",
+        "5 March 2024 at 22.30",
+        "10:30-5 March 2024",
+        "20240305103000",
+    ]
+    expected = dict.fromkeys(texts, date(2024, 3, 5)) | {
+        "5 March 10.30am": None,
+        "10:30-05/03/2024": date(2024, 5, 3),
+        "10:30 Oct 5 2024": date(2024, 10, 5),
+    }
+    assert evaluate(spark, parse_free_form_date("x"), expected) == expected
+
+
 def test_masking_equals_pythons_strip_lower_and_sha256(spark):
     # Made-up contacts, padded with every kind of white space.
     contacts = [f"{space}Zoë.ÖZ@Example.com{space}" for space in text.WHITE_SPACE]

@@ -15,17 +15,32 @@ from tillwright.functions.text import normalized
 # Two-digit years below this are in the 2000s and the others in the 1900s, as in POSIX.
 CENTURY_PIVOT = 69
 
-_MERIDIEM = r"\s*[ap]\.?m\b\.?"
-_CLOCK = rf"\d\d?:\d\d?(?::\d\d?(?:[.,]\d+)?)?(?:{_MERIDIEM})?|\d\d?{_MERIDIEM}"
-_ZONE_NAME = r"z|utc?|gmt|[ecmp][sd]t|[cew]es?t|[bij]st|ae[sd]t"
-_ZONE = rf"(?:\s*(?:{_ZONE_NAME})\b)?(?:\s*[+-]\d\d?(?::?\d\d)?\b)?(?:\s*\([a-z ]+\))?"
-_TIME = rf"(?:(?<=\d)t(?:{_CLOCK}|\d{{4,6}})|(?<!\d)(?:{_CLOCK})){_ZONE}"
-_WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
-_NOISE = rf"(?U){_TIME}|\b(?:{_WEEKDAY}|the|of|on|at)\b|(?<=\d)(?:st|nd|rd|th)\b"
 _MONTH_NAME = (
     r"(?<![a-z])(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?"
     r"|aug(?:ust)?|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)(?![a-z])"
 )
+_MERIDIEM = r"\s*[ap]\.?m\b\.?"
+_CLOCK = (
+    rf"\d\d?:\d\d?(?::\d\d?(?:[.,]\d+)?)?(?:{_MERIDIEM})?|\d\d?(?:\.\d\d){{0,2}}{_MERIDIEM}"
+    r"|(?<=\bat\s|\S.\d{4},?\s|[-/]\d\d,?\s)\d\d?\.\d\d(?!\d|[./-]\d)"
+)
+_ZONE_NAME = (
+    r"z|utc?|gmt|[ecmp][sd]t|[cew]es?t|[bij]st|ae[sd]t|msk"
+    r"|(?:africa|america|antarctica|asia|atlantic|australia|etc|europe|indian|pacific)/[a-z_/-]+"
+)
+# After a clock, any short word that ends in t is taken for a zone, unless it is a month.
+_ZONE_SHAPE = rf"(?!{_MONTH_NAME})[a-z]{{1,4}}t"
+# A signed number is no offset if a date goes on behind it.
+_OFFSET = rf"\s*[+-]\d\d?(?::?\d\d)?\b(?![/.:-]\d|[\s/.-]*{_MONTH_NAME}\W*\d{{2,4}}\W*\z)"
+_ZONE = rf"(?:\s*(?:{_ZONE_NAME}|{_ZONE_SHAPE})\b)?(?:{_OFFSET})?(?:\s*[(\[][a-z _/]+[)\]])?"
+_TIME = rf"(?:(?<=\d)t(?:{_CLOCK}|\d{{4,6}})|(?<!\d)(?:{_CLOCK})){_ZONE}"
+_ZONE_AFTER_DATE = (
+    rf"(?<=\d)\s*(?:(?:{_ZONE_NAME})(?:{_OFFSET})?|\+\d\d?(?::?\d\d)?|-\d\d:\d\d)\s*\z"
+)
+_WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
+_FILLER = rf"\b(?:{_WEEKDAY}|the|of|on|at)\b|(?<=\d)(?:st|nd|rd|th)\b"
+_NOISE = rf"(?U){_TIME}|{_ZONE_AFTER_DATE}|{_FILLER}"
+_DIGITS_ONLY = r"^\s*(\d{4})(\d\d)(\d\d)(?:(?:[01]\d|2[0-3])(?:[0-5]\d){1,2})?\s*\z"
 _FIGURES = r"[0-9\s,./'’()-]*"
 _ONLY_A_DATE = rf"(?U)^{_FIGURES}+(?:{_MONTH_NAME}{_FIGURES}+)?\z"
 
@@ -47,7 +62,7 @@ def parse_free_form_date(text: ColumnOrName, day_first: bool = False) -> Column:
 
 def _fields(words: Column) -> Column:
     """The month named (0 if none) and the numbers in the text; null if it holds anything else."""
-    spaced = F.regexp_replace(words, r"^\s*(\d{4})(\d\d)(\d\d)\s*\z", "$1 $2 $3")
+    spaced = F.regexp_replace(words, _DIGITS_ONLY, "$1 $2 $3")
     month = month_number(F.substring(F.regexp_extract(words, _MONTH_NAME, 0), 1, 3))
     numbers = F.regexp_extract_all(spaced, F.lit(r"\d+"), 0)
     found = F.struct(month.alias("month"), numbers.alias("numbers"))

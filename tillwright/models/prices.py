@@ -21,9 +21,9 @@ FACTORS = ("year", "channel")
 # From the narrowest grouping to the widest.
 GROUPINGS = (("year", "channel"), ("year",), ("channel",), ())
 MIN_GROUP_SALES = 20
-# Log markups are counted in steps of 0.1% up to a factor of 150, so a median has a bounded input.
+# Log markups are counted in steps of 0.1%. All doubles together make under three million steps, so
+# a median has a bounded input.
 STEPS_PER_UNIT = 1000
-MAX_LOG_MARKUP = 5.0
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,8 @@ class PriceModel:
     @classmethod
     def fit(cls, sales: DataFrame) -> "PriceModel":
         """Learn from sales with the factors and a positive ``price`` and ``std_price``."""
-        log_markup = F.log(F.col("price") / F.col("std_price"))
-        bounded = F.greatest(F.least(log_markup, F.lit(MAX_LOG_MARKUP)), F.lit(-MAX_LOG_MARKUP))
-        histogram = sales.groupBy(*FACTORS, F.rint(bounded * STEPS_PER_UNIT).alias("steps")).count()
+        steps = F.rint((F.log("price") - F.log("std_price")) * STEPS_PER_UNIT)
+        histogram = sales.groupBy(*FACTORS, steps.alias("steps")).count()
         groups = (
             histogram.withColumn("_group", F.explode(F.array(*map(_group, GROUPINGS))))
             .groupBy("_group")
