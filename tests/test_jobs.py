@@ -17,8 +17,9 @@ from tillwright.plans import catalogue as catalogue_jobs
 from tillwright.plans import monthly, stages
 from tillwright.plans.incremental import CityKpiTable, CleanTable, merge_feed, merge_winners
 from tillwright.plans.inputs import checked_catalogue, raw_and_catalogue, raw_rows, source_names
-from tillwright.plans.report import enforce_report_gates
+from tillwright.plans.run_log import GateFigures
 from tillwright.sources.tables import InputFolder
+from tillwright.storage.publication import Publication
 
 
 def test_the_profile_publishes_five_reports_without_personal_values(make_inputs, output_dir):
@@ -42,6 +43,13 @@ def test_cleaning_reports_the_rows_around_each_step(make_inputs, output_dir):
     assert_same_rows(steps, [("dedup", 4, 3), ("quantities", 3, 1), *unchanged])
 
 
+def test_the_quantity_filter_reports_what_it_removed(spark, make_inputs, output_dir):
+    inputs = make_inputs(retail_data1=[sale(1, quantity=n) for n in (2, 1, -1, -5, 0, None)])
+    assert stages.filter_quantities(raw_rows(inputs), output_dir).count() == 2
+    report = Publication(spark, output_dir).current().read("quantity_report")
+    assert report.collect() == [(6, 2, 4, 2, 1, 1)]
+
+
 def test_deduplication_is_idempotent_and_ignores_the_layout(spark, odd_dir):
     raw = raw_rows(InputFolder(spark, odd_dir))
     winners = cleaning.keep_best_attempt(raw)
@@ -71,7 +79,7 @@ def test_merging_stores_each_source_and_reports_unmatched_products(make_inputs,
 def test_accepted_rows_pass_the_gates_and_both_tables_are_masked(spark, odd_dir, output_dir):
     inputs = InputFolder(spark, odd_dir)
     tables = stages.quarantine_rejects(inputs, output_dir)
-    enforce_report_gates(tables.read("accepted"), source_names(inputs, with_feed=True))
+    GateFigures.of(tables.read("accepted"), source_names(inputs, with_feed=True)).enforce()
     for name in ("accepted", "quarantine"):
         lengths = tables.read(name).select(F.length("email"), F.length("phone")).dropna().distinct()
         assert lengths.collect() == [(64, 64)]
@@ -134,6 +142,23 @@ def test_the_city_kpi_takes_back_displaced_sales_and_ignores_a_repeated_batch(
     assert_same_rows(table.read(), [(*key, 100.0, 1, 1) for key in cities])
 
 
+@pytest.mark.parametrize(
+    ("follower", "late_record"), [(CleanTable, 1), (CityKpiTable, 1), (CityKpiTable, 5)]
+)
+def test_a_batch_delivered_in_two_parts_equals_a_fresh_run(
+    spark, changing_inputs, tmp_path, follower, late_record
+):
+    raw, catalogue = raw_and_catalogue(changing_inputs)
+    feed = changing_inputs.table(schema.FEED)
+    in_parts, fresh = (follower(spark, str(tmp_path / name), catalogue) for name in "ab")
+    in_parts.load(raw)
+    in_parts.catch_up(feed.where(F.col("record_id") != late_record))
+    in_parts.catch_up(feed)
+    fresh.load(raw)
+    fresh.catch_up(feed)
+    assert_same_rows(in_parts.read(), fresh.read())
+
+
 def test_a_refresh_rewrites_only_the_touched_months(changing_inputs, output_dir):
     raw, catalogue = raw_and_catalogue(changing_inputs)
     later_rows = feed_as_raw_rows(changing_inputs.table(schema.FEED))
@@ -146,6 +171,8 @@ def test_a_refresh_rewrites_only_the_touched_months(changing_inputs, output_dir)
     assert sorted(after) == ["2024-04", "2024-05", monthly.NOT_SALES]
     assert {path: path.stat().st_mtime_ns for path in Path(after["2024-04"]).iterdir()} == files
     assert monthly.read_sales(refreshed, ["2024-05"]).count() == 2
+    stored = sorted(path.name for path in Path(output_dir, monthly.TABLE).iterdir())
+    assert stored == [f"table_part={label}" for label in sorted(after)]
 
     again = monthly.refresh_months(later_rows, catalogue, output_dir)
     assert (again.notes["rewritten"], again.folders(monthly.TABLE)) == ([], after)

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tillwright.queries import cleaning, kpis
-from tillwright.queries.common import load_table
+from tillwright import schema
+from tillwright.operators import gates
+from tillwright.queries import cleaning, kpis, reports
+from tillwright.queries.common import load_sales, load_table
 from tillwright.sources.csv_extracts import parse_lines
+from tillwright.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -51,3 +55,28 @@ def test_filters_do_not_repeat_costly_parsing(spark, sample_dir, plan_of):
     good_lines = parse_lines(load_table(spark, sample_dir, "csv_lines")).where("status = 'ok'")
     assert plan_of(good_lines).count("regexp_extract_all") == 1
     assert plan_of(kpis.monthly_category_growth(spark, sample_dir)).count("find_in_set") == 1
+
+
+def test_only_rows_without_a_price_are_shuffled_to_get_one(spark, sample_dir, as_if_large, plan_of):
+    for query in (cleaning.fill_missing_prices, kpis.total_revenue):
+        joined, _, beside = plan_of(query(spark, sample_dir)).partition("product_details.parquet")
+        assert re.search(r"Exchange hashpartitioning\(product_id.*Filter isnull", joined, re.DOTALL)
+        assert "Filter isnotnull" in beside and "Exchange" not in beside
+
+
+def test_all_gates_share_one_scan(spark, sample_dir, plan_of):
+    sales = materialize(load_sales(spark, sample_dir), "sales")
+    assert plan_of(gates.sales_report(sales, schema.EXTRACTS)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("job", [reports.clean_transactions, reports.merge_and_enrich])
+def test_a_job_deduplicates_once(spark, sample_dir, monkeypatch, plan_of, job):
+    written, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    job(spark, sample_dir)
+    assert "".join(map(plan_of, written)).count("hashpartitioning(transaction_id") == 1

@@ -13,6 +13,7 @@ from tillwright.errors import GateError, InputError
 from tillwright.operators import gates
 from tillwright.operators.kpis import kpi_tables
 from tillwright.plans.report import CLEAN_DATA, REPORT_TABLES, ReportRun, reconcile, run_report
+from tillwright.plans.run_log import RUN_LOG, read_run_log
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication
 
@@ -45,7 +46,9 @@ SECOND_EXTRACT = [
 
 
 def files_under(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    """All files but those of the run log, which a refused run adds to."""
+    paths = [path for path in Path(folder).rglob("*") if RUN_LOG not in path.parts]
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
 
 
 def test_worked_example(make_inputs, output_dir):
@@ -123,7 +126,7 @@ def test_a_failed_gate_names_its_checks_and_leaves_no_file(
     assert not files_under(output_dir)
 
 
-def test_a_failed_run_keeps_the_report_and_a_good_one_replaces_it(make_inputs, output_dir):
+def test_a_failed_run_keeps_the_report_and_a_good_one_replaces_it(spark, make_inputs, output_dir):
     run_report(make_inputs(retail_data1=[sale(1), sale(2, city="Oldtown")]), output_dir)
     published = files_under(output_dir)
     with pytest.raises(GateError):
@@ -133,6 +136,18 @@ def test_a_failed_run_keeps_the_report_and_a_good_one_replaces_it(make_inputs, o
     report = run_report(make_inputs(retail_data2=[sale(4)]), output_dir)
     assert report.read(CLEAN_DATA).select("transaction_id").collect() == [(4,)]
     assert report.read("kpi_revenue_by_city").collect() == [("Northtown", 100.0, 1, 1)]
+    for name in REPORT_TABLES:
+        assert spark.read.parquet(f"{output_dir}/{name}").collect() == report.read(name).collect()
+    runs = read_run_log(spark, output_dir).groupBy("run_no", "published").count()
+    assert_same_rows(runs, [(1, True, 17), (2, False, 17), (3, True, 17)])
+
+
+def test_a_refusal_names_and_logs_the_unmatched_products(spark, make_inputs, output_dir):
+    rows, products = [sale(1, product_id=7), sale(2, product_id=7)], [product(7, price=None)]
+    with pytest.raises(GateError, match=r"unmatched_rows=2.*\[7\]"):
+        run_report(make_inputs(retail_data1=rows, product_details=products), output_dir)
+    named = read_run_log(spark, output_dir).dropna(subset="product_id")
+    assert named.collect() == [(1, "enrichment", "unmatched_product_id", 7, 2, False, False)]
 
 
 def test_a_restart_reuses_finished_tables_and_never_shows_half_a_report(
@@ -146,7 +161,8 @@ def test_a_restart_reuses_finished_tables_and_never_shows_half_a_report(
     assert Publication(spark, output_dir).current().tables == first.tables
 
     report = run_report(inputs, output_dir)
-    assert all(len(list(Path(output_dir, name).iterdir())) == 2 for name in REPORT_TABLES)
+    earlier = [folder for name in sorted(first.tables) for folder in first.folders(name).values()]
+    assert Publication(spark, output_dir).unused_folders() == earlier
     assert report.read(CLEAN_DATA).count() == 6
     for name, table in kpi_tables(report.read(CLEAN_DATA)).items():
         assert_same_rows(report.read(name), table)

@@ -14,8 +14,8 @@ class InputError(TillwrightError):
 class GateError(TillwrightError):
     """A quality gate refused the data. ``failures`` maps each failed check to its row count."""
 
-    def __init__(self, gate: str, failures: Mapping[str, int]):
+    def __init__(self, gate: str, failures: Mapping[str, int], advice: str = ""):
         self.gate = gate
         self.failures = dict(sorted(failures.items()))
         details = ", ".join(f"{check}={rows}" for check, rows in self.failures.items())
-        super().__init__(f"the {gate} gate failed: {details}")
+        super().__init__(f"the {gate} gate failed: {details}{advice and '; '}{advice}")

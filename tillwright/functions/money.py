@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import ColumnOrName, as_column
 
+_DECIMAL_LIMIT = 1e23
+
 
 def round_half_even(value: ColumnOrName, places: int) -> Column:
     """Scale, round halves to even and scale back, all in doubles.
@@ -34,9 +36,20 @@ def exact_sum(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(exact(amount)), F.lit(0))
 
 
+def money_parts(amount: ColumnOrName) -> tuple[Column, Column]:
+    """The amount as a decimal, or as a double if no decimal holds it; the other part is null."""
+    fits = F.abs(amount) < _DECIMAL_LIMIT
+    return F.when(fits, exact(amount)), F.when(~fits, as_column(amount).cast("double"))
+
+
+def sum_of_parts(fitting: ColumnOrName, oversized: ColumnOrName) -> Column:
+    """Aggregate: the total of both :func:`money_parts` as a double; 0 if there are none."""
+    return F.zeroifnull(F.sum(fitting)).cast("double") + F.zeroifnull(F.sum(oversized))
+
+
 def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: :func:`exact_sum` as a double, for reports."""
-    return exact_sum(amount).cast("double")
+    """Aggregate: :func:`exact_sum` as a double, for reports. Absurdly large amounts count too."""
+    return sum_of_parts(*money_parts(amount))
 
 
 def currency_text(amount: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Accounts of what cleaning did: to the row counts, to the revenue and to each single row."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from tillwright.storage.scratch import materialize
 Measures = dict[tuple[str, str], tuple[Column, Column]]
 
 
-def step_audit(raw: DataFrame, catalogue: Catalogue, metrics: Collection[str] = ()) -> DataFrame:
-    """Each cleaning step's measures before and after it; only the named ``metrics``, if any.
+def step_audit(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Each cleaning step's measures before and after it.
 
     After deduplication every winner is measured once, with its typed values beside the repaired
     ones, instead of running the chain again for each step.
@@ -40,14 +41,24 @@ def step_audit(raw: DataFrame, catalogue: Catalogue, metrics: Collection[str] =
     }
     on_raw = {key: (measure, unknown) for key, measure in deduplication.items()}
     on_winners = {key: (unknown, measure) for key, measure in deduplication.items()}
-    halves = _measure(raw, on_raw, metrics).unionByName(
-        _measure(repaired, on_winners | _measures_after_deduplication(), metrics)
+    halves = _measure(raw, on_raw).unionByName(
+        _measure(repaired, on_winners | _measures_after_deduplication())
     )
     return halves.groupBy("step", "metric").agg(
         F.max("value_before").alias("value_before"), F.max("value_after").alias("value_after")
     )
 
 
+def step_rows(raw: DataFrame, sales: DataFrame, other_winners: DataFrame) -> DataFrame:
+    """The row counts of :func:`step_audit`, from the stored winners and without a new shuffle."""
+    tables = {"raw": raw, "sales": sales, "others": other_winners}
+    tags = tagged_union({name: table.select() for name, table in tables.items()})
+    rows, kept, removed = (F.count_if(F.col("source") == name) for name in tables)
+    steps = ["dedup", "dates", "prices", "quantities", "categories", "names", "masking"]
+    counts = [rows, *[kept + removed] * 3, *[kept] * 4]
+    return _measure(tags, {(step, "rows"): sides for step, sides in zip(steps, pairwise(counts))})
+
+
 def quantity_report(rows: DataFrame) -> DataFrame:
     """One row: how many rows the quantity filter removes, and why."""
     valid, quantity = cleaning.has_valid_quantity(), F.col("quantity")
@@ -169,11 +180,9 @@ def _measures_after_deduplication() -> Measures:
     }
 
 
-def _measure(rows: DataFrame, measures: Measures, metrics: Collection[str]) -> DataFrame:
+def _measure(rows: DataFrame, measures: Measures) -> DataFrame:
     lines = [
-        F.struct(F.lit(step), F.lit(metric), *sides)
-        for (step, metric), sides in measures.items()
-        if not metrics or metric in metrics
+        F.struct(F.lit(step), F.lit(metric), *sides) for (step, metric), sides in measures.items()
     ]
     table = rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     return table.toDF("step", "metric", "value_before", "value_after")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.labels import first_label
 from tillwright.operators import gates
-from tillwright.scaling.lookup import lookup
+from tillwright.scaling.lookup import fits_broadcast, lookup
 
 STANDARD_COLUMNS = ("std_category", "std_price")
 CATALOGUE_HELPER_COLUMNS = ("_std_name", "_listed")
@@ -47,6 +47,22 @@ class Catalogue:
         rows = rows.drop(*STANDARD_COLUMNS, *CATALOGUE_HELPER_COLUMNS)
         return lookup(rows, attributes, keys, keyed_like=keyed_like)
 
+    def prices(self) -> DataFrame:
+        """Only the keys and ``std_price``, which fit a broadcast long after the rest does not."""
+        return self.products.selectExpr(*self.within, "product_id", "price AS std_price")
+
+    def attach_to_unpriced(self, rows: DataFrame) -> DataFrame:
+        """Add ``std_price`` to the rows that lack a price; the others get null and never move.
+
+        Unless the prices fit a broadcast, ``rows`` is read twice, so it should be a plain scan.
+        """
+        keys, prices, lacks_price = [*self.within, "product_id"], self.prices(), F.isnull("price")
+        if fits_broadcast(prices):
+            joined = lookup(rows, prices, keys)
+            return joined.withColumn("std_price", F.when(lacks_price, F.col("std_price")))
+        unpriced = lookup(rows.where(lacks_price), prices, keys)
+        return unpriced.unionByName(rows.where(~lacks_price), allowMissingColumns=True)
+
 
 def orphan_rows(rows: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The rows that the catalogue cannot enrich, each with a ``reason``."""

@@ -18,7 +18,9 @@ from tillwright.functions.money import line_revenue
 from tillwright.functions.text import masked
 from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS, STANDARD_COLUMNS, Catalogue
 from tillwright.operators.combine import ARRIVAL_COLUMNS, HELPER_COLUMNS
+from tillwright.scaling.lookup import fits_broadcast
 from tillwright.scaling.ranking import first_per_group
+from tillwright.storage.scratch import materialize
 
 REPAIRED_COLUMNS = ("transaction_date", "price", "category", "product_name")
 REVENUE_COLUMNS = ("revenue", "transaction_month")
@@ -119,6 +121,21 @@ def build_sales(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
     return sales_among(clean_winners(raw, catalogue))
 
 
+def revenue_by(raw: DataFrame, catalogue: Catalogue, *columns: str) -> DataFrame:
+    """The sales with just their revenue, its factors and cleaned columns that need no catalogue.
+
+    Only sales without a price of their own take part in a join that shuffles.
+    """
+    cleaned = map_categories(parse_dates(raw_sales(raw)))
+    sales = cleaned.withColumn("transaction_month", month_label()).select(
+        "transaction_id", "product_id", "quantity", "price", "discount", *columns
+    )
+    if not fits_broadcast(catalogue.prices()):
+        sales = materialize(sales, "sales")
+    priced = fill_prices(catalogue.attach_to_unpriced(sales))
+    return priced.withColumn("revenue", line_revenue("quantity", "price", "discount"))
+
+
 def clean_transactions(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per sale after the seven cleaning steps, without the derived columns."""
     return build_sales(raw, catalogue).drop(*STANDARD_COLUMNS, *REVENUE_COLUMNS)

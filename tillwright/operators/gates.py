@@ -24,10 +24,17 @@ class Gate:
     name: str
     checks: tuple[str, ...]
 
+    def is_passed(self) -> Column:
+        """True for a row of counts that the gate accepts."""
+        return F.expr(" AND ".join(f"{check} = 0" for check in self.checks))
+
     def with_verdict(self, counts: DataFrame) -> DataFrame:
         """Add ``passed`` to the counts."""
-        all_zero = " AND ".join(f"{check} = 0" for check in self.checks)
-        return counts.withColumn("passed", F.expr(all_zero))
+        return counts.withColumn("passed", self.is_passed())
+
+    def failures(self, counts: Row) -> dict[str, int]:
+        """The checks that a row of counts fails."""
+        return {check: counts[check] for check in self.checks if counts[check]}
 
 
 CATALOGUE_KEY_GATE = Gate("catalogue key", ("null_key_rows", "duplicate_key_rows"))
@@ -54,8 +61,7 @@ def enforce(reports: Mapping[Gate, DataFrame]) -> None:
 
     spark = next(iter(reports.values())).sparkSession
     for gate, row in zip(reports, map_concurrently(spark, counts_of, reports)):
-        failures = {check: rows for check, rows in row.asDict().items() if rows}
-        if failures:
+        if failures := gate.failures(row):
             raise GateError(gate.name, failures)
 
 
@@ -74,16 +80,7 @@ def key_report(table: DataFrame, key: str = "product_id", within: Sequence[str]
 
 def cleaning_report(clean: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The six rules that clean transactions must meet. Dates and discounts are not checked."""
-    counts = clean.groupBy(*within).agg(
-        F.count("*").alias("final_rows"),
-        count_repeats("transaction_id").alias("duplicate_transaction_id_rows"),
-        F.count_if(is_failed()).alias("failed_payment_rows"),
-        count_nulls("price").alias("missing_price_rows"),
-        F.count_if(F.col("quantity") <= 0).alias("quantity_lte_zero_rows"),
-        count_nulls("category").alias("missing_category_rows"),
-        count_nulls("product_name").alias("missing_product_name_rows"),
-    )
-    return CLEANING_GATE.with_verdict(counts)
+    return CLEANING_GATE.with_verdict(clean.groupBy(*within).agg(*_named(_cleaning_counts())))
 
 
 def merge_report(expected: DataFrame, merged: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -116,19 +113,63 @@ def enrichment_report(
     ``list_products`` adds the distinct unmatched product ids as one array, for a person to read.
     Jobs leave it off and store :func:`unmatched_products`, which has no limit on their number.
     """
-    measures = [
-        F.count("*").alias("row_count"),
-        count_nulls("std_category").alias("std_category_null_rows"),
-        count_nulls("std_price").alias("std_price_null_rows"),
-        F.count_if(is_unmatched()).alias("unmatched_rows"),
-    ]
+    measures = _named(_enrichment_counts())
     if list_products:
         ids = F.collect_set(F.when(is_unmatched(), F.col("product_id")))
         measures.append(F.sort_array(ids).alias("unmatched_product_ids"))
     return ENRICHMENT_GATE.with_verdict(enriched.groupBy(*within).agg(*measures))
 
 
-def unmatched_products(enriched: DataFrame) -> DataFrame:
+def unmatched_products(enriched: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per product id that the catalogue cannot enrich, with the rows it affects."""
     unmatched = enriched.where(is_unmatched() & F.isnotnull("product_id"))
-    return unmatched.groupBy("product_id").agg(F.count("*").alias("row_count"))
+    return unmatched.groupBy(*within, "product_id").agg(F.count("*").alias("row_count"))
+
+
+def sales_gates(sources: Sequence[str]) -> dict[Gate, dict[str, Column]]:
+    """The three gates that sales must pass, in order, each with the aggregates of its counts."""
+    source = F.col("source")
+    stacked = F.count_if(source.isin(*sources))
+    merge_counts = {
+        "expected_rows": F.count("*"),
+        "actual_rows": stacked,
+        "rows_lost": F.count("*") - stacked,
+        **{f"{name}_rows": F.count_if(source == name) for name in sources},
+        "source_null_rows": count_nulls(source),
+    }
+    return {
+        CLEANING_GATE: _cleaning_counts(),
+        MERGE_GATE: merge_counts,
+        ENRICHMENT_GATE: _enrichment_counts(),
+    }
+
+
+def sales_report(sales: DataFrame, sources: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The counts of all :func:`sales_gates`, from one scan."""
+    counts = [count for own in sales_gates(sources).values() for count in _named(own)]
+    return sales.groupBy(*within).agg(*counts)
+
+
+def _cleaning_counts() -> dict[str, Column]:
+    return {
+        "final_rows": F.count("*"),
+        "duplicate_transaction_id_rows": count_repeats("transaction_id"),
+        "failed_payment_rows": F.count_if(is_failed()),
+        "missing_price_rows": count_nulls("price"),
+        "quantity_lte_zero_rows": F.count_if(F.col("quantity") <= 0),
+        "missing_category_rows": count_nulls("category"),
+        "missing_product_name_rows": count_nulls("product_name"),
+    }
+
+
+def _enrichment_counts() -> dict[str, Column]:
+    return {
+        "row_count": F.count("*"),
+        "std_category_null_rows": count_nulls("std_category"),
+        "std_price_null_rows": count_nulls("std_price"),
+        "unmatched_rows": F.count_if(is_unmatched()),
+    }
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import currency_text, exact, money_sum, round_half_even
+from tillwright.functions.money import currency_text, money_parts, round_half_even, sum_of_parts
 from tillwright.scaling.ranking import top_per_group
 from tillwright.storage.scratch import materialize
 
@@ -99,7 +99,7 @@ KPI_TABLES: dict[str, Breakdown | Headline] = {
 
 def totals_by(sales: DataFrame, *keys: str) -> DataFrame:
     """Per group: ``revenue``, ``quantity``, ``transactions`` and unweighted ``avg_discount``."""
-    return sales.groupBy(*keys).agg(*_measures())
+    return _split_revenue(sales).groupBy(*keys).agg(*_measures())
 
 
 def kpi_tables(
@@ -110,7 +110,7 @@ def kpi_tables(
     keys = [kpi.key for kpi in kpis.values() if kpi.key]
     groupings = [[*within, key] for key in keys] + [list(within)]
     is_overall = " AND ".join(["true", *(f"grouping({key}) = 1" for key in keys)])
-    grouped = sales.withColumn("revenue", exact("revenue")).groupingSets(groupings, *within, *keys)
+    grouped = _split_revenue(sales).groupingSets(groupings, *within, *keys)
     totals = materialize(grouped.agg(*_measures(), F.expr(is_overall).alias("overall")), "totals")
     return {
         name: kpi.present(totals if kpi.key else totals.where("overall"), within)
@@ -124,10 +124,14 @@ def revenue_column(table_name: str) -> str:
     return exceptions.get(table_name, "revenue")
 
 
+def _split_revenue(sales: DataFrame) -> DataFrame:
+    return sales.withColumns(dict(zip(["revenue", "_oversized"], money_parts("revenue"))))
+
+
 def _measures() -> list[Column]:
     return [
-        money_sum("revenue").alias("revenue"),
-        F.sum("quantity").alias("quantity"),
+        sum_of_parts("revenue", "_oversized").alias("revenue"),
+        F.try_sum("quantity").alias("quantity"),
         F.count("transaction_id").alias("transactions"),
         round_half_even(F.avg("discount"), 4).alias("avg_discount"),
     ]

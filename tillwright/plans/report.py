@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tillwright import __version__, schema
 from tillwright.errors import GateError
 from tillwright.functions.money import exact_sum
-from tillwright.operators import gates
 from tillwright.operators.cleaning import build_sales
-from tillwright.operators.combine import split_by_source, tagged_union
+from tillwright.operators.combine import tagged_union
 from tillwright.operators.kpis import KPI_TABLES, kpi_tables, revenue_column
 from tillwright.plans.inputs import raw_and_catalogue, source_names
+from tillwright.plans.run_log import GateFigures
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
-from tillwright.storage.scratch import scratch_scope
+from tillwright.storage.scratch import materialize, scratch_scope
 
 CLEAN_DATA = "clean_data"
+FILLED_PRICES = "filled_prices"
 REPORT_TABLES = (CLEAN_DATA, *KPI_TABLES)
 
 
@@ -34,16 +35,21 @@ class ReportRun:
         self._raw, self._catalogue = raw_and_catalogue(inputs, with_feed)
         self._key = f"{__version__}-{inputs.fingerprint([*self._sources, schema.CATALOGUE])}"
         self._draft = Publication(inputs.spark, output_dir).resume(self._key)
+        self._figures: GateFigures | None = None
 
-    def write_clean_data(self, enforce_gates: bool = True) -> None:
-        """Write the sales into the draft. If a gate refuses them, remove them and raise."""
+    def write_clean_data(self, enforce_gates: bool = True, restatable: bool = False) -> None:
+        """Write the sales into the draft. If a gate refuses them, log it, remove them and raise."""
         already_written = CLEAN_DATA in self._draft
-        if not already_written:
+        if restatable and FILLED_PRICES not in self._draft:
+            self._write_with_filled_prices()
+        elif not already_written:
             self._draft.write(CLEAN_DATA, build_sales(self._raw, self._catalogue))
         if enforce_gates:
+            self._figures = GateFigures.of(self._draft.read(CLEAN_DATA), self._sources)
             try:
-                enforce_report_gates(self._draft.read(CLEAN_DATA), self._sources)
+                self._figures.enforce()
             except GateError:
+                self._figures.log(self._draft.root.path, published=False)
                 self._draft.discard()
                 raise
         if not already_written:
@@ -60,34 +66,40 @@ class ReportRun:
     def publish(self) -> Release:
         """Write the remaining KPI tables and replace the earlier report with all nine tables."""
         self.write_kpis()
-        return self._draft.commit(input=self._key)
+        figures = self._figures.counts.asDict() if self._figures else {}
+        report = self._draft.commit(input=self._key, gate_figures=figures)
+        if self._figures:
+            self._figures.log(report.root.path, published=True)
+        return report
+
+    @scratch_scope()
+    def _write_with_filled_prices(self) -> None:
+        marked = self._raw.withColumn("_unpriced", F.isnull("price"))
+        sales = materialize(build_sales(marked, self._catalogue), "sales")
+        filled = sales.where("_unpriced").select("transaction_id")
+        self._draft.write_all({CLEAN_DATA: sales.drop("_unpriced"), FILLED_PRICES: filled})
 
 
 def run_report(
-    inputs: InputFolder, output_dir: str, *, with_feed: bool = False, enforce_gates: bool = True
+    inputs: InputFolder,
+    output_dir: str,
+    *,
+    with_feed: bool = False,
+    enforce_gates: bool = True,
+    restatable: bool = False,
 ) -> Release:
     """Clean, check, enrich and publish. On any error the earlier report stays as it is.
 
     Raises :class:`InputError` for a missing table or column, and :class:`GateError` for bad
-    catalogue keys or for the first of the cleaning, merge and enrichment gates that fails.
+    catalogue keys or for the first of the cleaning, merge and enrichment gates that fails. The
+    gates' counts go to the run log either way, and into the release's note ``gate_figures``. A
+    ``restatable`` report also lists the sales that took their price from the catalogue.
     """
     run = ReportRun(inputs, output_dir, with_feed)
-    run.write_clean_data(enforce_gates)
+    run.write_clean_data(enforce_gates, restatable)
     return run.publish()
 
 
-def enforce_report_gates(sales: DataFrame, sources: list[str]) -> None:
-    """Raise :class:`GateError` unless the sales pass the cleaning, merge and enrichment gates."""
-    restacked = tagged_union(split_by_source(sales, sources))
-    gates.enforce(
-        {
-            gates.CLEANING_GATE: gates.cleaning_report(sales),
-            gates.MERGE_GATE: gates.merge_report(sales, restacked, sources),
-            gates.ENRICHMENT_GATE: gates.enrichment_report(sales),
-        }
-    )
-
-
 def reconcile(report: Release) -> DataFrame:
     """Each published table's rows and revenue, and the clean revenue that it does not show."""
     sums = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwright import schema
 from tillwright.operators import audit, cleaning, gates, profiling
-from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS
+from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS, STANDARD_COLUMNS
 from tillwright.operators.combine import append_feed, distinct_records, tagged_union
 from tillwright.plans.inputs import raw_and_catalogue, raw_rows
 from tillwright.sources.tables import InputFolder
@@ -35,14 +35,22 @@ def profile_raw_tables(inputs: InputFolder, output_dir: str) -> Release:
 def store_clean_transactions(inputs: InputFolder, output_dir: str) -> Release:
     """Publish ``clean_transactions``, and ``step_rows`` with the rows before and after each step.
 
-    No gate applies: rows with a failed status or an unknown product stay.
+    No gate applies: rows with a failed status or an unknown product stay. ``not_sales`` lists the
+    winners that their quantity removed. The counts come from the stored tables.
     """
     raw, catalogue = raw_and_catalogue(inputs)
-    tables = {
-        "clean_transactions": cleaning.clean_transactions(raw, catalogue),
-        "step_rows": audit.step_audit(raw, catalogue, metrics=["rows"]),
-    }
-    return Publication(inputs.spark, output_dir).publish(tables)
+    winners = cleaning.as_published(cleaning.clean_winners(raw, catalogue))
+    winners = winners.drop(*STANDARD_COLUMNS, *cleaning.REVENUE_COLUMNS)
+    details = winners.drop("transaction_id", "quantity", "source").columns
+    draft = Publication(inputs.spark, output_dir).blank_draft()
+    draft.append_routed(
+        winners,
+        F.when(cleaning.has_valid_quantity(), "clean_transactions").otherwise("not_sales"),
+        {"clean_transactions": [], "not_sales": details},
+    )
+    sales, others = draft.read("clean_transactions"), draft.read("not_sales")
+    draft.write("step_rows", audit.step_rows(raw, sales, others))
+    return draft.commit()
 
 
 def store_step_audit(inputs: InputFolder, output_dir: str) -> Release:
@@ -76,7 +84,7 @@ def merge_and_enrich(inputs: InputFolder, output_dir: str) -> Release:
     enriched = draft.write("enriched", catalogue.attach(merged).drop(*CATALOGUE_HELPER_COLUMNS))
     draft.write_all(
         {
-            "merge_report": gates.merge_report(cleaning.raw_sales(raw), merged, sources),
+            "merge_report": gates.merge_report(merged, enriched, sources),
             "enrichment_report": gates.enrichment_report(enriched),
             "unmatched_products": gates.unmatched_products(enriched),
         }

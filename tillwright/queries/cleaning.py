@@ -63,7 +63,8 @@ def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's own price or else the catalogue's, and whether the catalogue supplied it."""
     raw, catalogue = load_raw_and_catalogue(spark, data_dir)
     was_filled = F.isnull("price") & F.isnotnull("std_price")
-    filled = cleaning.fill_prices(catalogue.attach(raw).withColumn("was_filled", was_filled))
+    listed = catalogue.attach_to_unpriced(raw)
+    filled = cleaning.fill_prices(listed.withColumn("was_filled", was_filled))
     return filled.select(*_ROW_KEY, "product_id", "price", "was_filled")
 
 

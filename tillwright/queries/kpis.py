@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.analytics import revenue
-from tillwright.operators import kpis, sketches
+from tillwright.operators import cleaning, kpis, sketches
 from tillwright.queries import common_sql as sql
-from tillwright.queries.common import load_sales
+from tillwright.queries.common import load_raw_and_catalogue, load_sales
 
 _REVENUE = f"{sql.money_sum()} AS revenue"
 _QUANTITY = "sum(quantity)::BIGINT AS quantity"
@@ -19,7 +19,7 @@ def _grouped_sql(key: str, *measures: str) -> str:
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of all sales."""
-    return kpis.TOTAL_REVENUE.of(load_sales(spark, data_dir))
+    return _from_prices_alone(kpis.TOTAL_REVENUE, spark, data_dir)
 
 
 TOTAL_REVENUE_SQL = f"""{sql.WITH_TABLES}
@@ -30,7 +30,7 @@ FROM sales"""
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and transactions per standard category."""
-    return kpis.REVENUE_BY_CATEGORY.of(load_sales(spark, data_dir))
+    return _from_prices_alone(kpis.REVENUE_BY_CATEGORY, spark, data_dir)
 
 
 REVENUE_BY_CATEGORY_SQL = _grouped_sql("category", _REVENUE, _QUANTITY, _TRANSACTIONS)
@@ -38,7 +38,7 @@ REVENUE_BY_CATEGORY_SQL = _grouped_sql("category", _REVENUE, _QUANTITY, _TRANSAC
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and transactions per city."""
-    return kpis.REVENUE_BY_CITY.of(load_sales(spark, data_dir))
+    return _from_prices_alone(kpis.REVENUE_BY_CITY, spark, data_dir)
 
 
 REVENUE_BY_CITY_SQL = _grouped_sql("city", _REVENUE, _QUANTITY, _TRANSACTIONS)
@@ -46,7 +46,7 @@ REVENUE_BY_CITY_SQL = _grouped_sql("city", _REVENUE, _QUANTITY, _TRANSACTIONS)
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per month."""
-    return kpis.MONTHLY_TREND.of(load_sales(spark, data_dir))
+    return _from_prices_alone(kpis.MONTHLY_TREND, spark, data_dir)
 
 
 MONTHLY_TREND_SQL = _grouped_sql("transaction_month", _REVENUE, _TRANSACTIONS)
@@ -64,7 +64,7 @@ ORDER BY revenue DESC, product_name LIMIT 5"""
 
 def revenue_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per payment method."""
-    return kpis.REVENUE_BY_PAYMENT_METHOD.of(load_sales(spark, data_dir))
+    return _from_prices_alone(kpis.REVENUE_BY_PAYMENT_METHOD, spark, data_dir)
 
 
 REVENUE_BY_PAYMENT_METHOD_SQL = _grouped_sql("payment_method", _REVENUE, _TRANSACTIONS)
@@ -72,7 +72,7 @@ REVENUE_BY_PAYMENT_METHOD_SQL = _grouped_sql("payment_method", _REVENUE, _TRANSA
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per sales channel."""
-    return kpis.REVENUE_BY_CHANNEL.of(load_sales(spark, data_dir))
+    return _from_prices_alone(kpis.REVENUE_BY_CHANNEL, spark, data_dir)
 
 
 REVENUE_BY_CHANNEL_SQL = _grouped_sql("purchase_location", _REVENUE, _TRANSACTIONS)
@@ -80,7 +80,7 @@ REVENUE_BY_CHANNEL_SQL = _grouped_sql("purchase_location", _REVENUE, _TRANSACTIO
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average order value with the totals behind it."""
-    return kpis.AVERAGE_ORDER_VALUE.of(load_sales(spark, data_dir))
+    return _from_prices_alone(kpis.AVERAGE_ORDER_VALUE, spark, data_dir)
 
 
 AVERAGE_ORDER_VALUE_SQL = f"""{sql.WITH_TABLES}
@@ -185,3 +185,10 @@ QUALIFY row_number() OVER places = 1"""
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated quartiles and tail of the order values in each category."""
     return sketches.order_value_quantiles(load_sales(spark, data_dir))
+
+
+def _from_prices_alone(
+    kpi: kpis.Breakdown | kpis.Headline, spark: SparkSession, data_dir: str
+) -> DataFrame:
+    keys = [kpi.key] if kpi.key else []
+    return kpi.of(cleaning.revenue_by(*load_raw_and_catalogue(spark, data_dir), *keys))
