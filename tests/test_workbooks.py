@@ -123,17 +123,107 @@ def test_schema_profile(spark, data_dir):
 
 
 def test_quality_report_equals_that_of_each_workbook_alone(spark, odd_dir, tmp_path_factory):
-    expected = [
-        (workbook_id, *finding)
-        for workbook_id, book in naive_books(odd_dir).items()
-        if any(any(naive_records(book, name)) for name in schema.EXTRACTS)
-        for finding in sql_rows(
-            as_input_tables(book, tmp_path_factory), profiling.RAW_QUALITY_REPORT_SQL
-        )
-    ]
+    expected = []
+    for workbook_id, book in naive_books(odd_dir).items():
+        alone = as_input_tables(book, tmp_path_factory)
+        for metric, value in sql_rows(alone, profiling.RAW_QUALITY_REPORT_SQL):
+            if book is None:
+                expected.append((workbook_id, "unreadable", metric, None))
+            else:
+                status = "missing_sheet" if set(SHEET_COLUMNS) - set(book) else "complete"
+                expected.append((workbook_id, status, metric, value))
     assert_same_rows(files.workbook_quality_report(spark, odd_dir), expected)
 
 
+def naive_profile(book):
+    if book is None:
+        yield None, "unreadable", None, None, 1
+        return
+    for name in SHEET_COLUMNS:
+        if name not in book:
+            yield name, "missing_sheet", None, None, 1
+            continue
+        header = {title: column for column, title in book[name].get(1, {}).items()}
+        rows = [
+            {title: book[name][typed["row_seq"]].get(column) for title, column in header.items()}
+            | {title: typed[title] for title in SHEET_COLUMNS[name] if title in header}
+            for typed in naive_records(book, name)
+        ]
+        yield name, "row_count", None, None, len(rows)
+        yield name, "duplicate_rows", None, None, len(rows) - len(set(map(str, rows)))
+        for title in header:
+            values = [row[title] for row in rows]
+            yield name, "null_count", title, None, values.count(None)
+            yield name, "unique_count", title, None, len(set(values))
+            if title == "transaction_id":
+                yield name, "duplicate_key_rows", None, None, len(rows) - len(set(values))
+    stacked = [row for name in schema.EXTRACTS for row in naive_records(book, name)]
+    for title in ("category", "city", "payment_method", "payment_status", "date_kind"):
+        for value, count in Counter(row[title] for row in stacked).items():
+            yield "combined", "frequency", title, value, count
+
+
+def test_profile_equals_a_naive_count(spark, data_dir):
+    books = naive_books(data_dir)
+    expected = [(key, *figure) for key, book in books.items() for figure in naive_profile(book)]
+    assert_same_rows(files.workbook_profile_run(spark, data_dir), expected)
+
+
+def test_the_gate_report_says_why_each_workbook_stops(spark, odd_dir, tmp_path_factory):
+    found = files.workbook_gate_report(spark, odd_dir).collect()
+    books = naive_books(odd_dir)
+    verdicts = {key: naive_verdict(book, tmp_path_factory) for key, book in books.items()}
+    assert {row[:2] for row in found} == {(key, it[0]) for key, it in verdicts.items()}
+
+    def findings(workbook_id):
+        own = [row for row in found if row.workbook_id == workbook_id]
+        return len(own), {(row.finding, row.item): row.value for row in own if row.value}
+
+    assert findings(1) == (10, {("final_rows", None): 3})
+    assert findings(4) == (1, {("unreadable", None): 1})
+    assert findings(6) == (10, {})
+    assert findings(9) == (1, {("missing_sheet", "retail_data2"): 1})
+    assert findings(10)[0] == 13 and ("missing_column", "retail_data1.city") in findings(10)[1]
+    assert findings(12) == (1, {("bad_product_key", "1"): 2})
+    assert findings(13) == (1, {("bad_product_key", None): 1})
+    counts = ["final_rows", "unmatched_rows", "std_category_null_rows"]
+    unmatched = {("unmatched_product_id", "1"): 1, **{(name, None): 1 for name in counts}}
+    assert findings(14) == (11, unmatched)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        files.missing_sheets,
+        files.workbook_ingest,
+        files.workbook_schema_profile,
+        files.workbook_quality_report,
+        files.workbook_etl_run,
+        files.workbook_report_export,
+        streams.stream_workbook_intake,
+    ],
+)
+def test_bad_workbooks_leave_a_sound_one_alone(spark, tmp_path_factory, query):
+    # The impossible addresses and the barcodes typed as amounts are made up for the test.
+    parts, name = workbook_parts({"retail_data1": sheet([sale(1)])}), "xl/worksheets/sheet1.xml"
+    contents = [
+        workbook([sale(1), sale(2)]),
+        zipped(parts | {name: parts[name].replace('"A1"', '"ZZZZZZZZ1"')}),
+        zipped(parts | {name: parts[name].replace('<row r="2"', f'<row r="{"9" * 20}"')}),
+        workbook([sale(n, price=4006381333931, quantity=2**62) for n in (1, 2)]),
+    ]
+    uploads = [upload(number, content) for number, content in enumerate(contents)]
+    alone, among = (
+        query(spark, write_tables(tmp_path_factory.mktemp("uploads"), workbooks=some)).collect()
+        for some in (uploads[:1], uploads)
+    )
+    assert alone
+    assert_same_rows([row for row in among if row.workbook_id == 0], alone)
+    if query is files.workbook_etl_run:
+        assert [row.status for row in sorted(among)] == ["ok", "unreadable", "unreadable", "ok"]
+        assert max(among).total_revenue == pytest.approx(4006381333931 * 2**63)
+
+
 def test_run_equals_the_main_job_on_each_workbook_alone(spark, data_dir, tmp_path_factory):
     books = naive_books(data_dir)
     expected = [(key, *naive_verdict(book, tmp_path_factory)) for key, book in books.items()]
@@ -253,16 +343,20 @@ def test_jobs_take_a_folder_of_files_and_replace_their_output(spark, tmp_path, o
     (folder / "branch" / "sound.XLSX").write_bytes(workbook([sale(1), sale(2)]))
     (folder / "refused.xlsx").write_bytes(workbook([sale(1, payment_status="failed")]))
     (folder / "broken.xlsx").write_bytes(b"made-up damage")
+    (folder / "empty.xlsx").touch()
+    for name in ("_branch.xlsx", "branch/.hidden.xlsx", "_a=b.xlsx"):
+        (folder / name).write_bytes(workbook([sale(1, category=None)], products=[]))
     (folder / "notes.txt").write_text("not a workbook")
     uploads = read_workbook_folder(spark, str(folder))
 
     raw = ingest_workbooks(uploads, output_dir)
     unreadable = {Path(row.file_name).name for row in raw.read("unreadable_files").collect()}
-    assert unreadable == {"broken.xlsx"}
-    assert (raw.read("transactions").count(), raw.read("products").count()) == (3, 12)
+    assert unreadable == {"broken.xlsx", "empty.xlsx"}
+    assert (raw.read("transactions").count(), raw.read("products").count()) == (6, 12)
 
     report = run_workbook_reports(uploads, output_dir)
     assert set(report.tables) == {"workbook_status", *REPORT_TABLES}
+    assert report.read("workbook_status").count() == 7
     (sound,) = report.read("workbook_status").where("status = 'ok'").collect()
     assert Path(sound.file_name).name == "sound.XLSX"
     for name in REPORT_TABLES:
@@ -296,6 +390,9 @@ def test_a_report_file_holds_typed_sorted_and_masked_cells(spark, output_dir):
     assert column("kpi_revenue_by_city", "city") == ["Southtown", "Northtown"]
     assert column("kpi_monthly_trend", "transaction_month") == ["2023-12", "2024-01"]
 
+    export_workbook_reports(uploads.where("workbook_id = 8"), output_dir)
+    assert folder == f"{output_dir}/{REPORTS}" and not list(Path(folder).iterdir())
+
 
 def test_written_cells_survive_and_a_full_sheet_continues_on_the_next(spark, tmp_path):
     texts = [" <a & b> ", "bell\x07 cr\r lf\n", "_x0041_", "=1+1", "📦"]
@@ -311,10 +408,11 @@ def test_written_cells_survive_and_a_full_sheet_continues_on_the_next(spark, tmp
     )
     place = {"workbook_id": F.lit(1), "sheet_position": F.lit(1), "sheet_name": F.lit("data")}
     rows = table.withColumns(place | {"cells": as_cells(table, ["note", "day"])})
-    write_workbooks(rows, Location(spark, str(tmp_path)), max_data_rows=2)
+    last = rows.limit(1).withColumns({"sheet_position": F.lit(2), "sheet_name": F.lit("last")})
+    write_workbooks(rows.union(last), Location(spark, str(tmp_path)), max_data_rows=2)
 
     book = Workbook((tmp_path / "1.xlsx").read_bytes())
-    assert list(book.sheets) == ["data", "data (2)", "data (3)"]
+    assert list(book.sheets) == ["data", "last", "data (2)", "data (3)"]
     stored = [cells for name in book.sheets for number, cells in book.rows(name) if number > 1]
     assert stored == [
         {1: ("str", text), 2: ("datetime", f"{day} 00:00:00")} for text, day in zip(texts, days)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright import schema
@@ -58,11 +58,19 @@ def duplicate_counts(tables: Mapping[str, DataFrame], key: str = "transaction_id
     return tagged_union(counts, "table_name")
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """How often each value occurs, null included, with its ``position`` from the commonest on."""
+def value_counts(
+    rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, *, fixed_labels: bool = False
+) -> DataFrame:
+    """How often each value occurs, null included, with its ``position`` from the commonest on.
+
+    ``fixed_labels`` says that the values come from a short list, so one task can number them.
+    """
     values = cells(rows, columns).groupBy("column_name", "value")
     counts = values.agg(F.count("*").alias("row_count"))
     order = {"_rarity": -F.col("row_count"), "_is_null": F.isnull("value")}
+    if fixed_labels:
+        by_count = Window.partitionBy("column_name").orderBy(*order.values(), "value")
+        return counts.withColumn("position", F.row_number().over(by_count).cast("bigint"))
     ordered = in_order(counts.withColumns(order), ["column_name"], [*order, "value"])
     return ordered.scan(position=RunningSum(F.lit(1))).rows.drop(*order)
 
@@ -89,18 +97,22 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str] = SPELLED_COLUMNS)
 
 
 def quality_findings(
-    raw: DataFrame, sources: Sequence[str], within: Sequence[str] = ()
+    raw: DataFrame, sources: Sequence[str], groups: DataFrame | None = None
 ) -> DataFrame:
     """The raw findings on prices, repeated ids, quantities, spellings and dates, as metric rows.
 
-    The three parts read different columns, so together they scan each column once.
+    The three parts read different columns, so together they scan each column once. With
+    ``groups``, each of its rows gets the findings of the raw rows that match it; zeros if none do.
     """
+    within = [] if groups is None else groups.columns
     parts = [
         _defect_counts(raw, sources, within),
         _repeated_id_counts(raw, sources, within),
         _spelling_counts(raw, within),
     ]
-    return union_by_name(part.unpivot(list(within), None, "metric", "value") for part in parts)
+    if groups is not None:
+        parts = [groups.join(part, within, "left").fillna(0) for part in parts]
+    return union_by_name(part.unpivot(within, None, "metric", "value") for part in parts)
 
 
 def safe_preview(

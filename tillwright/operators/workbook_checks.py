@@ -1,13 +1,16 @@
-"""The layout of workbooks. All functions take ``sources.workbooks.sheet_rows``."""
+"""The layout and profile of workbooks. All functions take ``sources.workbooks.sheet_rows``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright import schema
+from tillwright.functions.columns import sum_where
 from tillwright.functions.labels import first_label
-from tillwright.sources.workbooks import is_null_cell
+from tillwright.operators import profiling
+from tillwright.operators.combine import union_by_name
+from tillwright.sources.workbooks import SHEET_COLUMNS, cell_values, is_null_cell, transaction_rows
 
-REQUIRED_SHEETS = (schema.CATALOGUE, *schema.EXTRACTS)
+REQUIRED_SHEETS = tuple(SHEET_COLUMNS)
+_SHEET = ["workbook_id", "sheet_name"]
 
 
 def layout_report(rows: DataFrame) -> DataFrame:
@@ -16,14 +19,11 @@ def layout_report(rows: DataFrame) -> DataFrame:
     Sheet names and headers must match exactly. Order and extras do not matter.
     """
     sheet = F.col("sheet_name")
-    needed = F.when(sheet == schema.CATALOGUE, F.lit(list(schema.CATALOGUE_COLUMNS))).when(
-        sheet.isin(*schema.EXTRACTS), F.lit(list(schema.BUSINESS_COLUMNS))
-    )
     headers = rows.where("row_seq IS NULL OR row_seq = 1")
     return headers.groupBy("workbook_id").agg(
         (F.count("error") == 0).alias("readable"),
         F.array_except(F.lit(list(REQUIRED_SHEETS)), F.collect_set(sheet)).alias("missing_sheets"),
-        (F.count_if(F.size(F.array_except(needed, "names")) > 0) > 0).alias("lacks_columns"),
+        (F.count_if(F.size(_absent_columns()) > 0) > 0).alias("lacks_columns"),
     )
 
 
@@ -44,14 +44,15 @@ def missing_sheets(rows: DataFrame) -> DataFrame:
 
 def schema_profile(rows: DataFrame) -> DataFrame:
     """Per header cell of every sheet: the rows below it, their nulls and the type of the others."""
-    index = F.col("index")
-    cells = rows.select("*", F.posexplode("names").alias("index", "column_name")).select(
-        "workbook_id",
-        "sheet_name",
-        F.get("positions", index).alias("column_position"),
-        "column_name",
+    slot = F.col("slot")
+    slots = rows.select("*", F.posexplode(F.coalesce("names", "texts")).alias("slot", "entry"))
+    cells = slots.select(
+        *_SHEET,
+        "slot",
         "row_seq",
-        F.when(~is_null_cell(F.get("texts", index)), F.get("kinds", index)).alias("kind"),
+        F.get("positions", slot).alias("position"),
+        F.get("names", slot).alias("name"),
+        F.when(~is_null_cell(F.get("texts", slot)), F.get("kinds", slot)).alias("kind"),
     )
     data_rows, filled = F.count_if(F.col("row_seq") > 1), F.count("kind")
 
@@ -66,8 +67,77 @@ def schema_profile(rows: DataFrame) -> DataFrame:
         "bool": only("bool"),
         "str": only("str"),
     }
-    return cells.groupBy("workbook_id", "sheet_name", "column_position", "column_name").agg(
+    columns = cells.groupBy(*_SHEET, "slot").agg(
+        F.max("position").alias("column_position"),
+        F.max("name").alias("column_name"),
         data_rows.alias("data_rows"),
         (data_rows - filled).alias("null_count"),
         first_label(types, "mixed").alias("inferred_type"),
     )
+    return columns.dropna(subset="column_name").drop("slot")
+
+
+def missing_columns(rows: DataFrame) -> DataFrame:
+    """Per workbook, each required column that a sheet lacks, as the ``item`` ``sheet.column``."""
+    headers = rows.where("row_seq = 1")
+    absent = headers.select(*_SHEET, F.explode(_absent_columns()).alias("name"))
+    return absent.select("workbook_id", F.concat_ws(".", "sheet_name", "name").alias("item"))
+
+
+def sheet_profile(rows: DataFrame) -> DataFrame:
+    """The raw profile of the required sheets, one ``figure`` per row. It shows no personal value.
+
+    Sheets get their rows and surplus copies, columns their nulls and distinct values, and the
+    ``combined`` transaction sheets the frequencies of their labels and kinds of date.
+    """
+    required = rows.where(F.col("sheet_name").isin(*REQUIRED_SHEETS))
+    headers = required.where("row_seq = 1")
+    data = required.where("row_seq > 1").select(*_SHEET, cell_values().alias("cells"))
+    layout = layout_report(rows).withColumn("figure", F.lit(1))
+    unreadable = layout.where("NOT readable").withColumn("metric", F.lit("unreadable"))
+    absent = layout.where("readable").withColumn("sheet_name", F.explode("missing_sheets"))
+    counted = [*profiling.LABEL_COLUMNS, "date_kind"]
+    labels = profiling.cells(transaction_rows(rows), counted, ["workbook_id"])
+    frequencies = labels.groupBy(labels.columns).agg(F.count("*").alias("figure"))
+    parts = [
+        _sheet_counts(headers, data),
+        _column_counts(headers, data),
+        frequencies.withColumns({"sheet_name": F.lit("combined"), "metric": F.lit("frequency")}),
+        absent.withColumn("metric", F.lit("missing_sheet")),
+        unreadable,
+    ]
+    return union_by_name(parts).select(*_SHEET, "metric", "column_name", "value", "figure")
+
+
+def _sheet_counts(headers: DataFrame, data: DataFrame) -> DataFrame:
+    id_slot = F.array_position("names", "transaction_id").cast("int") - 1
+    sheets = headers.select(*_SHEET, id_slot.alias("id_slot"))
+    with_ids = data.join(sheets, _SHEET).groupBy(*_SHEET, F.get("cells", F.col("id_slot")))
+    per_id = with_ids.agg(F.count("*").alias("rows"), F.count_distinct("cells").alias("versions"))
+    totals = per_id.groupBy(_SHEET).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.col("rows") - F.col("versions")).alias("duplicate_rows"),
+        F.sum(F.col("rows") - 1).alias("duplicate_key_rows"),
+    )
+    counts = sheets.join(totals, _SHEET, "left").fillna(0)
+    figures = counts.unpivot([*_SHEET, "id_slot"], None, "metric", "figure")
+    return figures.where("metric != 'duplicate_key_rows' OR id_slot >= 0")
+
+
+def _column_counts(headers: DataFrame, data: DataFrame) -> DataFrame:
+    """Of two columns under one header, the first counts."""
+    named = headers.select(*_SHEET, "names", F.posexplode("names").alias("slot", "column_name"))
+    columns = named.where("array_position(names, column_name) = slot + 1").drop("names")
+    cells = data.select(*_SHEET, F.posexplode("cells").alias("slot", "cell"))
+    values = cells.groupBy(cells.columns).count()
+    totals = values.groupBy(*_SHEET, "slot").agg(
+        sum_where(F.isnull("cell"), "count").alias("null_count"), F.count("*").alias("unique_count")
+    )
+    counts = columns.join(totals, [*_SHEET, "slot"], "left").fillna(0).drop("slot")
+    return counts.unpivot([*_SHEET, "column_name"], None, "metric", "figure")
+
+
+def _absent_columns() -> Column:
+    sheet = F.col("sheet_name")
+    needed = (F.when(sheet == name, F.lit(list(own))) for name, own in SHEET_COLUMNS.items())
+    return F.array_except(F.coalesce(*needed), "names")

@@ -10,7 +10,7 @@ from tillwright.operators.kpis import revenue_column
 from tillwright.plans.report import CLEAN_DATA, REPORT_TABLES
 from tillwright.plans.workbooks import WORKBOOK, report_tables
 from tillwright.sinks.xlsx_files import as_cells, write_workbooks
-from tillwright.sources.workbooks import read_workbook_folder, sheet_rows
+from tillwright.sources.workbooks import listed_workbooks, sheet_rows
 from tillwright.storage.publication import Publication, Release
 from tillwright.storage.scratch import scratch_scope
 
@@ -42,17 +42,22 @@ def read_back_reports(export: Release) -> DataFrame:
     """Open every written report and give the rows and the revenue of each of its sheets."""
     (folder,) = export.folders(REPORTS).values()
     workbook_id = F.regexp_extract("file_name", r"(-?\d+)\.xlsx$", 1).cast("bigint")
-    reports = read_workbook_folder(export.root.spark, folder).withColumn("workbook_id", workbook_id)
-
-    headers = F.create_map(
-        *(F.lit(text) for name in REPORT_TABLES for text in (name, revenue_column(name)))
+    reports = listed_workbooks(export.root.spark, folder).withColumn("workbook_id", workbook_id)
+
+    amounts = [revenue_column(name) for name in REPORT_TABLES]
+    slots = sorted(set(amounts))
+    # Sheets that continue a full one count as part of it.
+    table = F.substring_index("sheet_name", " (", 1)
+    sheets = sheet_rows(reports, only=slots).dropna(subset="sheet_name")
+    slot = F.coalesce(
+        *(F.when(table == name, slots.index(own)) for name, own in zip(REPORT_TABLES, amounts))
     )
-    header = F.coalesce(F.try_element_at(headers, "sheet_name"), F.lit("revenue"))
-    revenue = F.get("texts", F.array_position("names", header).cast("int") - 1).cast("double")
-    sheets = sheet_rows(reports).dropna(subset="sheet_name")
-    return sheets.groupBy("workbook_id", "sheet_position", "sheet_name").agg(
-        F.count_if(F.col("row_seq") > 1).alias("data_rows"), money_sum(revenue).alias("revenue")
+    totals = sheets.groupBy("workbook_id", table.alias("sheet_name")).agg(
+        F.min("sheet_position").alias("sheet_position"),
+        F.count_if(F.col("row_seq") > 1).alias("data_rows"),
+        money_sum(F.get("texts", slot).cast("double")).alias("revenue"),
     )
+    return totals.select("workbook_id", "sheet_position", "sheet_name", "data_rows", "revenue")
 
 
 def _clean_sheet(clean_data: DataFrame, sound: DataFrame) -> DataFrame:

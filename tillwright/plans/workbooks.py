@@ -12,7 +12,7 @@ from tillwright.functions.labels import first_label
 from tillwright.operators import gates, profiling, workbook_checks
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.cleaning import build_sales
-from tillwright.operators.combine import stack_extracts, union_by_name
+from tillwright.operators.combine import stack_extracts, tagged_union, union_by_name
 from tillwright.operators.kpis import kpi_tables
 from tillwright.plans.report import CLEAN_DATA
 from tillwright.scaling.lookup import lookup
@@ -21,6 +21,14 @@ from tillwright.storage.publication import Publication, Release
 from tillwright.storage.scratch import materialize, scratch_scope
 
 WORKBOOK = ["workbook_id"]
+_STATUS_COLUMNS = ("workbook_id", "file_name", "status")
+_SHOWN_COUNTS = [
+    "final_rows",
+    *gates.CLEANING_GATE.checks,
+    *gates.ENRICHMENT_GATE.checks,
+    "std_category_null_rows",
+    "std_price_null_rows",
+]
 
 
 @scratch_scope()
@@ -37,9 +45,57 @@ def ingest_workbooks(workbooks: DataFrame, output_dir: str) -> Release:
 
 
 def workbook_findings(workbooks: DataFrame) -> DataFrame:
-    """The raw quality findings of each workbook that has transactions."""
-    raw = _raw_rows(materialize(sheet_rows(workbooks), "sheets"))
-    return profiling.quality_findings(raw, schema.EXTRACTS, WORKBOOK)
+    """The sixteen raw quality findings of every workbook, with the ``status`` of its file.
+
+    That is ``unreadable``, which leaves the findings null, ``missing_sheet`` or ``complete``.
+    """
+    return _findings(materialize(sheet_rows(workbooks), "sheets"))
+
+
+@scratch_scope()
+def profile_workbooks(workbooks: DataFrame, output_dir: str) -> Release:
+    """Publish each workbook's raw ``sheet_profile``, ``column_types`` and ``quality_findings``."""
+    rows = materialize(sheet_rows(workbooks), "sheets")
+    reports = {
+        "sheet_profile": workbook_checks.sheet_profile(rows),
+        "column_types": workbook_checks.schema_profile(rows),
+        "quality_findings": _findings(rows),
+        "files": workbooks.select("workbook_id", "file_name"),
+    }
+    return Publication(workbooks.sparkSession, output_dir).publish(reports)
+
+
+@scratch_scope()
+def explain_workbooks(workbooks: DataFrame, output_dir: str) -> Release:
+    """Publish ``gate_findings``, which tell each branch why its workbook was refused or passed.
+
+    A workbook that stops before cleaning gets a row per missing sheet, missing column or bad
+    product key. Any other gets its gates' counts and a row per product that did not match.
+    """
+    rows, sales, judged = _judge(workbooks)
+    one = F.lit(1).alias("value")
+    layout = workbook_checks.layout_report(rows)
+    keys = product_rows(rows).groupBy(*WORKBOOK, F.col("product_id").cast("string").alias("item"))
+    faults = {
+        "unreadable": judged.select(*WORKBOOK, one),
+        "missing_sheet": layout.select(*WORKBOOK, F.explode("missing_sheets").alias("item"), one),
+        "missing_column": workbook_checks.missing_columns(rows).select("*", one),
+        "bad_product_key": keys.agg(F.count("*").alias("value")).where("item IS NULL OR value > 1"),
+    }
+    counted = judged.unpivot(WORKBOOK, _SHOWN_COUNTS, "finding", "value")
+    unmatched = gates.unmatched_products(sales, WORKBOOK).selectExpr(
+        *WORKBOOK,
+        "'unmatched_product_id' AS finding",
+        "string(product_id) AS item",
+        "row_count AS value",
+    )
+    found = union_by_name([tagged_union(faults, "finding"), counted, unmatched])
+    status, finding = F.col("status"), F.col("finding")
+    applies = (finding == status) | ~(status.isin(*faults) | finding.isin(*faults))
+    findings = found.join(judged.select(*_STATUS_COLUMNS), WORKBOOK).where(applies)
+    return Publication(workbooks.sparkSession, output_dir).publish(
+        {"gate_findings": findings.select(*_STATUS_COLUMNS, "finding", "item", "value")}
+    )
 
 
 @scratch_scope()
@@ -65,16 +121,8 @@ def run_workbook_reports(workbooks: DataFrame, output_dir: str) -> Release:
 
 def report_tables(workbooks: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Each workbook's ``file_name`` and ``status``, and the nine tables of the sound ones."""
-    rows = materialize(sheet_rows(workbooks), "sheets")
-    products = product_rows(rows)
-    inspected = materialize(_inspect(rows, products), "inspected")
-
-    admitted = inspected.where(F.isnull("fault"))
-    catalogue = Catalogue(lookup(products, admitted, WORKBOOK, "left_semi"), within=WORKBOOK)
-    sales = materialize(build_sales(_raw_rows(rows), catalogue), "sales")
-    names = workbooks.select("workbook_id", "file_name")
-    statuses = materialize(names.join(_apply_gates(inspected, sales), WORKBOOK), "statuses")
-
+    _, sales, judged = _judge(workbooks)
+    statuses = judged.select(*_STATUS_COLUMNS)
     sound = statuses.where("status = 'ok'").select(WORKBOOK)
     clean_data = lookup(sales, sound, WORKBOOK, "left_semi")
     # A row of nulls adds to no group, but gives a workbook without sales its totals of zero.
@@ -99,14 +147,29 @@ def _inspect(rows: DataFrame, products: DataFrame) -> DataFrame:
     return reports.select("workbook_id", first_label(faults).alias("fault"))
 
 
-def _apply_gates(inspected: DataFrame, sales: DataFrame) -> DataFrame:
-    reports = {
-        "cleaning_gate": gates.cleaning_report(sales, WORKBOOK),
-        "enrichment_gate": gates.enrichment_report(sales, WORKBOOK),
+def _judge(workbooks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sheet rows, the sales, and each workbook's name, gate counts and ``status``."""
+    rows = materialize(sheet_rows(workbooks), "sheets")
+    products = product_rows(rows)
+    inspected = materialize(_inspect(rows, products), "inspected")
+    admitted = inspected.where(F.isnull("fault"))
+    catalogue = Catalogue(lookup(products, admitted, WORKBOOK, "left_semi"), within=WORKBOOK)
+    sales = materialize(build_sales(_raw_rows(rows), catalogue), "sales")
+
+    named = workbooks.select("workbook_id", "file_name").join(inspected, WORKBOOK)
+    counts = gates.sales_report(sales, schema.EXTRACTS, WORKBOOK)
+    refusals = {
+        "cleaning_gate": ~gates.CLEANING_GATE.is_passed(),
+        "enrichment_gate": ~gates.ENRICHMENT_GATE.is_passed(),
     }
-    judged = inspected
-    for name, report in reports.items():
-        refusals = report.selectExpr(*WORKBOOK, f"NOT passed AS {name}")
-        judged = judged.join(refusals, WORKBOOK, "left")
-    status = F.coalesce("fault", first_label({name: F.col(name) for name in reports}, "ok"))
-    return judged.select("workbook_id", status.alias("status"))
+    status = F.coalesce("fault", first_label(refusals, "ok"))
+    judged = named.join(counts, WORKBOOK, "left").fillna(0).withColumn("status", status)
+    return rows, sales, materialize(judged.select(*_STATUS_COLUMNS, *_SHOWN_COUNTS), "statuses")
+
+
+def _findings(rows: DataFrame) -> DataFrame:
+    status = first_label(workbook_checks.file_faults(), "complete").alias("status")
+    files = materialize(workbook_checks.layout_report(rows).select(*WORKBOOK, status), "files")
+    findings = profiling.quality_findings(_raw_rows(rows), schema.EXTRACTS, files.select(WORKBOOK))
+    value = F.when(F.col("status") != "unreadable", F.col("value"))
+    return files.join(findings, WORKBOOK).withColumn("value", value)

@@ -34,6 +34,18 @@ def workbook_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbook_findings(_uploads(spark, data_dir))
 
 
+def workbook_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the raw sheets of each workbook: nulls, distinct values, copies and frequencies."""
+    reports = workbooks.profile_workbooks(_uploads(spark, data_dir), new_output_dir(spark))
+    return reports.read("sheet_profile")
+
+
+def workbook_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each workbook was refused: what it lacks, its gate counts and its unmatched products."""
+    reports = workbooks.explain_workbooks(_uploads(spark, data_dir), new_output_dir(spark))
+    return reports.read("gate_findings").drop("file_name")
+
+
 def workbook_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report on each workbook, and return its status and totals."""
     tables = workbooks.run_workbook_reports(_uploads(spark, data_dir), new_output_dir(spark))

@@ -85,7 +85,7 @@ GROUP BY column_name, value"""
 def clean_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales each standard category has after cleaning; null stands for unmapped."""
     sales = map_categories(raw_sales(load_raw(spark, data_dir)))
-    return profiling.value_counts(sales, ["category"])
+    return profiling.value_counts(sales, ["category"], fixed_labels=True)
 
 
 CLEAN_CATEGORY_COUNTS_SQL = f"""{sql.WITH_TABLES}

@@ -25,7 +25,8 @@ from tillwright.storage.files import Location
 
 ship_with_tasks(__name__)
 
-# What a sheet can hold below its header. Further rows continue on a sheet named "name (2)".
+# What a sheet can hold below its header. Further rows continue on a sheet named "name (2)", which
+# comes after all regular sheets, so that those keep their positions.
 MAX_DATA_ROWS = 2**20 - 1
 
 _CELL_KINDS = {
@@ -89,8 +90,8 @@ def write_workbooks(rows: DataFrame, folder: Location, max_data_rows: int = MAX_
 
 
 def _write_workbook(stream: IO[bytes], rows: Iterable[dict], max_data_rows: int) -> None:
-    titles = []
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
+    titles, regular, continued = [], [], []
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, sheet_rows in groupby(rows, itemgetter("sheet_name")):
             header = next(sheet_rows)["name"]
             for page in count(1):
@@ -98,10 +99,11 @@ def _write_workbook(stream: IO[bytes], rows: Iterable[dict], max_data_rows: int)
                 if page > 1 and not first:
                     break
                 titles.append(name if page == 1 else f"{name} ({page})")
+                (regular if page == 1 else continued).append(len(titles))
                 page_rows = chain(first, islice(sheet_rows, max_data_rows - 1))
                 with archive.open(f"xl/worksheets/sheet{len(titles)}.xml", "w") as part:
                     part.writelines(text.encode() for text in _sheet_xml(header, page_rows))
-        for part_name, content in _package_parts(titles).items():
+        for part_name, content in _package_parts(titles, regular + continued).items():
             archive.writestr(part_name, content)
 
 
@@ -140,8 +142,8 @@ def _column_letters(number: int) -> str:
     return (_column_letters(rest) if rest else "") + chr(ord("A") + last)
 
 
-def _package_parts(titles: list[str]) -> dict[str, str]:
-    """The parts that tie the sheets together into a workbook."""
+def _package_parts(titles: list[str], order: list[int]) -> dict[str, str]:
+    """The parts that tie the sheets together into a workbook. ``order`` lists their numbers."""
     linked = {f"worksheets/sheet{n}.xml": "worksheet" for n in range(1, len(titles) + 1)}
     linked["styles.xml"] = "styles"
     overrides = "".join(
@@ -149,8 +151,7 @@ def _package_parts(titles: list[str]) -> dict[str, str]:
         for part, kind in (linked | {"workbook.xml": "sheet.main"}).items()
     )
     sheets = "".join(
-        f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>'
-        for n, title in enumerate(titles, start=1)
+        f'<sheet name={quoteattr(titles[n - 1])} sheetId="{n}" r:id="rId{n}"/>' for n in order
     )
     return {
         "[Content_Types].xml": (

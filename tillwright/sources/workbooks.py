@@ -9,27 +9,39 @@ The sheet rows of a workbook are:
 * per sheet, one row with ``row_seq`` 1, even if the sheet is empty;
 * each stored row below that.
 
-``names`` and ``positions`` describe the sheet's non-empty header cells, and ``kinds`` and ``texts``
-hold the row's cells beneath them.
+A sheet's header is resolved once, into *slots*: first the columns declared for that sheet, in their
+declared order, then its other headers. Row 1 has the ``names`` and ``positions`` of the slots, null
+for a declared column that is absent. The rows below have the ``kinds`` and ``texts`` of their cells
+by slot, and repeat only the ``extra_names`` beyond the declared ones.
 """
 
+import re
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwright import schema
 from tillwright.functions.dates import PLAIN_DECIMAL
-from tillwright.session import ship_with_tasks
+from tillwright.session import micro_batch_bytes, ship_with_tasks
 from tillwright.sources.xlsx import UnreadableWorkbook, Workbook
+from tillwright.storage.files import Location
 
 ship_with_tasks(__name__)
 
 # Texts that people and tools put in a cell to say that it has no value.
 NULL_WORDS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "NaN", "nan")
+# The required sheets, each with its declared columns.
+SHEET_COLUMNS = {
+    schema.CATALOGUE: schema.CATALOGUE_COLUMNS,
+    **dict.fromkeys(schema.EXTRACTS, schema.BUSINESS_COLUMNS),
+}
 
 _SHEET_ROW = pa.schema(
     {
@@ -40,34 +52,69 @@ _SHEET_ROW = pa.schema(
         "row_seq": pa.int64(),
         "positions": pa.list_(pa.int32()),
         "names": pa.list_(pa.string()),
+        "extra_names": pa.list_(pa.string()),
         "kinds": pa.list_(pa.string()),
         "texts": pa.list_(pa.string()),
     }
 )
 _ROWS_PER_BATCH = 4096
+_HIDDEN_FROM_SPARK = re.compile(r"/(\.|_[^/=]*(/|$))")
 _FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files under a folder as a table of workbooks. The id is a hash of the path.
+    """Every XLSX file under a folder as a table of workbooks. The id is a hash of the path."""
+    return listed_workbooks(spark, folder).union(overlooked_workbooks(spark, folder))
 
-    Spark does not list files of zero bytes, nor those whose name starts with ``_`` or ``.``.
-    """
-    return _as_workbooks(spark.read.load(folder, "binaryFile", **_FILE_OPTIONS))
+
+def listed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Those workbooks of a folder that Spark's file source lists."""
+    return _as_workbooks(spark.read.load(folder, "binaryFile", **_FILE_OPTIONS).where("length > 0"))
 
 
 def watch_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_workbook_folder` as a stream. Files must be moved into the folder complete."""
-    return _as_workbooks(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS))
+    """:func:`listed_workbooks` as a stream. Files must be moved into the folder complete."""
+    reader = spark.readStream.options(**_FILE_OPTIONS, maxBytesPerTrigger=micro_batch_bytes(spark))
+    return _as_workbooks(reader.load(folder, "binaryFile", _FILE_SCHEMA).where("length > 0"))
+
 
+def overlooked_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The others: empty files, and those under a name that starts with ``_`` or ``.``.
 
-def sheet_rows(workbooks: DataFrame, headers_only: bool = False) -> DataFrame:
-    """Unpack every workbook. A bad file yields its error and does not stop the others."""
+    Tasks find and read them, sharing out the entries at the top of the folder.
+    """
+    root, tasks = Location(spark, folder).qualified(), spark.sparkContext.defaultParallelism
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = FileSystem.from_uri(quote(root, safe="/:@"))
+        own = {number for batch in batches for number in batch["id"].to_pylist()}
+        for entry in system.get_file_info(FileSelector(top)):
+            if zlib.crc32(entry.path.encode()) % tasks not in own:
+                continue
+            below = FileSelector(entry.path, recursive=True, allow_not_found=True)
+            for file in [entry] if entry.is_file else system.get_file_info(below):
+                name = file.path.removeprefix(top)
+                is_workbook = file.is_file and name.lower().endswith(".xlsx")
+                if is_workbook and (not file.size or _HIDDEN_FROM_SPARK.search(name)):
+                    with system.open_input_file(file.path) as stream:
+                        found = [[root + name], [file.mtime], [file.size], [stream.read()]]
+                    yield pa.record_batch(found, ["path", "modificationTime", "length", "content"])
+
+    return _as_workbooks(spark.range(tasks, numPartitions=tasks).mapInArrow(find, _FILE_SCHEMA))
+
+
+def sheet_rows(
+    workbooks: DataFrame, headers_only: bool = False, only: Sequence[str] = ()
+) -> DataFrame:
+    """Unpack every workbook. A bad file yields its error and does not stop the others.
+
+    With ``only``, those headers are the slots of every sheet, and all other cells are left out.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(
-            _unpack_workbook(workbook_id.as_py(), content.as_py(), headers_only)
+            _unpack_workbook(workbook_id.as_py(), content.as_py(), headers_only, only)
             for batch in batches
             for workbook_id, content in zip(*batch.columns)
         )
@@ -87,16 +134,14 @@ def is_null_cell(text: Column) -> Column:
     return F.isnull(text) | text.isin(*NULL_WORDS)
 
 
-def transaction_rows(rows: DataFrame, sheets: Sequence[str] = schema.EXTRACTS) -> DataFrame:
+def transaction_rows(rows: DataFrame) -> DataFrame:
     """The rows of the transaction sheets with the declared columns and ``date_kind``.
 
     Cells under any other header are kept in ``extra_cells`` as ``(name, kind, text)``.
     """
-    date_cell = _cell("texts", "transaction_date")
-    date_kind = F.when(is_null_cell(date_cell), "null").otherwise(
-        _cell("kinds", "transaction_date")
-    )
-    return _data_rows(rows, sheets).select(
+    slot = list(schema.BUSINESS_COLUMNS).index("transaction_date")
+    date_kind = F.when(is_null_cell(F.get("texts", slot)), "null").otherwise(F.get("kinds", slot))
+    return _data_rows(rows, schema.EXTRACTS).select(
         "workbook_id",
         "sheet_name",
         "row_seq",
@@ -112,6 +157,18 @@ def product_rows(rows: DataFrame) -> DataFrame:
     return products.select("workbook_id", "row_seq", *_typed_columns(schema.CATALOGUE_COLUMNS))
 
 
+def cell_values() -> Column:
+    """A data row's cells by slot, as text: declared ones by their type, and null words as null."""
+    values = F.lit(None)
+    for columns in (schema.BUSINESS_COLUMNS, schema.CATALOGUE_COLUMNS):
+        typed = F.array(*(column.cast("string") for column in _typed_columns(columns)))
+        extras = F.slice("texts", len(columns) + 1, F.size("texts"))
+        others = F.transform(extras, lambda text: F.when(~is_null_cell(text), text))
+        sheets = [name for name, own in SHEET_COLUMNS.items() if own == columns]
+        values = F.when(F.col("sheet_name").isin(sheets), F.concat(typed, others)).otherwise(values)
+    return values
+
+
 def _as_workbooks(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "shiftrightunsigned(xxhash64(path), 1) AS workbook_id",
@@ -121,7 +178,9 @@ def _as_workbooks(files: DataFrame) -> DataFrame:
     )
 
 
-def _unpack_workbook(workbook_id: int, content: bytes, headers_only: bool) -> Iterator[dict]:
+def _unpack_workbook(
+    workbook_id: int, content: bytes, headers_only: bool, only: Sequence[str]
+) -> Iterator[dict]:
     try:
         book = Workbook(content)
     except UnreadableWorkbook as error:
@@ -131,18 +190,17 @@ def _unpack_workbook(workbook_id: int, content: bytes, headers_only: bool) -> It
     for position, name in enumerate(book.sheets, start=1):
         stored = book.rows(name)
         first = list(islice(stored, 1))
-        header = dict(first).get(1, {})
-        sheet = {
-            "workbook_id": workbook_id,
-            "sheet_position": position,
-            "sheet_name": name,
-            "positions": list(header),
-            "names": [text for _, text in header.values()],
-        }
-        yield sheet | {"row_seq": 1}
+        header = {column: text for column, (_, text) in dict(first).get(1, {}).items()}
+        first_column = {text: column for column, text in reversed(header.items())}
+        declared = [first_column.get(text) for text in only or SHEET_COLUMNS.get(name, ())]
+        extra = [] if only else [column for column in header if column not in declared]
+        slots = declared + extra
+        sheet = {"workbook_id": workbook_id, "sheet_position": position, "sheet_name": name}
+        yield sheet | {"row_seq": 1, "positions": slots, "names": list(map(header.get, slots))}
+        sheet["extra_names"] = [header[column] for column in extra] if declared else []
         for number, cells in () if headers_only else chain(first, stored):
             if number > 1:
-                beneath = [cells.get(column, (None, None)) for column in header]
+                beneath = [cells.get(column, (None, None)) for column in slots]
                 kinds, texts = [kind for kind, _ in beneath], [text for _, text in beneath]
                 yield sheet | {"row_seq": number, "kinds": kinds, "texts": texts}
 
@@ -151,27 +209,18 @@ def _data_rows(rows: DataFrame, sheets: Sequence[str]) -> DataFrame:
     return rows.where(F.col("sheet_name").isin(*sheets) & (F.col("row_seq") > 1))
 
 
-def _cell(array: str, header: str) -> Column:
-    """The entry under the first header with this text; null if the sheet has none."""
-    return F.expr(f"get({array}, CAST(array_position(names, '{header}') AS INT) - 1)")
-
-
 def _typed_columns(columns: Mapping[str, str]) -> Iterator[Column]:
-    for name, kind in columns.items():
-        text = _cell("texts", name)
+    for slot, (name, kind) in enumerate(columns.items()):
+        text = F.get("texts", slot)
         fits = ~is_null_cell(text) if kind == "string" else text.rlike(PLAIN_DECIMAL)
         yield F.when(fits, text).try_cast(kind).alias(name)
 
 
 def _cells_outside(declared: Mapping[str, str]) -> Column:
     def cell(name: Column, index: Column) -> Column:
-        text = F.get("texts", index)
-        return F.struct(
-            name.alias("name"),
-            F.get("kinds", index).alias("kind"),
-            F.when(~is_null_cell(text), text).alias("text"),
-        )
+        kind, text = (F.get(cells, index + len(declared)) for cells in ("kinds", "texts"))
+        value = F.when(~is_null_cell(text), text)
+        found = F.struct(name.alias("name"), kind.alias("kind"), value.alias("text"))
+        return F.when(~name.isin(*declared), found)
 
-    return F.array_compact(
-        F.transform("names", lambda name, index: F.when(~name.isin(*declared), cell(name, index)))
-    )
+    return F.array_compact(F.transform("extra_names", cell))

@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
@@ -24,6 +25,10 @@ Cell = tuple[str, str]
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+# A row or a cell whose address has more letters or digits than any sheet has room for.
+_BAD_ADDRESS = re.compile(
+    rb"""<(?:\w+:)?(?:row|c)\s(?:[^>]*?\s)??r=["'](?![A-Z]{0,3}\d{0,7}["'])"""
+)
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -50,7 +55,7 @@ class Workbook:
             self._read_structure()
             for part in self.sheets.values():
                 with self._archive.open(part) as stream:
-                    expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+                    _verify_sheet(stream)
         except _DAMAGE as error:
             raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
@@ -59,7 +64,7 @@ class Workbook:
         number = 0
         for row in self._stream(self.sheets[sheet_name], "row"):
             stated = row.get("r", "")
-            number = int(stated) if stated.isdecimal() else number + 1
+            number = int(stated) if stated.isdecimal() and len(stated) < 8 else number + 1
             yield number, self._cells(row)
 
     def _read_structure(self) -> None:
@@ -147,6 +152,16 @@ class Workbook:
         return _unescape("".join(run.findtext(self._prefix + "t", "") for run in runs))
 
 
+def _verify_sheet(stream: IO[bytes]) -> None:
+    parser, unchecked = expat.ParserCreate(namespace_separator="}"), b""
+    while chunk := stream.read(2**20):
+        parser.Parse(chunk)
+        whole_tags, _, unchecked = (unchecked + chunk).rpartition(b">")
+        if _BAD_ADDRESS.search(whole_tags):
+            raise ValueError("a row or cell has an address outside the sheet")
+    parser.Parse(b"", True)
+
+
 def _date_styles(styles: Element) -> set[str]:
     """The indexes of the cell styles that show a number as a date or time."""
     shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
@@ -158,8 +173,8 @@ def _date_styles(styles: Element) -> set[str]:
 
 
 def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
+    number, letters = 0, address.rstrip("0123456789")
+    for letter in letters if len(letters) <= 3 else "":
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
