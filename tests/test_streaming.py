@@ -128,12 +128,42 @@ def test_an_alert_waits_for_the_latest_possible_success_and_then_frees_its_state
         job,
         record(4, 1, at(hours=25), recorded_at=at(hours=1)),
         record(5, 2, at(hours=25), recorded_at=at(hours=1, seconds=0.5)),
-        record(6, 6, at(hours=500)),
     )
+    for number in range(6, 6 + payment_alerts.CONFIRMING_BATCHES):
+        assert tables.read(payment_alerts.OUTCOMES).isEmpty()
+        tables = deliver(job, record(number, number, at(hours=500)))
     assert_same_rows(
         tables.read(payment_alerts.OUTCOMES), [(1, 1, 4, 3600, False), (2, 2, None, None, True)]
     )
-    assert tables.read(payment_alerts.OPEN).select("record_id").collect() == [(6,)]
+    assert tables.read(payment_alerts.OPEN).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["clean", "best", "quality", "alerts"])
+def test_records_out_of_order_or_after_one_from_the_future_count_once(
+    spark, deliver, catalogue, output_dir, name
+):
+    job = {
+        "clean": partial(clean_ingest.clean_ingest, catalogue=catalogue),
+        "best": best_records.best_records,
+        "quality": quality_windows.quality_windows,
+        "alerts": payment_alerts.failed_payment_alerts,
+    }[name]
+    failure = record(1, 1, at(hours=7), payment_status="failed")
+    deliver(job, failure, record(2, 2, at(hours=90_000)))
+    early = record(3, 3, payment_status="failed")
+    tables = deliver(job, failure, early, early, record(4, 1, at(hours=7, seconds=5)))
+    if name == "clean":
+        both = tables.read(clean_ingest.CLEAN).union(tables.read(clean_ingest.QUARANTINE))
+        assert_same_rows(both.select("record_id"), [(1,), (2,), (3,), (4,)])
+    elif name == "best":
+        best = best_records.BEST_RECORDS.read(tables).select("record_id", "attempts")
+        assert_same_rows(best, [(4, 2), (2, 1), (3, 1)])
+    elif name == "quality":
+        hours = tables.read(quality_windows.HOURLY).select("window_start", "row_count")
+        assert_same_rows(hours, [(at(), 1), (at(hours=7), 2), (at(hours=90_000), 1)])
+    else:
+        outcomes = payment_alerts.close_alerts(spark, output_dir).read(payment_alerts.OUTCOMES)
+        assert_same_rows(outcomes, [(1, 1, 4, 5, False), (3, 3, None, None, True)])
 
 
 @pytest.mark.parametrize("deliveries", [1, 8])
@@ -147,17 +177,17 @@ def test_alerts_do_not_depend_on_how_the_stream_is_cut(spark, odd_dir, output_di
 
 def test_workbooks_are_picked_up_as_they_land(spark, tmp_path, output_dir):
     folder = tmp_path / "uploads"
-    folder.mkdir()
+    (folder / "f").mkdir(parents=True)
     sound = workbook([sale(1), sale(2)])
     for delivery in (
         {"a": sound, "b": b"made-up damage"},
         {"c": sound, "d": workbook(second=[sale(3)])},
+        {"e": b"", "f/_branch": workbook([sale(4)])},
     ):
         for name, content in delivery.items():
             (folder / f"{name}.xlsx").write_bytes(content)
-        work_off(
-            workbook_intake.workbook_intake(watch_workbook_folder(spark, str(folder)), output_dir)
-        )
+        uploads = watch_workbook_folder(spark, str(folder))
+        work_off(workbook_intake.workbook_intake(uploads, output_dir, str(folder)))
 
     tables = Publication(spark, output_dir).current()
     log = tables.read(workbook_intake.LOG).orderBy("file_name").collect()
@@ -166,5 +196,8 @@ def test_workbooks_are_picked_up_as_they_land(spark, tmp_path, output_dir):
         ("unreadable", 0, None),
         ("duplicate", 0, log[0].workbook_id),
         ("loaded", 1, None),
+        ("unreadable", 0, None),
+        ("loaded", 1, None),
     ]
-    assert_same_rows(tables.read(workbook_intake.RAW).select("transaction_id"), [(1,), (2,), (3,)])
+    loaded = tables.read(workbook_intake.RAW).select("transaction_id")
+    assert_same_rows(loaded, [(1,), (2,), (3,), (4,)])

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright.functions.labels import is_successful
+from tillwright.storage.publication import Draft
 from tillwright.storage.upserts import UpsertTable
-from tillwright.streaming.feed import once_per_record
+from tillwright.streaming.feed import new_records
 from tillwright.streaming.sink import publishing_writer
 
 BEST_RECORDS = UpsertTable("best_records", key="transaction_id")
@@ -16,16 +17,19 @@ _SHOWN_COLUMNS = ("record_id", "batch_no", "payment_status", "product_id", "quan
 def best_records(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     """Upsert each transaction's winning record and its number of ``attempts``.
 
-    A success replaces a failure however late it comes, so the state holds one small row for every
-    transaction and never expires; the recommended session keeps it on disk, in RocksDB. In return,
-    a micro-batch costs only what its own records cost.
+    A success replaces a failure however late it comes. The stream itself holds no state: each
+    micro-batch is merged with the stored winners of just its own transactions.
     """
+    return publishing_writer(feed.select("transaction_id", *_SHOWN_COLUMNS), output_dir, _merge)
+
+
+def _merge(arrived: DataFrame, draft: Draft) -> None:
+    rivals = records = new_records(arrived, draft).withColumn("attempts", F.lit(1))
+    if BEST_RECORDS.name in draft:
+        rivals = records.unionByName(BEST_RECORDS.read_keys(draft, records))
     rank = F.struct(~is_successful(), "batch_no", "record_id")
-    transactions = once_per_record(feed).groupBy("transaction_id").agg(
-        F.min_by(F.struct(*_SHOWN_COLUMNS), rank).alias("winner"), F.count("*").alias("attempts")
-    )
-    changed = transactions.select("transaction_id", "winner.*", "attempts")
-    writer = publishing_writer(
-        changed, output_dir, lambda rows, draft: BEST_RECORDS.upsert(draft, rows)
+    transactions = rivals.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*_SHOWN_COLUMNS), rank).alias("winner"),
+        F.sum("attempts").alias("attempts"),
     )
-    return writer.outputMode("update")
+    BEST_RECORDS.upsert(draft, transactions.select("transaction_id", "winner.*", "attempts"))

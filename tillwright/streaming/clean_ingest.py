@@ -8,7 +8,7 @@ from tillwright.functions.labels import first_label, is_failed
 from tillwright.operators import cleaning
 from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS, Catalogue
 from tillwright.storage.publication import Draft
-from tillwright.streaming.feed import once_per_record
+from tillwright.streaming.feed import new_records
 from tillwright.streaming.sink import publishing_writer
 
 CLEAN = "clean"
@@ -21,8 +21,8 @@ def clean_ingest(feed: DataFrame, catalogue: Catalogue, output_dir: str) -> Data
     Records of one transaction are not compared. Contacts are masked before anything is stored.
     """
 
-    def route(records: DataFrame, draft: Draft) -> None:
-        cleaned = cleaning.repair_values(catalogue.attach(records))
+    def route(arrived: DataFrame, draft: Draft) -> None:
+        cleaned = cleaning.repair_values(catalogue.attach(new_records(arrived, draft)))
         reasons = {
             "invalid_quantity": ~cleaning.has_valid_quantity(),
             "failed_payment": is_failed(),
@@ -35,4 +35,4 @@ def clean_ingest(feed: DataFrame, catalogue: Catalogue, output_dir: str) -> Data
         table = F.when(F.col("outcome") == "accepted", CLEAN).otherwise(QUARANTINE)
         draft.append_routed(rows, table, {CLEAN: [], QUARANTINE: []})
 
-    return publishing_writer(cleaning.mask_contacts(once_per_record(feed)), output_dir, route)
+    return publishing_writer(cleaning.mask_contacts(feed), output_dir, route)

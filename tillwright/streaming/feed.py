@@ -7,36 +7,39 @@ from pyspark.sql import functions as F
 
 from tillwright import schema
 from tillwright.functions.columns import nan_to_null
-
-# How far a file's records may lag behind the newest ``received_at`` read before it.
-MAX_DISORDER = timedelta(hours=6)
+from tillwright.scaling.lookup import without_key_in
+from tillwright.scaling.ranking import first_per_group
+from tillwright.session import micro_batch_bytes
+from tillwright.storage.publication import Draft
+from tillwright.storage.scratch import materialize
+from tillwright.storage.upserts import UpsertTable
+
+SEEN_RECORDS = UpsertTable("seen_records", key="record_id", max_range_bytes=2**28)
 # Records received later than this after the till made them are too late for monitoring.
 MAX_DELAY = timedelta(hours=24)
 
 
 def watch_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files that land in a folder, read with the feed's declared schema."""
-    return nan_to_null(spark.readStream.schema(schema.ddl(schema.FEED_COLUMNS)).parquet(folder))
+    """The Parquet files that land in a folder, in any order, read with the feed's schema.
 
+    A backlog is spread over several micro-batches; no file is skipped.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", micro_batch_bytes(spark))
+    return nan_to_null(reader.schema(schema.ddl(schema.FEED_COLUMNS)).parquet(folder))
 
-def once_per_record(feed: DataFrame, max_disorder: timedelta = MAX_DISORDER) -> DataFrame:
-    """Each record once, however late its copies come, with state for ``max_disorder`` only.
 
-    ``received_at`` is the time of a record's *first* arrival. So a new record is never behind the
-    watermark, however old its ``recorded_at`` is, and a row that is behind it is a copy. This needs
-    the files to be read in order of arrival, give or take ``max_disorder``.
+def new_records(arrived: DataFrame, draft: Draft) -> DataFrame:
+    """Each record that no earlier micro-batch brought, once. The draft remembers their ids.
 
-    A stream drops nothing before its shuffle, so a till that sends one record without end would
-    flood a single task. Copies are therefore dropped per file split first.
+    No clock is involved, so a record counts however late it comes and a copy never does. The ids
+    are committed with the job's other tables, and only the ranges that a batch touches are read.
     """
-    return (
-        feed.withColumn("_arrival", F.timestamp_seconds(epoch_seconds("received_at")))
-        .withWatermark("_arrival", f"{max_disorder.total_seconds()} seconds")
-        .withColumn("_split", F.spark_partition_id())
-        .dropDuplicates(["record_id", "_arrival", "_split"])
-        .dropDuplicates(["record_id", "_arrival"])
-        .drop("_arrival", "_split")
-    )
+    records = first_per_group(arrived, ["record_id"], ["record_id"])
+    if SEEN_RECORDS.name in draft:
+        records = without_key_in(records, SEEN_RECORDS.read_keys(draft, arrived), "record_id")
+    records = materialize(records, "records")
+    SEEN_RECORDS.upsert(draft, records.select("record_id"))
+    return records
 
 
 def is_timely() -> Column:

@@ -1,9 +1,9 @@
 """Failed payments that no success follows within an hour.
 
 A success may be received a day after the till made it, so a failure's outcome is final only when
-the feed has moved that far past the hour. Until then, failures and successes wait in the table
-``open``. A stream-to-stream join would pair every failure of a transaction with every success; an
-as-of join finds the first success directly.
+the feed has moved that far past the hour. Until then the failure waits in the table ``open``. All
+successes are kept, so a failure finds its retry however late it is delivered. A stream-to-stream
+join would pair every failure of a transaction with every success; an as-of join finds the first.
 """
 
 from datetime import timedelta
@@ -17,40 +17,46 @@ from tillwright.scaling.as_of import as_of_join
 from tillwright.scaling.lookup import lookup
 from tillwright.storage.publication import Draft, Publication, Release
 from tillwright.storage.scratch import scratch_scope
-from tillwright.streaming.feed import (
-    MAX_DELAY,
-    MAX_DISORDER,
-    epoch_seconds,
-    is_timely,
-    once_per_record,
-)
+from tillwright.streaming.feed import MAX_DELAY, epoch_seconds, is_timely, new_records
 from tillwright.streaming.sink import publishing_writer
 
 OUTCOMES = "outcomes"
 OPEN = "open"
+SUCCESSES = "successes"
 RETRY_WINDOW = timedelta(hours=1)
+# How much longer an alert waits for a success in a file that lands out of order.
+GRACE = timedelta(hours=6)
+# The feed counts as having reached a time once this many micro-batches in a row mostly have.
+CONFIRMING_BATCHES = 3
 
 
-def failed_payment_alerts(feed: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Append each failed record to ``outcomes`` once, as soon as its outcome is final."""
-    attempts = once_per_record(
-        feed.where(F.isnotnull("transaction_id") & is_timely() & (is_failed() | is_successful()))
+def failed_payment_alerts(
+    feed: DataFrame, output_dir: str, grace: timedelta = GRACE
+) -> DataStreamWriter:
+    """Append each failed record to ``outcomes`` once, as soon as its outcome is final.
+
+    Stray records from far in the future do not move the feed's clock, so they settle nothing.
+    """
+    attempts = feed.where(
+        F.isnotnull("transaction_id") & is_timely() & (is_failed() | is_successful())
     ).select(
         "record_id",
         "transaction_id",
         is_failed().alias("failed"),
         epoch_seconds("recorded_at").alias("recorded"),
-        epoch_seconds("received_at").alias("received"),
+        epoch_seconds("received_at").cast("bigint").alias("received"),
     )
+    patience = int((RETRY_WINDOW + MAX_DELAY + grace).total_seconds())
 
     def settle_due(arrived: DataFrame, draft: Draft) -> None:
-        now = arrived.agg(F.max("received")).first()[0]
-        patience = int((RETRY_WINDOW + MAX_DELAY + MAX_DISORDER).total_seconds())
-        waiting = arrived.unionByName(draft.read(OPEN)) if OPEN in draft else arrived
-        # A success is only of use to failures made before it, so it is due when they all are.
-        is_due = F.col("recorded") + patience < F.lit(now)
-        draft.append(OUTCOMES, _outcomes(waiting, is_due))
-        draft.write(OPEN, waiting.where(~is_due))
+        records = new_records(arrived, draft)
+        draft.append(SUCCESSES, records.where("NOT failed"))
+        draft.append(OPEN, records.where("failed"))
+        middle = records.agg(F.percentile_approx("received", 0.5)).first()[0]
+        times = [*draft.notes.get("recent_times", []), *([] if middle is None else [middle])]
+        times = draft.notes["recent_times"] = times[-CONFIRMING_BATCHES:]
+        is_confirmed = len(times) == CONFIRMING_BATCHES
+        _settle(draft, F.col("recorded") < min(times) - patience if is_confirmed else F.lit(False))
 
     return publishing_writer(attempts, output_dir, settle_due)
 
@@ -58,18 +64,27 @@ def failed_payment_alerts(feed: DataFrame, output_dir: str) -> DataStreamWriter:
 @scratch_scope()
 def close_alerts(spark: SparkSession, output_dir: str) -> Release:
     """Settle the failures that still wait, once the feed has ended and the job has stopped."""
-    draft = Publication(spark, output_dir).draft()
-    waiting = draft.read(OPEN)
-    draft.append(OUTCOMES, _outcomes(waiting, F.lit(True)))
-    draft.write(OPEN, waiting.where("NOT failed"))
+    draft = Publication(spark, output_dir, fixed_paths=False).draft()
+    if OPEN in draft:
+        _settle(draft, F.lit(True))
     return draft.commit()
 
 
-def _outcomes(attempts: DataFrame, is_due: Column) -> DataFrame:
+def _settle(draft: Draft, is_due: Column) -> None:
+    waiting = draft.read(OPEN)
+    due = waiting.where(is_due)
+    first, last = due.agg(F.zeroifnull(F.min("recorded")), F.zeroifnull(F.max("recorded"))).first()
+    # The successes are stored roughly by time, so this filter skips most of their files.
+    in_reach = F.col("recorded").between(first, last + int(RETRY_WINDOW.total_seconds()))
+    draft.append(OUTCOMES, _outcomes(due, draft.read(SUCCESSES).where(in_reach)))
+    draft.write(OPEN, waiting.where(~is_due))
+
+
+def _outcomes(due: DataFrame, succeeded: DataFrame) -> DataFrame:
     place = ["transaction_id", "recorded"]
-    failures = attempts.where(F.col("failed") & is_due).select("record_id", *place)
+    failures = due.select("record_id", *place)
     failed_ids = failures.select("transaction_id").distinct()
-    retries = lookup(attempts.where("NOT failed"), failed_ids, ["transaction_id"], "left_semi")
+    retries = lookup(succeeded, failed_ids, ["transaction_id"], "left_semi")
     successes = retries.groupBy(place).agg(F.min("record_id").alias("record_id"))
     matched = as_of_join(failures, successes, "transaction_id", "recorded", "forward")
     wait = F.col("match.recorded") - F.col("recorded")

@@ -9,7 +9,7 @@ from tillwright.functions.dates import parse_date
 from tillwright.functions.labels import is_failed, standard_category
 from tillwright.operators.cleaning import mask_contacts
 from tillwright.storage.publication import Draft
-from tillwright.streaming.feed import is_timely, once_per_record
+from tillwright.streaming.feed import is_timely, new_records
 from tillwright.streaming.sink import publishing_writer
 
 HOURLY = "hourly_quality"
@@ -23,7 +23,8 @@ def quality_windows(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     ahead push good records out, and would make the counts depend on where the batches are cut.
     """
 
-    def update(records: DataFrame, draft: Draft) -> None:
+    def update(arrived: DataFrame, draft: Draft) -> None:
+        records = new_records(arrived, draft)
         hourly = hourly_counts(records.where(is_timely()))
         if HOURLY in draft:
             sums = [F.sum(name).alias(name) for name in hourly.columns[1:]]
@@ -31,7 +32,7 @@ def quality_windows(feed: DataFrame, output_dir: str) -> DataStreamWriter:
         draft.write(HOURLY, hourly)
         draft.append(SET_ASIDE, records.where(~is_timely()))
 
-    return publishing_writer(mask_contacts(once_per_record(feed)), output_dir, update)
+    return publishing_writer(mask_contacts(feed), output_dir, update)
 
 
 def hourly_counts(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright import schema
-from tillwright.session import settings, task_count
+from tillwright.session import task_count
 from tillwright.storage.scratch import scratch_folder, scratch_scope
 from tillwright.streaming.feed import epoch_seconds
 
@@ -26,8 +26,8 @@ def replay(
 ) -> None:
     """Feed a table to a new streaming job in the order of its ``arrival`` timestamps.
 
-    The time span is cut into equal ``deliveries``, by default as many as keep a micro-batch and its
-    state small. Each one lands in a watched folder as Parquet files with the declared ``columns``.
+    The time span is cut into equal ``deliveries``, by default as many as keep a micro-batch
+    small. Each one lands in a watched folder as Parquet files with the declared ``columns``.
     Then the job starts from its checkpoint, works them off and stops, as under a scheduler.
     """
     spark, seconds = table.sparkSession, epoch_seconds(arrival)
@@ -44,18 +44,10 @@ def replay(
         # One empty delivery lets the job create its tables.
         rows.write.parquet((waiting / "delivery=1").path)
 
-    # Spark never merges a stream's partitions, and each of them saves its state with every batch.
-    partitions = min(task_count(spark), max(tasks, spark.sparkContext.defaultParallelism))
-    stream_settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
     inbox.create_folder()
     reader = spark.readStream.schema(schema.ddl(columns)).option("recursiveFileLookup", True)
     writer = job(reader.parquet(inbox.path)).trigger(availableNow=True)
     for name in waiting.names():
         if name.startswith("delivery="):
             (waiting / name).move_to(inbox / name)
-            with settings(spark, stream_settings):
-                stream = writer.start()
-            stream.awaitTermination()
+            writer.start().awaitTermination()

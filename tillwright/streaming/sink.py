@@ -21,21 +21,18 @@ def publishing_writer(
     The caller picks a trigger and starts the writer.
     """
     spark = stream.sparkSession
-    publication = Publication(spark, output_dir)
+    publication = Publication(spark, output_dir, fixed_paths=False)
 
     @scratch_scope()
     def apply_once(batch: DataFrame, number: int) -> None:
-        # Storing the batch runs the stream's stateful steps once, however often it is read.
-        folder = scratch_folder(spark, "micro-batch")
-        batch.write.parquet(folder.path)
-        rows = spark.read.schema(batch.schema).parquet(folder.path)
-
         draft = publication.draft()
-        already_applied = number <= draft.notes.get("micro_batch", -1)
-        if already_applied or (draft.tables and rows.isEmpty()):
-            return
-        apply_batch(rows, draft)
-        draft.commit(micro_batch=number)
+        if number > draft.notes.get("micro_batch", -1):
+            # Stored, the batch has a known size, and its columns can be read one by one.
+            folder = scratch_folder(spark, "micro-batch")
+            batch.write.parquet(folder.path)
+            apply_batch(spark.read.schema(batch.schema).parquet(folder.path), draft)
+            draft.merge_small_parts()
+            draft.commit(micro_batch=number)
 
     checkpoint = publication.root / "checkpoint"
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint.path)

@@ -7,27 +7,48 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwright.functions.labels import first_label
 from tillwright.functions.text import digest
 from tillwright.operators.workbook_checks import file_faults, layout_report
-from tillwright.scaling.lookup import lookup, with_key_in
-from tillwright.sources.workbooks import sheet_rows, transaction_rows
-from tillwright.storage.publication import Draft
-from tillwright.storage.scratch import materialize
+from tillwright.scaling.lookup import lookup, with_key_in, without_key_in
+from tillwright.sources.workbooks import overlooked_workbooks, sheet_rows, transaction_rows
+from tillwright.storage.publication import Draft, Publication
+from tillwright.storage.scratch import materialize, scratch_scope
 from tillwright.streaming.sink import publishing_writer
 
 LOG = "intake_log"
 RAW = "transactions"
 
 
-def workbook_intake(uploads: DataFrame, output_dir: str) -> DataStreamWriter:
+def workbook_intake(
+    uploads: DataFrame, output_dir: str, folder: str | None = None
+) -> DataStreamWriter:
     """Append the rows of each new workbook to ``transactions``, and every upload to ``intake_log``.
 
     ``uploads`` is a stream of workbooks, such as ``watch_workbook_folder`` gives. The log's status
-    is ``duplicate``, ``unreadable``, ``missing_sheet`` or ``loaded``.
+    is ``duplicate``, ``unreadable``, ``missing_sheet`` or ``loaded``. Name the watched ``folder``
+    to take in the files that Spark overlooks there too: now, and again with every micro-batch.
     """
-    hashed = uploads.withColumn("content_hash", digest("file_bytes"))
-    return publishing_writer(hashed, output_dir, _take_in)
+    if folder is None:
+        return publishing_writer(uploads, output_dir, _take_in)
 
+    def with_overlooked(arrived: DataFrame, draft: Draft) -> None:
+        _take_in(arrived.unionByName(_not_logged(folder, draft)), draft)
 
-def _take_in(uploads: DataFrame, draft: Draft) -> None:
+    with scratch_scope():
+        draft = Publication(uploads.sparkSession, output_dir, fixed_paths=False).draft()
+        if not (waiting := _not_logged(folder, draft)).isEmpty():
+            _take_in(waiting, draft)
+            draft.commit()
+    return publishing_writer(uploads, output_dir, with_overlooked)
+
+
+def _not_logged(folder: str, draft: Draft) -> DataFrame:
+    found = overlooked_workbooks(draft.root.spark, folder)
+    if LOG in draft:
+        found = without_key_in(found, draft.read(LOG), "workbook_id")
+    return materialize(found, "uploads")
+
+
+def _take_in(arrived: DataFrame, draft: Draft) -> None:
+    uploads = arrived.withColumn("content_hash", digest("file_bytes"))
     entries = materialize(_with_originals(uploads.drop("file_bytes"), draft), "uploads")
     originals = entries.where(F.isnull("duplicate_of"))
     rows = materialize(sheet_rows(with_key_in(uploads, originals, "workbook_id")), "sheets")
