@@ -3,6 +3,7 @@
 from tillwright.queries import (
     cleaning,
     files,
+    history,
     incremental,
     investigations,
     kpis,
@@ -20,6 +21,8 @@ QUERIES_WITH_SQL = {
     reports.kpi_report_export: reports.REPORT_RECONCILIATION_SQL,
     reports.etl_restart_after_stop: reports.REVENUE_BY_SOURCE_AND_MONTH_SQL,
     reports.failed_gate_keeps_report: reports.GATED_RUNS_SQL,
+    history.etl_run_log: history.RUN_LOG_SQL,
+    history.catalogue_restatement: history.RESTATED_SALES_SQL,
     files.csv_export_roundtrip: reports.CLEAN_TRANSACTIONS_SQL,
     profiling.raw_profile_run: profiling.COLUMN_PROFILE_SQL,
     profiling.null_profile: profiling.NULL_PROFILE_SQL,

@@ -49,6 +49,18 @@ def test_a_failed_gate_ends_with_an_error_that_names_the_check(
     assert cli.main(["report", input_dir, output_dir, "--with-feed", "--no-gates"]) == 0
 
 
+def test_a_report_shows_its_gates_and_can_be_restated_and_compared(
+    spark, input_dir, output_dir, tmp_path, capsys
+):
+    assert cli.main(["restate", input_dir, output_dir]) == 1
+    assert cli.main(["report", input_dir, output_dir, "--restatable"]) == 0
+    assert "final_rows=2" in capsys.readouterr().err
+    assert cli.main(["restate", input_dir, output_dir]) == 0
+    changes = str(tmp_path / "changes")
+    assert cli.main(["compare-reports", output_dir, changes, "--before", output_dir]) == 0
+    assert spark.read.parquet(f"{changes}/report_changes").isEmpty()
+
+
 def test_a_missing_input_folder_ends_with_an_error(spark, tmp_path, output_dir, capsys):
     assert cli.main(["ingest-csv", str(tmp_path / "nowhere"), output_dir]) == 1
     assert "nowhere does not exist" in capsys.readouterr().err
@@ -68,3 +80,7 @@ def test_a_stream_works_off_its_folder_and_stops(spark, input_dir, tmp_path, out
     assert cli.main(["stream-clean", str(inbox), output_dir, "--catalogue", input_dir]) == 0
     quarantine = spark.read.parquet(*published_folders(capsys)["quarantine"])
     assert quarantine.select("outcome").collect() == [("failed_payment",)]
+
+    assert cli.main(["stream-alerts", str(inbox), str(tmp_path / "alerts"), "--close"]) == 0
+    outcomes = spark.read.parquet(*published_folders(capsys)["outcomes"])
+    assert outcomes.select("record_id", "alert").collect() == [(1, True)]

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 from tillwright import schema
 from tillwright.errors import InputError, TillwrightError
 from tillwright.plans import catalogue, csv_exchange, incremental, monthly, stages, workbooks
+from tillwright.plans.dashboard import load_dashboard_model
 from tillwright.plans.inputs import checked_catalogue
 from tillwright.plans.report import run_report
+from tillwright.plans.revisions import compare_reports, restate_with_updates
 from tillwright.plans.workbook_export import export_workbook_reports
 from tillwright.session import session_builder
 from tillwright.sources.csv_extracts import read_csv_folder
@@ -23,7 +25,7 @@ from tillwright.streaming.best_records import best_records
 from tillwright.streaming.category_kpi import monthly_category_kpi
 from tillwright.streaming.clean_ingest import clean_ingest
 from tillwright.streaming.feed import watch_feed_folder
-from tillwright.streaming.payment_alerts import failed_payment_alerts
+from tillwright.streaming.payment_alerts import close_alerts, failed_payment_alerts
 from tillwright.streaming.quality_windows import quality_windows
 from tillwright.streaming.workbook_intake import workbook_intake
 
@@ -46,6 +48,8 @@ TABLE_JOBS = {
 FILE_JOBS = {
     "ingest-csv": (csv_exchange.ingest_csv_lines, read_csv_folder),
     "ingest-workbooks": (workbooks.ingest_workbooks, read_workbook_folder),
+    "profile-workbooks": (workbooks.profile_workbooks, read_workbook_folder),
+    "explain-workbooks": (workbooks.explain_workbooks, read_workbook_folder),
     "report-workbooks": (workbooks.run_workbook_reports, read_workbook_folder),
     "export-workbooks": (export_workbook_reports, read_workbook_folder),
 }
@@ -89,13 +93,19 @@ def _parser() -> ArgumentParser:
         return command
 
     report = add("report", run_report, _run_report)
-    report.add_argument("--with-feed", action="store_true", help="also read the till feed")
+    dashboard = add("load-dashboard", load_dashboard_model, _load_dashboard)
+    for command in (report, dashboard):
+        command.add_argument("--with-feed", action="store_true", help="also read the till feed")
+    report.add_argument("--restatable", action="store_true", help="allow a later restate")
     report.add_argument("--no-gates", action="store_true", help="publish even if a gate fails")
     others = [add(name, job, partial(_run_on_tables, job)) for name, job in TABLE_JOBS.items()]
-    for command in (report, *others):
+    restate = add("restate", restate_with_updates, partial(_run_on_tables, restate_with_updates))
+    for command in (report, dashboard, restate, *others):
         command.add_argument(
             "--extracts", nargs="+", default=schema.EXTRACTS, help="table names, most trusted first"
         )
+    compare = add("compare-reports", compare_reports, _compare_reports)
+    compare.add_argument("--before", required=True, help="folder of the earlier report")
     for name, (job, read) in FILE_JOBS.items():
         add(name, job, partial(_run_on_files, job, read))
     for name, (job, watch) in STREAM_JOBS.items():
@@ -103,13 +113,34 @@ def _parser() -> ArgumentParser:
         command.add_argument("--every", help="keep running with this interval, such as '1 minute'")
         if job in (clean_ingest, monthly_category_kpi):
             command.add_argument("--catalogue", required=True, help="folder with the product table")
+        if job is failed_payment_alerts:
+            command.add_argument("--close", action="store_true", help="the feed has ended")
     return parser
 
 
 def _run_report(spark: SparkSession, options: Namespace) -> None:
     inputs = InputFolder(spark, options.input, options.extracts)
-    enforce_gates = not options.no_gates
-    run_report(inputs, options.output, with_feed=options.with_feed, enforce_gates=enforce_gates)
+    report = run_report(
+        inputs,
+        options.output,
+        with_feed=options.with_feed,
+        enforce_gates=not options.no_gates,
+        restatable=options.restatable,
+    )
+    for metric, value in report.notes["gate_figures"].items():
+        print(f"{metric}={value}", file=sys.stderr)
+
+
+def _load_dashboard(spark: SparkSession, options: Namespace) -> None:
+    inputs = InputFolder(spark, options.input, options.extracts)
+    load_dashboard_model(inputs, options.output, options.with_feed)
+
+
+def _compare_reports(spark: SparkSession, options: Namespace) -> None:
+    changes = compare_reports(spark, options.before, options.input)
+    draft = Publication(spark, options.output).draft()
+    draft.write("report_changes", changes)
+    draft.commit()
 
 
 def _run_on_tables(job: Callable, spark: SparkSession, options: Namespace) -> None:
@@ -123,6 +154,10 @@ def _run_on_files(job: Callable, read: Callable, spark: SparkSession, options: N
 def _run_stream(job: Callable, watch: Callable, spark: SparkSession, options: Namespace) -> None:
     if "catalogue" in options:
         job = partial(job, catalogue=checked_catalogue(InputFolder(spark, options.catalogue)))
+    if job is workbook_intake:
+        job = partial(job, folder=options.input)
     writer = job(watch(spark, options.input), output_dir=options.output)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
+    if getattr(options, "close", False):
+        close_alerts(spark, options.output)

@@ -85,7 +85,7 @@ def winners_of(raw: str, within: str = "") -> str:
                                        ORDER BY {SUCCESSFUL} DESC, source, batch_no, row_seq)"""
 
 
-def cleaned(rows: str) -> str:
+def cleaned(rows: str, products: str = "products") -> str:
     """Rows with repaired values, the catalogue's attributes, revenue and month."""
     return f"""
         SELECT r.* REPLACE (day AS transaction_date, coalesce(r.price, p.price) AS price,
@@ -95,12 +95,12 @@ def cleaned(rows: str) -> str:
                p.category AS std_category, p.price AS std_price,
                {revenue("coalesce(r.price, p.price)")} AS revenue,
                coalesce(strftime(day, '%Y-%m'), 'NaT') AS transaction_month
-        FROM {rows} r LEFT JOIN products p ON r.product_id = p.product_id"""
+        FROM {rows} r LEFT JOIN {products} p ON r.product_id = p.product_id"""
 
 
-def sales_of(raw: str, within: str = "") -> str:
+def sales_of(raw: str, within: str = "", products: str = "products") -> str:
     """The cleaned winners with a valid quantity."""
-    return f"{cleaned(f'({winners_of(raw, within)})')} WHERE quantity > 0"
+    return f"{cleaned(f'({winners_of(raw, within)})', products)} WHERE quantity > 0"
 
 
 _EXTRACTS = """(
@@ -122,3 +122,10 @@ sales AS ({sales_of("raw")}),
 feed_sales AS ({sales_of("feed")}),
 sales_with_feed AS ({sales_of("raw_with_feed")})
 """
+
+WITH_CURRENT_PRODUCTS = f"""{WITH_TABLES},
+current_products AS (
+    SELECT product_id, product_name, category, price
+    FROM (FROM products UNION ALL BY NAME FROM updates)
+    QUALIFY 1 = row_number() OVER (PARTITION BY product_id
+                                   ORDER BY changed_at DESC NULLS LAST, update_id DESC))"""

@@ -12,13 +12,6 @@ from tillwright.queries import common_sql as sql
 from tillwright.queries.common import load_catalogue, load_records, load_table, new_output_dir
 from tillwright.sources.tables import InputFolder
 
-_WITH_CURRENT_PRODUCTS = f"""{sql.WITH_TABLES},
-current_products AS (
-    SELECT product_id, product_name, category, price
-    FROM (FROM products UNION ALL BY NAME FROM updates)
-    QUALIFY 1 = row_number() OVER (PARTITION BY product_id
-                                   ORDER BY changed_at DESC NULLS LAST, update_id DESC))"""
-
 
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean table, merge the feed into it batch by batch and read it back."""
@@ -77,7 +70,7 @@ def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.read(catalogue_jobs.PRODUCTS).drop("update_id", "changed_at")
 
 
-CURRENT_PRODUCTS_SQL = f"""{_WITH_CURRENT_PRODUCTS}
+CURRENT_PRODUCTS_SQL = f"""{sql.WITH_CURRENT_PRODUCTS}
 SELECT c.*, CASE WHEN p.product_id IS NULL THEN 'inserted'
                  WHEN c.product_name IS DISTINCT FROM p.product_name
                    OR c.category IS DISTINCT FROM p.category
@@ -137,7 +130,7 @@ def orphan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ORPHAN_REPAIR_SQL = f"""{_WITH_CURRENT_PRODUCTS}
+ORPHAN_REPAIR_SQL = f"""{sql.WITH_CURRENT_PRODUCTS}
 SELECT record_id, f.product_id, c.category AS std_category, c.price AS std_price,
        NOT {sql.UNMATCHED} AS released
 FROM feed f LEFT JOIN products p ON f.product_id = p.product_id

@@ -1,6 +1,6 @@
 """The Parquet input tables of one folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +25,21 @@ class InputFolder:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
     ``extract_names`` lists the transaction extracts, the most trusted first. Tables are checked
-    for their required columns when they are first opened, and NaN is read as null.
+    for their required columns when they are first opened, and NaN is read as null. ``elsewhere``
+    gives the paths of any tables that lie outside the folder.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, extract_names: Sequence[str] = schema.EXTRACTS
+        self,
+        spark: SparkSession,
+        path: str,
+        extract_names: Sequence[str] = schema.EXTRACTS,
+        elsewhere: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.extract_names = tuple(extract_names)
         self._folder = Location(spark, path)
+        self._elsewhere = dict(elsewhere or {})
         self._opened: dict[str, DataFrame] = {}
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
@@ -70,6 +76,8 @@ class InputFolder:
         return files.agg(F.hex(F.xxhash64(combined, F.lit(",".join(paths))))).first()[0]
 
     def _location(self, name: str) -> Location:
+        if name in self._elsewhere:
+            return Location(self.spark, self._elsewhere[name])
         return self._folder / f"{name}.parquet"
 
     def _open(self, name: str) -> DataFrame:
