@@ -32,7 +32,9 @@ def utf8(text: ColumnOrName) -> Column:
 
 def row_key() -> Column:
     """Recognises a document in any later scan, even if its ``doc_id`` is null or not unique."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # A stored key has nullable fields. Unless this one has too, a join casts and shuffles it again.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("key")
 
 
 def numbered(docs: DataFrame, *columns: Column) -> DataFrame:
