@@ -8,6 +8,8 @@ from tests.llm.corpora import edited, near_copy_classes, odd_documents, prose, r
 from tillwright.llm import queries
 from tillwright.llm.jaccard_join import JaccardJoin
 from tillwright.llm.minhash import Banding, Sketcher
+from tillwright.llm.rows import fetch_documents, row_key
+from tillwright.storage.scratch import materialize
 
 
 def assert_matches_all_pairs(result, rows):
@@ -38,6 +40,21 @@ def test_crowded_buckets_chains_and_the_threshold_itself_lose_no_link(spark):
     assert_matches_all_pairs(JaccardJoin(block_shingles=12_000).classes(table(spark, rows)), rows)
 
 
+def test_dropping_from_crowded_buckets_in_two_passes_keeps_one_row_of_each_class(spark):
+    # The loose variants share buckets with the crowd, but each is linked only to its own twin.
+    crowd = [edited(prose("crowd", 150), seed, 1) for seed in range(60)]
+    loose = [edited(prose("crowd", 150), seed, 6) for seed in range(100, 160)]
+    rows = list(enumerate(crowd + loose + [edited(text, 200, 3) for text in loose]))
+    kept = JaccardJoin(block_shingles=5_000).drop_near_copies(table(spark, rows))
+    firsts = {class_id for _, class_id, *_ in near_copy_classes(rows)}
+    assert_same_rows(kept, [rows[first] for first in firsts])
+
+
+def test_fetching_documents_shuffles_their_texts_once(odd_docs, plan_of):
+    wanted = materialize(odd_docs.select(row_key()).distinct(), "keys")
+    assert plan_of(fetch_documents(odd_docs, wanted)).count("Exchange") == 2
+
+
 def test_an_empty_table(no_docs):
     kept = JaccardJoin().drop_near_copies(no_docs)
     assert kept.dtypes == no_docs.dtypes and kept.isEmpty()

@@ -10,6 +10,8 @@
 
 No bucket is capped. Counting the links among n different near copies is work of the order n², as
 their number is, but it is spread evenly over the tiles and no task holds more than two blocks.
+Dropping near copies needs only the classes, and takes work of the order n for such a group: see
+:meth:`JaccardJoin.drop_near_copies`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.batches import per_document, values
@@ -34,6 +36,9 @@ from tillwright.storage.scratch import materialize
 # A node weighs at least this many shingles, which bounds the nodes of a block as well.
 _MIN_WEIGHT = 1_000
 _COLUMNS_AT_ONCE = 2_048
+# Up to this many blocks, all tiles of a bucket cost less than a second pass over some of them.
+_MAX_BLOCKS_IN_ONE_PASS = 4
+_BUCKET = ["bucket", "band"]
 
 
 class _Member(NamedTuple):
@@ -70,23 +75,31 @@ class JaccardJoin:
         A class is a connected component of the links, named by its smallest ``doc_id``, and exactly
         one of its rows is kept. ``n_links`` counts the other rows similar to this one, copies too.
         """
-        classified = self._classify(docs)
+        classified = self._classify(docs, count_links=True)
         return classified.select("key.doc_id", "class_id", "class_size", "n_links", "kept")
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
-        """The kept row of each class, unchanged."""
-        kept = self._classify(docs).where("kept").select("key")
+        """The kept row of each class, unchanged.
+
+        The blocks of a crowded bucket first meet only one of them. Pairs inside the largest class
+        that this forms can change nothing, so a second pass checks just the other pairs.
+        """
+        kept = self._classify(docs, count_links=False).where("kept").select("key")
         return fetch_documents(docs, kept).select("document.*")
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
+    def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
         banding = Banding.for_recall(self.threshold, self.recall, self.max_hashes)
         sketch = per_document(Sketcher(banding, self.words_per_shingle), Sketcher.RETURN_TYPE)
         with workspace(docs.sparkSession, "near-copies") as keep:
             sketched = numbered(docs, sketch(utf8("text")).alias("sketch"))
             rows = materialize(sketched.select("key", "row", "sketch.*"), "sketches")
             nodes = materialize(_collapse_copies(rows), "nodes")
-            members = materialize(self._bucket_members(nodes), "members")
-            links = materialize(self._verify(_tiles(docs, members)), "links")
+            members = materialize(self._bucket_members(nodes, count_links), "members")
+            links = materialize(self._verify(_tiles(docs, nodes, members)), "links")
+            crowded = members.where("leading_blocks < blocks")
+            if not crowded.isEmpty():
+                rest = self._verify(_tiles(docs, nodes, self._strays_first(crowded, links)))
+                links = links.union(materialize(rest, "links"))
             described = lookup(rows, _describe_nodes(nodes, links), ["digest"], "inner")
             return keep(
                 described.select(
@@ -98,14 +111,17 @@ class JaccardJoin:
                 )
             )
 
-    def _bucket_members(self, nodes: DataFrame) -> DataFrame:
-        """The nodes that have candidates, each with the ``buckets`` in which it is checked."""
-        banded = nodes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
-        weight = F.sum(F.greatest("size", F.lit(_MIN_WEIGHT)))
-        buckets = banded.groupBy("bucket", "band").agg(
+    def _bucket_members(self, nodes: DataFrame, count_links: bool) -> DataFrame:
+        """A row for each node and bucket in which it is checked, with its ``block`` there.
+
+        The bucket's ``leading_blocks`` meet all its ``blocks``; the others do not meet each other.
+        """
+        weight = F.greatest("size", F.lit(_MIN_WEIGHT)).alias("weight")
+        banded = nodes.select("node", weight, F.posexplode("bands").alias("band", "bucket"))
+        buckets = banded.groupBy(_BUCKET).agg(
             F.count("*").alias("nodes"),
             F.struct(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("fingerprint"),
-            F.ceil(weight / self.block_shingles).alias("blocks"),
+            F.ceil(F.sum("weight") / self.block_shingles).alias("blocks"),
         )
         used = (
             buckets.where(F.col("nodes") > 1)
@@ -113,11 +129,26 @@ class JaccardJoin:
             .agg(F.min(F.struct("band", "bucket", "blocks")).alias("first"))
             .select("first.*")
         )
-        listed = lookup(banded, materialize(used, "buckets"), ["bucket", "band"], "inner")
-        per_node = listed.groupBy("node").agg(
-            F.collect_list(F.struct("bucket", "band", "blocks")).alias("buckets")
+        listed = lookup(banded, materialize(used, "buckets"), _BUCKET, "inner")
+        blocks = F.col("blocks")
+        in_one_pass = F.lit(count_links) | (blocks <= _MAX_BLOCKS_IN_ONE_PASS)
+        leading = F.when(in_one_pass, blocks).otherwise(1)
+        return listed.withColumns({"block": _block_among(blocks), "leading_blocks": leading})
+
+    def _strays_first(self, crowded: DataFrame, links: DataFrame) -> DataFrame:
+        """The members again, with those outside their bucket's largest class in leading blocks."""
+        placed = materialize(_with_leaders(crowded.drop("leading_blocks"), links), "members")
+        classes = placed.groupBy(*_BUCKET, "leader").agg(F.sum("weight").alias("weight"))
+        stray_weight = F.sum("weight") - F.max("weight")
+        buckets = classes.groupBy(_BUCKET).agg(
+            F.max_by("leader", "weight").alias("largest"),
+            F.ceil(stray_weight / self.block_shingles).alias("leading_blocks"),
         )
-        return per_node.join(nodes.select("node", "first.key", "copies", "bands"), "node")
+        unsettled = materialize(buckets.where("leading_blocks > 0"), "buckets")
+        leading, is_stray = F.col("leading_blocks"), F.col("leader") != F.col("largest")
+        block = F.when(is_stray, _block_among(leading)).otherwise(leading + F.col("block"))
+        members = lookup(placed, unsettled, _BUCKET, "inner")
+        return members.withColumns({"block": block, "blocks": leading + F.col("blocks")})
 
     def _verify(self, tiles: DataFrame) -> DataFrame:
         links_in = partial(
@@ -147,13 +178,20 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.col("first.row"))
 
 
-def _tiles(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _tiles(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """One row, with the text, for each tile that a node belongs to."""
-    in_buckets = fetch_documents(docs, members).select(
-        "node", "copies", "bands", utf8("document.text").alias("text"), F.inline("buckets")
+    own, other, leading = F.col("block"), F.col("other"), F.col("leading_blocks")
+    meets = F.when(own < leading, F.col("blocks")).otherwise(leading).alias("meets")
+    places = members.groupBy("node").agg(F.collect_list(F.struct(*_BUCKET, own, meets)).alias("in"))
+    wanted = places.join(nodes.select("node", "first.key", "copies", "bands"), "node")
+    in_buckets = fetch_documents(docs, wanted).select(
+        "node", "copies", "bands", utf8("document.text").alias("text"), F.inline("in")
     )
-    paired = in_buckets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
+    paired = in_buckets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     return paired.select(
         utf8(F.concat_ws(" ", "bucket", "band", F.least(own, other), F.greatest(own, other))),
         own <= other,
@@ -215,16 +253,20 @@ def _intersection_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _with_leaders(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``leader`` that stands for the connected component of each row's node."""
+    leaders = connected_components(links.select(F.col("node").alias("a"), F.col("peer").alias("b")))
+    return rows.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+
+
 def _describe_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``digest``: ``n_links``, and the size and the first row of its class."""
-    leaders = connected_components(links.select(F.col("node").alias("a"), F.col("peer").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    placed = nodes.join(counts, "node", "left").join(leaders, "node", "left")
-    placed = placed.select(
+    placed = _with_leaders(nodes.join(counts, "node", "left"), links).select(
         "digest",
         "first",
         "copies",
-        F.coalesce("leader", "node").alias("leader"),
+        "leader",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
     placed = materialize(placed, "nodes")
