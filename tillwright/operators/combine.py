@@ -4,7 +4,7 @@ Spark has no row order, so stacked rows carry their place in the input in ``ARRI
 extracts in the order given and each by ``row_seq``, then the feed by batch and record.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -49,6 +49,12 @@ def stack_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def rank_sources(tagged: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """:func:`stack_extracts` for rows that already lie in one table, each with its ``source``."""
+    rank = F.array_position(F.lit(list(sources)), F.col("source")).cast("int") - 1
+    return tagged.withColumns({"_source_rank": rank, BATCH: F.lit(0)})
+
+
 def feed_as_raw_rows(feed: DataFrame) -> DataFrame:
     """Feed records in the shape of stacked extracts; ``record_id`` becomes ``row_seq``."""
     origin = {"source": F.lit(schema.FEED), "_source_rank": F.lit(_AFTER_EVERY_EXTRACT)}

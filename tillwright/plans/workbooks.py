@@ -12,7 +12,7 @@ from tillwright.functions.labels import first_label
 from tillwright.operators import gates, profiling, workbook_checks
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.cleaning import build_sales
-from tillwright.operators.combine import stack_extracts, tagged_union, union_by_name
+from tillwright.operators.combine import rank_sources, tagged_union, union_by_name
 from tillwright.operators.kpis import kpi_tables
 from tillwright.plans.report import CLEAN_DATA
 from tillwright.scaling.lookup import lookup
@@ -131,9 +131,8 @@ def report_tables(workbooks: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]
 
 
 def _raw_rows(rows: DataFrame) -> DataFrame:
-    transactions = transaction_rows(rows)
-    sheets = {name: transactions.where(F.col("sheet_name") == name) for name in schema.EXTRACTS}
-    return stack_extracts(sheets).drop("sheet_name")
+    transactions = transaction_rows(rows).withColumnRenamed("sheet_name", "source")
+    return rank_sources(transactions, schema.EXTRACTS)
 
 
 def _inspect(rows: DataFrame, products: DataFrame) -> DataFrame:

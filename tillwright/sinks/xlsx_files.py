@@ -1,25 +1,25 @@
 """One XLSX file per workbook id, written by the tasks.
 
-Spark turns values into cells and sorts them into workbook, sheet and row order. A task then streams
-them into ZIP files and never holds more than one Arrow batch.
+Spark sorts the rows by workbook and sheet and builds the XML of their cells. Python only numbers
+the rows and streams them into ZIP files, and never holds more than one Arrow batch.
 """
 
-import re
+import json
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import datetime, timedelta
 from itertools import chain, count, groupby, islice
-from operator import itemgetter
-from typing import IO
+from operator import attrgetter
+from typing import IO, NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
-from xml.sax.saxutils import escape, quoteattr
+from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.dates import SERIAL_ORIGIN
 from tillwright.session import ship_with_tasks, task_count
 from tillwright.storage.files import Location
 
@@ -47,7 +47,15 @@ _STYLES = (
     "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
     '<cellXfs><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
-_NOT_XML = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+_NOT_XML = r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})"
+_CELL_SEPARATOR = "\x01"
+
+
+class _Row(NamedTuple):
+    workbook_id: int
+    sheet_name: str
+    layout: str
+    cells: str
 
 
 def as_cells(table: DataFrame, columns: Sequence[str]) -> Column:
@@ -70,8 +78,10 @@ def write_workbooks(rows: DataFrame, folder: Location, max_data_rows: int = MAX_
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(uri)
-        sorted_rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for workbook_id, own_rows in groupby(sorted_rows, itemgetter("workbook_id")):
+        sorted_rows = chain.from_iterable(
+            map(_Row, *batch.to_pydict().values()) for batch in batches
+        )
+        for workbook_id, own_rows in groupby(sorted_rows, attrgetter("workbook_id")):
             # A lost or repeated task must not leave half a file under the final name.
             unfinished = f"{path}/_{uuid4().hex}"
             with system.open_output_stream(unfinished) as stream:
@@ -79,21 +89,23 @@ def write_workbooks(rows: DataFrame, folder: Location, max_data_rows: int = MAX_
             system.move(unfinished, f"{path}/{workbook_id}.xlsx")
             yield pa.record_batch({"workbook_id": [workbook_id]})
 
+    xml = F.array_join(F.transform("cells", _cell_xml), _CELL_SEPARATOR)
     folder.create_folder()
     (
         rows.repartition(task_count(rows.sparkSession), "workbook_id")
         .sortWithinPartitions("workbook_id", "sheet_position", "row_order")
-        .select("workbook_id", "sheet_name", "cells.name", "cells.kind", "cells.text")
+        .select("workbook_id", "sheet_name", F.to_json("cells.name"), xml)
+        .toDF(*_Row._fields)
         .mapInArrow(write, "workbook_id bigint")
         .write.save(format="noop", mode="append")
     )
 
 
-def _write_workbook(stream: IO[bytes], rows: Iterable[dict], max_data_rows: int) -> None:
+def _write_workbook(stream: IO[bytes], rows: Iterable[_Row], max_data_rows: int) -> None:
     titles, regular, continued = [], [], []
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for name, sheet_rows in groupby(rows, itemgetter("sheet_name")):
-            header = next(sheet_rows)["name"]
+        for name, sheet_rows in groupby(rows, attrgetter("sheet_name")):
+            header = next(sheet_rows)
             for page in count(1):
                 first = list(islice(sheet_rows, 1))
                 if page > 1 and not first:
@@ -107,34 +119,56 @@ def _write_workbook(stream: IO[bytes], rows: Iterable[dict], max_data_rows: int)
             archive.writestr(part_name, content)
 
 
-def _sheet_xml(header: list[str], rows: Iterable[dict]) -> Iterator[str]:
-    letters = {name: _column_letters(number) for number, name in enumerate(header, start=1)}
-    header_row = {"name": header, "kind": ["str"] * len(header), "text": header}
+def _sheet_xml(header: _Row, rows: Iterable[_Row]) -> Iterator[str]:
+    """Give the finished cells their addresses. Each layout is matched to the header only once."""
+    titles, columns = json.loads(header.layout), {}
     yield f"<worksheet {_MAIN}><sheetData>"
-    for number, row in enumerate(chain([header_row], rows), start=1):
-        cells = zip(row["name"], row["kind"], row["text"])
-        filled = {name: (kind, text) for name, kind, text in cells if text is not None}
-        xml = (
-            _cell_xml(f"{letters[name]}{number}", *filled[name])
-            for name in header
-            if name in filled
-        )
+    for number, row in enumerate(chain([header], rows), start=1):
+        if row.layout not in columns:
+            names = json.loads(row.layout)
+            columns[row.layout] = [
+                (f'<c r="{_column_letters(column)}', names.index(title))
+                for column, title in enumerate(titles, start=1)
+                if title in names
+            ]
+        cells = row.cells.split(_CELL_SEPARATOR)
+        xml = [f'{start}{number}"{cells[at]}</c>' for start, at in columns[row.layout] if cells[at]]
         yield f'<row r="{number}">{"".join(xml)}</row>'
     yield "</sheetData></worksheet>"
 
 
-def _cell_xml(address: str, kind: str, text: str) -> str:
-    if kind == "str" or text in ("Infinity", "-Infinity", "NaN"):
-        safe = escape(_NOT_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", text))
-        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{safe}</t></is></c>'
-    if kind == "bool":
-        return f'<c r="{address}" t="b"><v>{int(text == "True")}</v></c>'
-    if kind == "datetime":
-        serial = (datetime.fromisoformat(text) - datetime(1899, 12, 30)) / timedelta(days=1)
+def _cell_xml(cell: Column) -> Column:
+    """A cell's XML between its address and its end tag; empty for a null."""
+    kind, text = cell["kind"], cell["text"]
+
+    def value(attributes: str, content: Column) -> Column:
+        return F.concat(F.lit(f"{attributes}><v>"), content.cast("string"), F.lit("</v>"))
+
+    inline = F.lit(' t="inlineStr"><is><t xml:space="preserve">')
+    is_text = (kind == "str") | text.isin("Infinity", "-Infinity", "NaN")
+    since_origin = text.cast("timestamp_ntz") - F.lit(SERIAL_ORIGIN).cast("timestamp_ntz")
+    serial = since_origin.cast("bigint") / 86_400
+    return (
+        F.when(F.isnull(text), "")
+        .when(is_text, F.concat(inline, _escaped(text), F.lit("</t></is>")))
+        .when(kind == "bool", value(' t="b"', (text == "True").cast("int")))
+        .when(kind != "datetime", value("", text))
         # Serial numbers are only dependable from March 1900 on; earlier dates go as ISO dates.
-        value = f"><v>{serial!r}</v>" if serial > 60 else f' t="d"><v>{text.replace(" ", "T")}</v>'
-        return f'<c r="{address}" s="1"{value}</c>'
-    return f'<c r="{address}"><v>{text}</v></c>'
+        .when(serial >= 61, value(' s="1"', serial))
+        .otherwise(value(' s="1" t="d"', F.translate(text, " ", "T")))
+    )
+
+
+def _escaped(text: Column) -> Column:
+    def as_code(piece: Column) -> Column:
+        code = F.format_string("_x%04X_", F.ascii(piece))
+        rest = F.substr(piece, F.lit(2))
+        return F.when(piece.rlike(f"^(?:{_NOT_XML})"), F.concat(code, rest)).otherwise(piece)
+
+    safe = F.array_join(F.transform(F.split(text, f"(?={_NOT_XML})"), as_code), "")
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        safe = F.replace(safe, F.lit(character), F.lit(entity))
+    return F.when(text.rlike(f"[&<>]|{_NOT_XML}"), safe).otherwise(text)
 
 
 def _column_letters(number: int) -> str:
