@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -78,8 +79,9 @@ class Location:
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid4().hex}").path)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        path_class, configuration = _hadoop(self.spark)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
 
 
 class OwnFolder(Location):
@@ -89,3 +91,9 @@ class OwnFolder(Location):
         """Delete the folder and everything in it."""
         system, path = self._resolve()
         system.delete(path, True)
+
+
+@lru_cache(maxsize=16)
+def _hadoop(spark: SparkSession) -> tuple:
+    """Hadoop's path class and the session's settings, which are slow to fetch from the JVM."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
