@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import edited, odd_documents, prose, table, words_left, words_of
 from tillwright.llm import queries, substring_dedup
 from tillwright.llm.substring_dedup import SubstringDedup
-from tillwright.llm.words import ngram_hashes
+from tillwright.llm.words import word_hashes
 from tillwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,15 +53,23 @@ def test_a_graph_that_branches_everywhere(spark, window, k):
 
 
 def test_colliding_edges_remove_nothing_that_the_words_do_not_confirm(spark, monkeypatch):
-    def blind_to_case(words, n):
-        return ngram_hashes([word.lower() for word in words], n)
+    def blind_to_case(text, starts, ends):
+        return word_hashes(text.lower(), starts, ends)
 
-    monkeypatch.setattr(substring_dedup, "ngram_hashes", blind_to_case)
+    monkeypatch.setattr(substring_dedup, "word_hashes", blind_to_case)
     text = prose("collide", 90)
     found = SubstringDedup().remove_repeats(table(spark, [(1, text), (2, text), (3, text.upper())]))
     assert_same_rows(found.select("doc_id", "n_removed"), [(1, 90), (2, 90), (3, 0)])
 
 
+def test_no_window_runs_from_one_text_into_the_next(spark):
+    halves = [prose("first", 30), prose("second", 30)]
+    rows = list(enumerate([*halves, " ".join(halves), *halves, None, *halves]))
+    found = SubstringDedup().remove_repeats(table(spark, rows)).collect()
+    assert_matches_counting(found, rows, 35)
+    assert not any(row.n_removed for row in found)
+
+
 def test_an_empty_table(no_docs):
     assert not SubstringDedup().remove_repeats(no_docs).collect()
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Enough to hide the cost of a NumPy call, and little enough for the processor's cache.
+_BUNDLE_BYTES = 2**17
+
 
 def per_document(function: Callable, return_type: str) -> Callable[..., Column]:
     """A column function that calls ``function`` with the :func:`values` of each document."""
@@ -23,6 +26,17 @@ def per_document(function: Callable, return_type: str) -> Callable[..., Column]:
     return F.arrow_udf(on_batch, spark_type)
 
 
+def per_bundle(
+    function: Callable[[list[bytes]], pa.Array], return_type: str
+) -> Callable[[Column], Column]:
+    """A column function that calls ``function`` with several whole texts, for a value each."""
+
+    def on_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(function, _bundles(values(texts)))))
+
+    return F.arrow_udf(on_batch, DataType.fromDDL(return_type))
+
+
 def values(column: pa.Array) -> Iterator:
     """The values one at a time, so that a batch is never held twice. Lists become NumPy arrays."""
     if pa.types.is_list(column.type):
@@ -41,6 +55,17 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsClass(cloudpickle.dumps(value)))
 
 
+def _bundles(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    bundle, size = [], 0
+    for text in texts:
+        if size >= _BUNDLE_BYTES:
+            yield bundle
+            bundle, size = [], 0
+        bundle.append(text)
+        size += len(text)
+    yield bundle
+
+
 class _WithItsClass(bytes):
     def __reduce__(self) -> tuple:
         return pickle.loads, (bytes(self),)

@@ -21,18 +21,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import per_document
+from tillwright.llm.batches import per_bundle, per_document
 from tillwright.llm.rows import keyed, numbered, utf8, workspace
-from tillwright.llm.words import ngram_hashes
+from tillwright.llm.words import run_hashes, word_bounds, word_hashes
 from tillwright.scaling.lookup import lookup
 from tillwright.storage.scratch import materialize
 
 _SPANS = "array<struct<start: int, length: int>>"
 _MINIMIZERS = "kmer array<bigint>, start array<int>"
-_PROBES = "array<struct<start: int, length: int, digest: binary>>"
+_PROBES = "start array<int>, length array<int>, high array<bigint>, low array<bigint>"
+_DIGEST = ["high", "low"]
 _POSITION_MASK = np.uint64(2**32 - 1)
 
 
@@ -63,7 +65,7 @@ class SubstringDedup:
         with the new names are replaced, the others pass through, and an empty table stays empty.
         """
         texts = keyed(docs).select("key", utf8("document.text").alias("text"))
-        find = per_document(partial(_minimizers, self.window, self.k), _MINIMIZERS)
+        find = per_bundle(partial(_minimizers, self.window, self.k), _MINIMIZERS)
         with workspace(docs.sparkSession, "repeats") as keep:
             found = numbered(docs, find(utf8("text")).alias("found"))
             reads = materialize(found.select("key", "row", "found.*"), "minimizers")
@@ -75,8 +77,7 @@ class SubstringDedup:
             repeats = keep(_per_key(self._verify(sources)))
 
         cut = per_document(_cut, f"text string, n_words bigint, n_removed bigint, removed {_SPANS}")
-        spans = F.coalesce("spans", F.array().cast(_SPANS))
-        result = cut(utf8("document.text"), spans["start"], spans["length"])
+        result = cut(utf8("document.text"), F.coalesce("spans", F.array()))
         document = F.col("document")
         for name in ("text", "n_words", "n_removed", "removed"):
             document = document.withField(name, result[name])
@@ -108,23 +109,34 @@ class SubstringDedup:
     def _verify(self, sources: DataFrame) -> DataFrame:
         """The spans on and around the paths whose very words occur more than once."""
         read = per_document(partial(_probes, self.window, self.k), _PROBES)
-        probes = read("text", F.col("spans.start"), F.col("spans.length"))
-        probes = materialize(sources.select("key", F.inline_outer(probes)), "probes")
-        repeated = probes.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-        return lookup(probes, materialize(repeated, "digests"), ["digest"], "left_semi")
-
-
-def _minimizers(window: int, k: int, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the position of each k-mer that is the leftmost minimum of some window."""
-    kmers = ngram_hashes(text.split(), k)
+        found = sources.select("key", read("text", "spans").alias("found")).select("key", "found.*")
+        probes = found.select("key", F.inline_outer(F.arrays_zip("start", "length", *_DIGEST)))
+        probes = materialize(probes, "probes")
+        repeated = probes.groupBy(_DIGEST).count().where(F.col("count") > 1).select(_DIGEST)
+        return lookup(probes, materialize(repeated, "digests"), _DIGEST, "left_semi")
+
+
+def _minimizers(window: int, k: int, texts: list[bytes]) -> pa.StructArray:
+    """Per text, the hash and position of each k-mer that is the leftmost minimum of a window."""
+    joined = b" ".join(texts)
+    starts, ends = word_bounds(joined)
+    kmers = run_hashes(word_hashes(joined, starts, ends), k)
     lowest = kmers & ~_POSITION_MASK | np.arange(len(kmers), dtype=np.uint64)
     covered, per_window = 1, window - k + 1
     while covered < per_window:
         step = min(covered, per_window - covered)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step
-    starts = np.flatnonzero(np.bincount((lowest & _POSITION_MASK).astype(np.int64)))
-    return kmers[starts].view(np.int64), starts.astype(np.int32)
+
+    first_words = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    in_two_texts = _covered(first_words - window + 1, first_words, len(lowest))
+    places = (lowest[~in_two_texts] & _POSITION_MASK).view(np.int64)
+    places = places[np.diff(places, prepend=-1) > 0]
+    offsets = np.searchsorted(places, first_words)
+    in_text = places - first_words[:-1].repeat(np.diff(offsets))
+    fields = kmers[places].view(np.int64), in_text.astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, field) for field in fields]
+    return pa.StructArray.from_arrays(lists, ["kmer", "start"])
 
 
 def _occurrences(reads: DataFrame) -> DataFrame:
@@ -164,23 +176,40 @@ def _repeated_edges(occurrences: DataFrame) -> DataFrame:
 
 
 def _per_key(spans: DataFrame) -> DataFrame:
-    """The distinct spans of each document, which are fewer than twice its words."""
-    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    """The distinct ``spans`` of each document, which are fewer than twice its words.
+
+    Neighbouring windows come in long runs, so spans are gathered as triples: a length, a stretch
+    of 64 words, and a bit for each word of the stretch at which a span of that length starts.
+    """
+    stretches = spans.groupBy("key", "length", F.shiftright("start", 6).alias("stretch"))
+    marked = stretches.agg(F.bit_or(F.expr("shiftleft(1L, start % 64)")).alias("bits"))
+    triples = F.collect_list(F.array("length", "stretch", "bits"))
+    return marked.groupBy("key").agg(F.flatten(triples).alias("spans"))
+
+
+def _starts_and_ends(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The half-open ranges of words that :func:`_per_key` gathered for a document."""
+    lengths, stretches, bits = spans.reshape(-1, 3).T
+    triple, bit = np.nonzero(bits[:, None] >> np.arange(64) & 1)
+    starts = 64 * stretches[triple] + bit
+    return starts, starts + lengths[triple]
 
 
-def _probes(window: int, k: int, text: bytes, starts: np.ndarray, lengths: np.ndarray) -> list:
+def _probes(window: int, k: int, text: bytes, paths: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, length and digest of each long path, and of each window that overhangs a path."""
-    words = text.split()
-    ends, is_long = starts + lengths, lengths >= window
-    windows = len(words) - window + 1
+    spaced = b" ".join(text.split())
+    first_bytes, last_bytes = word_bounds(spaced)
+    starts, ends = _starts_and_ends(paths)
+    is_long, windows = ends - starts >= window, len(first_bytes) - window + 1
     near = _covered(starts - (window - k), ends - k + 1, windows)
     inside = _covered(starts[is_long], ends[is_long] - window + 1, windows)
-    spans = [(start, window) for start in np.flatnonzero(near & ~inside).tolist()]
-    spans += zip(starts[is_long].tolist(), lengths[is_long].tolist())
-    return [
-        (start, length, hashlib.sha256(b" ".join(words[start : start + length])).digest()[:16])
-        for start, length in spans
-    ]
+    overhanging = np.flatnonzero(near & ~inside)
+    starts = np.append(overhanging, starts[is_long]).astype(np.int32)
+    ends = np.append(overhanging + window, ends[is_long]).astype(np.int32)
+    ranges = zip(first_bytes[starts].tolist(), last_bytes[ends - 1].tolist())
+    digests = b"".join([hashlib.sha256(spaced[first:last]).digest() for first, last in ranges])
+    high, low = np.frombuffer(digests, "<i8").reshape(-1, 4).T[:2].copy()
+    return starts, ends - starts, high, low
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -189,14 +218,12 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:size] > 0
 
 
-def _cut(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple:
-    codes = np.frombuffer(b" " + text, np.uint8)
-    is_space = (codes == 32) | (codes >= 9) & (codes <= 13)
-    offsets = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+def _cut(text: bytes, repeats: np.ndarray) -> tuple:
+    offsets = np.append(word_bounds(text)[0], len(text))
     words = len(offsets) - 1
-    if not len(starts):
+    if not len(repeats):
         return text, words, 0, []
-    is_removed = _covered(starts, starts + lengths, words)
+    is_removed = _covered(*_starts_and_ends(repeats), words)
     bounds = np.flatnonzero(np.diff(is_removed, prepend=False, append=False))
     cuts = [0, *offsets[bounds], len(text)]
     kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))

@@ -7,9 +7,37 @@ import xxhash
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The offset of each word's first byte, and the offset behind its last."""
+    codes = np.frombuffer(b" " + text + b" ", np.uint8)
+    is_space = (codes == 32) | (codes >= 9) & (codes <= 13)
+    bounds = np.flatnonzero(is_space[:-1] != is_space[1:])
+    return bounds[::2], bounds[1::2]
+
+
+def word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each word of a long text, without a Python object per word.
+
+    Its length, its first eight bytes and its last eight say all about a word of up to 16 bytes.
+    """
+    lengths = (ends - starts).view(np.uint64)
+    eight_from = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
+    unused_bits = 64 - 8 * np.minimum(lengths, 8)
+    head, tail = (eight_from[at] << unused_bits for at in (starts, np.maximum(ends - 8, starts)))
+    hashes = scramble(scramble(scramble(head) + lengths) + tail)
+    long = np.flatnonzero(lengths > 16)
+    long_words = map(text.__getitem__, map(slice, starts[long].tolist(), ends[long].tolist()))
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64, len(long))
+    return hashes
+
+
 def ngram_hashes(words: list[bytes], n: int) -> np.ndarray:
     """A 64-bit hash for each run of ``n`` words, in order; none if there are fewer words."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return run_hashes(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), n)
+
+
+def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each run of ``n`` hashes, in order."""
     covered = 1
     while covered < n:
         step = min(covered, n - covered)
