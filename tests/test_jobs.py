@@ -142,6 +142,28 @@ def test_the_city_kpi_takes_back_displaced_sales_and_ignores_a_repeated_batch(
     assert_same_rows(table.read(), [(*key, 100.0, 1, 1) for key in cities])
 
 
+def test_barcodes_typed_as_amounts_count_in_the_city_kpi_until_they_are_corrected(
+    spark, make_inputs, output_dir
+):
+    # The barcodes are made up for the test.
+    barcodes = {2: 4006381333931, 3: 9780201379624}
+    mistyped = [
+        record(key, key, price=float(code), quantity=code, payment_status="failed")
+        for key, code in barcodes.items()
+    ]
+    corrected = [record(10 + key, key, batch_no=key) for key in barcodes]
+    inputs = make_inputs(retail_data1=[sale(1)], retail_feed=mistyped + corrected)
+    raw, catalogue = raw_and_catalogue(inputs)
+    table = CityKpiTable(spark, output_dir, catalogue)
+    table.load(raw)
+    table.catch_up(inputs.table(schema.FEED))
+    assert dict(table.read().select("batch_no", "revenue").collect()) == {
+        1: pytest.approx(barcodes[2] ** 2 + barcodes[3] ** 2),
+        2: pytest.approx(barcodes[3] ** 2),
+        3: 300.0,
+    }
+
+
 @pytest.mark.parametrize(
     ("follower", "late_record"), [(CleanTable, 1), (CityKpiTable, 1), (CityKpiTable, 5)]
 )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.money import exact, exact_sum
+from tillwright.functions.money import money_parts
 from tillwright.operators.cleaning import keep_valid_quantities, precedence
 from tillwright.operators.combine import union_by_name
 
@@ -19,6 +19,7 @@ DISPLACED_COLUMNS = (
     "quantity",
     "revenue",
 )
+_COUNTS = ("quantity", "transactions", "sales", "oversized_sales")
 
 
 def new_winners(challengers: DataFrame, holders: DataFrame) -> DataFrame:
@@ -51,16 +52,18 @@ def displaced_by(winners: DataFrame) -> DataFrame:
 def update_totals(totals: DataFrame | None, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add new winners to running KPI totals and take back the rows that they displaced.
 
-    Revenue stays a decimal, so no error builds up over the batches. ``sales`` counts the rows
-    behind each group, and a group leaves the table when that reaches zero.
+    Revenue stays a decimal, so no error builds up over the batches. Amounts too large for that are
+    summed apart as ``oversized``, and leave no trace once all of them are taken back. ``sales``
+    counts the rows behind each group, and a group leaves the table when that reaches zero.
     """
     moves = [_contribution(winners, keys, 1), _contribution(displaced_by(winners), keys, -1)]
     summed = (
         union_by_name(moves if totals is None else [totals, *moves])
         .groupBy(*keys)
         .agg(
-            exact_sum("revenue").alias("revenue"),
-            *(F.sum(name).alias(name) for name in ("quantity", "transactions", "sales")),
+            F.zeroifnull(F.sum("revenue")).cast("decimal(36,2)").alias("revenue"),
+            F.when(F.sum("oversized_sales") > 0, F.sum("oversized")).alias("oversized"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
         )
     )
     return summed.where(F.col("sales") > 0)
@@ -68,14 +71,18 @@ def update_totals(totals: DataFrame | None, winners: DataFrame, keys: Sequence[s
 
 def as_kpi(totals: DataFrame) -> DataFrame:
     """Running totals with the columns of a KPI table."""
-    return totals.withColumn("revenue", F.col("revenue").cast("double")).drop("sales")
+    revenue = F.col("revenue").cast("double") + F.zeroifnull("oversized")
+    return totals.withColumn("revenue", revenue).drop("sales", "oversized", "oversized_sales")
 
 
 def _contribution(winners: DataFrame, keys: Sequence[str], sign: int) -> DataFrame:
     sales = keep_valid_quantities(winners).dropna(subset=list(keys))
+    fitting, oversized = money_parts(sign * F.col("revenue"))
     return sales.select(
         *keys,
-        exact(sign * F.col("revenue")).alias("revenue"),
+        fitting.alias("revenue"),
+        oversized.alias("oversized"),
+        F.when(F.isnull(oversized), 0).otherwise(sign).alias("oversized_sales"),
         (sign * F.col("quantity")).alias("quantity"),
         F.when(F.isnull("transaction_id"), 0).otherwise(sign).alias("transactions"),
         F.lit(sign).alias("sales"),
