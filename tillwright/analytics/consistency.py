@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import settled
 from tillwright.functions.dates import day_first_reading, month_label
-from tillwright.functions.money import exact_sum, money_sum, round_half_even
+from tillwright.functions.money import (
+    difference,
+    grand_total,
+    money_sum,
+    round_half_even,
+    subtotal,
+    value_of,
+)
 from tillwright.functions.text import normalized, normalized_or_null
 from tillwright.operators import cleaning
 from tillwright.operators.catalogue import Catalogue
@@ -38,15 +45,15 @@ def split_labels(sales: DataFrame, columns: Sequence[str] = UNCLEANED_KPI_KEYS)
         cells(sales, columns, keep=["revenue"])
         .dropna(subset="value")
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("sales"), exact_sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("sales"), subtotal("revenue").alias("total"))
     )
     commonest = F.struct(-F.col("sales"), "value")
-    stray = F.sum("revenue") - F.min_by("revenue", commonest)
+    stray = difference(grand_total("total"), F.min_by("total", commonest))
     labels = spellings.groupBy("column_name", normalized("value").alias("normalized_value")).agg(
         F.count("*").alias("spellings"),
         F.min_by("value", commonest).alias("main_spelling"),
-        money_sum("revenue").alias("revenue"),
-        stray.cast("double").alias("stray_revenue"),
+        value_of(grand_total("total")).alias("revenue"),
+        stray.alias("stray_revenue"),
     )
     return labels.where(F.col("spellings") > 1)
 

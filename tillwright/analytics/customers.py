@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwright import schema
 from tillwright.functions.columns import settled
 from tillwright.functions.dates import month_label
-from tillwright.functions.money import exact_sum, money_sum
+from tillwright.functions.money import grand_total, subtotal, value_of
 from tillwright.functions.text import digest, normalized_or_null
 from tillwright.operators.sketches import distinct_sketch, merged_estimate
 from tillwright.scaling.components import connected_components
@@ -21,13 +21,13 @@ def customer_summary(sales: DataFrame) -> DataFrame:
     known = settled(sales, "email").where(F.col("email") != digest(F.lit("")))
     per_product = known.groupBy(F.col("email").alias("email_hash"), "product_id").agg(
         F.count("*").alias("purchases"),
-        exact_sum("revenue").alias("revenue"),
+        subtotal("revenue").alias("total"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
     return per_product.groupBy("email_hash").agg(
         F.sum("purchases").alias("purchases"),
-        money_sum("revenue").alias("revenue"),
+        value_of(grand_total("total")).alias("revenue"),
         F.count("product_id").alias("products"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),

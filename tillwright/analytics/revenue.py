@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import settled
 from tillwright.functions.dates import month_index, month_index_label
-from tillwright.functions.money import exact_sum, line_revenue, money_sum
+from tillwright.functions.money import difference, grand_total, line_revenue, subtotal, value_of
 from tillwright.operators.kpis import totals_by
 from tillwright.operators.profiling import cells
 from tillwright.scaling.ordered import RunningSum, in_order
@@ -24,7 +24,7 @@ def revenue_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS)
     The subtotals are formed from the finest groups, so the sales are not multiplied.
     """
     finest = sales.groupBy(*dimensions).agg(
-        exact_sum("revenue").alias("revenue"),
+        subtotal("revenue").alias("total"),
         F.sum("quantity").alias("quantity"),
         F.count("transaction_id").alias("transactions"),
     )
@@ -32,7 +32,7 @@ def revenue_cube(sales: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS)
         f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in dimensions
     )
     cube = finest.cube(*dimensions).agg(
-        money_sum("revenue").alias("revenue"),
+        value_of(grand_total("total")).alias("revenue"),
         F.sum("quantity").alias("quantity"),
         F.sum("transactions").alias("transactions"),
         F.expr(nulls_mean_all).alias("_shown"),
@@ -53,24 +53,25 @@ def monthly_category_growth(sales: DataFrame) -> DataFrame:
         settled(sales, "category", "transaction_date")
         .dropna(subset=["category", "transaction_date"])
         .groupBy("category", month_index().alias("sold_in"))
-        .agg(exact_sum("revenue").alias("sold"))
+        .agg(subtotal("revenue").alias("sold"))
     )
     # These windows see one row per calendar month, however many sales a category has.
     next_sold_in = F.lead("sold_in").over(Window.partitionBy("category").orderBy("sold_in"))
     filled = (
         monthly.withColumn("until", F.coalesce(next_sold_in - 1, "sold_in"))
         .withColumn("month", F.explode(F.sequence("sold_in", "until")))
-        .selectExpr("category", "month", "IF(month = sold_in, sold, 0) AS exact")
+        .selectExpr("category", "month", "IF(month = sold_in, sold, NULL) AS total")
     )
     timeline = Window.partitionBy("category").orderBy("month")
-    revenue = F.col("exact").cast("double")
+    revenue = F.zeroifnull(value_of("total"))
+    exact, oversized = (F.sum(part).over(timeline) for part in ("total.exact", "total.oversized"))
     return filled.select(
         "category",
         month_index_label("month").alias("transaction_month"),
         revenue.alias("revenue"),
         F.try_divide(revenue, F.lag(revenue, 1).over(timeline)).alias("month_ratio"),
         F.try_divide(revenue, F.lag(revenue, 12).over(timeline)).alias("year_ratio"),
-        F.sum("exact").over(timeline).cast("double").alias("running_revenue"),
+        (exact.cast("double") + oversized).alias("running_revenue"),
     )
 
 
@@ -79,32 +80,36 @@ def product_ranking(sales: DataFrame) -> DataFrame:
     products = (
         sales.dropna(subset="product_id")
         .groupBy("product_id")
-        .agg(exact_sum("revenue").alias("exact"))
-        .withColumn("shortfall", -F.col("exact"))
+        .agg(subtotal("revenue").alias("total"))
+        .withColumn("shortfall", -value_of("total"))
     )
     ordered = in_order(products, [], ["shortfall", "product_id"])
-    total = ordered.rows.agg(money_sum("exact")).scalar()
-    ranked = ordered.scan(position=RunningSum(F.lit(1)), running=RunningSum("exact")).rows
-    running = F.col("running").cast("double")
+    overall = ordered.rows.agg(value_of(grand_total("total"))).scalar()
+    ranked = ordered.scan(
+        position=RunningSum(F.lit(1)),
+        exact=RunningSum(F.col("total.exact")),
+        oversized=RunningSum(F.col("total.oversized")),
+    ).rows
+    running = value_of(F.struct("exact", "oversized"))
     return ranked.select(
         "product_id",
-        F.col("exact").cast("double").alias("revenue"),
+        value_of("total").alias("revenue"),
         "position",
         running.alias("running_revenue"),
-        F.try_divide(running, total).alias("running_share"),
+        F.try_divide(running, overall).alias("running_share"),
     )
 
 
 def discount_impact(sales: DataFrame) -> DataFrame:
     """What each discount level costs per category, and which levels are missing or out of range."""
-    gross = exact_sum(line_revenue("quantity", "price", F.lit(0.0)))
-    net = exact_sum("revenue")
+    gross = subtotal(line_revenue("quantity", "price", F.lit(0.0)))
+    net = subtotal("revenue")
     return sales.groupBy("category", "discount").agg(
         F.coalesce(F.col("discount").between(0, 1), F.lit(False)).alias("in_range"),
         F.count("*").alias("row_count"),
-        gross.cast("double").alias("gross_revenue"),
-        net.cast("double").alias("revenue"),
-        F.when(F.isnotnull("discount"), gross - net).cast("double").alias("discount_cost"),
+        value_of(gross).alias("gross_revenue"),
+        value_of(net).alias("revenue"),
+        F.when(F.isnotnull("discount"), difference(gross, net)).alias("discount_cost"),
     )
 
 
@@ -114,7 +119,8 @@ def highlights(sales: DataFrame, dimensions: Sequence[str] = HIGHLIGHT_DIMENSION
         cells(sales, dimensions, keep=["revenue"])
         .dropna(subset="value")
         .groupBy(F.col("column_name").alias("dimension"), "value")
-        .agg(exact_sum("revenue").alias("revenue"))
+        .agg(subtotal("revenue").alias("total"))
+        .withColumn("revenue", value_of("total"))
     )
     podium = top_per_group(totals, ["dimension"], [F.desc("revenue"), "value"], 2)
 
@@ -123,7 +129,7 @@ def highlights(sales: DataFrame, dimensions: Sequence[str] = HIGHLIGHT_DIMENSION
 
     return podium.groupBy("dimension").agg(
         placed(1, "value").alias("leader"),
-        placed(1, "revenue").cast("double").alias("revenue"),
+        placed(1, "revenue").alias("revenue"),
         placed(2, "value").alias("runner_up"),
-        (placed(1, "revenue") - placed(2, "revenue")).cast("double").alias("lead"),
+        difference(placed(1, "total"), placed(2, "total")).alias("lead"),
     )

@@ -1,7 +1,8 @@
 """Revenue arithmetic.
 
 A line's revenue is rounded in binary floating point, as spreadsheets and NumPy hold it. Sums are
-taken in decimals, so a total is exact to the cent however the rows are partitioned.
+taken in decimals, so a total is exact to the cent however the rows are partitioned. Amounts that no
+decimal holds, such as a barcode typed as price and quantity, are summed beside them as doubles.
 """
 
 from pyspark.sql import Column
@@ -26,20 +27,10 @@ def line_revenue(quantity: ColumnOrName, price: ColumnOrName, discount: ColumnOr
     return round_half_even(as_column(quantity) * as_column(price) * (1 - as_column(discount)), 2)
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """A two-decimal amount as a decimal."""
-    return as_column(amount).cast("decimal(26,2)")
-
-
-def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of two-decimal amounts, skipping nulls; 0 if there are none."""
-    return F.coalesce(F.sum(exact(amount)), F.lit(0))
-
-
 def money_parts(amount: ColumnOrName) -> tuple[Column, Column]:
     """The amount as a decimal, or as a double if no decimal holds it; the other part is null."""
-    fits = F.abs(amount) < _DECIMAL_LIMIT
-    return F.when(fits, exact(amount)), F.when(~fits, as_column(amount).cast("double"))
+    value, fits = as_column(amount), F.abs(amount) < _DECIMAL_LIMIT
+    return F.when(fits, value.cast("decimal(26,2)")), F.when(~fits, value.cast("double"))
 
 
 def sum_of_parts(fitting: ColumnOrName, oversized: ColumnOrName) -> Column:
@@ -48,10 +39,33 @@ def sum_of_parts(fitting: ColumnOrName, oversized: ColumnOrName) -> Column:
 
 
 def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: :func:`exact_sum` as a double, for reports. Absurdly large amounts count too."""
+    """Aggregate: the sum of two-decimal amounts as a double, skipping nulls; 0 without any."""
     return sum_of_parts(*money_parts(amount))
 
 
+def subtotal(amount: ColumnOrName) -> Column:
+    """Aggregate: a sum to calculate further with, as a struct of ``exact`` and ``oversized``."""
+    exact, oversized = (F.zeroifnull(F.sum(part)) for part in money_parts(amount))
+    return F.struct(exact.alias("exact"), oversized.alias("oversized"))
+
+
+def value_of(total: ColumnOrName) -> Column:
+    """A :func:`subtotal` as a double."""
+    return as_column(total)["exact"].cast("double") + as_column(total)["oversized"]
+
+
+def grand_total(totals: ColumnOrName) -> Column:
+    """Aggregate: the sum of subtotals, as a :func:`subtotal` again."""
+    parts = ("exact", "oversized")
+    return F.struct(*(F.zeroifnull(F.sum(as_column(totals)[part])).alias(part) for part in parts))
+
+
+def difference(total: Column, less: Column) -> Column:
+    """One :func:`subtotal` less another, as a double. A huge amount in both costs no cents."""
+    exact = (total["exact"] - less["exact"]).cast("double")
+    return exact + (total["oversized"] - less["oversized"])
+
+
 def currency_text(amount: ColumnOrName) -> Column:
     """The amount as ``$3,400.12`` or ``$-5.50``."""
     without_negative_zero = as_column(amount) + 0.0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwright import schema
 from tillwright.functions.columns import count_nulls, count_repeats, sum_where
 from tillwright.functions.labels import first_label, is_failed, standard_category
-from tillwright.functions.money import exact_sum, line_revenue
+from tillwright.functions.money import difference, line_revenue, subtotal, value_of
 from tillwright.functions.text import digest
 from tillwright.operators import cleaning
 from tillwright.operators.catalogue import Catalogue
@@ -106,16 +106,17 @@ def revenue_bridge(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
         "prices_filled": (won, "revenue"),
         "valid_quantities": (won & cleaning.has_valid_quantity(), "revenue"),
     }
-    lines, previous = [], F.lit(None)
+    lines, previous = [], None
     for number, (stage, (in_stage, amount)) in enumerate(stages.items(), start=1):
-        revenue = exact_sum(F.when(in_stage, F.col(amount)))
+        revenue = subtotal(F.when(in_stage, F.col(amount)))
+        change = F.lit(None).cast("double") if previous is None else difference(revenue, previous)
         lines.append(
             F.struct(
                 F.lit(number).alias("stage_no"),
                 F.lit(stage).alias("stage"),
                 F.count_if(in_stage).alias("row_count"),
-                revenue.cast("double").alias("revenue"),
-                (revenue - previous).cast("double").alias("revenue_change"),
+                value_of(revenue).alias("revenue"),
+                change.alias("revenue_change"),
             )
         )
         previous = revenue

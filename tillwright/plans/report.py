@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwright import __version__, schema
 from tillwright.errors import GateError
-from tillwright.functions.money import exact_sum
+from tillwright.functions.money import difference, subtotal, value_of
 from tillwright.operators.cleaning import build_sales
 from tillwright.operators.combine import tagged_union
 from tillwright.operators.kpis import KPI_TABLES, kpi_tables, revenue_column
@@ -104,14 +104,15 @@ def reconcile(report: Release) -> DataFrame:
     """Each published table's rows and revenue, and the clean revenue that it does not show."""
     sums = {
         name: report.read(name).agg(
-            F.count("*").alias("row_count"), exact_sum(revenue_column(name)).alias("exact")
+            F.count("*").alias("row_count"), subtotal(revenue_column(name)).alias("total")
         )
         for name in REPORT_TABLES
     }
-    total = sums[CLEAN_DATA].select("exact").scalar()
-    return tagged_union(sums, "table_name").select(
+    clean_total = sums[CLEAN_DATA].select("total").scalar()
+    compared = tagged_union(sums, "table_name").withColumn("clean_total", clean_total)
+    return compared.select(
         "table_name",
         "row_count",
-        F.col("exact").cast("double").alias("revenue"),
-        (total - F.col("exact")).cast("double").alias("unaccounted"),
+        value_of("total").alias("revenue"),
+        difference(F.col("clean_total"), F.col("total")).alias("unaccounted"),
     )
