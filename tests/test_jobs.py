@@ -15,11 +15,18 @@ from tillwright.operators.catalogue_updates import apply_updates
 from tillwright.operators.combine import feed_as_raw_rows
 from tillwright.plans import catalogue as catalogue_jobs
 from tillwright.plans import monthly, stages
-from tillwright.plans.incremental import CityKpiTable, CleanTable, merge_feed, merge_winners
+from tillwright.plans.incremental import (
+    CityKpiTable,
+    CleanTable,
+    merge_feed,
+    merge_winners,
+    update_city_kpi,
+)
 from tillwright.plans.inputs import checked_catalogue, raw_and_catalogue, raw_rows, source_names
 from tillwright.plans.run_log import GateFigures
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication
+from tillwright.storage.upserts import UpsertTable
 
 
 def test_the_profile_publishes_five_reports_without_personal_values(make_inputs, output_dir):
@@ -224,3 +231,30 @@ def test_a_held_record_is_released_exactly_once(make_inputs, output_dir):
         enriched = tables.read(catalogue_jobs.ENRICHED).select("record_id", "was_held")
         assert_same_rows(enriched, [(1, False), (2, True)])
         assert tables.read(catalogue_jobs.HELD).select("record_id").collect() == [(3,)]
+
+
+def test_a_backlog_looks_up_the_stored_winners_once_and_keeps_each_batch_apart(
+    spark, make_inputs, output_dir, monkeypatch
+):
+    pending = dict(payment_status="pending")
+    feed = [
+        record(1, 1, city="Lostville", **pending),
+        record(2, 1, batch_no=3, city="Westtown"),
+        record(3, None, city="Southtown", **pending),
+        record(4, None, batch_no=2, city="Easttown"),
+        record(5, None, batch_no=3, city="Lostville"),
+    ]
+    inputs = make_inputs(retail_data1=[sale(1, **pending)], retail_feed=feed)
+    lookups, read_keys = [], UpsertTable.read_keys
+
+    def counted(*arguments):
+        lookups.append(arguments)
+        return read_keys(*arguments)
+
+    monkeypatch.setattr(UpsertTable, "read_keys", counted)
+    of_sale_one = [(1, "Northtown"), (2, "Northtown"), (3, "Westtown")]
+    without_id = [(1, "Southtown"), (2, "Easttown"), (3, "Easttown")]
+    expected = [(*key, 100.0, 1, 1) for key in of_sale_one]
+    expected += [(*key, 100.0, 1, 0) for key in without_id]
+    assert_same_rows(update_city_kpi(inputs, output_dir).read(), expected)
+    assert len(lookups) == 1

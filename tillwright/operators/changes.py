@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import money_parts
 from tillwright.operators.cleaning import keep_valid_quantities, precedence
-from tillwright.operators.combine import union_by_name
+from tillwright.operators.combine import BATCH, union_by_name
 
 DISPLACED = "_displaced"
 # What must be known of a displaced winner to take it back out of any KPI.
@@ -39,6 +39,23 @@ def new_winners(challengers: DataFrame, holders: DataFrame) -> DataFrame:
     return contests.where(won).drop("_held_id", "_held_rank")
 
 
+def successive_winners(challengers: DataFrame, holders: DataFrame) -> DataFrame:
+    """What :func:`new_winners` gives for each batch in ascending order, found in one shuffle.
+
+    There is one challenger per batch and transaction, so a window holds at most a row per batch.
+    """
+    rank, row = F.struct(*precedence()), F.struct(*DISPLACED_COLUMNS)
+    entry = F.struct(rank.alias("rank"), row.alias("row"))
+    entries = union_by_name(
+        [challengers.withColumn("_entry", entry), holders.select(entry.alias("_entry"))]
+    )
+    in_turn = Window.partitionBy("_entry.row.transaction_id").orderBy(F.asc_nulls_first(BATCH))
+    best_before = F.min("_entry").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    contests = entries.withColumn("_held", best_before).where(F.isnotnull(BATCH))
+    winners = contests.where("_held IS NULL OR _entry.rank < _held.rank")
+    return winners.withColumn(DISPLACED, F.col("_held.row")).drop("_entry", "_held")
+
+
 def first_winners(winners: DataFrame) -> DataFrame:
     """Winners that displace nothing, in the shape that :func:`new_winners` returns."""
     return winners.withColumn(DISPLACED, F.when(F.lit(False), F.struct(*DISPLACED_COLUMNS)))

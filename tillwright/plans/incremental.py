@@ -53,14 +53,15 @@ class FeedFollower(ABC):
     def load(self, raw: DataFrame) -> None:
         """Start afresh from the stacked extracts."""
         draft = self.publication.blank_draft()
-        self._merge(draft, self._winners_per_batch(raw), batch_no=None)
+        self._store(draft, changes.first_winners(self._best_per_batch(raw)), batch_no=None)
         draft.commit(batches={})
 
     @scratch_scope()
     def catch_up(self, feed: DataFrame) -> None:
         """Merge every batch that is new, or has gained records since, in ascending order.
 
-        They are cleaned together first, so that the feed and the catalogue are read only once.
+        Their winners are settled together first, so that the catalogue and the stored winners are
+        looked up only once, however long the backlog is.
         """
         checksum = F.sum(F.xxhash64("record_id").cast("decimal(28,0)")).cast("string")
         delivered = dict(feed.groupBy("batch_no").agg(checksum).collect())
@@ -70,12 +71,16 @@ class FeedFollower(ABC):
             return sorted(n for n, found in delivered.items() if merged.get(str(n)) != found)
 
         self._prepare(unmerged(self.publication.current()), delivered.keys())
-        numbers = unmerged(self.publication.current())
+        stored = self.publication.current()
+        if not (numbers := unmerged(stored)):
+            return
         rows = feed_as_raw_rows(feed.where(F.col("batch_no").isin(numbers)))
-        pending = materialize(self._winners_per_batch(rows), "batches", partition_by=BATCH)
+        holders = WINNERS.read_keys(stored, rows)
+        winners = changes.successive_winners(self._best_per_batch(rows), holders)
+        pending = materialize(winners, "batches", partition_by=BATCH)
         for batch_no in numbers:
             draft = self.publication.draft()
-            self._merge(draft, pending.where(F.col(BATCH) == batch_no), batch_no)
+            self._store(draft, pending.where(F.col(BATCH) == batch_no), batch_no)
             draft.commit(batches=draft.notes["batches"] | {str(batch_no): delivered[batch_no]})
 
     @abstractmethod
@@ -83,13 +88,13 @@ class FeedFollower(ABC):
         """The stored result."""
 
     @abstractmethod
-    def _merge(self, draft: Draft, challengers: DataFrame, batch_no: int | None) -> None:
-        """Change the draft's tables for the extracts, or for one batch."""
+    def _store(self, draft: Draft, winners: DataFrame, batch_no: int | None) -> None:
+        """Change the draft's tables for the new winners of the extracts, or of one batch."""
 
     def _prepare(self, pending: Sequence[int], delivered: Collection[int]) -> None:
         """Get ready for these batches. Winners alone need nothing: no order changes them."""
 
-    def _winners_per_batch(self, raw: DataFrame) -> DataFrame:
+    def _best_per_batch(self, raw: DataFrame) -> DataFrame:
         return cleaning.clean_winners(raw, self._catalogue, [BATCH]).select(*self.stored_columns)
 
 
@@ -101,8 +106,8 @@ class CleanTable(FeedFollower):
         winners = WINNERS.read(self.publication.current())
         return cleaning.sales_among(winners.drop(changes.DISPLACED))
 
-    def _merge(self, draft: Draft, challengers: DataFrame, batch_no: int | None) -> None:
-        merge_winners(draft, challengers)
+    def _store(self, draft: Draft, winners: DataFrame, batch_no: int | None) -> None:
+        WINNERS.upsert(draft, winners)
 
 
 class CityKpiTable(FeedFollower):
@@ -120,9 +125,9 @@ class CityKpiTable(FeedFollower):
         history = self.publication.current().read(self.TOTALS)
         return changes.as_kpi(history.dropna(subset="batch_no"))
 
-    def _merge(self, draft: Draft, challengers: DataFrame, batch_no: int | None) -> None:
-        winners = merge_winners(draft, challengers)
-        totals = changes.update_totals(self._latest_totals(draft), winners, ["city"])
+    def _store(self, draft: Draft, winners: DataFrame, batch_no: int | None) -> None:
+        stored = WINNERS.upsert(draft, winners)
+        totals = changes.update_totals(self._latest_totals(draft), stored, ["city"])
         numbered = totals.select(F.lit(batch_no).cast("int").alias("batch_no"), "*")
         draft.append(self.TOTALS, numbered, f"after {batch_no}")
         if batch_no is None:
