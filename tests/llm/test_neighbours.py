@@ -6,6 +6,7 @@ import numpy as np
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import read_rows, table
+from tillwright.llm import neighbours as search
 from tillwright.llm import queries
 from tillwright.llm.graph_partition import balanced_parts, nearest_in_sample
 from tillwright.llm.neighbours import PartitionIndex
@@ -55,6 +56,25 @@ def test_clustered_vectors_need_few_probes_even_with_a_third_alike(spark):
     assert sorted(row.vec_id for row in found if row.query_id == 30) == [0, 3, 6, 9, 12]
 
 
+def test_copies_of_a_vector_are_not_all_compared_and_still_fill_any_k(spark, monkeypatch):
+    vectors = clustered(900, 12)
+    vectors[::3] = vectors[0]
+    rows = list(enumerate(vectors.tolist()))
+    embeddings = table(spark, rows + rows[:1] * 20, COLUMNS)
+    index = PartitionIndex.build(embeddings)
+    compared, rerank = spark.sparkContext.accumulator(0), search._rerank
+
+    def counting(asked, offered, k):
+        compared.add(len(asked) * sum(at % 3 == 0 for at in offered["vec_id"].to_pylist()))
+        return rerank(asked, offered, k)
+
+    monkeypatch.setattr(search, "_rerank", counting)
+    found = index.search(embeddings.where("vec_id IN (3, 600)"), k=8).drop("score").collect()
+    nearest = {3: [0, *range(6, 27, 3)], 600: range(0, 24, 3)}
+    assert sorted(found) == [(at, *hit) for at in nearest for hit in enumerate(nearest[at], 1)]
+    assert compared.value == 2 * 9
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark, as_if_large):
     sound = [(1, [1.0, 0.0]), (2, [0.0, 1e300]), (2, [0.0, 1e300]), (3, [-1e-300, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]

@@ -7,6 +7,9 @@ probable ones, and their vectors are reranked exactly.
 
 How many it must visit depends on how clustered the vectors are, so that number is measured: sample
 queries are searched by brute force, and the index takes the fewest probes that reach the recall.
+
+No router can part equal vectors, so many copies of one crowd a partition. Ties go to the smaller
+id, which makes all but their first few unreachable; a search spares itself those comparisons.
 """
 
 import math
@@ -28,6 +31,8 @@ from tillwright.session import task_count
 from tillwright.storage.scratch import materialize
 
 _GRAPH_NEIGHBOURS = 32
+# A partition is crowded if it has more than this many times the mean number of rows.
+_CROWDED_FACTOR = 2
 _QUERIES_AT_ONCE = 256
 # Far above the rounding error of a matrix product of unit vectors.
 _ROUNDING_MARGIN = 1e-12
@@ -45,6 +50,7 @@ class PartitionIndex:
     vectors: DataFrame
     router: SoftmaxClassifier
     sizes: tuple[int, ...]
+    full_of_copies: tuple[int, ...]
     block_rows: int
     probes: int
     recall: float = 1.0
@@ -75,7 +81,7 @@ class PartitionIndex:
         router = _fit_router(matrix(sample["vector"], dimension))
         filed = usable.withColumn("partition", _likeliest(router, 1)[0])
         vectors = materialize(filed, "vectors")
-        index = cls(vectors, router, _sizes(vectors, router), block_rows, len(router.biases))
+        index = cls(vectors, router, *_census(vectors, router), block_rows, len(router.biases))
         queries = materialize(bounded_sample(vectors, ["vec_id"], calibration_rows, 1), "queries")
         return index._calibrated(queries, k, target_recall)
 
@@ -88,15 +94,29 @@ class PartitionIndex:
         Rows that share an id count once, with their best score. No queries or vectors, no rows.
         """
         usable = _usable(queries).where(F.size("vector") == len(self.router.weights))
-        return self._search(usable, k).select("query_id", "rank", "vec_id", "score")
+        found = self._reachable(k)._search(usable, k)
+        return found.select("query_id", "rank", "vec_id", "score")
+
+    def _reachable(self, k: int) -> "PartitionIndex":
+        """An index with the same ``k`` nearest, but only ``k + 1`` copies of a crowding vector.
+
+        One more than ``k`` stays because a query may be among them. Other partitions do not move.
+        """
+        if not self.full_of_copies:
+            return self
+        is_crowded = F.col("partition").isin(*self.full_of_copies)
+        rows = self.vectors.where(is_crowded).distinct()
+        firsts = top_per_group(rows, ["partition", "vector"], ["vec_id"], k + 1).drop("position")
+        vectors = self.vectors.where(~is_crowded).unionByName(materialize(firsts, "vectors"))
+        return replace(self, vectors=vectors, sizes=_sizes(vectors, self.router))
 
     def _search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each partition is cut into blocks of vectors and of queries, and a task gets a pair."""
         visited = _likeliest(self.router, self.probes, np.array(self.sizes), k + 1).alias("visited")
         routed = materialize(queries.select("vec_id", "vector", visited), "queries")
         visits = routed.select("vec_id", "vector", F.explode("visited").alias("partition"))
-        # A partition far above its share, as many equal vectors make it, is cut at any size.
-        fair_rows = min(self.block_rows, 2 * sum(self.sizes) // len(self.sizes) + 1)
+        # A partition far above its share, as many similar vectors make it, is cut at any size.
+        fair_rows = min(self.block_rows, _CROWDED_FACTOR * sum(self.sizes) // len(self.sizes) + 1)
         vector_blocks = _block_counts(self.sizes, fair_rows)
         query_blocks = _block_counts(_sizes(visits, self.router), self.block_rows)
 
@@ -121,7 +141,7 @@ class PartitionIndex:
         """Visit all partitions, which is brute force, and see how late the true neighbours come."""
         order = _likeliest(self.router, self.probes).alias("order")
         orders = queries.select(F.col("vec_id").alias("query_id"), order)
-        truth = self._search(queries, k).join(F.broadcast(orders), "query_id")
+        truth = self._reachable(k)._search(queries, k).join(F.broadcast(orders), "query_id")
         places = truth.select(F.array_position("order", F.col("partition"))).collect()
         needed = np.sort([place for place, in places])
         if not len(needed):
@@ -166,6 +186,20 @@ def _likeliest(
     return F.arrow_udf(route, "array<int>")("vector")
 
 
+def _census(
+    vectors: DataFrame, router: SoftmaxClassifier
+) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """Each partition's rows, and the crowded partitions in which most rows are surplus copies."""
+    different = F.approx_count_distinct(F.xxhash64("vector"), 0.1)
+    counts = vectors.groupBy("partition").agg(F.count("*"), different).collect()
+    sizes = {partition: rows for partition, rows, _ in counts}
+    crowded_from = _CROWDED_FACTOR * sum(sizes.values()) / len(router.biases)
+    return (
+        tuple(sizes.get(partition, 0) for partition in range(len(router.biases))),
+        tuple(partition for partition, rows, own in counts if rows > max(crowded_from, 2 * own)),
+    )
+
+
 def _sizes(rows: DataFrame, router: SoftmaxClassifier) -> tuple[int, ...]:
     counts = dict(rows.groupBy("partition").count().collect())
     return tuple(counts.get(partition, 0) for partition in range(len(router.biases)))
