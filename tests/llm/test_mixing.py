@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.corpora import odd_documents, prose, read_rows, table
 from tillwright.llm import queries
 from tillwright.llm.mixing import DomainClassifier, fit_mixture
-from tillwright.llm.tokens import load_encoder
+from tillwright.llm.tokens import load_encoder, token_count
 
 DOMAINS = ["a", "b", "c"]
 DESCRIBED = "doc_id bigint, n_tokens bigint, posteriors map<string, double>"
@@ -68,6 +69,31 @@ def test_rates_meet_the_targets_although_some_are_held_at_zero(spark, soft):
     assert drawn == [(doc_id, copy) for doc_id in sorted(copies) for copy in range(copies[doc_id])]
 
 
+def test_a_domain_with_a_fiftieth_of_the_tokens_reaches_its_weight(spark):
+    rare = described(spark, np.array([9_400, 400, 200]), np.eye(3))
+    weights = {"a": 0.47, "b": 0.38, "c": 0.15}
+    assert rates_of(fit_mixture(rare, weights)) == pytest.approx([0.5, 9.5, 7.5])
+    with pytest.warns(RuntimeWarning, match="misses its targets"):
+        assert rates_of(fit_mixture(rare, weights, max_rate=4)) == pytest.approx([0.5, 4, 4])
+
+
+def test_the_stage_gives_rare_languages_their_weights(spark):
+    # The languages are made up for the test, each from syllables of its own.
+    syllables = {"en": "ka lo mi", "de": "sch zu ber", "fr": "eau que oi", "es": "rra ci dad"}
+    languages = ["en"] * 450 + ["de", "fr"] * 20 + ["es"] * 10
+    rows = [(at, prose(at, 60, syllables[name].split()), name) for at, name in enumerate(languages)]
+    docs = table(spark, rows, "doc_id bigint, text string, lang string")
+
+    def tokens_of(frame):
+        counted = frame.select("lang", token_count("text", load_encoder(spark)).alias("tokens"))
+        return dict(counted.groupBy("lang").sum("tokens").collect())
+
+    total = sum(tokens_of(docs).values())
+    mixed = tokens_of(corpus_pipeline.mix_languages(spark, docs, "unused"))
+    shares = {name: tokens / total for name, tokens in mixed.items()}
+    assert shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.04)
+
+
 def test_targets_out_of_reach_get_the_least_squares_fit(spark, soft):
     tokens, posteriors = soft
     weights = {"a": 0, "b": 1, "c": 8, "absent": 1}

@@ -9,6 +9,8 @@ aggregation, and only those few numbers travel. A rate follows from the posterio
 far, so no rates are stored between steps, and a lost task loses nothing.
 """
 
+import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -95,17 +97,18 @@ def fit_mixture(
     described: DataFrame,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> Mixture:
-    """Give each row of :meth:`DomainClassifier.describe` a ``rate`` from 0 to ``max_rate``.
+    """Give each row of :meth:`DomainClassifier.describe` a nonnegative ``rate``.
 
     The ``weights`` share out ``total_tokens``, by default as many as the corpus has. Each domain's
     squared error is divided by its tokens in the corpus; then a unit step is safe, and momentum
     speeds it up (Beck and Teboulle, 2009). The fit ends when no total is off, or still moves, by
     more than ``tolerance`` of all tokens. Targets out of reach, such as that of an absent domain,
-    get the closest fit: compare ``expected_tokens`` with ``target_tokens``.
+    get the closest fit. Rates have no upper limit unless ``max_rate`` sets one, which can put a
+    rare domain's target out of reach too. A fit that ends off its targets gives a warning.
 
     Equal texts get equal rates, and a repeated row counts each time. A row without tokens affects
     nothing. Other columns pass through, except one named ``rate``. An empty table stays empty.
@@ -134,6 +137,13 @@ def fit_mixture(
         before, totals = totals, expected(_rate(posteriors, start, steps, max_rate))
         if np.abs(totals - before).max() <= tolerance * budget / len(steps):
             break
+    if np.abs(targets - totals).max() > tolerance * budget:
+        warnings.warn(
+            f"the mix misses its targets after {len(steps)} steps: {list(weights)} get"
+            f" {totals.round().tolist()} tokens instead of {targets.round().tolist()}",
+            RuntimeWarning,
+            stacklevel=2,
+        )
     return Mixture(
         stored.withColumn("rate", _rate(posteriors, start, steps, max_rate)),
         dict(zip(weights, targets.tolist())),
