@@ -46,6 +46,26 @@ LAYOUTS = {
         f"<article><h2>Other</h2>{MEDIUM}</article><div id='story'>{STORY}</div>",
         STORY_BLOCKS,
     ),
+    "a teaser after the story": (
+        f"<div id='story'>{STORY}</div><article><h2>Other</h2>{MEDIUM}</article>",
+        STORY_BLOCKS,
+    ),
+    "an article in three parts": (f"<article>{STORY}</article>" * 3, STORY_BLOCKS * 3),
+    "an article in very many parts": (f"<article>{STORY}</article>" * 3_000, STORY_BLOCKS * 3_000),
+    "an intro and a body": (
+        f"{MENU}<div class='post-intro'><h1>Flood</h1><p>{LONG}</p></div>"
+        f"<div class='post-body'><p>{LONG}<p>{LONG}<p>The end.</div>",
+        ["Flood", LONG, LONG, LONG, "The end."],
+    ),
+    "a body without a name": (
+        f"{MENU}<div><h1>Flood</h1><p>{LONG}</p></div><div><h2>Later</h2><p>{LONG}</div>{MENU}",
+        ["Flood", LONG, "Later", LONG],
+    ),
+    "prose outside the article": (
+        f"<p>{LONG} {LONG}</p>{MENU}<article>{STORY}</article><p>{MEDIUM}</p>{MENU}"
+        f"<p>{LONG}<p>{MEDIUM}<p>{KEYWORDS}",
+        [f"{LONG} {LONG}", *STORY_BLOCKS, MEDIUM, LONG, MEDIUM],
+    ),
     "links within an article": (
         f"<article><p>See <a href='/m'>the map</a> here.<p>{KEYWORDS}<h2>More</h2>{MENU}</article>",
         ["See the map here.", KEYWORDS],

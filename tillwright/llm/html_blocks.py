@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
 
 BLOCKS_TYPE = "array<struct<text: string, link_chars: int, is_heading: boolean, zone: string>>"
-# The markup puts a block in the article, among the furniture around it, or says nothing.
-ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
+# The markup puts a block in the article, apart from it, among the furniture, or says nothing.
+ARTICLE, APART, FURNITURE, UNMARKED = "article", "apart", "furniture", "unmarked"
 
 # Kinds of HTML elements.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -77,9 +78,6 @@ class _Element:
     start: int
     end: int = 0
 
-    def holds(self, other: "_Element") -> bool:
-        return self.start <= other.start and other.end <= self.end
-
 
 class _Page:
     """Collects the blocks, and for each element that has any the range of its blocks."""
@@ -164,22 +162,22 @@ def _element(tag: str, attributes: str, start: int) -> _Element:
 
 
 def _zones(page: _Page) -> list[str]:
-    """Where the page marks an article, all else is furniture. Furniture may lie inside it too."""
+    """Only what its tag or name calls furniture is furniture. It may lie inside an article too."""
     count = len(page.blocks)
     elements = [element for element in page.elements if element.tag not in ("html", "body")]
     is_aside = _inside([it for it in elements if it.tag in _FURNITURE_TAGS - {"header"}], count)
-    headlines = [it for it in elements if it.tag == "h1" and not is_aside[it.start]][:2]
+    headlines = [it for it in elements if it.tag == "h1" and not is_aside[it.start]]
     landmarks = [it for it in elements if it.tag in ("main", "article")][-1:] + headlines
+    holds_landmark = _holds_any(landmarks, count)
+    holds_main_or_headline = _holds_any([it for it in landmarks if it.tag != "article"], count)
     chars = [0, *accumulate(len(text) - link_chars for text, link_chars, _ in page.blocks)]
 
     def is_furniture(element: _Element) -> bool:
         if element.tag != "form" and not element.words & _FURNITURE_WORDS:
             return element.tag in _FURNITURE_TAGS
         # A form, or a name like sidebar-layout, may be no more than the frame around the article.
-        held = [it for it in landmarks if element.holds(it)]
-        if element.words & _COMMENT_WORDS:
-            held = [it for it in held if it.tag != "article"]
-        is_frame = held and 2 * (chars[element.end] - chars[element.start]) > chars[-1]
+        holds = holds_main_or_headline if element.words & _COMMENT_WORDS else holds_landmark
+        is_frame = holds(element) and 2 * (chars[element.end] - chars[element.start]) > chars[-1]
         return element.tag in _FURNITURE_TAGS or not is_frame
 
     in_furniture = _inside(list(filter(is_furniture, elements)), count)
@@ -188,7 +186,17 @@ def _zones(page: _Page) -> list[str]:
         return [FURNITURE if out else UNMARKED for out in in_furniture]
     # The article's own header is furniture, but for the headline in it.
     places = zip(_inside(articles, count), in_furniture, _inside(headlines, count))
-    return [ARTICLE if inside and (top or not out) else FURNITURE for inside, out, top in places]
+    zones, follows_article = [], False
+    for (inside, out, top), (_, _, is_heading) in zip(places, page.blocks):
+        if inside and (top or not out):
+            zones.append(ARTICLE)
+            follows_article = True
+        elif out:
+            zones.append(FURNITURE)
+        else:
+            zones.append(UNMARKED if follows_article else APART)
+            follows_article &= is_heading
+    return zones
 
 
 def _articles(
@@ -196,8 +204,8 @@ def _articles(
 ) -> list[_Element]:
     """The elements that mark the article most plainly, if any do.
 
-    Those around the headline come first, which leaves teasers out. The weakest mark is a box that
-    begins with the headline and holds a good part of the page's prose but no menu.
+    Those around a headline come first, which leaves teasers out. The weakest mark is a box that
+    begins with a headline and holds a good part of the page's prose but no menu.
     """
     is_menu = [2 * link_chars > len(text) for text, link_chars, _ in blocks]
     sizes = (
@@ -213,13 +221,23 @@ def _articles(
     mains = [it for it in wordy if it.tag == "main"]
     starts = {headline.start for headline in headlines if not in_furniture[headline.start]}
     boxes = [it for it in parts if it.start in starts and menus[it.end] == menus[it.start]]
-    # Elements are listed as they end, so the first one around a headline is the innermost.
+    holds_headline = _holds_any(headlines, len(blocks))
     for marked in (articles, named, boxes, mains):
-        if titled := [it for it in marked if any(map(it.holds, headlines))]:
-            return titled if marked is articles else titled[:1]
+        if titled := list(filter(holds_headline, marked)):
+            # A part such as post-body belongs to the article although another has the headline.
+            return named if marked is named else titled
     return articles or mains or named
 
 
+def _holds_any(inner: list[_Element], count: int) -> Callable[[_Element], bool]:
+    """A test, in constant time, of whether an element has all blocks of one of ``inner``."""
+    ends = [count + 1] * count
+    for element in inner:
+        ends[element.start] = min(ends[element.start], element.end)
+    earliest_end = list(accumulate(reversed(ends), min))[::-1]
+    return lambda element: earliest_end[element.start] <= element.end
+
+
 def _inside(elements: list[_Element], count: int) -> list[bool]:
     changes = [0] * (count + 1)
     for element in elements:

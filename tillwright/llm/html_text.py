@@ -9,6 +9,8 @@ nothing is shuffled.
 
 Markup moves the limits. Inside a marked article a lack of stop words leaves a block open instead of
 making it bad, which keeps tables, code and other languages, and the article's edges count as good.
+Blocks outside it go through both passes as on an unmarked page. Prose that directly follows the
+article continues it; a block apart from it must be longer to be good without a neighbour.
 """
 
 from collections.abc import Callable
@@ -18,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.batches import per_document
-from tillwright.llm.html_blocks import ARTICLE, BLOCKS_TYPE, FURNITURE, page_blocks
+from tillwright.llm.html_blocks import APART, ARTICLE, BLOCKS_TYPE, FURNITURE, page_blocks
 from tillwright.llm.rows import or_empty
 from tillwright.llm.stop_words import STOP_WORDS
 
 _GOOD, _BAD, _LIKELY, _HEADING, _SHORT = "G", "B", "l", "h", "s"
+_INSIDE, _OUTSIDE = "I", "O"
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,7 @@ class BlockRules:
     few_stop_words: float = 0.15
     many_stop_words: float = 0.22
     stop_words: frozenset[str] = STOP_WORDS
+    long_from_apart: int = 400
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Every page with the main ``text`` of its whole ``html``, and its length ``n_chars``.
@@ -50,9 +54,7 @@ class BlockRules:
         return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
     def _main_text(self, blocks: Column) -> Column:
-        labels = F.array_join(F.transform(blocks, self._label), "")
-        edge = F.when(F.get(blocks, 0)["zone"] == ARTICLE, _GOOD).otherwise(_BAD)
-        final = F.split(_inherit(labels, edge), "")
+        final = _let(F.transform(blocks, self._label), lambda labels: _settle(blocks, labels))
         kept = F.zip_with(blocks, final, lambda block, label: F.when(label == _GOOD, block["text"]))
         return F.array_join(kept, "\n")
 
@@ -65,7 +67,8 @@ class BlockRules:
             lambda found: F.size(F.filter(found, lambda word: word.isin(stop_words)))
             / F.greatest(F.size(found), F.lit(1)),
         )
-        is_long = length >= self.long_from
+        long_from = F.when(block["zone"] == APART, self.long_from_apart).otherwise(self.long_from)
+        is_long = length >= long_from
         by_stop_words = _let(
             density,
             lambda share: F.when((share >= self.many_stop_words) & is_long, _GOOD)
@@ -84,6 +87,23 @@ class BlockRules:
         )
 
 
+def _settle(blocks: Column, labels: Column) -> Column:
+    """The final labels. Each stretch inside or outside the article inherits with its own edges."""
+
+    def marked(block: Column, label: Column) -> Column:
+        return F.concat(F.when(block["zone"] == ARTICLE, _INSIDE).otherwise(_OUTSIDE), label)
+
+    def of_stretch(stretch: Column) -> Column:
+        edge = F.when(stretch.startswith(_INSIDE), _GOOD).otherwise(_BAD)
+        return _inherit(F.translate(stretch, _INSIDE + _OUTSIDE, ""), edge)
+
+    page = F.array_join(F.zip_with(blocks, labels, marked), "")
+    continued = F.regexp_replace(page, f"(?<={_INSIDE}.{_OUTSIDE}){_LIKELY}", _GOOD)
+    stretch = f"{_INSIDE}[^{_OUTSIDE}]+|{_OUTSIDE}[^{_INSIDE}]+"
+    stretches = F.regexp_extract_all(continued, F.lit(stretch), 0)
+    return F.split(F.array_join(F.transform(stretches, of_stretch), ""), "")
+
+
 def _inherit(labels: Column, edge: Column) -> Column:
     """The string of labels with every open one replaced by good or left as it is, which is bad.
 
