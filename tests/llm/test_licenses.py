@@ -1,10 +1,13 @@
 """Licence notices in wordings that the classifier has not seen, all made up for the tests."""
 
+import textwrap
+
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import odd_documents, prose, read_rows, table
 from tillwright.llm import queries
+from tillwright.llm.license_notices import TEMPLATES
 from tillwright.llm.licenses import LicenseScanner
 
 SAMPLE_NOTICES = {
@@ -42,6 +45,7 @@ NO_NOTICES = [
     "The domain is public, and the software is free of charge.",
     "license " * 2_000,
 ]
+WHOLE_WORDS = {"break_long_words": False}
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +86,28 @@ def test_odd_rows_and_several_notices(spark, scanner, as_if_large):
     assert stating[0].probability == max(it.probability for it in stating[0].notices)
 
 
+def test_wrapped_notices_are_confirmed_once_at_any_width(spark, scanner):
+    cases = [
+        (family, joint.join(textwrap.wrap(max(TEMPLATES[family], key=len), width, **WHOLE_WORDS)))
+        for family in ("BSD", "MIT", "ISC", "LGPL", "CC-BY-NC")
+        for width, joint in ((1, "\n"), (30, "\n\n"), (50, "\r\n * "), (72, "\n"), (80, "\n"))
+    ]
+    texts = [f"{prose(4, 40)}\n{text}\n{prose(5, 40)}" for _, text in cases]
+    rows = scanner.scan(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == [[family] for family, _ in cases]
+    assert all([it.template_share for it in row.notices if it.confirmed] == [1.0] for row in rows)
+
+
+def test_a_wrapped_notice_leaves_its_neighbours_alone(spark, scanner):
+    bsd = textwrap.fill(TEMPLATES["BSD"][0], 70)
+    three = f"All rights reserved.\n\n{bsd}\nReleased under the MIT License."
+    texts = [three, "\n".join(NO_NOTICES)]
+    stating, plain = scanner.scan(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    spans = [(it.family, it.paragraph, it.last_paragraph) for it in stating.notices]
+    assert spans == [("proprietary", 0, 0), ("BSD", 2, 4), ("MIT", 5, 5)]
+    assert plain.licenses == []
+
+
 def test_a_prediction_that_no_template_confirms_does_not_count(spark, scanner):
     docs = table(spark, [(1, "The code is available under the MIT license.")])
     row = scanner.scan(docs, min_template_share=0.99).first()

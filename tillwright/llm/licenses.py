@@ -5,6 +5,9 @@ or ``unknown``. Its weights are a small table, so scoring is a broadcast join an
 the n-grams that have a weight ever leave a task. A prediction stands only if the paragraph also
 holds most of one of that family's templates.
 
+A notice may be wrapped over lines, so overlapping runs of adjacent paragraphs are judged as well,
+up to the length that holds the longest template wherever it starts.
+
 ``unknown`` is a class of its own, learned from look-alike sentences and from the corpus's prose. A
 temperature, and an offset for that class, calibrate the probabilities on held-out examples.
 """
@@ -17,7 +20,7 @@ from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.llm.license_notices import LOOK_ALIKES, TEMPLATES, UNKNOWN
@@ -26,6 +29,7 @@ from tillwright.llm.stop_words import ENGLISH, STOP_WORDS
 from tillwright.storage.scratch import materialize
 
 LINE_END = r"\R"
+_RUN = ("position", "paragraph", "last_paragraph")
 _VARIANTS = 20
 _HELD_OUT_VARIANTS = 4
 _DROPPED_WORDS = 0.1
@@ -40,6 +44,7 @@ class LicenseScanner:
     families: Sequence[str]
     intercepts: Sequence[float]
     grams: DataFrame
+    longest_template_words: int
     temperature: float = 1.0
     unknown_offset: float = 0.0
 
@@ -67,11 +72,12 @@ class LicenseScanner:
             "label int, seed string",
         )
         shares = _template_shares(seeds)
-        untrained = cls(families, [0.0] * len(families), _gram_table(spark, shares, {}))
+        longest = seeds.where("label > 0").agg(F.max(F.size(_words("seed")))).first()[0]
+        untrained = cls(families, [0.0] * len(families), _gram_table(spark, shares, {}), longest)
         prose = materialize(untrained._prose(docs, background_rows), "prose")
         examples = materialize(_examples(seeds, look_alikes, prose), "examples")
         intercepts, weights = _regress(examples.where("NOT held_out"), sorted(shares))
-        fitted = cls(families, intercepts, _gram_table(spark, shares, weights))
+        fitted = cls(families, intercepts, _gram_table(spark, shares, weights), longest)
         return fitted._calibrated(examples.where("held_out"))
 
     def scan(
@@ -88,34 +94,43 @@ class LicenseScanner:
         their limits, which *confirms* it. ``licenses`` names the confirmed families. ``license`` is
         the likeliest of them, the first by name on a tie, or ``unknown`` with a null probability.
 
+        A confirmed notice that spans several paragraphs is listed once, from ``paragraph`` to
+        ``last_paragraph``, in place of its fragments.
+
         Paragraphs end at the regular expression ``separator``. Null and empty texts have no
         notices. Each row is reported, also a repeated one or one whose id is null or shared. Other
         columns are not read, and an empty table stays empty.
         """
-        paragraphs = docs.select(
-            row_key(), F.posexplode(F.split(or_empty("text"), separator)).alias("paragraph", "text")
-        )
+        runs = _runs(docs, separator, self.longest_template_words)
         # The first paragraph always comes through, which counts the rows without a second scan.
-        scored = self._score(paragraphs, ["key", "paragraph"], F.col("paragraph") == 0)
+        scored = self._score(runs, ["key", *_RUN], F.col("last_paragraph") == 0)
         chances = scored.withColumn("chances", self._probabilities())
         probability = F.array_max("chances")
         label = (F.array_position("chances", probability) - 1).cast("int")
-        share = _template_share(F.filter("shares", lambda part: part["label"] == F.col("label")))
+        own_shares = F.filter("shares", lambda part: part["label"] == F.col("label"))
+        share = _template_share(F.col("shares"))
         judged = chances.withColumns({"label": label, "probability": probability})
+        judged = judged.withColumn("shares", own_shares)
         judged = judged.withColumn("template_share", F.when(F.col("label") > 0, share))
         confirmed = (F.col("probability") >= min_probability) & (
             F.col("template_share") >= min_template_share
         )
+        is_single = F.col("paragraph") == F.col("last_paragraph")
+        judged = judged.withColumn("confirmed", confirmed).withColumn(
+            "listed", (F.col("label") > 0) & (is_single | F.col("confirmed"))
+        )
+        judged = _listed_once(judged, self.longest_template_words)
         notice = F.struct(
             "paragraph",
             F.lit(list(self.families))[F.col("label")].alias("family"),
             "probability",
             "template_share",
-            confirmed.alias("confirmed"),
+            "confirmed",
+            "last_paragraph",
         )
         per_key = judged.groupBy("key").agg(
             F.sum("marks").alias("rows"),
-            F.sort_array(F.collect_list(F.when(F.col("label") > 0, notice))).alias("notices"),
+            F.sort_array(F.collect_list(F.when(F.col("listed"), notice))).alias("notices"),
         )
         return _summarise(_repeated(per_key, "rows"))
 
@@ -152,7 +167,8 @@ class LicenseScanner:
         lines = F.split(or_empty("text"), LINE_END)
         one_line = F.get(lines, F.pmod(F.hash("text"), F.size(lines))).alias("text")
         drawn = bounded_sample(docs.select("doc_id", "text"), ["doc_id"], limit).select(one_line)
-        scored = self._score(drawn.withColumn("prose", F.col("text")), ["prose"], F.lit(True))
+        worded = drawn.select(F.col("text").alias("prose"), _words("text").alias("words"))
+        scored = self._score(worded, ["prose"], F.lit(True))
         return scored.where(_template_share(F.col("shares")) < 0.5).select("prose")
 
     def _calibrated(self, held_out: DataFrame) -> "LicenseScanner":
@@ -175,17 +191,81 @@ def _table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     """Runs of letters in lower case, both spellings of "licence" alike. Numbers are left out."""
     lower = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(lower, F.lit(r"cc0|\p{L}+"), 0)
 
 
+def _runs(docs: DataFrame, separator: str, reach: int) -> DataFrame:
+    """The ``words`` of each paragraph, and of each run of them that ``reach`` words can span.
+
+    Paragraphs without words are skipped, but for the first; ``position`` counts the others. Single
+    paragraphs are whole. A run has ``reach`` words of a longer paragraph at either end, which is
+    more than a passage of that length can have on one side of a break.
+    """
+
+    def paragraph(text: Column, number: Column) -> Column:
+        return F.struct(number.alias("number"), _words(text).alias("words"))
+
+    def with_followers(_: Column, position: Column) -> Column:
+        def extend(run: Column, size: Column) -> Column:
+            return F.when(run[1] < reach - 1, F.array(run[0] + 1, run[1] + size)).otherwise(run)
+
+        length = F.aggregate(F.slice("sizes", position + 2, reach), F.lit([1, 0]), extend)[0]
+        return F.slice("paragraphs", position + 1, length)
+
+    every = F.transform(F.split(or_empty("text"), separator), paragraph)
+    worded = F.filter(every, lambda it: (it["number"] == 0) | (F.size(it["words"]) > 0))
+    split = docs.select(row_key(), worded.alias("paragraphs"))
+    split = split.withColumn("sizes", F.transform("paragraphs", lambda it: F.size(it["words"])))
+    longest = F.posexplode(F.transform("paragraphs", with_followers)).alias("position", "run")
+    runs = split.select("key", longest)
+    runs = runs.withColumn("more", F.explode(F.sequence(F.lit(0), F.size("run") - 1)))
+    first, last = F.col("run")[0], F.col("run")[F.col("more")]
+    tail = F.slice(first["words"], F.greatest(F.size(first["words"]) - reach, F.lit(0)) + 1, reach)
+    heads = F.transform(F.slice("run", 2, F.col("more")), lambda it: F.slice(it["words"], 1, reach))
+    words = F.when(F.col("more") == 0, first["words"]).otherwise(F.concat(tail, F.flatten(heads)))
+    runs = runs.select("key", "position", first["number"], last["number"], words)
+    return runs.toDF("key", *_RUN, "words")
+
+
+def _listed_once(judged: DataFrame, reach: int) -> DataFrame:
+    """Clear ``listed`` for all but the best run of a notice, and then for that run's fragments.
+
+    A fragment may look like another family, as half a notice of the LGPL looks like the GPL. It
+    differs from a second notice in that most of its template share is due to the run's n-grams.
+    """
+    first, last, share = F.col("paragraph"), F.col("last_paragraph"), F.col("template_share")
+    own = F.struct(
+        "label",
+        first.alias("first"),
+        last.alias("last"),
+        F.array(share, first - last, -first).alias("fit"),
+        F.array(share, last - first).alias("extent"),
+        F.col("shares.number").alias("grams"),
+    )
+
+    def is_better_run(rival: Column) -> Column:
+        return (last > first) & (rival["label"] == own["label"]) & (rival["fit"] > own["fit"])
+
+    def is_the_whole(rival: Column) -> Column:
+        rest = F.filter("shares", lambda part: ~F.array_contains(rival["grams"], part["number"]))
+        return (rival["extent"] > own["extent"]) & (2 * _template_share(rest) < share)
+
+    nearby = Window.partitionBy("key").orderBy("position").rangeBetween(-reach, reach)
+    rivals = F.collect_list(F.when(F.col("listed") & F.col("confirmed"), own)).over(nearby)
+    overlapping = F.filter("rivals", lambda it: (it["first"] <= last) & (first <= it["last"]))
+    for displaces in (is_better_run, is_the_whole):
+        judged = judged.withColumn("rivals", rivals)
+        judged = judged.withColumn("listed", F.col("listed") & ~F.exists(overlapping, displaces))
+    return judged
+
+
 def _grams(paragraphs: DataFrame, keep: list[str]) -> DataFrame:
     """A row for each word and each pair of neighbouring words; at least one per paragraph."""
-    words = paragraphs.select(*keep, _words("text").alias("words"))
     pairs = F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))
-    steps = words.select(*keep, F.posexplode_outer(pairs).alias("place", "pair"))
+    steps = paragraphs.select(*keep, F.posexplode_outer(pairs).alias("place", "pair"))
     both = F.array("pair.words", F.concat("pair.words", F.lit(" "), "pair.next"))
     grams = steps.select(*keep, "place", F.posexplode(both).alias("extra_words", "gram"))
     is_first = F.zeroifnull("place") + F.col("extra_words") == 0
@@ -198,7 +278,7 @@ def _template_shares(seeds: DataFrame) -> dict[str, list[dict]]:
     An n-gram counts less the more families use it, so "licensed under" confirms nothing. Mere stop
     words are left out: they tell nothing, and would make every paragraph leave its task.
     """
-    rows = _grams(seeds.withColumn("text", F.col("seed")), ["label", "seed"]).dropna().collect()
+    rows = _grams(seeds.withColumn("words", _words("seed")), ["label", "seed"]).dropna().collect()
     grams_of: dict[tuple[int, str], set[str]] = {}
     labels_of: dict[str, set[int]] = {}
     for row in rows:
@@ -218,12 +298,17 @@ def _gram_table(
     spark: SparkSession, shares: Mapping[str, list[dict]], weights: Mapping[str, list[int]]
 ) -> DataFrame:
     rows = [
-        {"gram": gram, "number": number, "weights": weights.get(gram), "shares": shares[gram]}
+        {
+            "gram": gram,
+            "number": number,
+            "weights": weights.get(gram),
+            "shares": [{**part, "number": number} for part in shares[gram]],
+        }
         for number, gram in enumerate(sorted(shares))
     ]
     columns = (
         "gram string, number int, weights array<int>,"
-        " shares array<struct<label int, template int, share int>>"
+        " shares array<struct<label int, template int, share int, number int>>"
     )
     return materialize(_table(spark, rows, columns), "grams")
 
@@ -260,7 +345,8 @@ def _examples(seeds: DataFrame, look_alikes: Sequence[str], prose: DataFrame) ->
     plain = prose.select(F.lit(0), "prose", ticket(3, "prose") < _HELD_OUT_VARIANTS / _VARIANTS)
     examples = notices.union(plain).toDF("label", "text", "held_out")
     in_order = examples.repartition(1).sortWithinPartitions("text", "label", "held_out")
-    return in_order.withColumn("example", F.monotonically_increasing_id())
+    numbered = in_order.withColumn("example", F.monotonically_increasing_id())
+    return numbered.withColumn("words", _words("text"))
 
 
 def _regress(examples: DataFrame, vocabulary: list[str]) -> tuple[list[float], dict[str, list]]:
