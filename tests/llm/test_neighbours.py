@@ -44,6 +44,21 @@ def test_the_query_reaches_its_recall(spark, sample_dir):
     assert recall_of(found, rows, lambda ids: ids % 50 == 0) >= 0.9
 
 
+def test_the_recall_is_not_that_of_the_queries_that_chose_the_probes(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(200, 16)).tolist()))
+    embeddings, drawn, draw = table(spark, rows, COLUMNS), [], search.bounded_sample
+
+    def recording(*arguments):
+        drawn.append(draw(*arguments))
+        return drawn[-1]
+
+    monkeypatch.setattr(search, "bounded_sample", recording)
+    index = PartitionIndex.build(embeddings, calibration_rows=100)
+    others = sorted(set(range(200)) - {row.vec_id for row in drawn[1].collect()})
+    found = index.search(embeddings.where(embeddings.vec_id.isin(others))).collect()
+    assert index.recall == recall_of(found, rows, lambda ids: np.isin(ids, others))
+
+
 def test_clustered_vectors_need_few_probes_even_with_a_third_alike(spark):
     vectors = clustered(3_000, 40)
     vectors[::3] = vectors[0]

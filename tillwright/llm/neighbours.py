@@ -7,6 +7,7 @@ probable ones, and their vectors are reranked exactly.
 
 How many it must visit depends on how clustered the vectors are, so that number is measured: sample
 queries are searched by brute force, and the index takes the fewest probes that reach the recall.
+That choice flatters its own queries, so the recall is then measured on a second sample.
 
 No router can part equal vectors, so many copies of one crowd a partition. Ties go to the smaller
 id, which makes all but their first few unreachable; a search spares itself those comparisons.
@@ -42,6 +43,8 @@ _ROUNDING_MARGIN = 1e-12
 class PartitionIndex:
     """All usable vectors by partition. ``recall`` is what ``probes`` reached against brute force.
 
+    It comes from queries that had no part in choosing ``probes``, and is None if none were left.
+
     A row takes no part, as a query or as a candidate, if its ``vec_id`` is null, or its
     ``embedding`` is null, zero, holds a null or non-finite number, or has another length than most.
     Other columns are not read.
@@ -53,7 +56,7 @@ class PartitionIndex:
     full_of_copies: tuple[int, ...]
     block_rows: int
     probes: int
-    recall: float = 1.0
+    recall: float | None = None
 
     @classmethod
     def build(
@@ -68,8 +71,9 @@ class PartitionIndex:
         """Index every row, with the probes that find ``target_recall`` of the ``k`` nearest.
 
         Only the router is fitted on a sample, of at most ``sample_rows`` vectors; its size sets the
-        number of partitions, 256 by default. Recall is measured for at most ``calibration_rows``
-        queries against all rows. A task compares about ``block_rows`` vectors of each side at once.
+        number of partitions, 256 by default. At most ``calibration_rows`` queries choose the
+        probes, and as many others measure the recall, both against all rows. A task compares about
+        ``block_rows`` vectors of each side at once.
         """
         finite = _usable(embeddings)
         lengths = finite.groupBy(F.size("vector").alias("length")).count()
@@ -83,7 +87,9 @@ class PartitionIndex:
         vectors = materialize(filed, "vectors")
         index = cls(vectors, router, *_census(vectors, router), block_rows, len(router.biases))
         queries = materialize(bounded_sample(vectors, ["vec_id"], calibration_rows, 1), "queries")
-        return index._calibrated(queries, k, target_recall)
+        others = vectors.join(F.broadcast(queries.select("vec_id")), "vec_id", "left_anti")
+        held_out = materialize(bounded_sample(others, ["vec_id"], calibration_rows, 2), "queries")
+        return index._calibrated(queries, held_out, k, target_recall)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
@@ -137,17 +143,25 @@ class PartitionIndex:
         )
         return top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
-    def _calibrated(self, queries: DataFrame, k: int, target_recall: float) -> "PartitionIndex":
+    def _calibrated(
+        self, queries: DataFrame, held_out: DataFrame, k: int, target_recall: float
+    ) -> "PartitionIndex":
+        """With the probes that ``queries`` need, and the recall that those give ``held_out``."""
+        reachable = self._reachable(k)
+        needed = reachable._probes_needed(queries, k)
+        if not len(needed):
+            return self
+        probes = int(needed[math.ceil(target_recall * len(needed)) - 1])
+        hits = reachable._probes_needed(held_out, k) <= probes
+        return replace(self, probes=probes, recall=float(hits.mean()) if len(hits) else None)
+
+    def _probes_needed(self, queries: DataFrame, k: int) -> np.ndarray:
         """Visit all partitions, which is brute force, and see how late the true neighbours come."""
         order = _likeliest(self.router, self.probes).alias("order")
         orders = queries.select(F.col("vec_id").alias("query_id"), order)
-        truth = self._reachable(k)._search(queries, k).join(F.broadcast(orders), "query_id")
+        truth = self._search(queries, k).join(F.broadcast(orders), "query_id")
         places = truth.select(F.array_position("order", F.col("partition"))).collect()
-        needed = np.sort([place for place, in places])
-        if not len(needed):
-            return self
-        probes = int(needed[math.ceil(target_recall * len(needed)) - 1])
-        return replace(self, probes=probes, recall=float(np.mean(needed <= probes)))
+        return np.sort([place for place, in places])
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

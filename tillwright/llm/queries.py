@@ -80,7 +80,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     index = PartitionIndex.build(embeddings, k=5)
     found = index.search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
-    return found.withColumn("measured_recall", F.lit(index.recall))
+    return found.withColumn("measured_recall", F.lit(index.recall).cast("double"))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
