@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import components_of, edit_distance
 from tests.comparison import assert_same_rows
+from tillwright.scaling import sieve
 from tillwright.scaling.as_of import as_of_join
 from tillwright.scaling.clipping import sigma_clip
 from tillwright.scaling.components import connected_components
 from tillwright.scaling.fuzzy import nearest_names
-from tillwright.scaling.lookup import lookup
+from tillwright.scaling.lookup import lookup, with_key_in, without_key_in
 from tillwright.scaling.ordered import Next, Previous, RunningSum, in_order
+from tillwright.scaling.ranking import first_per_group_in_place
 from tillwright.scaling.sampling import stratified_sample
 
 
@@ -41,6 +43,33 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, configure,
     assert largest < 90_000 / 8
 
 
+def test_sifting_keeps_every_partner_and_few_other_rows(spark):
+    others = spark.range(0, 20_000, 10)
+    candidates, rest = sieve.sift(spark.range(20_000), others, ["id"])
+    assert others.subtract(candidates).isEmpty()
+    assert candidates.count() == 20_000 - rest.count() < 2_400
+
+
+@pytest.mark.parametrize("words, kind", [(1000, "bigint"), (2, "bigint"), (1000, "int")])
+def test_key_matches_are_exact_with_a_full_filter_or_unlike_types(
+    spark, as_if_large, monkeypatch, words, kind
+):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    keys, wanted = [None, None, 3, 4, *range(600)], [None, *[3] * 100, *range(0, 900, 9)]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key bigint")
+    others = spark.createDataFrame([(key,) for key in wanted], f"key {kind}")
+    for match, is_wanted in [(with_key_in, True), (without_key_in, False)]:
+        expected = [row for row in enumerate(keys) if (row[1] in wanted) == is_wanted]
+        assert_same_rows(match(rows, others, "key"), expected)
+
+
+def test_first_rows_in_place_of_hot_null_and_single_keys(spark, as_if_large):
+    keys = [[7, None, number][number % 3] for number in range(900)] + [2, 5]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key bigint")
+    latest = {key: (number, key) for number, key in enumerate(keys)}
+    assert_same_rows(first_per_group_in_place(rows, ["key"], [F.desc("id")]), latest.values())
+
+
 @pytest.mark.parametrize("group_by", [["key"], []])
 def test_ordered_scans_equal_plain_windows(spark, group_by):
     rows = spark.range(600).selectExpr(

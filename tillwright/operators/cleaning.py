@@ -2,7 +2,7 @@
 
 Every step maps a DataFrame to a DataFrame and passes unknown columns through. The whole chain is
 one shuffle on ``transaction_id`` and one catalogue join; Spark prunes the steps whose columns a
-query does not use.
+query does not use. Jobs that store whole rows deduplicate ``in_place`` instead.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from tillwright.functions.text import masked
 from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS, STANDARD_COLUMNS, Catalogue
 from tillwright.operators.combine import ARRIVAL_COLUMNS, HELPER_COLUMNS
 from tillwright.scaling.lookup import fits_broadcast
-from tillwright.scaling.ranking import first_per_group
+from tillwright.scaling.ranking import first_per_group, first_per_group_in_place
 from tillwright.storage.scratch import materialize
 
 REPAIRED_COLUMNS = ("transaction_date", "price", "category", "product_name")
@@ -31,12 +31,16 @@ def precedence() -> list[Column]:
     return [~is_successful(), *map(F.col, ARRIVAL_COLUMNS)]
 
 
-def keep_best_attempt(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def keep_best_attempt(
+    raw: DataFrame, within: Sequence[str] = (), *, in_place: bool = False
+) -> DataFrame:
     """One *winner* per ``transaction_id``, all null ids forming one id.
 
     A success is only preferred, not required: a lone failed row stays for the gate to find.
+    ``in_place`` shuffles little but the rows of repeated ids, at the price of two more scans.
     """
-    return first_per_group(raw, [*within, "transaction_id"], precedence())
+    first = first_per_group_in_place if in_place else first_per_group
+    return first(raw, [*within, "transaction_id"], precedence())
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
@@ -93,14 +97,26 @@ def add_revenue(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"revenue": revenue, "transaction_month": month_label()})
 
 
-def clean_winners(raw: DataFrame, catalogue: Catalogue, within: Sequence[str] = ()) -> DataFrame:
+def unmasked_winners(
+    raw: DataFrame, catalogue: Catalogue, within: Sequence[str] = (), *, in_place: bool = False
+) -> DataFrame:
+    """:func:`clean_winners` short of :func:`mask_contacts`, which must follow before any write.
+
+    The hashes double the size of a row, so a job that shuffles the winners adds them afterwards.
+    """
+    winners = keep_best_attempt(raw, [*catalogue.within, *within], in_place=in_place)
+    repaired = repair_values(catalogue.attach(winners, keyed_like=raw))
+    return add_revenue(repaired).drop(*CATALOGUE_HELPER_COLUMNS, "date_kind")
+
+
+def clean_winners(
+    raw: DataFrame, catalogue: Catalogue, within: Sequence[str] = (), *, in_place: bool = False
+) -> DataFrame:
     """The cleaned and enriched winner of every transaction, whatever its quantity.
 
     Helper columns stay, so that the winners can be compared with rows that arrive later.
     """
-    winners = keep_best_attempt(raw, [*catalogue.within, *within])
-    cleaned = mask_contacts(repair_values(catalogue.attach(winners, keyed_like=raw)))
-    return add_revenue(cleaned).drop(*CATALOGUE_HELPER_COLUMNS, "date_kind")
+    return mask_contacts(unmasked_winners(raw, catalogue, within, in_place=in_place))
 
 
 def as_published(rows: DataFrame) -> DataFrame:
@@ -116,9 +132,9 @@ def sales_among(winners: DataFrame) -> DataFrame:
     return as_published(keep_valid_quantities(winners))
 
 
-def build_sales(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
+def build_sales(raw: DataFrame, catalogue: Catalogue, *, in_place: bool = False) -> DataFrame:
     """One row per sale: cleaned, enriched from the catalogue, with revenue and month."""
-    return sales_among(clean_winners(raw, catalogue))
+    return sales_among(clean_winners(raw, catalogue, in_place=in_place))
 
 
 def revenue_by(raw: DataFrame, catalogue: Catalogue, *columns: str) -> DataFrame:

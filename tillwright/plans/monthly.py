@@ -12,8 +12,10 @@ from tillwright.functions.money import money_sum
 from tillwright.operators import changes, cleaning
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.combine import feed_as_raw_rows, tagged_union, union_by_name
+from tillwright.plans.incremental import KPI_WINNER_COLUMNS
 from tillwright.plans.inputs import checked_catalogue, raw_rows
-from tillwright.scaling.lookup import with_key_in, without_key_in
+from tillwright.scaling.lookup import fits_broadcast, with_key_in, without_key_in
+from tillwright.scaling.sieve import sift
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
 from tillwright.storage.scratch import materialize, scratch_scope
@@ -35,10 +37,12 @@ def refresh_from_feed(inputs: InputFolder, output_dir: str) -> DataFrame:
     return refresh_summary(before, refresh_months(later_rows, catalogue, output_dir))
 
 
+@scratch_scope()
 def store_by_month(raw: DataFrame, catalogue: Catalogue, output_dir: str) -> Release:
     """Clean the raw rows and publish them, one part per month."""
     draft = Publication(raw.sparkSession, output_dir).blank_draft()
-    draft.write_parts(TABLE, cleaning.clean_winners(raw, catalogue), _part())
+    winners = cleaning.unmasked_winners(raw, catalogue, in_place=True)
+    draft.write_parts(TABLE, _gather_and_mask(winners), _part(), gathered=True)
     return draft.commit(rewritten=[])
 
 
@@ -47,20 +51,21 @@ def refresh_months(later_rows: DataFrame, catalogue: Catalogue, output_dir: str)
     """Apply later raw rows. The release's note ``rewritten`` lists the parts that they touched.
 
     A part is touched when a winner enters or leaves it. All other files stay as they are, and rows
-    that were applied before touch nothing.
+    that were applied before touch nothing. What stays in a touched part goes from file to file.
     """
     draft = Publication(later_rows.sparkSession, output_dir).draft()
-    challengers = cleaning.clean_winners(later_rows, catalogue)
+    challengers = cleaning.unmasked_winners(later_rows, catalogue, in_place=True)
     holders = with_key_in(draft.read(TABLE), later_rows, "transaction_id")
-    winners = materialize(changes.new_winners(challengers, holders), "winners")
+    winners = materialize(_gather_and_mask(_entering(challengers, holders)), "winners")
+    displaced = changes.displaced_by(winners)
 
     # There are at most as many parts as the supported calendar has months.
-    moved = union_by_name([winners, changes.displaced_by(winners)])
+    moved = union_by_name([winners, displaced])
     touched = sorted(row[0] for row in moved.select(_part()).distinct().collect())
     if touched:
-        staying = without_key_in(draft.read(TABLE, touched), winners, "transaction_id")
+        staying = without_key_in(draft.read(TABLE, touched), displaced, "transaction_id")
         rows = union_by_name([staying, winners.drop(changes.DISPLACED)])
-        draft.write_parts(TABLE, rows, _part(), replacing=touched)
+        draft.write_parts(TABLE, rows, _part(), replacing=touched, gathered=True)
     return draft.commit(rewritten=touched)
 
 
@@ -81,5 +86,21 @@ def refresh_summary(before: Release, after: Release) -> DataFrame:
     )
 
 
+def _entering(challengers: DataFrame, holders: DataFrame) -> DataFrame:
+    """The challengers that win. Those of a new transaction need no shuffle to meet a holder."""
+    held = holders.select(*KPI_WINNER_COLUMNS)
+    if fits_broadcast(held):
+        return changes.new_winners(challengers, held)
+    held = materialize(held, "holders")
+    opposed, unopposed = sift(challengers, held, ["transaction_id"])
+    return union_by_name([changes.new_winners(opposed, held), changes.first_winners(unopposed)])
+
+
+def _gather_and_mask(winners: DataFrame) -> DataFrame:
+    """Bring the rows of each part together, and only then widen them by the contacts' hashes."""
+    gathered = winners.withColumn("_part", _part()).hint("rebalance", "_part")
+    return cleaning.mask_contacts(gathered.drop("_part"))
+
+
 def _part() -> Column:
     return F.when(cleaning.has_valid_quantity(), F.col("transaction_month")).otherwise(NOT_SALES)

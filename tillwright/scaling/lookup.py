@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.scaling.sieve import sift
 from tillwright.session import task_count
 
 SAMPLE_FRACTION = 0.01
@@ -52,7 +53,7 @@ def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def without_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows that :func:`with_key_in` leaves out."""
+    """The rows that :func:`with_key_in` leaves out. ``rows`` may be read twice."""
     return _match_keys(rows, others, key, "left_anti")
 
 
@@ -64,9 +65,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _match_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     keys = others.select(F.col(key).alias("_other_key"))
+    same_key = F.equal_null(key, "_other_key")
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), same_key, how)
+    candidates, unmatched = sift(rows, others, [key])
     # Before a shuffle, a hot key among the others is reduced to one row.
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return rows.join(keys, F.equal_null(key, "_other_key"), how)
+    checked = candidates.join(keys.distinct(), same_key, how)
+    return checked if how == "left_semi" else checked.union(unmatched)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -147,14 +147,23 @@ class Draft(Release):
                 parts[str(len(parts))] = written[name]
 
     def write_parts(
-        self, name: str, rows: DataFrame, part: Column, replacing: Iterable[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        part: Column,
+        replacing: Iterable[str] = (),
+        *,
+        gathered: bool = False,
     ) -> list[str]:
         """Store one part per label that ``part`` gives, and return those labels. Others stay.
 
         Parts named in ``replacing`` leave the table even if no row carries their label any more.
+        Rows that are already ``gathered`` by part are written from where they are.
         """
+        labelled = rows.withColumn(_PART, part)
         # Rebalancing gives few files per part and still splits a part that dwarfs the others.
-        written = self._write_by_part(name, rows.withColumn(_PART, part).hint("rebalance", _PART))
+        labelled = labelled if gathered else labelled.hint("rebalance", _PART)
+        written = self._write_by_part(name, labelled)
         parts = self._parts(name, rows.schema)
         for label in replacing:
             parts.pop(label, None)
