@@ -5,12 +5,13 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import PRODUCTS, product, record, sale, update, write_tables
+from tests.builders import PRODUCTS, at, product, record, sale, update, write_tables
 from tests.comparison import assert_same_rows, sql_rows
 from tillwright.plans import dashboard
-from tillwright.plans.report import REPORT_TABLES, run_report
-from tillwright.plans.revisions import restate_with_updates
+from tillwright.plans.report import CLEAN_DATA, REPORT_TABLES, run_report
+from tillwright.plans.revisions import compare_reports, restate_with_updates
 from tillwright.queries import common_sql, history
+from tillwright.storage.publication import Publication
 
 
 def test_changes_explain_why_the_total_moved(spark, tmp_path):
@@ -40,6 +41,40 @@ def test_changes_explain_why_the_total_moved(spark, tmp_path):
     )
 
 
+def test_large_reports_are_compared_exactly(spark, make_inputs, tmp_path, as_if_large):
+    # Made-up values, each pair as hard to tell apart as can be.
+    usual = dict(transaction_id=None, city="a", note=None, seen=at(), revenue=0.0)
+    pairs = {
+        None: ({}, {"city": "A"}),
+        1: ({}, {"city": "a "}),
+        2: ({}, {"note": ""}),
+        3: ({}, {"city": None, "note": "a"}),
+        4: ({}, {"seen": at(seconds=1e-6)}),
+        5: ({}, {"revenue": -0.0}),
+        6: ({}, {}),
+        7: ({"revenue": None}, None),
+        8: (None, {"revenue": 2.5}),
+    }
+    columns = "transaction_id bigint, city string, note string, seen timestamp_ntz, revenue double"
+    inputs, folders = make_inputs(), [str(tmp_path / name) for name in ("before", "after")]
+    for folder, versions in zip(folders, zip(*pairs.values())):
+        run_report(inputs, folder, enforce_gates=False)
+        present = [(key, values) for key, values in zip(pairs, versions) if values is not None]
+        rows = [usual | values | {"transaction_id": key} for key, values in present]
+        draft = Publication(spark, folder).draft()
+        draft.write(CLEAN_DATA, spark.createDataFrame(rows, columns))
+        draft.commit()
+    changed = {None: "city", "1": "city", "2": "note", "3": "city,note", "4": "seen"}
+    assert_same_rows(
+        compare_reports(spark, *folders),
+        [
+            *((CLEAN_DATA, key, "changed", names, 0.0, 0.0, 0.0) for key, names in changed.items()),
+            (CLEAN_DATA, "7", "removed", "", None, None, 0.0),
+            (CLEAN_DATA, "8", "added", "", None, 2.5, 2.5),
+        ],
+    )
+
+
 def test_a_restated_report_equals_a_fresh_run_however_often_it_is_restated(make_inputs, tmp_path):
     rows = [sale(1, price=1000.0), sale(None, price=None), sale(3, product_id=50, price=None)]
     changed = [product(1, "Notebook", price=900.0), product(50, "Lamp", "Furniture", 30.0)]

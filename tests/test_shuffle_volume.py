@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import record, sale, write_tables
 from tests.comparison import assert_matches_sql
-from tillwright.queries import incremental
+from tillwright.queries import history, incremental
 from tillwright.storage.scratch import materialize
 
 SALES, NAME_LENGTH = 1000, 4000
@@ -49,3 +49,10 @@ def test_monthly_sales_move_only_to_their_product_and_their_month(wide_dir, run_
     months, moved = run_and_weigh(incremental.month_refresh)
     assert_matches_sql(months, wide_dir, incremental.MONTH_REFRESH_SQL)
     assert 0 < moved < 2.5
+
+
+def test_the_sales_of_two_compared_reports_move_only_to_their_product(run_and_weigh):
+    changes, moved = run_and_weigh(history.report_changes)
+    kinds = changes.where("table_name = 'clean_data'").groupBy("change_type").count()
+    assert dict(kinds.collect()) == {"added": 10, "changed": 10}
+    assert 0 < moved < 2.5

@@ -37,13 +37,14 @@ class ReportRun:
         self._draft = Publication(inputs.spark, output_dir).resume(self._key)
         self._figures: GateFigures | None = None
 
+    @scratch_scope()
     def write_clean_data(self, enforce_gates: bool = True, restatable: bool = False) -> None:
         """Write the sales into the draft. If a gate refuses them, log it, remove them and raise."""
         already_written = CLEAN_DATA in self._draft
         if restatable and FILLED_PRICES not in self._draft:
             self._write_with_filled_prices()
         elif not already_written:
-            self._draft.write(CLEAN_DATA, build_sales(self._raw, self._catalogue))
+            self._draft.write(CLEAN_DATA, build_sales(self._raw, self._catalogue, in_place=True))
         if enforce_gates:
             self._figures = GateFigures.of(self._draft.read(CLEAN_DATA), self._sources)
             try:
@@ -72,10 +73,9 @@ class ReportRun:
             self._figures.log(report.root.path, published=True)
         return report
 
-    @scratch_scope()
     def _write_with_filled_prices(self) -> None:
         marked = self._raw.withColumn("_unpriced", F.isnull("price"))
-        sales = materialize(build_sales(marked, self._catalogue), "sales")
+        sales = materialize(build_sales(marked, self._catalogue, in_place=True), "sales")
         filled = sales.where("_unpriced").select("transaction_id")
         self._draft.write_all({CLEAN_DATA: sales.drop("_unpriced"), FILLED_PRICES: filled})
 

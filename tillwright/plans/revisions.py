@@ -1,5 +1,7 @@
 """Work on published reports: comparing two of them, and restating one for a new catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillwright.errors import InputError
 from tillwright.functions.columns import quoted
 from tillwright.functions.labels import first_label
 from tillwright.functions.money import round_half_even
+from tillwright.functions.text import digest
 from tillwright.operators import cleaning
 from tillwright.operators.catalogue import Catalogue
 from tillwright.operators.catalogue_updates import apply_updates
@@ -15,7 +18,7 @@ from tillwright.operators.combine import tagged_union
 from tillwright.operators.kpis import KPI_TABLES, kpi_tables
 from tillwright.plans.inputs import checked_catalogue
 from tillwright.plans.report import CLEAN_DATA, FILLED_PRICES, REPORT_TABLES
-from tillwright.scaling.lookup import lookup
+from tillwright.scaling.lookup import fits_broadcast, lookup, with_key_in
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
 from tillwright.storage.scratch import materialize, scratch_scope
@@ -60,23 +63,55 @@ def restate_report(catalogue: Catalogue, output_dir: str) -> Release:
 
 
 def _changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    key = "transaction_id" if name == CLEAN_DATA else KPI_TABLES[name].key or "metric"
     columns = sorted({*before.columns, *after.columns})
+    old, new = (
+        table.unionByName(other.limit(0), allowMissingColumns=True).select(*map(quoted, columns))
+        for table, other in [(before, after), (after, before)]
+    )
+    if name == CLEAN_DATA:
+        return _changed_sales(old, new)
+    key = KPI_TABLES[name].key or "metric"
+    return _describe(_unequal_pairs(old, new, key), key, columns)
+
+
+def _changed_sales(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Large tables are matched in outline, and only the changed sales are then compared whole."""
+    key = "transaction_id"
+    if fits_broadcast(old) and fits_broadcast(new):
+        return _describe(_unequal_pairs(old, new, key), key, old.columns)
+    outlines = materialize(_unequal_pairs(_outline(old), _outline(new), key), "differences")
+    in_both = F.isnotnull("old") & F.isnotnull("new")
+    changed = materialize(outlines.where(in_both).select("key.*"), "changed")
+    pairs = _unequal_pairs(with_key_in(old, changed, key), with_key_in(new, changed, key), key)
+    return _describe(pairs, key, old.columns).union(_describe(outlines.where(~in_both), key, []))
+
+
+def _outline(sales: DataFrame) -> DataFrame:
+    """Each sale's id and revenue, and 128 bits of a SHA-256 over all its values."""
+    row = F.struct("*")
+    # JSON tells columns and nulls apart, but it loses microseconds and bytes that are no UTF-8.
+    text = F.concat(F.to_json(row), F.hex(F.xxhash64(row)))
+    fingerprint = F.unhex(F.substring(digest(text), 1, 32))
+    return sales.select("transaction_id", "revenue", fingerprint.alias("fingerprint"))
+
+
+def _unequal_pairs(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    def side(table: DataFrame, label: str) -> DataFrame:
+        return table.select(F.struct(key).alias("key"), F.struct("*").alias(label))
+
+    pairs = side(old, "old").join(side(new, "new"), "key", "full")
+    return pairs.where(~F.equal_null("old", "new"))
 
-    def side(table: DataFrame, other: DataFrame, label: str) -> DataFrame:
-        aligned = table.unionByName(other.limit(0), allowMissingColumns=True)
-        row = F.struct(*map(quoted, columns)).alias(label)
-        return aligned.select(F.struct(key).alias("key"), row)
 
+def _describe(pairs: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     def amount(label: str) -> Column:
         return F.col(label)["value" if key == "metric" else "revenue"]
 
-    pairs = side(before, after, "old").join(side(after, before, "new"), "key", "full")
     kind = first_label({"added": F.isnull("old"), "removed": F.isnull("new")}, "changed")
     differing = [F.when(~F.equal_null(F.col("old")[it], F.col("new")[it]), it) for it in columns]
     changed_columns = F.when(kind == "changed", F.concat_ws(",", *differing)).otherwise("")
     change = F.zeroifnull(amount("new")) - F.zeroifnull(amount("old"))
-    return pairs.where(~F.equal_null("old", "new")).select(
+    return pairs.select(
         F.col("key")[key].cast("string").alias("row_key"),
         kind.alias("change_type"),
         changed_columns.alias("changed_columns"),
