@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import record, sale, write_tables
 from tests.comparison import assert_matches_sql
-from tillwright.queries import history, incremental
+from tillwright.queries import history, incremental, validation
 from tillwright.storage.scratch import materialize
 
 SALES, NAME_LENGTH = 1000, 4000
@@ -56,3 +56,9 @@ def test_the_sales_of_two_compared_reports_move_only_to_their_product(run_and_we
     kinds = changes.where("table_name = 'clean_data'").groupBy("change_type").count()
     assert dict(kinds.collect()) == {"added": 10, "changed": 10}
     assert 0 < moved < 2.5
+
+
+def test_rows_without_a_rival_move_only_to_their_product_for_an_outcome(wide_dir, run_and_weigh):
+    outcomes, moved = run_and_weigh(validation.quarantine_rejected_rows)
+    assert_matches_sql(outcomes, wide_dir, validation.ROW_OUTCOMES_SQL)
+    assert 0 < moved < 1.5

@@ -13,10 +13,11 @@ from tillwright.functions.money import difference, line_revenue, subtotal, value
 from tillwright.functions.text import digest
 from tillwright.operators import cleaning
 from tillwright.operators.catalogue import Catalogue
-from tillwright.operators.combine import tagged_union
+from tillwright.operators.combine import tagged_union, union_by_name
 from tillwright.operators.gates import is_unmatched
 from tillwright.operators.profiling import cells
-from tillwright.scaling.lookup import lookup
+from tillwright.scaling.lookup import fits_broadcast, lookup
+from tillwright.scaling.sieve import sift
 from tillwright.storage.scratch import materialize
 
 # For each step and metric, the aggregates that give its value before and after the step.
@@ -127,14 +128,20 @@ def row_outcomes(raw: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Every raw row with the catalogue attached and its ``outcome``: ``accepted``, or why not.
 
     Losing rows are kept here, so ranking them in a window would put all rows of a hot id in one
-    task. The winner of each repeated id is found by aggregation and looked up instead.
+    task. The winner of each repeated id is found by aggregation and looked up instead. The other
+    rows stay out of that join if it needs a shuffle.
     """
     ranked = raw.withColumns(
         {"_id": F.struct("transaction_id"), "_rank": F.struct(*cleaning.precedence())}
     )
     contests = ranked.groupBy("_id").agg(F.min("_rank").alias("_best"), F.count("*").alias("rows"))
     repeated = materialize(contests.where(F.col("rows") > 1).drop("rows"), "contests")
-    rows = catalogue.attach(lookup(ranked, repeated, ["_id"]), keyed_like=raw)
+    if fits_broadcast(repeated):
+        with_best = lookup(ranked, repeated, ["_id"])
+    else:
+        contested, alone = sift(ranked, repeated, ["_id"])
+        with_best = union_by_name([lookup(contested, repeated, ["_id"], keyed_like=ranked), alone])
+    rows = catalogue.attach(with_best, keyed_like=raw)
     reasons = {
         "duplicate": F.col("_rank") > F.col("_best"),
         "invalid_quantity": ~cleaning.has_valid_quantity(),

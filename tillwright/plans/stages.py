@@ -8,6 +8,7 @@ from tillwright.operators import audit, cleaning, gates, profiling
 from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS, STANDARD_COLUMNS
 from tillwright.operators.combine import append_feed, distinct_records, tagged_union
 from tillwright.plans.inputs import raw_and_catalogue, raw_rows
+from tillwright.session import settings
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
 from tillwright.storage.scratch import scratch_scope
@@ -108,9 +109,12 @@ def quarantine_rejects(inputs: InputFolder, output_dir: str) -> Release:
     cleaned = cleaning.add_revenue(cleaning.mask_contacts(cleaning.repair_values(judged)))
 
     draft = Publication(inputs.spark, output_dir).blank_draft()
-    draft.append_routed(
-        cleaning.as_published(cleaned),
-        F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantine"),
-        {"accepted": ["as_typed"], "quarantine": []},
-    )
+    tables = {"accepted": ["as_typed"], "quarantine": []}
+    # Unless a task may open more files than there are tables, it sorts its rows, which can spill.
+    with settings(inputs.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+        draft.append_routed(
+            cleaning.as_published(cleaned),
+            F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantine"),
+            tables,
+        )
     return draft.commit()
