@@ -14,6 +14,7 @@ from tests.brute_force import components_of, edit_distance
 from tests.comparison import assert_same_rows
 from tillwright.scaling import sieve
 from tillwright.scaling.as_of import as_of_join
+from tillwright.scaling.census import take_census
 from tillwright.scaling.clipping import sigma_clip
 from tillwright.scaling.components import connected_components
 from tillwright.scaling.fuzzy import nearest_names
@@ -43,6 +44,19 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, configure,
     assert largest < 90_000 / 8
 
 
+def test_a_census_finds_repeated_ids_and_the_keys_to_spread(
+    spark, as_if_large, configure, skewed_rows
+):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    again = spark.createDataFrame([(1, 5), (1, None), (None, None)], "key bigint, id bigint")
+    census = take_census(skewed_rows.union(again), ["id"], ["key"])
+    assert_same_rows(census.repeated, [(5,), (None,)])
+    table = spark.range(400).toDF("key")
+    joined = lookup(skewed_rows, table, ["key"], keyed_like=census.keyed_like)
+    largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 90_000 / 8
+
+
 def test_sifting_keeps_every_partner_and_few_other_rows(spark):
     others = spark.range(0, 20_000, 10)
     candidates, rest = sieve.sift(spark.range(20_000), others, ["id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.labels import first_label
 from tillwright.operators import gates
-from tillwright.scaling.lookup import fits_broadcast, lookup
+from tillwright.scaling.lookup import KeySample, fits_broadcast, lookup
 
 STANDARD_COLUMNS = ("std_category", "std_price")
 CATALOGUE_HELPER_COLUMNS = ("_std_name", "_listed")
@@ -30,7 +30,7 @@ class Catalogue:
         gates.enforce({gates.CATALOGUE_KEY_GATE: gates.key_report(products)})
         return cls(products)
 
-    def attach(self, rows: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
+    def attach(self, rows: DataFrame, keyed_like: DataFrame | KeySample | None = None) -> DataFrame:
         """Add what the catalogue knows of each row's product; no row is lost or gained.
 
         The new columns are ``std_category``, ``std_price``, ``_std_name`` and ``_listed``, all null

@@ -6,6 +6,7 @@ query does not use. Jobs that store whole rows deduplicate ``in_place`` instead.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tillwright.functions.money import line_revenue
 from tillwright.functions.text import masked
 from tillwright.operators.catalogue import CATALOGUE_HELPER_COLUMNS, STANDARD_COLUMNS, Catalogue
 from tillwright.operators.combine import ARRIVAL_COLUMNS, HELPER_COLUMNS
-from tillwright.scaling.lookup import fits_broadcast
+from tillwright.scaling.census import Census
+from tillwright.scaling.lookup import KeySample, fits_broadcast
 from tillwright.scaling.ranking import first_per_group, first_per_group_in_place
 from tillwright.storage.scratch import materialize
 
@@ -26,21 +28,39 @@ REPAIRED_COLUMNS = ("transaction_date", "price", "category", "product_name")
 REVENUE_COLUMNS = ("revenue", "transaction_month")
 
 
+@dataclass(frozen=True)
+class Winners:
+    """Raw rows that are one per transaction already, so that the chain need not deduplicate them.
+
+    ``keyed_like`` is where the catalogue join finds their hot products.
+    """
+
+    rows: DataFrame
+    keyed_like: DataFrame | KeySample
+
+
 def precedence() -> list[Column]:
     """The ascending sort key among a transaction's rows: successes first, then the earliest."""
     return [~is_successful(), *map(F.col, ARRIVAL_COLUMNS)]
 
 
 def keep_best_attempt(
-    raw: DataFrame, within: Sequence[str] = (), *, in_place: bool = False
+    raw: DataFrame,
+    within: Sequence[str] = (),
+    *,
+    in_place: bool = False,
+    census: Census | None = None,
 ) -> DataFrame:
     """One *winner* per ``transaction_id``, all null ids forming one id.
 
     A success is only preferred, not required: a lone failed row stays for the gate to find.
-    ``in_place`` shuffles little but the rows of repeated ids, at the price of two more scans.
+    ``in_place`` shuffles little but the rows of repeated ids, at the price of two more scans, or of
+    one if a ``census`` of the ids is given.
     """
-    first = first_per_group_in_place if in_place else first_per_group
-    return first(raw, [*within, "transaction_id"], precedence())
+    ids = [*within, "transaction_id"]
+    if in_place:
+        return first_per_group_in_place(raw, ids, precedence(), census)
+    return first_per_group(raw, ids, precedence())
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
@@ -98,19 +118,31 @@ def add_revenue(rows: DataFrame) -> DataFrame:
 
 
 def unmasked_winners(
-    raw: DataFrame, catalogue: Catalogue, within: Sequence[str] = (), *, in_place: bool = False
+    raw: DataFrame | Winners,
+    catalogue: Catalogue,
+    within: Sequence[str] = (),
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """:func:`clean_winners` short of :func:`mask_contacts`, which must follow before any write.
 
     The hashes double the size of a row, so a job that shuffles the winners adds them afterwards.
     """
-    winners = keep_best_attempt(raw, [*catalogue.within, *within], in_place=in_place)
-    repaired = repair_values(catalogue.attach(winners, keyed_like=raw))
+    if isinstance(raw, Winners):
+        winners = raw
+    else:
+        best = keep_best_attempt(raw, [*catalogue.within, *within], in_place=in_place)
+        winners = Winners(best, keyed_like=raw)
+    repaired = repair_values(catalogue.attach(winners.rows, winners.keyed_like))
     return add_revenue(repaired).drop(*CATALOGUE_HELPER_COLUMNS, "date_kind")
 
 
 def clean_winners(
-    raw: DataFrame, catalogue: Catalogue, within: Sequence[str] = (), *, in_place: bool = False
+    raw: DataFrame | Winners,
+    catalogue: Catalogue,
+    within: Sequence[str] = (),
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """The cleaned and enriched winner of every transaction, whatever its quantity.
 
@@ -132,7 +164,9 @@ def sales_among(winners: DataFrame) -> DataFrame:
     return as_published(keep_valid_quantities(winners))
 
 
-def build_sales(raw: DataFrame, catalogue: Catalogue, *, in_place: bool = False) -> DataFrame:
+def build_sales(
+    raw: DataFrame | Winners, catalogue: Catalogue, *, in_place: bool = False
+) -> DataFrame:
     """One row per sale: cleaned, enriched from the catalogue, with revenue and month."""
     return sales_among(clean_winners(raw, catalogue, in_place=in_place))
 

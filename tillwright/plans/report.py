@@ -1,18 +1,22 @@
 """The main job: from raw extracts to the clean table and eight KPI tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright import __version__, schema
 from tillwright.errors import GateError
 from tillwright.functions.money import difference, subtotal, value_of
-from tillwright.operators.cleaning import build_sales
-from tillwright.operators.combine import tagged_union
+from tillwright.operators.cleaning import Winners, build_sales, keep_best_attempt
+from tillwright.operators.combine import tagged_union, union_by_name
 from tillwright.operators.kpis import KPI_TABLES, kpi_tables, revenue_column
-from tillwright.plans.inputs import raw_and_catalogue, source_names
+from tillwright.plans.inputs import raw_and_catalogue, raw_rows, source_names
 from tillwright.plans.run_log import GateFigures
+from tillwright.scaling.census import Census, take_census
+from tillwright.scaling.lookup import fits_broadcast
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
 from tillwright.storage.scratch import materialize, scratch_scope
@@ -31,20 +35,31 @@ class ReportRun:
     """
 
     def __init__(self, inputs: InputFolder, output_dir: str, with_feed: bool = False):
+        self._inputs, self._with_feed = inputs, with_feed
         self._sources = source_names(inputs, with_feed)
         self._raw, self._catalogue = raw_and_catalogue(inputs, with_feed)
-        self._key = f"{__version__}-{inputs.fingerprint([*self._sources, schema.CATALOGUE])}"
+        self._key = _input_key(inputs, self._sources)
         self._draft = Publication(inputs.spark, output_dir).resume(self._key)
         self._figures: GateFigures | None = None
 
     @scratch_scope()
-    def write_clean_data(self, enforce_gates: bool = True, restatable: bool = False) -> None:
+    def write_clean_data(
+        self,
+        enforce_gates: bool = True,
+        restatable: bool = False,
+        census: Census | None = None,
+        building_on: Release | None = None,
+    ) -> None:
         """Write the sales into the draft. If a gate refuses them, log it, remove them and raise."""
         already_written = CLEAN_DATA in self._draft
-        if restatable and FILLED_PRICES not in self._draft:
-            self._write_with_filled_prices()
-        elif not already_written:
-            self._draft.write(CLEAN_DATA, build_sales(self._raw, self._catalogue, in_place=True))
+        if not already_written or (restatable and FILLED_PRICES not in self._draft):
+            census = census or _transaction_census(self._inputs, self._with_feed)
+            if restatable:
+                self._write_with_filled_prices(census)
+            elif building_on and self._can_build_on(building_on):
+                self._draft.write(CLEAN_DATA, self._sales_building_on(building_on, census))
+            else:
+                self._draft.write(CLEAN_DATA, self._sales(self._raw, census))
         if enforce_gates:
             self._figures = GateFigures.of(self._draft.read(CLEAN_DATA), self._sources)
             try:
@@ -73,9 +88,32 @@ class ReportRun:
             self._figures.log(report.root.path, published=True)
         return report
 
-    def _write_with_filled_prices(self) -> None:
+    def _sales(self, raw: DataFrame, census: Census) -> DataFrame:
+        winners = keep_best_attempt(raw, in_place=True, census=census)
+        return build_sales(Winners(winners, census.keyed_like), self._catalogue)
+
+    def _can_build_on(self, earlier: Release) -> bool:
+        """Whether the input is large, and the report is that of its extracts and catalogue."""
+        # A restatable report may have moved on to another catalogue than its input's.
+        if fits_broadcast(self._raw) or FILLED_PRICES in earlier:
+            return False
+        # A feed that widens a column's type also changes how the extracts' values are cleaned.
+        if not set(raw_rows(self._inputs).dtypes) <= set(self._raw.dtypes):
+            return False
+        return earlier.notes.get("input") == _input_key(self._inputs, source_names(self._inputs))
+
+    def _sales_building_on(self, earlier: Release, census: Census) -> DataFrame:
+        """An extract's row without a rival gives the same sale as before, so that is copied."""
+        _, unchanged = census.split(earlier.read(CLEAN_DATA))
+        challengers, added = census.split(self._raw.where(F.col("source") == schema.FEED))
+        contested = union_by_name([_contested_winners(self._inputs, census), challengers])
+        winners = keep_best_attempt(contested).unionByName(added)
+        cleaned = build_sales(Winners(winners, census.keyed_like), self._catalogue)
+        return union_by_name([cleaned, unchanged])
+
+    def _write_with_filled_prices(self, census: Census) -> None:
         marked = self._raw.withColumn("_unpriced", F.isnull("price"))
-        sales = materialize(build_sales(marked, self._catalogue, in_place=True), "sales")
+        sales = materialize(self._sales(marked, census), "sales")
         filled = sales.where("_unpriced").select("transaction_id")
         self._draft.write_all({CLEAN_DATA: sales.drop("_unpriced"), FILLED_PRICES: filled})
 
@@ -87,6 +125,8 @@ def run_report(
     with_feed: bool = False,
     enforce_gates: bool = True,
     restatable: bool = False,
+    census: Census | None = None,
+    building_on: Release | None = None,
 ) -> Release:
     """Clean, check, enrich and publish. On any error the earlier report stays as it is.
 
@@ -94,12 +134,32 @@ def run_report(
     catalogue keys or for the first of the cleaning, merge and enrichment gates that fails. The
     gates' counts go to the run log either way, and into the release's note ``gate_figures``. A
     ``restatable`` report also lists the sales that took their price from the catalogue.
+
+    Two arguments save work when several reports are made. ``census`` must come from a
+    :func:`shared_deduplication` that covers all rows of this run. ``building_on`` is the report
+    without the feed, which lends its uncontested sales; a report of other input is ignored.
     """
     run = ReportRun(inputs, output_dir, with_feed)
-    run.write_clean_data(enforce_gates, restatable)
+    run.write_clean_data(enforce_gates, restatable, census, building_on)
     return run.publish()
 
 
+@contextmanager
+def shared_deduplication(inputs: InputFolder, with_feed: bool = False) -> Iterator[Census]:
+    """A census for the runs in the block, which may have any catalogue and leave out the feed.
+
+    The first run also leaves the winners of the extracts' repeated ids to the later ones. Their
+    contacts are not masked yet, so they stay on the executors' disks, like shuffled rows.
+    """
+    with scratch_scope():
+        census = _transaction_census(inputs, with_feed)
+        winners = _contested_winners(inputs, census).persist(StorageLevel.DISK_ONLY)
+        try:
+            yield census
+        finally:
+            winners.unpersist()
+
+
 def reconcile(report: Release) -> DataFrame:
     """Each published table's rows and revenue, and the clean revenue that it does not show."""
     sums = {
@@ -116,3 +176,20 @@ def reconcile(report: Release) -> DataFrame:
         value_of("total").alias("revenue"),
         difference(F.col("clean_total"), F.col("total")).alias("unaccounted"),
     )
+
+
+def _transaction_census(inputs: InputFolder, with_feed: bool) -> Census:
+    """The repeated transaction ids and, for a large catalogue, a sample of the products sold."""
+    products = inputs.tables(*source_names(inputs, with_feed), schema.CATALOGUE)[schema.CATALOGUE]
+    lookup_keys = [] if fits_broadcast(products) else ["product_id"]
+    return take_census(raw_rows(inputs, with_feed), ["transaction_id"], lookup_keys)
+
+
+def _contested_winners(inputs: InputFolder, census: Census) -> DataFrame:
+    """The part of deduplicating the extracts in place that shuffles whole rows."""
+    contested, _ = census.split(raw_rows(inputs))
+    return keep_best_attempt(contested)
+
+
+def _input_key(inputs: InputFolder, sources: Iterable[str]) -> str:
+    return f"{__version__}-{inputs.fingerprint([*sources, schema.CATALOGUE])}"

@@ -9,7 +9,7 @@ from tillwright import schema
 from tillwright.errors import GateError
 from tillwright.plans import dashboard
 from tillwright.plans.catalogue import PRODUCTS, update_products
-from tillwright.plans.report import CLEAN_DATA, run_report
+from tillwright.plans.report import CLEAN_DATA, run_report, shared_deduplication
 from tillwright.plans.revisions import compare_reports, restate_with_updates
 from tillwright.plans.run_log import read_run_log
 from tillwright.queries import common_sql as sql
@@ -65,8 +65,11 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report without and with the feed, and list the rows in which the two differ."""
     inputs = InputFolder(spark, data_dir)
     before, after = new_output_dir(spark), new_output_dir(spark)
-    run_report(inputs, before, enforce_gates=False)
-    run_report(inputs, after, with_feed=True, enforce_gates=False)
+    with shared_deduplication(inputs, with_feed=True) as census:
+        first = run_report(inputs, before, enforce_gates=False, census=census)
+        run_report(
+            inputs, after, with_feed=True, enforce_gates=False, census=census, building_on=first
+        )
     return compare_reports(spark, before, after)
 
 

@@ -1,6 +1,8 @@
 """Many-to-one joins that cope with a large table on one side and hot keys on the other."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,27 @@ MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 
 
+@dataclass(frozen=True)
+class KeySample:
+    """The ``key_hash`` of a sample of rows, such as :func:`sampled_key_hash` draws."""
+
+    hashes: DataFrame
+
+    @cached_property
+    def hot_hashes(self) -> list[int]:
+        """The hashes of the hot keys."""
+        counts = self.hashes.groupBy("key_hash").count()
+        hot = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
+        return [row.key_hash for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     *,
-    keyed_like: DataFrame | None = None,
+    keyed_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key (``left``, ``inner``, semi or anti).
 
@@ -28,7 +44,7 @@ def lookup(
     are spread over all partitions, each of which gets a copy of the table's row.
 
     ``keyed_like`` names rows with much the same keys that are cheaper to sample, such as the input
-    of a shuffle that produced ``rows``. It affects speed only.
+    of a shuffle that produced ``rows``, or a sample already drawn. It affects speed only.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -63,6 +79,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def sampled_key_hash(keys: Sequence[str], ids: Sequence[str]) -> Column:
+    """The key's hash in the rows whose id falls into a :class:`KeySample`; null in all others."""
+    is_drawn = F.xxhash64(*ids) % round(1 / SAMPLE_FRACTION) == 0
+    return F.when(is_drawn, _key_hash(keys))
+
+
 def _match_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     keys = others.select(F.col(key).alias("_other_key"))
     same_key = F.equal_null(key, "_other_key")
@@ -79,8 +101,8 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame | KeySample, keys: Sequence[str]) -> list[int]:
+    if isinstance(rows, KeySample):
+        return rows.hot_hashes
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(_key_hash(keys).alias("key_hash")).count()
-    hot = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    return KeySample(sample.select(_key_hash(keys).alias("key_hash"))).hot_hashes

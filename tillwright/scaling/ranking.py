@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import ColumnOrName
+from tillwright.scaling.census import Census, take_census
 from tillwright.scaling.lookup import fits_broadcast
-from tillwright.scaling.sieve import sift
-from tillwright.storage.scratch import materialize
 
 # Up to this k, Spark applies the limit before the shuffle unless it is configured otherwise.
 MAX_PUSHED_DOWN_K = 1000
@@ -38,16 +37,17 @@ def first_per_group(
 
 
 def first_per_group_in_place(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName]
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    census: Census | None = None,
 ) -> DataFrame:
     """:func:`first_per_group` for wide rows, of which those alone in their group need not move.
 
-    A shuffle of the keys alone, taken now, finds the repeated ones. Unless ``rows`` is small it is
-    read three times, so it should be a plain scan.
+    A ``census`` of the keys, taken now unless it is given, finds the repeated ones. A large
+    ``rows`` is then read twice more, so it should be a plain scan.
     """
     if fits_broadcast(rows):
         return first_per_group(rows, group_by, order_by)
-    sizes = rows.groupBy(*group_by).agg(F.count("*").alias("_rows"))
-    repeated = materialize(sizes.where(F.col("_rows") > 1).drop("_rows"), "repeated")
-    contested, alone = sift(rows, repeated, group_by)
+    contested, alone = (census or take_census(rows, group_by)).split(rows)
     return first_per_group(contested, group_by, order_by).unionByName(alone)

@@ -15,17 +15,23 @@ MAX_WORDS = 2**20
 _BITS_PER_KEY = 4
 
 
-def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], other_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur in ``others``, and those whose key does not; null equals null.
 
     No row moves. The first table also has a few rows without a partner, so an exact step must
-    follow. Both inputs are read more than once and must give the same rows each time.
+    follow. Both inputs are read more than once and must give the same rows each time. Against the
+    same ``others``, a key of their type falls on the same side whichever table it is in.
+    A known ``other_count`` saves counting their rows.
     """
     if rows.select(*keys).dtypes != others.select(*keys).dtypes:
         # Equal values of different types do not hash alike.
         return rows, rows.limit(0)
+    if other_count is None:
+        other_count = others.count()
     hashed = F.xxhash64(*keys)
-    word_count = min(others.count() // KEYS_PER_WORD + 1, MAX_WORDS)
+    word_count = min(other_count // KEYS_PER_WORD + 1, MAX_WORDS)
     word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % word_count
     bits = _bits_of(hashed)
     words = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
