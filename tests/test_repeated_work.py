@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import product, record, sale, update, write_tables
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tillwright.plans.report import CLEAN_DATA, REPORT_TABLES, run_report, shared_deduplication
 from tillwright.plans.revisions import restate_with_updates
 from tillwright.queries import history
@@ -62,6 +62,18 @@ def test_compared_reports_share_the_work_on_the_extracts(spark, small_dir, scans
     assert scans_of("retail_data1") == 3
 
 
+def test_logged_runs_deduplicate_and_list_unmatched_products_once(spark, small_dir, scans_of):
+    persisted = spark.sparkContext._jsc.getPersistentRDDs
+    already_persisted = set(persisted())
+    log = history.etl_run_log(spark, small_dir)
+    assert_matches_sql(log, small_dir, history.RUN_LOG_SQL)
+    assert_same_rows(log.dropna().select("run_no", "product_id", "published"), [(2, 2, False)])
+    assert scans_of("retail_data1") == 4
+    # Both runs' gates, the first run's KPIs and the second run's unmatched products.
+    assert scans_of(CLEAN_DATA) == 4
+    assert set(persisted()) <= already_persisted
+
+
 @pytest.mark.parametrize("data_set", ["odd_dir", "empty_dir"])
 def test_building_on_a_report_gives_the_tables_of_a_fresh_run(
     spark, request, tmp_path, as_if_large, data_set

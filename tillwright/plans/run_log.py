@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwright.errors import GateError
 from tillwright.operators import gates
 from tillwright.storage.publication import Publication
+from tillwright.storage.scratch import materialize
 
 RUN_LOG = "run_log"
 _PRODUCTS_IN_MESSAGE = 20
@@ -20,16 +21,20 @@ _PRODUCTS_IN_MESSAGE = 20
 
 @dataclass(frozen=True)
 class GateFigures:
-    """The counts that decide a run, and the sales that they were taken from."""
+    """The counts that decide a run, and the products that did not match."""
 
-    sales: DataFrame
     sources: Sequence[str]
     counts: Row
+    unmatched: DataFrame
 
     @classmethod
     def of(cls, sales: DataFrame, sources: Sequence[str]) -> "GateFigures":
-        """Count for all three gates in one scan."""
-        return cls(sales, sources, gates.sales_report(sales, sources).first())
+        """Count for all three gates in one scan. A second one lists any unmatched products."""
+        counts = gates.sales_report(sales, sources).first()
+        if not counts.unmatched_rows:
+            # The empty list only lends its types to the log, and reads nothing.
+            return cls(sources, counts, gates.unmatched_products(sales.limit(0)))
+        return cls(sources, counts, materialize(gates.unmatched_products(sales), "unmatched"))
 
     def enforce(self) -> None:
         """Raise :class:`GateError` for the first gate that fails."""
@@ -39,7 +44,7 @@ class GateFigures:
 
     def log(self, output_dir: str, published: bool) -> None:
         """Add every count, and every product that did not match, under the next run number."""
-        spark = self.sales.sparkSession
+        spark = self.unmatched.sparkSession
         draft = _log(spark, output_dir).draft()
         lines = [
             F.struct(*map(F.lit, [gate.name, metric, None, self.counts[metric], not failed]))
@@ -49,9 +54,7 @@ class GateFigures:
         ]
         rows = spark.tvf.inline(F.array(*lines))
         rows = rows.toDF("gate", "metric", "product_id", "value", "gate_passed")
-        # Without unmatched sales the second part only lends its types, and reads nothing.
-        unmatched = self.sales.where(F.lit(self.counts.unmatched_rows > 0))
-        products = gates.unmatched_products(unmatched).selectExpr(
+        products = self.unmatched.selectExpr(
             "'enrichment'", "'unmatched_product_id'", "product_id", "row_count", "false"
         )
         entries = rows.union(products).select(
@@ -64,7 +67,7 @@ class GateFigures:
     def _name_products(self) -> str:
         if not self.counts.unmatched_rows:
             return ""
-        products = gates.unmatched_products(self.sales).orderBy(F.desc("row_count"), "product_id")
+        products = self.unmatched.orderBy(F.desc("row_count"), "product_id")
         ids = [row.product_id for row in products.take(_PRODUCTS_IN_MESSAGE)]
         return f"unmatched products, all of which are in {RUN_LOG}, include {ids}" if ids else ""
 

@@ -24,9 +24,10 @@ def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report before and after the catalogue's updates, and return the gates' log."""
     inputs, output_dir = InputFolder(spark, data_dir), new_output_dir(spark)
     (updated,) = update_products(inputs, new_output_dir(spark)).folders(PRODUCTS).values()
-    for tables in (inputs, InputFolder(spark, data_dir, elsewhere={schema.CATALOGUE: updated})):
-        with suppress(GateError):
-            run_report(tables, output_dir)
+    with shared_deduplication(inputs) as census:
+        for tables in (inputs, InputFolder(spark, data_dir, elsewhere={schema.CATALOGUE: updated})):
+            with suppress(GateError):
+                run_report(tables, output_dir, census=census)
     return read_run_log(spark, output_dir)
 
 
