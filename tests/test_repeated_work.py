@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from tests.builders import product, record, sale, update, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tillwright.plans.report import CLEAN_DATA, REPORT_TABLES, run_report, shared_deduplication
+from tillwright.operators.cleaning import build_sales
+from tillwright.plans.inputs import raw_and_catalogue
+from tillwright.plans.report import (
+    CLEAN_DATA,
+    FILLED_PRICES,
+    REPORT_TABLES,
+    run_report,
+    shared_deduplication,
+)
 from tillwright.plans.revisions import restate_with_updates
 from tillwright.queries import history
 from tillwright.queries.common import load_sales
 from tillwright.sources.tables import InputFolder
+from tillwright.storage.publication import Publication
 
 
 @pytest.fixture
@@ -74,6 +83,31 @@ def test_logged_runs_deduplicate_and_list_unmatched_products_once(spark, small_d
     assert set(persisted()) <= already_persisted
 
 
+def test_a_restated_report_is_neither_copied_nor_searched_for_hot_ids(spark, small_dir, scans_of):
+    restated = history.catalogue_restatement(spark, small_dir)
+    # The KPIs of both reports, the sample of hot products and the restatement itself.
+    assert scans_of(f"/sales-|{CLEAN_DATA}(/[^/]+)?$") == 4
+    assert_matches_sql(restated, small_dir, history.RESTATED_SALES_SQL)
+
+
+@pytest.mark.parametrize("kept, filled", [("true", [(None,)]), ("row_seq > 2", []), ("false", [])])
+def test_a_restatable_report_stores_plain_tables(
+    spark, small_dir, output_dir, as_if_large, kept, filled
+):
+    extract = spark.read.parquet(f"{small_dir}/retail_data1.parquet").where("row_seq > 1")
+    extract = extract.where(kept).withColumn("till no. (`a`)", F.lit(7))
+    extract.write.parquet(f"{small_dir}/shop.parquet")
+    inputs = InputFolder(spark, small_dir, ["shop"])
+    run_report(inputs, output_dir, enforce_gates=False, restatable=True)
+    sales, ids = (spark.read.parquet(f"{output_dir}/{it}") for it in (CLEAN_DATA, FILLED_PRICES))
+    expected = build_sales(*raw_and_catalogue(inputs))
+    assert sales.dtypes == expected.dtypes
+    assert_same_rows(sales, expected)
+    assert (ids.columns, ids.collect()) == (["transaction_id"], filled)
+    restate_with_updates(inputs, output_dir)
+    assert len(Publication(spark, output_dir).unused_folders()) >= len(REPORT_TABLES)
+
+
 @pytest.mark.parametrize("data_set", ["odd_dir", "empty_dir"])
 def test_building_on_a_report_gives_the_tables_of_a_fresh_run(
     spark, request, tmp_path, as_if_large, data_set

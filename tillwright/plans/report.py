catalogue_restatement: stop rereading sales for the filled prices

Symptom: To list the sales with a filled price, a restatable report wrote all sales to scratch and read them twice; to join that list, restating sampled their unique ids for hot keys.
Evidence: On 0.07 GB, before reports had their single key scan, the query read 18,821,074 rows in 53 scans and 86 stages and wrote 627 MB; 3.9 million of those rows were these three passes.
Fix: One write routes the sales and the ids of filled prices to their tables, and the join on unique ids takes no sample.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 966 -> 904 s, shuffle 1.89 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.50 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 255 -> 255 MB; at 6 GB of input CPU 4740 -> 4289 s, shuffle 52.89 -> 52.89 GB, spill 0.00 -> 0.00 GB, read 35.98 -> 23.51 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 993 -> 918 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 4.40 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,9 +17,10 @@ from tillwright.plans.inputs import raw_and_catalogue, raw_rows, source_names
 from tillwright.plans.run_log import GateFigures
 from tillwright.scaling.census import Census, take_census
 from tillwright.scaling.lookup import fits_broadcast
+from tillwright.session import settings
 from tillwright.sources.tables import InputFolder
 from tillwright.storage.publication import Publication, Release
-from tillwright.storage.scratch import materialize, scratch_scope
+from tillwright.storage.scratch import scratch_scope
 
 CLEAN_DATA = "clean_data"
 FILLED_PRICES = "filled_prices"
@@ -112,10 +113,21 @@ class ReportRun:
         return union_by_name([cleaned, unchanged])
 
     def _write_with_filled_prices(self, census: Census) -> None:
-        marked = self._raw.withColumn("_unpriced", F.isnull("price"))
-        sales = materialize(self._sales(marked, census), "sales")
-        filled = sales.where("_unpriced").select("transaction_id")
-        self._draft.write_all({CLEAN_DATA: sales.drop("_unpriced"), FILLED_PRICES: filled})
+        """One pass writes each sale and, if it has no price of its own, lists its id."""
+        draft = self._draft
+        sales = self._sales(self._raw.withColumn("_unpriced", F.isnull("price")), census)
+        tables = {CLEAN_DATA: [], FILLED_PRICES: sales.drop("transaction_id", "_unpriced").columns}
+        targets = F.when(F.col("_unpriced"), F.lit(list(tables))).otherwise(F.lit([CLEAN_DATA]))
+        # Unless a task may open more files than there are tables, it sorts its rows.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}
+        draft.drop(CLEAN_DATA)
+        with settings(sales.sparkSession, open_files):
+            draft.append_routed(sales, F.explode(targets), tables, unstored=["_unpriced"])
+        # The ids outlive these sales, so they get a folder of their own, without the blank columns.
+        draft.write(FILLED_PRICES, draft.read(FILLED_PRICES))
+        if not draft.folders(CLEAN_DATA):
+            # Routing no rows makes no files, but other tools expect a table at the fixed path.
+            draft.write(CLEAN_DATA, draft.read(CLEAN_DATA))
 
 
 def run_report(

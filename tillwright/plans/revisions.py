@@ -53,7 +53,9 @@ def restate_report(catalogue: Catalogue, output_dir: str) -> Release:
         raise InputError(f"{output_dir} holds no report that was published as restatable")
     stored, identity = draft.read(CLEAN_DATA), F.struct("transaction_id").alias("_id")
     filled = draft.read(FILLED_PRICES).select(identity, F.lit(True).alias("_filled"))
-    marked = lookup(stored.select("*", identity), filled, ["_id"])
+    identified = stored.select("*", identity)
+    # Each id occurs once, so there are no hot keys to sample for.
+    marked = lookup(identified, filled, ["_id"], keyed_like=identified.limit(0))
     as_typed = marked.withColumn("price", F.when(F.isnull("_filled"), F.col("price")))
     listed = catalogue.attach(as_typed, keyed_like=stored)
     restated = cleaning.add_revenue(cleaning.use_catalogue_names(cleaning.fill_prices(listed)))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.errors import InputError
+from tillwright.functions.columns import quoted
 from tillwright.session import map_concurrently
 from tillwright.storage.files import Location, OwnFolder
 from tillwright.storage.scratch import write_and_read
@@ -127,22 +128,27 @@ class Draft(Release):
         map_concurrently(self.root.spark, lambda name: self.write(name, tables[name]), tables)
 
     def append_routed(
-        self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        route: Column,
+        tables: Mapping[str, Sequence[str]],
+        unstored: Sequence[str] = (),
     ) -> None:
         """Add each row to the table that ``route`` names, computing the rows only once.
 
-        ``tables`` maps each table's name to the columns that this table leaves out.
+        ``tables`` maps each table's name to the columns that this table leaves out. ``unstored``
+        columns only serve the route.
         """
-        routed = rows.withColumn(_PART, route)
+        routed = rows.withColumn(_PART, route).drop(*unstored)
         for name, left_out in tables.items():
             elsewhere = F.col(_PART) != name
-            blanked = {column: F.when(elsewhere, F.col(column)) for column in left_out}
+            blanked = {column: F.when(elsewhere, F.col(quoted(column))) for column in left_out}
             routed = routed.withColumns(blanked)
         written = self._write_by_part("+".join(tables), routed)
         if strays := written.keys() - tables.keys():
             raise ValueError(f"rows were routed to unknown tables: {sorted(strays)}")
         for name, left_out in tables.items():
-            parts = self._parts(name, rows.drop(*left_out).schema)
+            parts = self._parts(name, rows.drop(*unstored, *left_out).schema)
             if name in written:
                 parts[str(len(parts))] = written[name]
 
